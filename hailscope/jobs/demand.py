@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailscope.operators import demand, feed
+from hailscope.operators.frames import union_all
 from hailscope.runtime import materialize
 from hailscope.sources.files import Storage
 from hailscope.sources.schemas import InputError
 from hailscope.sources.table import Table, store_all
-from hailscope.sources.trips import file_label, read_trip_file
+from hailscope.sources.trips import file_label, read_trips
 
 
 def chart_tables(hourly: DataFrame) -> dict[str, DataFrame]:
@@ -24,7 +23,7 @@ def chart_tables(hourly: DataFrame) -> dict[str, DataFrame]:
 def store_charts(trips: DataFrame, output_dir: str) -> DataFrame:
     """Store the ``chart_tables`` of the trips, and return their rows together."""
     stored = store_all(chart_tables(demand.hourly_counts(trips)), output_dir)
-    return reduce(DataFrame.unionByName, stored.values())
+    return union_all(stored.values())
 
 
 def merge_monthly_file(spark: SparkSession, trip_path: str, table: Table) -> bool:
@@ -39,7 +38,7 @@ def merge_monthly_file(spark: SparkSession, trip_path: str, table: Table) -> boo
         if table.marks[label] != size:
             raise InputError(f"A different file named {label} is already in {table.path}")
         return False
-    hourly = demand.hourly_counts(read_trip_file(spark, trip_path), "pulocationid")
+    hourly = demand.hourly_counts(read_trips(spark, trip_path), "pulocationid")
     counts = demand.roll_up(hourly, "request_date", by=["pulocationid"])
     changes = counts.withColumn("source_files", F.lit(1))
     table.add_counts(changes, ["request_date", "pulocationid"], marks={label: size})

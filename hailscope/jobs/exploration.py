@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from hailscope.jobs.demand import chart_tables
 from hailscope.operators import demand, frequencies, places, profiling
 from hailscope.operators.cleaning import Limits, clean
 from hailscope.operators.density import zone_densities
+from hailscope.operators.frames import union_all
 from hailscope.operators.histograms import histogram, pair_grid
 from hailscope.operators.quantiles import stage_quantiles
 from hailscope.runtime import concurrently, materialize
 from hailscope.sources.table import load, store, store_all
-from hailscope.sources.trips import combine, read_trip_files
+from hailscope.sources.trips import TripFiles
 from hailscope.sources.zones import read_zones, require_unique_keys
 
 # The measures and cleaning stages at which the tails and the shapes are inspected.
@@ -50,13 +51,13 @@ def explore(
     Inputs are checked before anything is written. The headline figures are read from the stored
     tables and published last, so they mark a finished run. A rerun replaces every table.
     """
-    files = read_trip_files(spark, trip_paths)
+    files = TripFiles(spark, trip_paths)
     zones = read_zones(spark, zones_path)
     require_unique_keys(zones)
-    trips = combine(files)
+    trips = files.combined()
     chapters = [
         partial(_store_cleaned, trips, zones, output_dir, limits),
-        partial(_store_profile, files, trips, output_dir, limits),
+        partial(_store_profile, files.by_label, trips, output_dir, limits),
         partial(_store_demand, trips, zones, output_dir),
         partial(_store_distributions, trips, output_dir, limits),
         partial(_store_pair_plot, clean(trips, limits), zones, output_dir),
@@ -135,7 +136,7 @@ def _headline_figures(tables: Tables) -> DataFrame:
         )
         for section, rows in sources.items()
     )
-    return reduce(DataFrame.unionByName, sections).hint("rebalance")
+    return union_all(sections).hint("rebalance")
 
 
 def _in(*views: tuple[str, str]) -> Column:

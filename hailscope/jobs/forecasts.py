@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from hailscope.models import additive, arima, clusters, intervals, next_hour, we
 from hailscope.models.errors import coverage_by_zone, error_measures, errors_by_zone
 from hailscope.models.history import before
 from hailscope.models.next_hour import ALL_FEATURES, DEMAND_FEATURES, BoostedTrees, Learner, Linear
+from hailscope.operators.frames import union_all
 from hailscope.operators.series import hourly_series
 from hailscope.period import Period
 from hailscope.runtime import concurrently, materialize
@@ -72,7 +73,7 @@ def select_model(
         )
         for (name, fold), model in models.items()
     )
-    together = reduce(DataFrame.unionByName, scored).hint("rebalance")
+    together = union_all(scored).hint("rebalance")
     forecasts = store(together, f"{output_dir}/candidate_forecasts")
     per_fold = forecasts.groupBy("candidate", "fold_start").agg(*error_measures())
     store(per_fold, f"{output_dir}/candidate_errors")
@@ -117,23 +118,31 @@ def interval_forecast(series: DataFrame, cutoff: date, output_dir: str) -> DataF
 
 
 def publish_week_ahead(
-    trips: DataFrame, zones: DataFrame, history_start: date, issued_at: datetime, table: Table
-) -> bool:
-    """Upsert the forecast of the week from ``issued_at``; false if that run is already published.
+    trips: DataFrame,
+    zones: DataFrame,
+    history_start: date,
+    issue_times: Sequence[datetime],
+    table: Table,
+) -> None:
+    """Upsert a forecast of the coming week for each issue time, one run after another.
 
     For each zone and hour the latest issue stands, whatever the order in which runs are published.
+    A run that the table already holds is skipped. All runs share one pass over the trips.
     """
-    if issued_at != issued_at.replace(minute=0, second=0, microsecond=0):
-        raise ValueError(f"Forecasts are issued on the hour, not at {issued_at}")
-    if issued_at.date() - history_start < timedelta(weeks=1):
-        raise ValueError(f"A forecast issued at {issued_at} has less than a week of history")
-    run = issued_at.isoformat()
-    if run in table.marks:
-        return False
-    series = hourly_series(trips, zones, Period(history_start, issued_at.date() + timedelta(days=1)))
-    forecast = week_ahead.forecast_week(series, issued_at)
-    table.upsert(forecast, ["locationid", "hour_start"], ["issued_at"], {run: len(table.marks) + 1})
-    return True
+    for issue in issue_times:
+        if issue != issue.replace(minute=0, second=0, microsecond=0):
+            raise ValueError(f"Forecasts are issued on the hour, not at {issue}")
+        if issue.date() - history_start < timedelta(weeks=1):
+            raise ValueError(f"A forecast issued at {issue} has less than a week of history")
+    pending = [issue for issue in issue_times if issue.isoformat() not in table.marks]
+    if not pending:
+        return
+    known = Period(history_start, max(pending).date() + timedelta(days=1))
+    series = materialize(hourly_series(trips, zones, known))
+    for issue in pending:
+        forecast = week_ahead.forecast_week(series, issue)
+        run_number = {issue.isoformat(): len(table.marks) + 1}
+        table.upsert(forecast, ["locationid", "hour_start"], ["issued_at"], marks=run_number)
 
 
 def cluster_zones(trips: DataFrame, zones: DataFrame, period: Period, output_dir: str) -> DataFrame:

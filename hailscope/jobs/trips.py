@@ -11,7 +11,7 @@ from hailscope.operators import cleaning, outliers
 from hailscope.operators.cleaning import Limits
 from hailscope.operators.enrich import enrich, with_duration
 from hailscope.sources.table import store, store_all
-from hailscope.sources.trips import combine, read_trip_files
+from hailscope.sources.trips import TripFiles
 from hailscope.sources.zones import require_unique_keys
 
 
@@ -23,9 +23,9 @@ def ingest(
     Strays go to their own month and trips without a time to the null partition. Rows are written
     by the task that read them, since a shuffle by month would send each month to a single task.
     """
-    files = read_trip_files(spark, trip_paths)
+    files = TripFiles(spark, trip_paths)
     require_unique_keys(zones)
-    trips = enrich(combine(files, labelled=True), zones)
+    trips = enrich(files.labelled(), zones)
     return store(trips, f"{output_dir}/trips", partition_by=["year_month"])
 
 

@@ -38,15 +38,15 @@ def forecast_week(series: DataFrame, issued_at: datetime) -> DataFrame:
         F.sum("recency").alias("recent_hours"),
         F.sum(F.col("recency") * F.col("history")).alias("recent_trips"),
     )
-    city = slots.groupBy(*_SLOT).agg(F.sum("trips").alias("trips"))
-    city_share = F.try_divide("trips", F.sum("trips").over(Window.partitionBy())).alias("city_share")
-    shape = (F.col("trips") + CITY_PRIOR_TRIPS * F.col("city_share")) / F.col("hours")
     zone = Window.partitionBy("locationid")
+    city_share = F.try_divide("city_trips", F.sum("city_trips").over(zone))
     level = F.try_divide(
-        F.sum("recent_trips").over(zone), F.sum(shape * F.col("recent_hours")).over(zone)
+        F.sum("recent_trips").over(zone), F.sum(F.col("shape") * F.col("recent_hours")).over(zone)
     )
-    model = slots.join(city.select(*_SLOT, city_share), _SLOT).select(
-        "locationid", *_SLOT, or_zero(shape * level).alias("forecast")
+    model = (
+        slots.withColumn("city_trips", F.sum("trips").over(Window.partitionBy(*_SLOT)))
+        .withColumn("shape", (F.col("trips") + CITY_PRIOR_TRIPS * city_share) / F.col("hours"))
+        .withColumn("forecast", or_zero(F.col("shape") * level))
     )
 
     week = series.sparkSession.range(0, clock.HOURS_PER_WEEK, numPartitions=1).select(

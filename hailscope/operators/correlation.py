@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hailscope.functions.measures import MEASURE_PAIRS, MEASURES, all_finite, measure
 from hailscope.functions.numeric import correlation
+from hailscope.operators.frames import records
 from hailscope.operators.frequencies import measure_counts, running_totals
 from hailscope.operators.joins import join_lookup
-from hailscope.operators.tasks import spread
 from hailscope.runtime import materialize
 
 
@@ -31,17 +31,17 @@ def measure_correlations(trips: DataFrame) -> DataFrame:
         of_measure = ranks.where(F.col("measure") == name)
         lookup = of_measure.select(F.col("value").alias(name), F.col("rank").alias(f"{name}_rank"))
         ranked = join_lookup(ranked, lookup, [name])
-    pairs = (
-        F.struct(
-            F.lit(x).alias("x_name"),
-            F.lit(y).alias("y_name"),
-            F.count("*").alias("trips"),
-            correlation(F.col(x), F.col(y)).alias("pearson"),
-            correlation(F.col(f"{x}_rank"), F.col(f"{y}_rank")).alias("spearman"),
-        )
+    pairs = records(
+        {
+            "x_name": x,
+            "y_name": y,
+            "trips": F.count("*"),
+            "pearson": correlation(F.col(x), F.col(y)),
+            "spearman": correlation(F.col(f"{x}_rank"), F.col(f"{y}_rank")),
+        }
         for x, y in MEASURE_PAIRS
     )
-    return ranked.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    return ranked.agg(pairs.alias("pairs")).select(F.inline("pairs"))
 
 
 def feature_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -49,16 +49,23 @@ def feature_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame
 
     Hours that lack a feature are left out before ranking, and ``pairs`` counts the rest.
     """
-    named = [part for name in features for part in (F.lit(name), F.col(name).cast("double"))]
-    stacked = F.stack(F.lit(len(features)), *named).alias("feature", "x")
-    pairs = spread(table, "locationid").select("locationid", "trips", stacked)
-    complete = pairs.withColumn("y", F.when(F.col("x").isNotNull(), F.col("trips")))
+    series = ["locationid", "feature"]
+    values = records({"feature": name, "x": F.col(name).cast("double")} for name in features)
+    # Demand and most features take few distinct values, so equal pairs are ranked only once.
+    pairs = (
+        table.select("locationid", F.col("trips").alias("y"), F.inline(values))
+        .groupBy(*series, "x", "y")
+        .agg(F.count("x").alias("n"))
+    )
 
-    def mid_rank(name: str) -> Column:
-        order = Window.partitionBy("locationid", "feature").orderBy(F.asc_nulls_last(name))
-        return F.when(F.col(name).isNotNull(), (F.rank().over(order) + F.count("*").over(order)) / 2)
+    def centred_rank(name: str) -> Column:
+        order = Window.partitionBy(*series).orderBy(name)
+        through = F.sum("n").over(order)
+        tied = F.sum("n").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+        everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (through - tied / 2 - F.sum("n").over(everything) / 2).alias(name)
 
-    ranked = complete.select("locationid", "feature", *(mid_rank(n).alias(n) for n in "xy"))
-    return ranked.groupBy("locationid", "feature").agg(
-        F.count("x").alias("pairs"), correlation(F.col("x"), F.col("y")).alias("rho")
-    )
+    n, x, y = F.col("n"), F.col("x"), F.col("y")
+    ranked = pairs.select(*series, n, centred_rank("x"), centred_rank("y"))
+    rho = F.try_divide(F.sum(n * x * y), F.sqrt(F.sum(n * x * x) * F.sum(n * y * y)))
+    return ranked.groupBy(*series).agg(F.sum(n).alias("pairs"), rho.alias("rho"))

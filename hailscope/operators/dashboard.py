@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hailscope.functions.measures import DURATION, FARE, MILES, measure
 from hailscope.operators.cleaning import Limits
-from hailscope.operators.demand import request_hour
+from hailscope.operators.demand import hourly_counts
 from hailscope.operators.enrich import with_calendar
 from hailscope.operators.places import with_borough
 
@@ -22,10 +22,11 @@ def dashboard_totals(trips: DataFrame, zones: DataFrame, limits: Limits = Limits
     Trips are summed to the finest combination first, so the cube multiplies only those sums.
     """
     is_clean = limits.stages()["c3"]
-    zone_hours = trips.groupBy("pulocationid", request_hour()).agg(
-        F.count("*").alias("trips"),
-        F.count_if(is_clean).alias("clean_trips"),
-        *(F.sum(F.when(is_clean, measure(name))).alias(name) for name in _MEANS.values()),
+    zone_hours = hourly_counts(
+        trips,
+        "pulocationid",
+        clean_trips=F.count_if(is_clean),
+        **{name: F.sum(F.when(is_clean, measure(name))) for name in _MEANS.values()},
     )
     sums = [F.sum(name).alias(name) for name in ("trips", "clean_trips", *_MEANS.values())]
     placed = with_calendar(with_borough(zone_hours, zones), time="hour_start")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hailscope.functions import clock
 from hailscope.functions.numeric import or_zero
 from hailscope.operators.enrich import with_calendar
+from hailscope.operators.frames import with_keys
 from hailscope.period import Period
 from hailscope.runtime import literal_rows
 
@@ -18,19 +19,20 @@ GRAINS = (
 )
 
 
-def request_hour() -> Column:
-    """``hour_start`` as a grouping key for trips; those without a request time drop out.
+def hourly_counts(trips: DataFrame, *by: str, **totals: Column) -> DataFrame:
+    """``trips``, and any further ``totals``, per observed ``hour_start`` and non-null ``by`` keys.
 
-    A tumbling window costs a few integer operations per row, far less than any calendar field.
+    Works on tables and streams. A tumbling window costs a few integer operations per trip, far less
+    than a calendar field. ``hour_start`` is an aggregate and not the grouping key, since Spark would
+    push later filters on a key's calendar fields down to every trip.
     """
-    return F.window("request_datetime", "1 hour")["start"].alias("hour_start")
-
-
-def hourly_counts(trips: DataFrame, *by: str) -> DataFrame:
-    """``trips`` per observed ``hour_start`` and non-null ``by`` keys, of a table or a stream."""
-    for key in by:
-        trips = trips.where(F.col(key).isNotNull())
-    return trips.groupBy(*by, request_hour()).agg(F.count("*").alias("trips"))
+    hours = with_keys(trips, *by).withColumn("hour", F.window("request_datetime", "1 hour")["start"])
+    counts = hours.groupBy(*by, "hour").agg(
+        F.min("hour").alias("hour_start"),
+        F.count("*").alias("trips"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    return counts.drop("hour")
 
 
 def roll_up(hourly: DataFrame, *fields: str, by: Sequence[str] = ()) -> DataFrame:

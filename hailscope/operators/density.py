@@ -67,7 +67,8 @@ def _curves(counts: DataFrame, points: int) -> DataFrame:
     """Each curve's number, bandwidth and grid."""
     value, n = F.col("value"), F.col("n")
     means = counts.groupBy(*_CURVE).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
-    spreads = counts.join(means, _CURVE).groupBy(*_CURVE).agg(
+    centred = join_lookup(counts, means, _CURVE)
+    spreads = centred.groupBy(*_CURVE).agg(
         F.sum(n).alias("n"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),

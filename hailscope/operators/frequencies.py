@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 from hailscope.functions.measures import MEASURES, measure
 from hailscope.functions.numeric import is_missing, or_zero
 from hailscope.operators.cleaning import STAGES, Limits, clean
-
-# Bands per factor of e in magnitude, which makes each band 0.4% wide.
-BAND_RESOLUTION = 256
-
-# Added to logarithms to keep them positive; that of the smallest double is about -744.
-_LOG_OFFSET = 750
+from hailscope.operators.frames import with_keys
+from hailscope.runtime import materialize
 
 
 def measure_counts(
@@ -35,22 +31,18 @@ def measure_counts(
     count for each named condition on the trips.
     """
     samples = samples or {"n": F.lit(True)}
-    for key in by:
-        trips = trips.where(F.col(key).isNotNull())
     # Measures travel through the aggregate as numbers, which hash faster than their names.
-    numbered = [part for i, name in enumerate(measures) for part in (F.lit(i), measure(name))]
-    values = trips.select(
+    values = with_keys(trips, *by).select(
         *by,
         *(member.alias(name) for name, member in samples.items()),
-        F.stack(F.lit(len(measures)), *numbered).alias("measure", "value"),
+        F.posexplode(F.array(*map(measure, measures))).alias("measure", "value"),
     )
     counts = (
         values.where(~is_missing(F.col("value")))
         .groupBy(*by, "measure", "value")
         .agg(*(F.count_if(name).alias(name) for name in samples))
     )
-    names = F.lit(list(measures))
-    return counts.withColumn("measure", F.coalesce(F.get(names, "measure"), F.lit("")))
+    return counts.withColumn("measure", F.get(F.lit(list(measures)), "measure"))
 
 
 def stage_value_counts(
@@ -81,29 +73,28 @@ def group_sizes(frequencies: DataFrame) -> DataFrame:
 def running_totals(counts: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_below``, the sum over a group's lower values, and ``<column>_total``.
 
-    ``counts`` has one row per non-null ``by`` keys and ``value``. Values are cut into narrow bands.
-    One window runs over a group's band totals, whose number the range of a double bounds, and one
-    inside each band, so the work on a large group is spread over all of its bands.
+    ``counts`` has one row per non-null ``by`` keys and ``value``. Its rows are cut into ordered
+    ranges of about equal size, however the values and groups are distributed. A row's running
+    total is then that of the group's earlier ranges plus a window inside its own range. The ranges
+    are checkpointed, because Spark would sample new boundaries each time it computed them.
     """
-    band = [*by, "_band"]
-    banded = counts.withColumn("_band", _band(F.col("value")))
-    group = Window.partitionBy(*by).orderBy("_band")
-    lower_bands = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_bands = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = banded.groupBy(*band).agg(*(F.sum(name).alias(name) for name in columns)).select(
-        *band,
-        *(or_zero(F.sum(name).over(lower_bands)).alias(f"{name}_below") for name in columns),
-        *(F.sum(name).over(all_bands).alias(f"{name}_total") for name in columns),
+    ordered = counts.repartitionByRange(*by, "value")
+    ranged = materialize(ordered.withColumn("_range", F.spark_partition_id()))
+
+    piece = [*by, "_range"]
+    group = Window.partitionBy(*by).orderBy("_range")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    piece_totals = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in columns))
+    offsets = piece_totals.select(
+        *piece,
+        *(or_zero(F.sum(name).over(earlier)).alias(f"{name}_below") for name in columns),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in columns),
     )
-    lower = Window.partitionBy(*band).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+
+    lower = Window.partitionBy(*piece).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     below = {
         f"{name}_below": F.col(f"{name}_below") + or_zero(F.sum(name).over(lower))
         for name in columns
     }
-    return banded.join(offsets, band).withColumns(below).drop("_band")
-
-
-def _band(value: Column) -> Column:
-    """A band number that never falls as the value rises; zero has a band of its own."""
-    magnitude = (F.log(F.abs(value)) + _LOG_OFFSET) * BAND_RESOLUTION
-    return or_zero(F.floor(F.signum(value) * magnitude))
+    return ranged.join(offsets, piece).withColumns(below).drop("_range")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from hailscope.functions.measures import MEASURE_PAIRS, MEASURES, all_finite, measure
 from hailscope.functions.numeric import is_finite, or_zero
+from hailscope.operators.frames import records
 from hailscope.operators.joins import with_totals
 from hailscope.operators.places import zone_labels
+from hailscope.runtime import materialize
 
 BINS = 50
 
@@ -25,8 +27,7 @@ def histogram(counts: DataFrame, by: Sequence[str] = (), bins: int = BINS) -> Da
     Empty bins are kept, and a group without values has no rows.
     """
     value, low, high, number = F.col("value"), F.col("low"), F.col("high"), F.col("bin")
-    # Testing n makes the range read the same counts as the bins do, so Spark computes them once.
-    finite = counts.where(is_finite(value) & (F.col("n") > 0))
+    finite = materialize(counts.where(is_finite(value)))
     ranges = finite.groupBy(*by).agg(*_range(F.min(value), F.max(value)))
     filled = (
         with_totals(finite, ranges, by)
@@ -56,23 +57,14 @@ def pair_grid(trips: DataFrame, zones: DataFrame, bins: int = BINS) -> DataFrame
         "pulocationid", *(measure(name).alias(name) for name in MEASURES)
     )
     ranges = _shared_ranges(values, names)
-    numbers = (
-        bin_number(F.col(name), *(F.lit(end).cast("double") for end in ranges[name]), bins).alias(name)
-        for name in MEASURES
-    )
+    numbers = (bin_number(F.col(name), *ranges[name], bins).alias(name) for name in MEASURES)
     cubes = values.groupBy("pulocationid", *numbers).agg(F.count("*").alias("n"))
-    cells = (
-        F.struct(
-            F.lit(x).alias("x_name"),
-            F.lit(y).alias("y_name"),
-            F.col(x).alias("x_bin"),
-            F.col(y).alias("y_bin"),
-        )
-        for x, y in MEASURE_PAIRS
+    cells = records(
+        {"x_name": x, "y_name": y, "x_bin": F.col(x), "y_bin": F.col(y)} for x, y in MEASURE_PAIRS
     )
     return (
         cubes.join(names, "pulocationid")
-        .select("zone_name", F.inline(F.array(*cells)), "n")
+        .select("zone_name", F.inline(cells), "n")
         .groupBy("zone_name", "x_name", "y_name", "x_bin", "y_bin")
         .agg(F.sum("n").alias("n"))
     )
@@ -96,13 +88,14 @@ def bin_number(value: Column, low: Column, high: Column, bins: int) -> Column:
     )
 
 
-def _shared_ranges(values: DataFrame, names: DataFrame) -> dict[str, tuple[float, float]]:
+def _shared_ranges(values: DataFrame, names: DataFrame) -> dict[str, list[Column]]:
     """Each measure's range over the named zones. Known up front, it is compiled into the scan."""
     per_zone = values.groupBy("pulocationid").agg(
         *(F.struct(F.min(m).alias("min"), F.max(m).alias("max")).alias(m) for m in MEASURES)
     )
     ranges = (F.struct(*_range(F.min(f"{m}.min"), F.max(f"{m}.max"))).alias(m) for m in MEASURES)
-    return per_zone.join(names, "pulocationid", "left_semi").agg(*ranges).first().asDict()
+    found = per_zone.join(names, "pulocationid").agg(*ranges).first()
+    return {name: [F.lit(end).cast("double") for end in found[name]] for name in MEASURES}
 
 
 def _range(minimum: Column, maximum: Column) -> list[Column]:

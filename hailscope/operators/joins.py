@@ -52,6 +52,6 @@ def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> D
     Without groups, ``totals`` is one row and is read as a scalar subquery, which needs no join.
     """
     if by:
-        return rows.join(totals, list(by))
+        return join_lookup(rows, totals, by)
     packed = rows.withColumn("_totals", totals.select(F.struct("*")).scalar())
     return packed.select(*rows.columns, "_totals.*")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailscope.functions.measures import FARE, MEASURES, measure
 from hailscope.functions.numeric import is_finite
+from hailscope.operators.frames import records
 from hailscope.operators.frequencies import measure_counts
 from hailscope.operators.joins import join_lookup
 from hailscope.operators.quantiles import quantiles
@@ -43,17 +46,17 @@ def quantile_cuts(trips: DataFrame, p: float = 0.999, min_fare: float = 0.0) ->
 def cut_report(trips: DataFrame, cuts: list[Cut]) -> DataFrame:
     """One row per cut: its limit, and the number of trips before and after it."""
     left = [F.count("*"), *(F.count_if(cut.survives) for cut in cuts)]
-    steps = (
-        F.struct(
-            F.lit(step).alias("step"),
-            F.lit(cut.measure).alias("measure"),
-            F.lit(cut.upper_limit).cast("double").alias("upper_limit"),
-            left[step - 1].alias("rows_in"),
-            left[step].alias("rows_kept"),
-        )
+    steps = records(
+        {
+            "step": step,
+            "measure": cut.measure,
+            "upper_limit": F.lit(cut.upper_limit).cast("double"),
+            "rows_in": left[step - 1],
+            "rows_kept": left[step],
+        }
         for step, cut in enumerate(cuts, start=1)
     )
-    return trips.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return trips.agg(steps.alias("steps")).select(F.inline("steps"))
 
 
 def zone_outliers(trips: DataFrame, p: float = 0.99) -> DataFrame:
@@ -65,15 +68,15 @@ def zone_outliers(trips: DataFrame, p: float = 0.99) -> DataFrame:
         .groupBy("pulocationid")
         .agg(*(F.max(F.when(F.col("measure") == m, limit)).alias(f"{m}_limit") for m in MEASURES))
     )
-    fields = [
-        field
-        for name in MEASURES
-        for field in (F.lit(name), measure(name), f"{name}_limit.value", f"{name}_limit.floor_value")
-    ]
-    stacked = F.stack(F.lit(len(MEASURES)), *fields).alias("measure", "value", "zone_limit", "floor")
+    judged = records(
+        {"measure": name, "value": measure(name), "limit": F.col(f"{name}_limit")} for name in MEASURES
+    )
+    value = F.col("value")
     return (
         join_lookup(trips, materialize(limits), ["pulocationid"])
-        .select("pulocationid", "request_datetime", stacked)
-        .where(is_finite(F.col("value")) & (F.col("value") > F.col("floor")))
+        .where(reduce(or_, (measure(name) > F.col(f"{name}_limit.floor_value") for name in MEASURES)))
+        .select("pulocationid", "request_datetime", F.inline(judged))
+        .where(is_finite(value) & (value > F.col("limit.floor_value")))
+        .withColumn("zone_limit", F.col("limit.value"))
         .select("pulocationid", "measure", "request_datetime", "value", "zone_limit")
     )

@@ -11,6 +11,7 @@ from hailscope.functions.measures import MILES, SECONDS_PER_MINUTE
 from hailscope.functions.numeric import is_missing
 from hailscope.operators.cleaning import Limits, clean
 from hailscope.operators.enrich import with_calendar
+from hailscope.operators.frames import records
 from hailscope.runtime import literal_rows
 from hailscope.sources.schemas import CORE_TRIP_COLUMNS
 
@@ -45,16 +46,16 @@ def missing_values(trips: DataFrame) -> DataFrame:
 def distinct_values(table: DataFrame, columns: Sequence[str] = CORE_TRIP_COLUMNS) -> DataFrame:
     """For each column, the exact count of values ``present`` and an estimate of the distinct ones."""
 
-    def profile(name: str) -> Column:
+    def profile(name: str) -> dict[str, object]:
         present = ~_missing(table, name)
         sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(name)), DISTINCT_SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(present).alias("present"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
-        )
+        return {
+            "column_name": name,
+            "present": F.count_if(present),
+            "distinct_values": F.hll_sketch_estimate(sketch),
+        }
 
-    return table.agg(F.array(*map(profile, columns)).alias("columns")).select(F.inline("columns"))
+    return table.agg(records(map(profile, columns)).alias("columns")).select(F.inline("columns"))
 
 
 def first_rows(

@@ -7,16 +7,21 @@ is interpolated linearly between the two values around it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailscope.functions.numeric import is_finite, or_zero, weighted_variance
+from hailscope.functions.numeric import floor_div, is_finite, or_zero, weighted_variance
+from hailscope.operators.frames import records, union_all
 from hailscope.operators.frequencies import running_totals
 from hailscope.runtime import literal_rows
 
 TAIL_PROBABILITIES = (0.95, 0.99, 0.999)
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+# Probabilities are taken as fractions with at most this denominator.
+_MAX_DENOMINATOR = 10**6
 
 
 def quantiles(
@@ -31,20 +36,11 @@ def quantiles(
     observations with it is exact, whereas the interpolated ``value`` is rounded. Keys listed in
     ``groups`` are reported even without finite values, with ``n`` 0 and null quantiles.
     """
+    results = records({"p": float(p), "n": or_zero(F.sum("n")), **_quantile(p)} for p in probabilities)
     ranked = running_totals(counts.where(is_finite(F.col("value"))), by, ["n"])
     if groups is not None:
-        ranked = ranked.unionByName(groups, allowMissingColumns=True)
-    results = (
-        F.struct(
-            F.lit(float(p)).alias("p"),
-            or_zero(F.sum("n")).alias("n"),
-            _quantile(p).alias("value"),
-            _value_at(F.floor(_position(p))).alias("floor_value"),
-        )
-        for p in probabilities
-    )
-    gathered = ranked.groupBy(*by).agg(F.array(*results).alias("results"))
-    return gathered.select(*by, F.inline("results"))
+        ranked = union_all([ranked, groups])
+    return ranked.groupBy(*by).agg(results.alias("results")).select(*by, F.inline("results"))
 
 
 def stage_quantiles(
@@ -61,34 +57,30 @@ def describe(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the count, mean, sample standard deviation, extremes and exact quartiles."""
     value, n = F.col("value"), F.col("n")
     finite = counts.where(is_finite(value)).withColumn("sum", value * n)
+    ranked = running_totals(finite, by, ["n", "sum"])
     mean = F.col("sum_total") / F.col("n_total")
-    return running_totals(finite, by, ["n", "sum"]).groupBy(*by).agg(
+    return ranked.groupBy(*by).agg(
         F.sum(n).alias("n"),
         F.max(mean).alias("mean_value"),
         F.sqrt(weighted_variance(value, n, mean)).alias("std_value"),
         F.min(value).alias("min_value"),
-        _quantile(0.25).alias("p25"),
-        _quantile(0.5).alias("p50"),
-        _quantile(0.75).alias("p75"),
+        *(_quantile(p)["value"].alias(name) for name, p in QUARTILES.items()),
         F.max(value).alias("max_value"),
     )
 
 
-def _position(p: float) -> Column:
-    """The quantile's position in decimal arithmetic, so that a whole position is exactly whole."""
+def _quantile(p: float) -> dict[str, Column]:
+    """Aggregates over rows with running totals: the quantile's ``value`` and ``floor_value``.
+
+    The position is worked out in whole numbers, so that rounding cannot move it across a value.
+    """
     if not 0 <= p <= 1:
         raise ValueError(f"A probability lies between 0 and 1, not {p}")
-    return (F.col("n_total") - 1) * F.lit(Decimal(str(p)))
-
-
-def _value_at(position: Column) -> Column:
-    """Aggregate: the value at a whole zero-based position, or the last one beyond the end."""
-    return F.max(F.when(F.col("n_below") <= position, F.col("value")))
-
-
-def _quantile(p: float) -> Column:
-    """Aggregate: the interpolated quantile of rows that carry running totals."""
-    position = _position(p)
-    whole = F.floor(position)
-    lower, upper = _value_at(whole), _value_at(whole + 1)
-    return lower + F.max((position - whole).cast("double")) * (upper - lower)
+    numerator, denominator = Fraction(p).limit_denominator(_MAX_DENOMINATOR).as_integer_ratio()
+    scaled = (F.col("n_total") - 1) * numerator
+    position = floor_div(scaled, denominator)
+    lower, upper = (
+        F.max(F.when(F.col("n_below") <= place, F.col("value"))) for place in (position, position + 1)
+    )
+    fraction = F.max(scaled % denominator) / denominator
+    return {"value": lower + fraction * (upper - lower), "floor_value": lower}

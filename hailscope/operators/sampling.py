@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailscope.operators.frames import with_keys
+from hailscope.operators.joins import join_lookup
 from hailscope.operators.places import zone_counts
+from hailscope.runtime import materialize
 
 SAMPLE_SIZE = 200
 
@@ -15,11 +18,23 @@ def sample_per_zone(trips: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) ->
 
     A zone's sample is its rows with the lowest hash of all columns, so reruns and retried tasks
     draw the same rows. Copies need a column that tells them apart, such as ``row_tag``, to be drawn
-    independently. Each scan task keeps only its own lowest rows per zone before the shuffle.
-    Adds ``sample_no`` and ``zone_trips``, the number of trips that the sample was drawn from.
+    independently. Adds ``sample_no`` and ``zone_trips``, the number of trips drawn from.
+
+    Only rows whose hash is low enough to stand a chance are sorted. Should that leave any zone
+    short, the bar is raised and the draw repeated, so the result is that of sorting every row.
     """
-    keyed = trips.where(F.col("pulocationid").isNotNull())
-    draws = keyed.withColumn("_draw", F.xxhash64(F.lit(seed), *keyed.columns))
-    order = F.row_number().over(Window.partitionBy("pulocationid").orderBy("_draw"))
-    drawn = draws.withColumn("sample_no", order).where(F.col("sample_no") <= size).drop("_draw")
-    return drawn.join(zone_counts(keyed).withColumnRenamed("trips", "zone_trips"), "pulocationid")
+    keyed = with_keys(trips, "pulocationid")
+    totals = materialize(zone_counts(keyed).withColumnRenamed("trips", "zone_trips"))
+    wanted = totals.agg(F.sum(F.least("zone_trips", F.lit(size)))).first()[0] or 0
+
+    draw = F.xxhash64(F.lit(seed), *keyed.columns)
+    likely_place = (draw / 2.0**64 + 0.5) * F.col("zone_trips")
+    sample_no = F.row_number().over(Window.partitionBy("pulocationid").orderBy(draw))
+    entrants = join_lookup(keyed, totals, ["pulocationid"])
+    bar = 2 * size
+    while True:
+        numbered = entrants.where(likely_place <= bar).withColumn("sample_no", sample_no)
+        drawn = materialize(numbered.where(F.col("sample_no") <= size))
+        if drawn.count() == wanted:
+            return drawn
+        bar *= 4

@@ -13,6 +13,7 @@ from hailscope.functions import clock
 from hailscope.functions.numeric import or_zero
 from hailscope.operators.demand import hourly_counts, roll_up
 from hailscope.operators.enrich import with_calendar
+from hailscope.operators.frames import union_all
 from hailscope.operators.tasks import spread
 from hailscope.period import Period
 
@@ -118,4 +119,12 @@ def _steps(zones: DataFrame, count: int) -> DataFrame:
 
 
 def _zero_filled(grid: DataFrame, counts: DataFrame) -> DataFrame:
-    return grid.join(counts, grid.columns, "left").withColumn("trips", or_zero("trips"))
+    """The grid's rows with their counts.
+
+    A union takes one shuffle by zone, which later windows reuse; a join would need one more.
+    """
+    rows = spread(union_all([grid.withColumn("listed", F.lit(True)), counts]), "locationid")
+    cells = rows.groupBy(*grid.columns).agg(
+        or_zero(F.sum("trips")).alias("trips"), F.bool_or("listed").alias("listed")
+    )
+    return cells.where("listed").drop("listed")

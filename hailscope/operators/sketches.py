@@ -1,76 +1,78 @@
-"""Approximate quantiles from mergeable summaries, whose size barely grows with the trips."""
+"""Approximate quantiles from KLL sketches, which merge and whose size barely grows with the trips.
+
+A sketch is exact until it holds more values than its size. Beyond that it thins them at random, so
+estimates can differ slightly between runs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailscope.functions import clock
+from hailscope.functions.clock import month_start
 from hailscope.functions.measures import MEASURES, measure
 from hailscope.functions.numeric import finite_or_null
+from hailscope.operators.enrich import with_calendar
+from hailscope.operators.frames import records, with_keys
 from hailscope.operators.quantiles import TAIL_PROBABILITIES
 
-# A Greenwald-Khanna summary misses a rank by at most 1 / accuracy of the values.
-TAIL_ACCURACY = 5000
-
-# A KLL sketch of this size misses a rank by under 0.14% of the values, 99 times out of 100.
+# Sketch sizes. 99 times out of 100, they miss a rank by under 0.019% and 0.14% of the values.
+TAIL_SKETCH_SIZE = 16384
 DAILY_SKETCH_SIZE = 2048
 
 MONTHLY_PROBABILITIES = (0.5, 0.95, 0.99)
 
+# A key's sketches are merged in bundles from this many scan tasks before the bundles are merged.
+TASKS_PER_BUNDLE = 512
+
 
 def approximate_zone_quantiles(
     trips: DataFrame,
     probabilities: Sequence[float] = TAIL_PROBABILITIES,
-    accuracy: int = TAIL_ACCURACY,
+    size: int = TAIL_SKETCH_SIZE,
 ) -> DataFrame:
     """Estimated quantiles ``(p, n, value)`` of each measure's finite values per pickup zone."""
-    estimates = _summarize(
-        trips, "pulocationid", lambda value: F.percentile_approx(value, list(probabilities), accuracy)
-    )
-    return _per_probability(estimates, "pulocationid", F.col("summary"), probabilities)
+    return _estimates(_sketches(trips, "pulocationid", size), "pulocationid", probabilities)
 
 
 def daily_sketches(trips: DataFrame, size: int = DAILY_SKETCH_SIZE) -> DataFrame:
-    """Per request date and measure, the count ``n`` and a binary ``summary`` of the finite values."""
-    dated = trips.withColumn("request_date", F.to_date("request_datetime"))
-    return _summarize(dated, "request_date", lambda value: F.kll_sketch_agg_double(value, size))
+    """Per request date and measure, the count ``n`` and a binary ``sketch`` of the finite values."""
+    return _sketches(with_calendar(trips, "request_date"), "request_date", size)
 
 
 def monthly_quantiles(
     sketches: DataFrame, probabilities: Sequence[float] = MONTHLY_PROBABILITIES
 ) -> DataFrame:
     """Estimated quantiles per month and measure, from ``daily_sketches`` alone."""
-    month = clock.month_start(F.col("request_date")).alias("year_month")
-    merged = sketches.groupBy(month, "measure").agg(
-        F.sum("n").alias("n"), F.kll_merge_agg_double("summary").alias("summary")
-    )
-    values = F.kll_sketch_get_quantile_double("summary", F.lit([float(p) for p in probabilities]))
-    return _per_probability(merged, "year_month", values, probabilities)
+    months = sketches.withColumn("year_month", month_start(F.col("request_date")))
+    return _estimates(_merged(months, "year_month"), "year_month", probabilities)
 
 
-def _summarize(trips: DataFrame, key: str, summary: Callable[[Column], Column]) -> DataFrame:
-    """One row per non-null key and measure with finite values: their count and their summary."""
-    values = trips.where(F.col(key).isNotNull()).select(
-        key, *(finite_or_null(measure(name)).alias(name) for name in MEASURES)
+def _sketches(trips: DataFrame, key: str, size: int) -> DataFrame:
+    """One sketch per non-null key and measure that has finite values."""
+    values = with_keys(trips, key).select(
+        key,
+        F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("bundle"),
+        *(finite_or_null(measure(name)).alias(name) for name in MEASURES),
     )
-    per_measure = (
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("n"),
-            summary(F.col(name)).alias("summary"),
-        )
+    per_measure = records(
+        {"measure": name, "n": F.count(name), "sketch": F.kll_sketch_agg_double(name, size)}
         for name in MEASURES
     )
-    summaries = values.groupBy(key).agg(F.array(*per_measure).alias("measures"))
-    return summaries.select(key, F.inline("measures")).where(F.col("n") > 0)
+    bundles = values.groupBy(key, "bundle").agg(per_measure.alias("measures"))
+    return _merged(bundles.select(key, F.inline("measures")).where(F.col("n") > 0), key)
 
 
-def _per_probability(
-    summaries: DataFrame, key: str, values: Column, probabilities: Sequence[float]
-) -> DataFrame:
-    pairs = F.map_from_arrays(F.lit([float(p) for p in probabilities]), values)
-    rows = summaries.select(key, "measure", "n", F.explode(pairs).alias("p", "value"))
+def _merged(sketches: DataFrame, key: str) -> DataFrame:
+    return sketches.groupBy(key, "measure").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+
+
+def _estimates(sketches: DataFrame, key: str, probabilities: Sequence[float]) -> DataFrame:
+    wanted = F.lit([float(p) for p in probabilities])
+    pairs = F.map_from_arrays(wanted, F.kll_sketch_get_quantile_double("sketch", wanted))
+    rows = sketches.select(key, "measure", "n", F.explode(pairs).alias("p", "value"))
     return rows.select(key, "measure", "p", "n", "value")

@@ -15,7 +15,6 @@ from hailscope.operators.frequencies import (
     stage_value_counts,
 )
 from hailscope.plans.study import Study
-from hailscope.sources.trips import combine, with_row_tag
 
 
 def duration_frequency(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -97,10 +96,9 @@ def pair_plot_sample(
 ) -> DataFrame:
     """A repeatable random sample of each zone's clean trips, small enough for scatter plots."""
     study = Study(spark, data_dir, **settings)
-    tagged = combine({name: with_row_tag(file) for name, file in study.files.items()})
     shown = ("request_datetime", *MEASURES)
-    trips = with_duration(clean(tagged, study.limits)).select("pulocationid", "row_tag", *shown)
-    drawn = sampling.sample_per_zone(trips, size)
+    trips = with_duration(clean(study.files.tagged(), study.limits))
+    drawn = sampling.sample_per_zone(trips.select("pulocationid", "row_tag", *shown), size)
     return drawn.select("pulocationid", "sample_no", "zone_trips", *shown)
 
 

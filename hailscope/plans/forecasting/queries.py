@@ -77,8 +77,8 @@ def week_ahead_forecast_publish(
     end = datetime.combine(study.period.end, time())
     schedule = [end - timedelta(days=days) for days in ISSUE_DAYS_BEFORE_END]
     table = study.table("week_ahead_forecast")
-    for issue in [issued_at] if issued_at else schedule:
-        forecasts.publish_week_ahead(study.trips, study.zones, study.period.start, issue, table)
+    issue_times = [issued_at] if issued_at else schedule
+    forecasts.publish_week_ahead(study.trips, study.zones, study.period.start, issue_times, table)
     return table.read()
 
 

@@ -9,12 +9,12 @@ from hailscope.jobs import trips as trip_jobs
 from hailscope.operators import enrich
 from hailscope.plans.study import Study
 from hailscope.sources.schemas import CORE_TRIP_COLUMNS
-from hailscope.sources.trips import read_trip_file
+from hailscope.sources.trips import read_trips
 
 
 def scan_trips(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All rows and columns of the first monthly file, checked for the core columns."""
-    return read_trip_file(spark, Study(spark, data_dir, **settings).trip_paths[0])
+    return read_trips(spark, Study(spark, data_dir, **settings).trip_paths[0])
 
 
 def union_months(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

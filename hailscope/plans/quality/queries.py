@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailscope.operators import audits, profiling
+from hailscope.operators.frames import union_all
 from hailscope.plans.study import Study
-from hailscope.sources.trips import combine
 
 
 def schema_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -22,9 +23,10 @@ def null_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Roughly how many distinct values each file's core columns hold, to spot broken columns."""
-    files = Study(spark, data_dir, **settings).files
-    profiles = {name: profiling.distinct_values(file) for name, file in files.items()}
-    return combine(profiles, labelled=True)
+    return union_all(
+        profiling.distinct_values(file).select(F.lit(label).alias("source_file"), "*")
+        for label, file in Study(spark, data_dir, **settings).files.by_label.items()
+    )
 
 
 def preview_rows(spark: SparkSession, data_dir: str, *, count: int = 5, **settings) -> DataFrame:

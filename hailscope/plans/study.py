@@ -16,12 +16,12 @@ from hailscope.period import Period
 from hailscope.runtime import scratch_dir
 from hailscope.sources import schemas
 from hailscope.sources.table import Table
-from hailscope.sources.trips import combine, read_trip_files
+from hailscope.sources.trips import TripFiles
 from hailscope.sources.zones import read_zones
 from hailscope.streaming.runner import arriving_files
 
 # A stream works off the files that are waiting at its start in about this many batches.
-CATCH_UP_BATCHES = 4
+CATCH_UP_BATCHES = 3
 
 
 @dataclass
@@ -58,19 +58,18 @@ class Study:
         return [self.path(table) for table in self.monthly_tables]
 
     @cached_property
-    def files(self) -> dict[str, DataFrame]:
-        """Each monthly file on its own, by table name."""
-        return read_trip_files(self.spark, self.trip_paths)
+    def files(self) -> TripFiles:
+        return TripFiles(self.spark, self.trip_paths)
 
     @property
     def files_by_short_name(self) -> dict[str, DataFrame]:
         """Each monthly file by its name without the common prefix, as in ``jan``."""
-        return {name.removeprefix("trips_"): file for name, file in self.files.items()}
+        return {name.removeprefix("trips_"): file for name, file in self.files.by_label.items()}
 
     @cached_property
     def trips(self) -> DataFrame:
         """All rows of all monthly files, uncleaned and with their repeats."""
-        return combine(self.files)
+        return self.files.combined()
 
     @property
     def clean_trips(self) -> DataFrame:

@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A task meets only a few request months, so it can write them side by side without sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Keeps streaming state on disk, since the feed monitor remembers every message id.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,81 +3,108 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, TimestampNTZType, TimestampType
 
 from hailscope.functions.clock import from_epoch_micros
 from hailscope.functions.numeric import floor_div
 from hailscope.functions.text import is_blank
+from hailscope.operators.frames import union_all
 from hailscope.runtime import concurrently
 from hailscope.sources.schemas import CORE_TRIP_COLUMNS, InputError, require_columns
 
+# Stored and requested types that Spark's Parquet reader converts by itself.
+_READER_WIDENINGS = {("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"), ("float", "double")}
 
-def file_label(path: str) -> str:
-    """The name that a file goes by in results: ``data/trips_jan.parquet`` is ``trips_jan``."""
-    return posixpath.basename(path.rstrip("/")).removesuffix(".parquet")
-
-
-def read_trip_file(spark: SparkSession, path: str) -> DataFrame:
-    """One Parquet file or folder of trips, with lower-case names and a wall-clock request time.
-
-    Raises ``InputError`` if a core column is absent. Other columns pass through.
-    """
-    trips = spark.read.parquet(path)
-    require_columns(trips.columns, CORE_TRIP_COLUMNS, path)
-    trips = trips.toDF(*(name.lower() for name in trips.columns))
-    stored_as = trips.schema["request_datetime"].dataType
-    if isinstance(stored_as, TimestampNTZType):
-        return trips
-    return trips.withColumn("request_datetime", _to_time(F.col("request_datetime"), stored_as))
 
+class TripFiles:
+    """Any number of Parquet files or folders of trips, each with a schema of its own.
 
-def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
-    """Each file with its own schema, by label and in the given order."""
-    labels = [file_label(path) for path in paths]
-    if not labels or len(set(labels)) < len(labels):
-        raise InputError(f"Expected one or more trip files with different names, got {labels}")
-    files = concurrently(spark, [partial(read_trip_file, spark, path) for path in paths])
-    return dict(zip(labels, files, strict=True))
-
-
-def combine(files: Mapping[str, DataFrame], labelled: bool = False) -> DataFrame:
-    """All rows of all files, aligned by column name; repeats stay and absent columns are null.
-
-    With ``labelled``, a first column ``source_file`` names the file that each row came in.
+    Column names become lower case and the request time a wall-clock time; other columns pass
+    through. Opening raises ``InputError`` if a file lacks a core column or two share a name.
     """
-    frames = [
-        trips.select(F.lit(label).alias("source_file"), "*") if labelled else trips
-        for label, trips in files.items()
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
+    def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
+        labels = [file_label(path) for path in paths]
+        if not labels or len(set(labels)) < len(labels):
+            raise InputError(f"Expected one or more trip files with different names, got {labels}")
+        self._spark, self._paths = spark, paths
+        stored = concurrently(spark, [partial(self._open, path) for path in paths])
+        self._stored = dict(zip(labels, stored, strict=True))
+
+    @cached_property
+    def by_label(self) -> dict[str, DataFrame]:
+        """Each file on its own, in the given order."""
+        return {label: _normalized(file) for label, file in self._stored.items()}
+
+    def combined(self) -> DataFrame:
+        """All rows of all files, aligned by column name; repeats stay and absent columns are null.
+
+        Where the Parquet reader can align the files itself, they are read in a single scan. That
+        is much faster than a union, and its plan does not grow with the number of files.
+        """
+        aligned = union_all(self.by_label.values())
+        wanted = dict(aligned.dtypes)
+        conversions = {
+            (kind, wanted[name.lower()])
+            for file in self._stored.values()
+            for name, kind in file.dtypes
+            if kind != wanted[name.lower()]
+        }
+        if conversions <= _READER_WIDENINGS:
+            reader = self._spark.read.schema(aligned.schema)
+            return reader.parquet(*self._paths, recursiveFileLookup=True)
+        return aligned
+
+    def labelled(self) -> DataFrame:
+        """The combined rows, with a first column ``source_file`` that names each row's file."""
+        return union_all(
+            file.select(F.lit(label).alias("source_file"), "*")
+            for label, file in self.by_label.items()
+        )
+
+    def tagged(self) -> DataFrame:
+        """The combined rows with ``row_tag``, a hash of each row's place in its file.
+
+        Trips have no id. The tag tells copies apart and does not depend on how a scan is split.
+        """
+        tag = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        return union_all(_normalized(file.withColumn("row_tag", tag)) for file in self._stored.values())
+
+    def _open(self, path: str) -> DataFrame:
+        file = self._spark.read.parquet(path, recursiveFileLookup=True)
+        require_columns(file.columns, CORE_TRIP_COLUMNS, path)
+        return file
+
+
+def read_trips(spark: SparkSession, *paths: str) -> DataFrame:
+    """The trips of one or more monthly files as one frame."""
+    return TripFiles(spark, paths).combined()
 
-def read_trips(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The trips of any number of monthly files as one frame."""
-    return combine(read_trip_files(spark, paths))
 
+def file_label(path: str) -> str:
+    """The name that a file goes by in results: ``data/trips_jan.parquet`` is ``trips_jan``."""
+    return posixpath.basename(path.rstrip("/")).removesuffix(".parquet")
 
-def with_row_tag(file: DataFrame) -> DataFrame:
-    """Add ``row_tag``, a hash of each row's place in its file.
 
-    Trips have no id. The tag tells copies apart and does not depend on how a scan is split.
-    """
-    place = file.metadataColumn("_metadata")
-    return file.withColumn("row_tag", F.xxhash64(place["file_name"], place["row_index"]))
+def _normalized(file: DataFrame) -> DataFrame:
+    trips = file.toDF(*(name.lower() for name in file.columns))
+    stored_as = dict(trips.dtypes)["request_datetime"]
+    if stored_as == "timestamp_ntz":
+        return trips
+    return trips.withColumn("request_datetime", _to_time(F.col("request_datetime"), stored_as))
 
 
-def _to_time(value: Column, stored_as: DataType) -> Column:
-    """Convert a request time: integers are nanoseconds, instants are read in UTC, bad text fails."""
-    if isinstance(stored_as, LongType):
+def _to_time(value: Column, stored_as: str) -> Column:
+    """Integers are nanoseconds, instants are read in UTC, and unreadable text fails the job."""
+    if stored_as == "bigint":
         return from_epoch_micros(floor_div(value, 1000))
-    if isinstance(stored_as, TimestampType):
+    if stored_as == "timestamp":
         return from_epoch_micros(F.unix_micros(value))
-    if isinstance(stored_as, StringType):
+    if stored_as == "string":
         failure = F.raise_error(F.concat(F.lit("Unreadable request_datetime: "), value))
         return F.when(~is_blank(value), F.coalesce(value.try_cast("timestamp_ntz"), failure))
     return value.cast("timestamp_ntz")

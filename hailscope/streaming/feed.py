@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hailscope.operators import feed
 from hailscope.operators.cleaning import Limits
 from hailscope.operators.feed import QUALITY_FLAGS, RIDE_KEY, RIDE_VERSION
+from hailscope.operators.versions import newest_per_key
 from hailscope.sources.table import Table
 from hailscope.streaming.runner import batch_mark, holds_batch, run
 
@@ -53,11 +54,16 @@ def track_corrected_demand(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not holds_batch(counts, batch_id):
-            known = rides.read(keys=batch.select(*RIDE_KEY).distinct()) if rides.exists else None
-            counts.add_counts(count_changes(batch, known), _CELL, batch_mark(batch_id))
-        if not holds_batch(rides, batch_id):
-            rides.upsert(batch, RIDE_KEY, RIDE_VERSION, batch_mark(batch_id))
+        if holds_batch(rides, batch_id):
+            return
+        arrived = newest_per_key(batch, RIDE_KEY, RIDE_VERSION).persist()
+        try:
+            if not holds_batch(counts, batch_id):
+                known = rides.read(keys=arrived.select(*RIDE_KEY)) if rides.exists else None
+                counts.add_counts(count_changes(arrived, known), _CELL, batch_mark(batch_id))
+            rides.upsert(arrived, RIDE_KEY, RIDE_VERSION, batch_mark(batch_id))
+        finally:
+            arrived.unpersist()
 
     run(feed.ride_placements(messages), apply, counts, every)
 
