@@ -19,7 +19,7 @@ from hailscope.operators.frames import union_all
 from hailscope.operators.histograms import histogram, pair_grid
 from hailscope.operators.quantiles import stage_quantiles
 from hailscope.runtime import concurrently, materialize
-from hailscope.sources.table import load, store, store_all
+from hailscope.sources.table import store, store_all
 from hailscope.sources.trips import TripFiles
 from hailscope.sources.zones import read_zones, require_unique_keys
 
@@ -56,7 +56,7 @@ def explore(
     require_unique_keys(zones)
     trips = files.combined()
     chapters = [
-        partial(_store_cleaned, trips, zones, output_dir, limits),
+        partial(trip_jobs.clean, trips, zones, output_dir, limits),
         partial(_store_profile, files.by_label, trips, output_dir, limits),
         partial(_store_demand, trips, zones, output_dir),
         partial(_store_distributions, trips, output_dir, limits),
@@ -66,11 +66,6 @@ def explore(
     return store(_headline_figures(tables), f"{output_dir}/headline_figures")
 
 
-def _store_cleaned(trips: DataFrame, zones: DataFrame, output_dir: str, limits: Limits) -> Tables:
-    trip_jobs.clean(trips, zones, output_dir, limits)
-    return {"cleaning_report": load(trips.sparkSession, f"{output_dir}/cleaning_report")}
-
-
 def _store_profile(files: Tables, trips: DataFrame, output_dir: str, limits: Limits) -> Tables:
     tables = {
         "column_types": profiling.column_types(trips, files),

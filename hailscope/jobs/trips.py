@@ -31,21 +31,22 @@ def ingest(
 
 def clean(
     trips: DataFrame, zones: DataFrame, output_dir: str, limits: Limits = Limits()
-) -> DataFrame:
-    """Store and return ``clean_trips``, beside ``removed_trips`` and the ``cleaning_report``.
+) -> dict[str, DataFrame]:
+    """Store and return ``clean_trips``, ``removed_trips`` and the ``cleaning_report``.
 
     Removed trips carry the first rule they fail. The report gives the rows left after each rule
     and is counted from the stored rows, so it always agrees with them.
     """
+    require_unique_keys(zones)
     enriched = enrich(trips, zones)
     parts = {
         "clean_trips": cleaning.clean(enriched, limits),
         "removed_trips": cleaning.removed(enriched, limits),
     }
-    kept, removed = store_all(parts, output_dir).values()
-    outcomes = removed.select("outcome").union(kept.select(F.lit(cleaning.KEPT)))
-    store(cleaning.stage_counts(outcomes), f"{output_dir}/cleaning_report")
-    return kept
+    stored = store_all(parts, output_dir)
+    kept = stored["clean_trips"].select(F.lit(cleaning.KEPT).alias("outcome"))
+    report = cleaning.stage_counts(kept.union(stored["removed_trips"].select("outcome")))
+    return {**stored, "cleaning_report": store(report, f"{output_dir}/cleaning_report")}
 
 
 def clean_by_quantiles(trips: DataFrame, output_dir: str, p: float = 0.999) -> DataFrame:

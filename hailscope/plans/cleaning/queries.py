@@ -32,8 +32,8 @@ def clean_trips(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     The tables have all columns; the clean trips' time, place and measures are returned.
     """
     study = Study(spark, data_dir, **settings)
-    stored = trip_jobs.clean(study.trips, study.zones, study.output, study.limits)
-    return stored.select("request_datetime", "pulocationid", "day_of_week", *MEASURES, "zone_name")
+    kept = trip_jobs.clean(study.trips, study.zones, study.output, study.limits)["clean_trips"]
+    return kept.select("request_datetime", "pulocationid", "day_of_week", *MEASURES, "zone_name")
 
 
 def trip_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -17,7 +17,12 @@ from hailscope.streaming import trips as trip_streams
 
 
 def stream_zone_hour_demand(
-    spark: SparkSession, data_dir: str, *, inbox: str = "", every: str = "", **settings
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Keep hourly demand per pickup zone in ``live_zone_hours`` while trip files arrive."""
     study = Study(spark, data_dir, **settings)
@@ -28,7 +33,12 @@ def stream_zone_hour_demand(
 
 
 def stream_sliding_borough_demand(
-    spark: SparkSession, data_dir: str, *, inbox: str = "", every: str = "", **settings
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Keep each borough's requests per sliding hour, every quarter, in ``live_borough_spans``."""
     study = Study(spark, data_dir, **settings)
@@ -39,7 +49,12 @@ def stream_sliding_borough_demand(
 
 
 def stream_clean_trips(
-    spark: SparkSession, data_dir: str, *, inbox: str = "", every: str = "", **settings
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Send each arriving trip to ``live_clean_trips`` or ``live_quarantine``; returns both."""
     study = Study(spark, data_dir, **settings)
@@ -51,7 +66,12 @@ def stream_clean_trips(
 
 
 def stream_surge_alerts(
-    spark: SparkSession, data_dir: str, *, inbox: str = "", every: str = "", **settings
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Keep ``surge_alerts`` for the hours in which a zone had over twice its usual requests.
 
@@ -72,7 +92,12 @@ def stream_surge_alerts(
 
 
 def stream_feed_quality(
-    spark: SparkSession, data_dir: str, *, inbox: str = "", every: str = "", **settings
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Keep hourly counts of unreadable, late and implausible messages in ``feed_quality``."""
     study = Study(spark, data_dir, **settings)
@@ -83,7 +108,12 @@ def stream_feed_quality(
 
 
 def stream_corrected_demand(
-    spark: SparkSession, data_dir: str, *, inbox: str = "", every: str = "", **settings
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Keep the feed's rides per zone and date in ``corrected_demand``, as corrections arrive."""
     study = Study(spark, data_dir, **settings)

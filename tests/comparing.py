@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of SQL that DuckDB runs over the same input tables."""
+"""Comparing DataFrames with expected rows, and with SQL that DuckDB runs on the same tables."""
 
 from __future__ import annotations
 
@@ -35,6 +35,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert got.equals(wanted), f"values differ in {name}"
 
 
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = map(tuple, frame.select(*columns or frame.columns).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan with the details of every operator."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
