@@ -17,6 +17,9 @@ FARE = "base_passenger_fare"
 MEASURES = (MILES, DURATION, FARE)
 MEASURE_PAIRS = tuple(combinations(MEASURES, 2))
 
+# The columns that every trip file must have.
+CORE_TRIP_COLUMNS = ("request_datetime", "pulocationid", MILES, "trip_time", FARE)
+
 SECONDS_PER_MINUTE = 60
 
 

@@ -60,7 +60,8 @@ def _restate(table: Table, daily: DataFrame, replaced: str, kept: str) -> DataFr
     """Replace one source's counts and keep the other's, so that repeating it changes nothing."""
     rows = daily.withColumnRenamed("trips", replaced)
     if table.exists:
-        rows = rows.join(table.read().select("request_date", kept), "request_date", "full").fillna(0)
+        stored = table.read().select("request_date", kept)
+        rows = rows.join(stored, "request_date", "full").fillna(0)
     else:
         rows = rows.withColumn(kept, F.lit(0).cast("long"))
     total = (F.col("file_trips") + F.col("feed_trips")).alias("trips")

@@ -11,7 +11,7 @@ from hailscope.sources.table import Table, store_all
 
 
 def load_messages(deliveries: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """Store each message once, in ``feed_messages`` or, if its time is malformed, ``feed_quarantine``.
+    """Store each message once: in ``feed_messages``, or in ``feed_quarantine`` if malformed.
 
     Returns both together. With ``strict``, malformed text raises ``InputError`` before any write.
     """

@@ -68,9 +68,9 @@ def select_model(
     )
     models = dict(zip(trials, concurrently(spark, fits), strict=True))
     scored = (
-        next_hour.predict(model, table.where(fold.contains("hour_start"))).select(
-            F.lit(name).alias("candidate"), F.lit(fold.start).alias("fold_start"), *_FORECAST_COLUMNS
-        )
+        next_hour.predict(model, table.where(fold.contains("hour_start")))
+        .select(F.lit(name).alias("candidate"), *_FORECAST_COLUMNS)
+        .withColumn("fold_start", F.lit(fold.start))
         for (name, fold), model in models.items()
     )
     together = union_all(scored).hint("rebalance")
@@ -86,7 +86,7 @@ def select_model(
 
 
 def arima_forecast(series: DataFrame, training: Period, output_dir: str) -> DataFrame:
-    """Fit each zone's ARIMA model; stores ``arima_models``, ``arima_forecasts``, ``arima_errors``."""
+    """Fit every zone, and store ``arima_models``, ``arima_forecasts`` and ``arima_errors``."""
     series = materialize(series)
     fits = materialize(arima.fit_zones(series, training))
     tables = {

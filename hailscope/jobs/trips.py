@@ -50,7 +50,7 @@ def clean(
 
 
 def clean_by_quantiles(trips: DataFrame, output_dir: str, p: float = 0.999) -> DataFrame:
-    """Store ``quantile_clean_trips``, and store and return the ``quantile_limits`` that cut them."""
+    """Store ``quantile_clean_trips`` and the ``quantile_limits`` used; returns the limits."""
     cuts = outliers.quantile_cuts(trips, p)
     tables = {
         "quantile_clean_trips": with_duration(trips.where(cuts[-1].survives)),

@@ -20,7 +20,7 @@ _LEVEL_KEY = ["locationid", "free_day", "hour_of_day"]
 
 
 def design(series: DataFrame, holidays: DataFrame, origin: date) -> DataFrame:
-    """Add ``free_day`` (weekend or holiday), ``hour_of_day`` and ``hour_number`` since the origin."""
+    """Add ``free_day`` (weekend or holiday), ``hour_of_day`` and ``hour_number`` (0 at origin)."""
     time = F.col("hour_start")
     return with_holidays(series, holidays).select(
         *series.columns,

@@ -34,15 +34,15 @@ _FIT = """
 def fit_zones(series: DataFrame, training: Period) -> DataFrame:
     """One row per zone: its model, and its one-step ``forecasts`` of the hours after ``training``.
 
-    ``status`` is ``fitted``, ``constant`` or ``failed``. Factor ``i`` is ``1 - ar[i] * B**s`` on the
-    demand side and ``1 - ma[i] * B**s`` on the error side, where ``s`` is ``SEASONS[i]``.
+    ``status`` is ``fitted``, ``constant`` or ``failed``. Factor ``i`` is ``1 - ar[i] * B**s`` on
+    the demand side and ``1 - ma[i] * B**s`` on the error side, where ``s`` is ``SEASONS[i]``.
     """
     damped = with_history(series, training.end).withColumn("trips", F.col("history"))
     return per_zone(damped, partial(_fit_zone, training_hours=training.hours), _FIT)
 
 
 def forecast_rows(series: DataFrame, fits: DataFrame, cutoff: date) -> DataFrame:
-    """Demand beside its forecast from the cutoff on. Zones without a fit get their training mean."""
+    """Demand and its forecast from the cutoff on. Zones without a fit get their training mean."""
     steps = fits.select("locationid", F.posexplode("forecasts").alias("step", "forecast"))
     timed = steps.withColumn("hour_start", clock.add_hours(clock.wall_clock(cutoff), F.col("step")))
     mean = F.avg(F.when(before(cutoff), F.col("trips"))).over(Window.partitionBy("locationid"))
@@ -79,7 +79,8 @@ def _select(known: np.ndarray) -> np.ndarray:
     for _ in SEASONS:
         models.append(_least_squares(known, np.vstack([models[-1], _FIRST_GUESS])))
     judged = len(known) - SEASONS[-1]
-    return min(models, key=lambda model: _mean_square(known, model) * np.exp(2 * model.size / judged))
+    scores = [_mean_square(known, model) * np.exp(2 * model.size / judged) for model in models]
+    return models[np.argmin(scores)]
 
 
 def _least_squares(known: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -120,7 +121,7 @@ def _residuals(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def _accumulate(values: np.ndarray, weight: float, lag: int) -> np.ndarray:
-    """Solve ``y[t] = values[t] + weight * y[t - lag]``, doubling the lag instead of looping on t."""
+    """Solve ``y[t] = values[t] + weight * y[t - lag]`` by doubling the lag, not hour by hour."""
     while lag < len(values):
         values = values + weight * _delay(values, lag)
         weight, lag = weight * weight, 2 * lag

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hailscope.functions.clock import HOURS_PER_DAY
 from hailscope.functions.numeric import or_zero
-from hailscope.operators.demand import hourly_counts, roll_up
+from hailscope.operators.demand import DAY_SLOT, hourly_counts, roll_up
 from hailscope.period import Period
 
 CLUSTERS = 4
@@ -21,7 +21,7 @@ MAX_STARTS = 20
 def zone_profiles(trips: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
     """Each zone with demand: its ``trips``, and their shares per weekday and then weekend hour."""
     hourly = hourly_counts(trips.where(period.contains("request_datetime")), "pulocationid")
-    slots = roll_up(hourly, "weekend", "hour_of_day", by=["pulocationid"])
+    slots = roll_up(hourly, *DAY_SLOT, by=["pulocationid"])
     slot = F.col("weekend").cast("int") * HOURS_PER_DAY + F.col("hour_of_day")
     totals = slots.groupBy(F.col("pulocationid").alias("locationid")).agg(
         F.sum("trips").alias("trips"),
@@ -53,12 +53,12 @@ def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 def centres(members: DataFrame) -> DataFrame:
     """Each cluster's trips-weighted mean ``share`` per day type and hour."""
     mean = F.sum(F.col("own_share") * F.col("trips")) / F.sum("trips")
-    return _shares(members).groupBy("cluster_id", "weekend", "hour_of_day").agg(mean.alias("share"))
+    return _shares(members).groupBy("cluster_id", *DAY_SLOT).agg(mean.alias("share"))
 
 
 def distances(members: DataFrame, cluster_centres: DataFrame) -> DataFrame:
     """Each zone with the Euclidean ``distance`` from its profile to its cluster's centre."""
-    paired = _shares(members).join(cluster_centres, ["cluster_id", "weekend", "hour_of_day"])
+    paired = _shares(members).join(cluster_centres, ["cluster_id", *DAY_SLOT])
     distance = F.sqrt(F.sum((F.col("own_share") - F.col("share")) ** 2))
     return paired.groupBy("locationid", "trips", "cluster_id").agg(distance.alias("distance"))
 
@@ -84,4 +84,5 @@ def _converged_k_means(profiles: DataFrame, clusters: int) -> DataFrame:
 def _shares(members: DataFrame) -> DataFrame:
     slots = members.select("*", F.posexplode("profile").alias("slot", "own_share"))
     slot = F.col("slot")
-    return slots.withColumns({"weekend": slot >= HOURS_PER_DAY, "hour_of_day": slot % HOURS_PER_DAY})
+    fields = {"weekend": slot >= HOURS_PER_DAY, "hour_of_day": slot % HOURS_PER_DAY}
+    return slots.withColumns(fields)

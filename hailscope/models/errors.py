@@ -23,7 +23,7 @@ def errors_by_zone(forecasts: DataFrame) -> DataFrame:
 
 
 def coverage_by_zone(intervals: DataFrame) -> DataFrame:
-    """Per zone, the share of hours whose demand lay in its range, and the mean width of the range."""
+    """Per zone, the share of hours whose demand lay in its range, and the mean range width."""
     inside = F.col("trips").between(F.col("low"), F.col("high"))
     return intervals.groupBy("locationid").agg(
         F.avg(inside.cast("double")).alias("coverage"),

@@ -83,7 +83,7 @@ class _Search:
 
 
 def _sums(points: DataFrame, delta: float) -> list[Row]:
-    """Per borough, the mean loss, its downhill gradient and its curvature at the given coefficients.
+    """Per borough, the mean loss of the coefficients, its downhill gradient and its curvature.
 
     ``near`` is the true curvature, from errors within ``delta``. ``far`` is what iteratively
     reweighted least squares would add for the others, and serves as the damping term.

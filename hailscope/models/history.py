@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
+from hailscope.operators.tasks import spread
 
 SPIKE_QUANTILE = 0.99
 SPIKE_FACTOR = 3
@@ -28,4 +29,5 @@ def with_history(series: DataFrame, cutoff: date) -> DataFrame:
     """
     known = F.when(before(cutoff), F.col("trips"))
     high = F.percentile(known, SPIKE_QUANTILE).over(Window.partitionBy("locationid"))
-    return series.withColumn("history", F.least("trips", SPIKE_FACTOR * high + SPIKE_MARGIN_TRIPS))
+    ceiling = SPIKE_FACTOR * high + SPIKE_MARGIN_TRIPS
+    return spread(series, "locationid").withColumn("history", F.least("trips", ceiling))

@@ -30,7 +30,8 @@ def feature_importance(model: PipelineModel, held_out: DataFrame) -> DataFrame:
 
     intact = predict(model, held_out).withColumnRenamed("forecast", "intact_forecast")
     shuffled, unshuffled = (
-        F.sqrt(F.avg((F.col("trips") - F.col(name)) ** 2)) for name in ("forecast", "intact_forecast")
+        F.sqrt(F.avg((F.col("trips") - F.col(name)) ** 2))
+        for name in ("forecast", "intact_forecast")
     )
     damage = (
         predict(model, _shuffle_each(intact, features))

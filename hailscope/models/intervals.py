@@ -28,7 +28,7 @@ def with_interval(
     """
     expected = F.greatest("forecast", F.lit(_MIN_FORECAST))
     levelled = forecasts.withColumn("level", F.floor(F.log2(expected) * LEVELS_PER_DOUBLING))
-    miss = ((F.col("trips") - F.col("forecast")) / F.sqrt(expected)).alias("value")
+    miss = F.round((F.col("trips") - F.col("forecast")) / F.sqrt(expected), 2).alias("value")
     misses = levelled.where(before(cutoff)).groupBy("level", miss).agg(F.count("*").alias("n"))
     bounds = quantiles(misses, [lower, upper], ["level"]).groupBy("level", "n").agg(
         F.min("value").alias("low"), F.max("value").alias("high")

@@ -32,7 +32,7 @@ RECENT_HOURS = (3, 24, 168)
 FEATURE_GROUPS = {
     "calendar": (*CALENDAR_FEATURES, "holiday"),
     "lag": (
-        "usual",
+        "log_usual",
         *(f"excess_lag_{hours}" for hours in LAG_HOURS),
         *(f"excess_last_{hours}" for hours in RECENT_HOURS),
     ),
@@ -87,24 +87,11 @@ Learner = BoostedTrees | Linear
 def demand_features(series: DataFrame, cutoff: date, free_day: Column | None = None) -> DataFrame:
     """Add the ``DEMAND_FEATURES``, each from earlier hours only, and the label ``excess``.
 
-    ``usual`` is the mean of the zone's earlier hours with the same time of day and day type, with
-    the zone's overall mean counted as one more of them. The label is null during the first week,
-    while there is too little history. Free days are weekends unless ``free_day`` says otherwise.
+    ``excess_lag_<h>`` is the excess of the hour that long ago, and ``excess_last_<h>`` that of all
+    hours since. The label is null during the first week, while there is too little history. Free
+    days are weekends unless ``free_day`` says otherwise.
     """
-    day_type = F.col("weekend") if free_day is None else free_day
     timeline = zone_timeline()
-    earlier = (Window.unboundedPreceding, -1)
-    alike = Window.partitionBy("locationid", day_type, "hour_of_day").orderBy("hour_start")
-    alike = alike.rowsBetween(*earlier)
-    usual = (or_zero(F.sum("history").over(alike)) + F.col("zone_mean")) / (F.count("*").over(alike) + 1)
-    table = (
-        with_calendar(with_history(series, cutoff), *CALENDAR_FEATURES, time="hour_start")
-        .withColumn("zone_mean", or_zero(F.avg("history").over(timeline.rowsBetween(*earlier))))
-        .withColumn("usual", usual)
-        .withColumn("surplus", F.col("history") - F.col("usual"))
-        .withColumn("scale", F.col("usual") + MIN_SCALE)
-        .withColumns({f"{n}_so_far": running_sum(n) for n in ("surplus", "usual")})
-    )
 
     def at_lag(name: str, hours: int) -> Column:
         return or_zero(F.lag(name, hours).over(timeline))
@@ -118,9 +105,14 @@ def demand_features(series: DataFrame, cutoff: date, free_day: Column | None = N
         for hours in spans
     }
     settled = F.row_number().over(timeline) > clock.HOURS_PER_WEEK
-    label = F.when(settled, F.col("surplus") / F.col("scale"))
-    return table.withColumns({**excesses, "excess": label}).drop(
-        "history", "surplus", "surplus_so_far", "usual_so_far"
+    dated = with_calendar(with_history(series, cutoff), *CALENDAR_FEATURES, time="hour_start")
+    return (
+        _with_usual(dated, F.col("weekend") if free_day is None else free_day)
+        .withColumn("surplus", F.col("history") - F.col("usual"))
+        .withColumns({f"{name}_so_far": running_sum(name) for name in ("surplus", "usual")})
+        .withColumns({"scale": F.col("usual") + MIN_SCALE, "log_usual": F.log1p("usual")})
+        .withColumns({**excesses, "excess": F.when(settled, F.col("surplus") / F.col("scale"))})
+        .drop("history", "surplus", "surplus_so_far", "usual_so_far")
     )
 
 
@@ -138,18 +130,20 @@ def all_features(
     table = demand_features(
         with_events(context, events, period), cutoff, F.col("weekend") | F.col("holiday")
     )
-    departures = F.greatest(F.lag("attendance").over(zone_timeline()) - F.col("attendance"), F.lit(0))
+    departures = F.lag("attendance").over(zone_timeline()) - F.col("attendance")
     return table.withColumns(
         {
             **{name: or_zero(finite_or_null(F.col(name))) for name in WEATHER_MEASURES},
             "weather_missing": F.col("reading_id").isNull(),
             "attendance_per_trip": F.col("attendance") / F.col("scale"),
-            "departures_per_trip": departures / F.col("scale"),
+            "departures_per_trip": F.greatest(departures, F.lit(0)) / F.col("scale"),
         }
     )
 
 
-def train(table: DataFrame, features: Sequence[str], learner: Learner, cutoff: date) -> PipelineModel:
+def train(
+    table: DataFrame, features: Sequence[str], learner: Learner, cutoff: date
+) -> PipelineModel:
     """Fit a model to the labelled hours before the cutoff.
 
     Trees pick their split points from a sample, so rows are put in a fixed order to make the fit
@@ -166,3 +160,16 @@ def predict(model: PipelineModel, table: DataFrame) -> DataFrame:
     trips = F.col("usual") + F.col("prediction") * F.col("scale")
     scored = model.transform(table).withColumn("forecast", F.greatest(trips, F.lit(0.0)))
     return scored.drop("features", "prediction")
+
+
+def _with_usual(series: DataFrame, day_type: Column) -> DataFrame:
+    """Add ``usual``, the mean of the zone's earlier hours of the same time of day and day type.
+
+    The zone's mean over all earlier hours counts as one more of them, which steadies quiet zones.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    same_slot = Window.partitionBy("locationid", day_type, "hour_of_day").orderBy("hour_start")
+    alike = same_slot.rowsBetween(*earlier)
+    zone_mean = or_zero(F.avg("history").over(zone_timeline().rowsBetween(*earlier)))
+    total = or_zero(F.sum("history").over(alike)) + zone_mean
+    return series.withColumn("usual", total / (F.count("*").over(alike) + 1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hailscope.functions import clock
 from hailscope.functions.numeric import or_zero
 from hailscope.models.history import before, with_history
+from hailscope.operators.demand import DAY_SLOT
 from hailscope.operators.enrich import with_calendar
 
 LEVEL_HALF_LIFE_HOURS = 168
@@ -17,8 +18,6 @@ LEVEL_HALF_LIFE_HOURS = 168
 # A zone's shape is blended with the city's as if that many of the city's trips were its own.
 CITY_PRIOR_TRIPS = 100
 
-_SLOT = ["weekend", "hour_of_day"]
-
 
 def forecast_week(series: DataFrame, issued_at: datetime) -> DataFrame:
     """Each zone's ``forecast`` for the 168 hours from ``issued_at``, from the hours before it.
@@ -32,7 +31,8 @@ def forecast_week(series: DataFrame, issued_at: datetime) -> DataFrame:
     known = with_history(series.where(before(issued_at)), issued_at).withColumn(
         "recency", F.pow(0.5, age / LEVEL_HALF_LIFE_HOURS)
     )
-    slots = with_calendar(known, *_SLOT, time="hour_start").groupBy("locationid", *_SLOT).agg(
+    dated = with_calendar(known, *DAY_SLOT, time="hour_start")
+    slots = dated.groupBy("locationid", *DAY_SLOT).agg(
         F.count("*").alias("hours"),
         F.sum("history").alias("trips"),
         F.sum("recency").alias("recent_hours"),
@@ -44,7 +44,7 @@ def forecast_week(series: DataFrame, issued_at: datetime) -> DataFrame:
         F.sum("recent_trips").over(zone), F.sum(F.col("shape") * F.col("recent_hours")).over(zone)
     )
     model = (
-        slots.withColumn("city_trips", F.sum("trips").over(Window.partitionBy(*_SLOT)))
+        slots.withColumn("city_trips", F.sum("trips").over(Window.partitionBy(*DAY_SLOT)))
         .withColumn("shape", (F.col("trips") + CITY_PRIOR_TRIPS * city_share) / F.col("hours"))
         .withColumn("forecast", or_zero(F.col("shape") * level))
     )
@@ -52,5 +52,5 @@ def forecast_week(series: DataFrame, issued_at: datetime) -> DataFrame:
     week = series.sparkSession.range(0, clock.HOURS_PER_WEEK, numPartitions=1).select(
         clock.add_hours(issue, F.col("id")).alias("hour_start")
     )
-    hours = model.join(with_calendar(week, *_SLOT, time="hour_start"), _SLOT)
+    hours = model.join(with_calendar(week, *DAY_SLOT, time="hour_start"), list(DAY_SLOT))
     return hours.select("locationid", "hour_start", issue.alias("issued_at"), "forecast")

@@ -14,19 +14,24 @@ from hailscope.operators.frames import with_keys
 from hailscope.period import Period
 from hailscope.runtime import literal_rows
 
+# The calendar fields that place an hour in a typical weekday or weekend day.
+DAY_SLOT = ("weekend", "hour_of_day")
+
 GRAINS = (
     "date", "hour", "weekend_hour", "weekday_hour", "day_of_week", "year_month", "month_of_year",
 )
 
 
-def hourly_counts(trips: DataFrame, *by: str, **totals: Column) -> DataFrame:
+def hourly_counts(
+    trips: DataFrame, *by: str, time: str = "request_datetime", **totals: Column
+) -> DataFrame:
     """``trips``, and any further ``totals``, per observed ``hour_start`` and non-null ``by`` keys.
 
     Works on tables and streams. A tumbling window costs a few integer operations per trip, far less
-    than a calendar field. ``hour_start`` is an aggregate and not the grouping key, since Spark would
-    push later filters on a key's calendar fields down to every trip.
+    than a calendar field. ``hour_start`` is an aggregate and not the grouping key, since Spark
+    would push later filters on a key's calendar fields down to every trip.
     """
-    hours = with_keys(trips, *by).withColumn("hour", F.window("request_datetime", "1 hour")["start"])
+    hours = with_keys(trips, *by).withColumn("hour", F.window(time, "1 hour")["start"])
     counts = hours.groupBy(*by, "hour").agg(
         F.min("hour").alias("hour_start"),
         F.count("*").alias("trips"),
@@ -149,7 +154,7 @@ def week_over_week(hourly: DataFrame, by: str) -> DataFrame:
 
 def _day_type_hours(hourly: DataFrame) -> DataFrame:
     """All 24 hours of the day with their ``weekend_trips`` and ``weekday_trips``."""
-    observed = with_calendar(hourly, "hour_of_day", "weekend", time="hour_start")
+    observed = with_calendar(hourly, *DAY_SLOT, time="hour_start")
     every_hour = _numbers(hourly, "hour_of_day", clock.HOURS_PER_DAY)
     weekend, trips = F.col("weekend"), F.col("trips")
     return (

@@ -1,4 +1,7 @@
-"""Joins that put a smaller table beside every row of a large, skewed one."""
+"""Joins that put a smaller table beside every row of a large, skewed one.
+
+The smaller table is measured before it is broadcast, so it should be stored or checkpointed.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALT_BUCKETS = 64
+from hailscope.functions.numeric import or_zero
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# A salted join copies its lookup at most this often, and to at most this many bytes in all.
+MAX_SALT_COPIES = 64
+MAX_SALTED_BYTES = 256 * 2**30
 
 _BYTES_PER_FIELD = 16
 
@@ -18,8 +26,10 @@ def measure_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
     for name, kind in table.dtypes:
         if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+            row_bytes += or_zero(F.octet_length(name))
+        elif "<" in kind or kind == "binary":
+            raise TypeError(f"The size of column {name}, of type {kind}, cannot be measured")
+    return table.agg(or_zero(F.sum(row_bytes))).first()[0]
 
 
 def join_lookup(
@@ -31,21 +41,29 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join of trip-level ``facts`` to a ``lookup``, safe for hot keys.
 
-    The lookup is measured first, so it should be stored or checkpointed. If it is small it is
-    broadcast and the facts never move. Otherwise the join is salted: each input partition of the
-    facts goes to one of ``SALT_BUCKETS`` copies of the lookup, which spreads even identical rows,
-    and a retried task picks the same copy again.
+    A small lookup is broadcast and the facts never move. Otherwise the join is salted: each input
+    partition of the facts goes to one of several copies of the lookup, which spreads even identical
+    rows, and a retried task picks the same copy again. Adaptive execution splits what skew is left.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
-    if measure_bytes(lookup) <= max_broadcast_bytes:
+    size = measure_bytes(lookup)
+    if size <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), on if isinstance(on, Column) else list(on), how)
-    facts = facts.withColumn("_salt", F.spark_partition_id() % SALT_BUCKETS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+
+    salts = max(1, min(MAX_SALT_COPIES, MAX_SALTED_BYTES // size))
+    facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = on & (facts["_salt"] == copies["_salt"]) if isinstance(on, Column) else [*on, "_salt"]
     return facts.join(copies.hint("merge"), salted, how).drop("_salt")
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys``. They are not shuffled if the keys are few."""
+    few = measure_bytes(keys) <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+
+
 def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put each group's single row of ``totals`` beside the group's rows.
 

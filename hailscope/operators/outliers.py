@@ -61,22 +61,25 @@ def cut_report(trips: DataFrame, cuts: list[Cut]) -> DataFrame:
 
 def zone_outliers(trips: DataFrame, p: float = 0.99) -> DataFrame:
     """One row per trip and measure whose value exceeds that quantile of its own pickup zone."""
-    counts = measure_counts(trips, ["pulocationid"])
-    limit = F.struct("value", "floor_value")
     limits = (
-        quantiles(counts, [p], ["pulocationid", "measure"])
+        quantiles(measure_counts(trips, ["pulocationid"]), [p], ["pulocationid", "measure"])
         .groupBy("pulocationid")
-        .agg(*(F.max(F.when(F.col("measure") == m, limit)).alias(f"{m}_limit") for m in MEASURES))
+        .pivot("measure", list(MEASURES))
+        .agg(F.max("value").alias("limit"), F.max("floor_value").alias("floor"))
     )
-    judged = records(
-        {"measure": name, "value": measure(name), "limit": F.col(f"{name}_limit")} for name in MEASURES
-    )
-    value = F.col("value")
-    return (
-        join_lookup(trips, materialize(limits), ["pulocationid"])
-        .where(reduce(or_, (measure(name) > F.col(f"{name}_limit.floor_value") for name in MEASURES)))
-        .select("pulocationid", "request_datetime", F.inline(judged))
-        .where(is_finite(value) & (value > F.col("limit.floor_value")))
-        .withColumn("zone_limit", F.col("limit.value"))
-        .select("pulocationid", "measure", "request_datetime", "value", "zone_limit")
+    extreme = {
+        name: is_finite(measure(name)) & (measure(name) > F.col(f"{name}_floor"))
+        for name in MEASURES
+    }
+    findings = records(
+        {
+            "measure": name,
+            "request_datetime": F.col("request_datetime"),
+            "value": F.when(extreme[name], measure(name)),
+            "zone_limit": F.col(f"{name}_limit"),
+        }
+        for name in MEASURES
     )
+    judged = join_lookup(trips, materialize(limits), ["pulocationid"])
+    flagged = judged.where(reduce(or_, extreme.values()))
+    return flagged.select("pulocationid", F.inline(findings)).dropna(subset="value")

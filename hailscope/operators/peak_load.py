@@ -41,7 +41,8 @@ def busiest_span(trips: DataFrame, minutes: int = 60) -> DataFrame:
     )
     change = F.col("enter") - F.col("leave")
     so_far = F.sum(change).over(Window.partitionBy("pulocationid", "start").orderBy("moment"))
-    spans = changes.withColumn("trips", F.col("aligned") + so_far - change).where(F.col("leave") > 0)
+    loads = changes.withColumn("trips", F.col("aligned") + so_far - change)
+    spans = loads.where(F.col("leave") > 0)
     return spans.groupBy("pulocationid").agg(
         F.min_by("moment", F.struct(-F.col("trips"), "moment")).alias("span_start"),
         F.max("trips").alias("trips"),

@@ -11,8 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailscope.functions.numeric import or_zero
-from hailscope.operators.demand import roll_up
+from hailscope.operators.demand import DAY_SLOT, roll_up
 from hailscope.period import Period
 
 
@@ -79,7 +78,7 @@ def trips_per_period(
 
 
 def period_change(trips: DataFrame, zones: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
-    """Each zone's trips and rank in two named periods, and the later daily rate over the earlier."""
+    """Each zone's trips and rank in two named periods, and the ratio of its trips per day."""
     earlier, later = (F.col(f"{name}_trips") / period.days for name, period in periods.items())
     ranks = {
         f"{name}_rank": F.rank().over(Window.orderBy(F.desc(f"{name}_trips"))) for name in periods
@@ -90,8 +89,8 @@ def period_change(trips: DataFrame, zones: DataFrame, periods: Mapping[str, Peri
 
 def top_zones_by_hour(zone_hourly: DataFrame, zones: DataFrame, count: int = 3) -> DataFrame:
     """Each borough's busiest zones for every day type and hour, with their share of that slot."""
-    slot = ["borough", "weekend", "hour_of_day"]
-    counts = roll_up(zone_hourly, "weekend", "hour_of_day", by=["pulocationid"])
+    slot = ["borough", *DAY_SLOT]
+    counts = roll_up(zone_hourly, *DAY_SLOT, by=["pulocationid"])
     in_slot = Window.partitionBy(*slot)
     ranked = with_borough(counts, zones).select(
         *slot,

@@ -7,13 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailscope.functions.measures import MILES, SECONDS_PER_MINUTE
+from hailscope.functions.measures import CORE_TRIP_COLUMNS, MILES, SECONDS_PER_MINUTE
 from hailscope.functions.numeric import is_missing
 from hailscope.operators.cleaning import Limits, clean
 from hailscope.operators.enrich import with_calendar
 from hailscope.operators.frames import records
 from hailscope.runtime import literal_rows
-from hailscope.sources.schemas import CORE_TRIP_COLUMNS
 
 PROFILED_CALENDAR_FIELDS = ("hour_of_day", "day_of_week", "weekend", "request_date")
 
@@ -22,7 +21,7 @@ DISTINCT_SKETCH_BITS = 15
 
 
 def column_types(trips: DataFrame, files: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column of the combined trips and its type, beside ``<name>_type`` for each named file."""
+    """Each column of the combined trips and its type, beside ``<name>_type`` for each file."""
     file_types = [dict(file.dtypes) for file in files.values()]
     combined = with_calendar(trips, *PROFILED_CALENDAR_FIELDS).dtypes
     rows = [
@@ -44,7 +43,7 @@ def missing_values(trips: DataFrame) -> DataFrame:
 
 
 def distinct_values(table: DataFrame, columns: Sequence[str] = CORE_TRIP_COLUMNS) -> DataFrame:
-    """For each column, the exact count of values ``present`` and an estimate of the distinct ones."""
+    """Per column, the exact count of values ``present`` and an estimate of the distinct ones."""
 
     def profile(name: str) -> dict[str, object]:
         present = ~_missing(table, name)

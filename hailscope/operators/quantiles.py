@@ -36,7 +36,8 @@ def quantiles(
     observations with it is exact, whereas the interpolated ``value`` is rounded. Keys listed in
     ``groups`` are reported even without finite values, with ``n`` 0 and null quantiles.
     """
-    results = records({"p": float(p), "n": or_zero(F.sum("n")), **_quantile(p)} for p in probabilities)
+    size = or_zero(F.sum("n"))
+    results = records({"p": float(p), "n": size, **_quantile(p)} for p in probabilities)
     ranked = running_totals(counts.where(is_finite(F.col("value"))), by, ["n"])
     if groups is not None:
         ranked = union_all([ranked, groups])
@@ -80,7 +81,8 @@ def _quantile(p: float) -> dict[str, Column]:
     scaled = (F.col("n_total") - 1) * numerator
     position = floor_div(scaled, denominator)
     lower, upper = (
-        F.max(F.when(F.col("n_below") <= place, F.col("value"))) for place in (position, position + 1)
+        F.max(F.when(F.col("n_below") <= place, F.col("value")))
+        for place in (position, position + 1)
     )
     fraction = F.max(scaled % denominator) / denominator
     return {"value": lower + fraction * (upper - lower), "floor_value": lower}

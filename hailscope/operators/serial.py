@@ -20,9 +20,7 @@ Z_95 = 1.96
 ADF_CRITICAL_VALUES = {"constant": -2.86, "trend": -3.41}
 
 _CORRELOGRAM = "hours int, lag_hours int, value double"
-
-# A column counts as a combination of others if less than this share of its length is its own.
-_DEPENDENCE_TOLERANCE = 1e-10
+_UNIT_ROOT_TEST = "model string, adf_statistic double"
 
 
 def autocorrelation(series: DataFrame, max_lag: int = HOURS_PER_WEEK) -> DataFrame:
@@ -53,13 +51,14 @@ def stationarity(series: DataFrame, lags: int = HOURS_PER_DAY) -> DataFrame:
 
     The results are null where the regression has no unique solution or fits perfectly.
     """
-    tests = per_zone(series, partial(_dickey_fuller, lags=lags), "model string, adf_statistic double")
+    tests = per_zone(series, partial(_dickey_fuller, lags=lags), _UNIT_ROOT_TEST)
     critical = F.create_map(*(F.lit(part) for pair in ADF_CRITICAL_VALUES.items() for part in pair))
     return tests.withColumn("stationary", F.col("adf_statistic") < critical[F.col("model")])
 
 
 @shipped
 def _correlogram(counts: np.ndarray, max_lag: int) -> pd.DataFrame:
+    """The autocorrelation at each lag from 1, or no rows if the counts never change."""
     centred = counts - counts.mean()
     lags = np.arange(1, min(max_lag + 1, len(counts)) if np.ptp(counts) else 1)
     products = np.array([centred[:-lag] @ centred[lag:] for lag in lags])
@@ -83,6 +82,7 @@ def _partial_correlogram(counts: np.ndarray, max_lag: int) -> pd.DataFrame:
 
 @shipped
 def _dickey_fuller(counts: np.ndarray, lags: int) -> pd.DataFrame:
+    """The test statistic of both models, which is the t-value of the previous hour's demand."""
     changes = sliding_window_view(np.diff(counts), lags + 1)
     rows = len(changes)
     controls = {"constant": [np.ones(rows)], "trend": [np.ones(rows), np.arange(rows)]}
@@ -94,17 +94,23 @@ def _dickey_fuller(counts: np.ndarray, lags: int) -> pd.DataFrame:
 
 
 def _last_t_value(regressors: np.ndarray, target: np.ndarray) -> float | None:
-    """The least-squares t-value of the last regressor, read from a QR factorisation.
+    """The least-squares t-value of the last regressor, for data in whole numbers.
 
-    With the target as a further column, the last diagonal entry is the residual's length, and the
-    entry above it is the part of the target that only the last regressor explains.
+    A zone with a handful of trips gives an almost singular system, which rounding cannot tell from
+    a singular one. So the other regressors are eliminated in exact integers, by Bareiss's method.
     """
-    columns = np.column_stack([regressors, target])
-    lengths = np.linalg.norm(columns, axis=0)
-    freedom = regressors.shape[0] - regressors.shape[1]
-    if freedom < 1 or not lengths.all():
-        return None
-    triangle = np.linalg.qr(columns / lengths, mode="r")
-    if np.abs(np.diag(triangle)).min() < _DEPENDENCE_TOLERANCE:
+    rows, unknowns = regressors.shape
+    columns = np.column_stack([regressors, target]).astype(np.int64)
+    if int(np.abs(columns).max()) ** 2 * rows > np.iinfo(np.int64).max:
+        columns = columns.astype(object)
+    products, divisor = (columns.T @ columns).astype(object), 1
+    while len(products) > 2:
+        pivot, edge = products[0, 0], products[0, 1:]
+        if pivot == 0:
+            return None
+        products, divisor = (products[1:, 1:] * pivot - np.outer(edge, edge)) // divisor, pivot
+    (xx, xy), (_, yy) = products
+    unexplained = xx * yy - xy * xy
+    if unexplained == 0:
         return None
-    return triangle[-2, -1] * np.sign(triangle[-2, -2]) * np.sqrt(freedom) / abs(triangle[-1, -1])
+    return (1 if xy > 0 else -1) * (xy * xy * (rows - unknowns) / unexplained) ** 0.5

@@ -38,7 +38,7 @@ def approximate_zone_quantiles(
 
 
 def daily_sketches(trips: DataFrame, size: int = DAILY_SKETCH_SIZE) -> DataFrame:
-    """Per request date and measure, the count ``n`` and a binary ``sketch`` of the finite values."""
+    """Per request date and measure, the count ``n`` and a binary ``sketch`` of finite values."""
     return _sketches(with_calendar(trips, "request_date"), "request_date", size)
 
 

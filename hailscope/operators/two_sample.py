@@ -73,7 +73,8 @@ def busy_against_quiet(
     ).agg(*(F.count_if(name).alias(name) for name in samples))
     tested = clean(trips, limits).where(test_period.contains("request_datetime"))
     of_trips = measure_counts(join_lookup(tested, tiers, ["pulocationid"]), samples=samples)
-    measures = literal_rows(trips.sparkSession, [(m,) for m in ("trips", *MEASURES)], "measure string")
+    names = [(name,) for name in ("trips", *MEASURES)]
+    measures = literal_rows(trips.sparkSession, names, "measure string")
     return compare_samples(of_trips.unionByName(of_zones), measures, *samples)
 
 

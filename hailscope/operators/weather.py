@@ -1,16 +1,13 @@
-"""Station readings set beside demand. Readings are reduced to one row per borough and hour first."""
+"""Station readings set beside demand, after reducing them to one row per borough and hour."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
 from hailscope.functions.numeric import finite_or_null, nan_to_null
-from hailscope.operators.demand import hourly_counts
-from hailscope.operators.places import with_borough
 from hailscope.operators.versions import newest_per_key
-from hailscope.period import Period
 
 WEATHER_MEASURES = ("temperature_c", "precipitation_mm", "wind_kmh")
 MAX_READING_AGE_HOURS = 3
@@ -48,34 +45,11 @@ def with_peak_weather(series: DataFrame, zones: DataFrame, readings: DataFrame)
 
     These describe the hour itself, so they suit analysis but would leak into a forecast.
     """
-    return _by_borough(series, zones, _hourly_peaks(readings))
+    return _by_borough(series, zones, hourly_peaks(readings))
 
 
-def precipitation_uplift(
-    trips: DataFrame, zones: DataFrame, readings: DataFrame, period: Period
-) -> DataFrame:
-    """Per borough, demand in wet hours against that of dry hours of the same time and day type."""
-    zone_hours = hourly_counts(trips.where(period.contains("request_datetime")), "pulocationid")
-    demand = with_borough(zone_hours, zones).groupBy(*_BOROUGH_HOUR).agg(F.sum("trips").alias("trips"))
-    measured = (
-        _hourly_peaks(readings.where(period.contains("observed_at")))
-        .where(F.col("precipitation_mm").isNotNull())
-        .join(zones, "borough", "left_semi")
-    )
-    hours = measured.join(demand, _BOROUGH_HOUR, "left").fillna(0, "trips")
-
-    time, wet = F.col("hour_start"), F.col("precipitation_mm") > 0
-    alike = Window.partitionBy("borough", F.hour(time), clock.is_weekend(time))
-    compared = hours.withColumn("expected", F.avg(F.when(~wet, F.col("trips"))).over(alike))
-    totals = compared.where(wet & F.col("expected").isNotNull()).groupBy("borough").agg(
-        F.count("*").alias("wet_hours"),
-        F.sum("trips").alias("wet_trips"),
-        F.sum("expected").alias("expected_trips"),
-    )
-    return totals.withColumn("uplift", F.try_divide("wet_trips", "expected_trips"))
-
-
-def _hourly_peaks(readings: DataFrame) -> DataFrame:
+def hourly_peaks(readings: DataFrame) -> DataFrame:
+    """The highest finite value of each weather measure per borough and hour, revisions included."""
     hour = clock.hour_start(F.col("observed_at")).alias("hour_start")
     peaks = (F.max(finite_or_null(F.col(name))).alias(name) for name in WEATHER_MEASURES)
     return readings.groupBy("borough", hour).agg(*peaks)

@@ -38,6 +38,10 @@ class Period:
     def weekdays(self) -> int:
         return self.days - self.weekend_days
 
+    def days_of_type(self, weekend: Column) -> Column:
+        """The period's number of weekend days where ``weekend`` is true, and else of weekdays."""
+        return F.when(weekend, self.weekend_days).otherwise(self.weekdays)
+
     def contains(self, time_column: str) -> Column:
         """Whether a wall-clock time lies in the period; Parquet can skip row groups on this."""
         time = F.col(time_column)

@@ -62,7 +62,9 @@ def quantile_threshold_cleaning(
     return trip_jobs.clean_by_quantiles(study.trips, study.output, p)
 
 
-def zone_outlier_trips(spark: SparkSession, data_dir: str, *, p: float = 0.99, **settings) -> DataFrame:
+def zone_outlier_trips(
+    spark: SparkSession, data_dir: str, *, p: float = 0.99, **settings
+) -> DataFrame:
     """The trips that are extreme for their own pickup zone, which citywide limits misjudge."""
     return outliers.zone_outliers(Study(spark, data_dir, **settings).trips, p)
 

@@ -5,8 +5,8 @@ WITH labelled AS (
             'month_of_year'
         ]) AS grain,
         unnest([
-            strftime(hour_start, '%Y-%m-%d'), strftime(hour_start, '%H'), strftime(hour_start, '%H'),
-            strftime(hour_start, '%Y-%m'), strftime(hour_start, '%m')
+            strftime(hour_start, '%Y-%m-%d'), strftime(hour_start, '%H'),
+            strftime(hour_start, '%H'), strftime(hour_start, '%Y-%m'), strftime(hour_start, '%m')
         ]) AS bucket
     FROM trips
     WHERE hour_start IS NOT NULL

@@ -14,7 +14,9 @@ from hailscope.jobs import feed as feed_jobs
 from hailscope.plans.study import Study
 
 
-def trip_feed_load(spark: SparkSession, data_dir: str, *, strict: bool = False, **settings) -> DataFrame:
+def trip_feed_load(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, **settings
+) -> DataFrame:
     """Store the feed's messages with typed request times, and quarantine the malformed ones.
 
     Returns every message once, with its status. With ``strict``, malformed text fails the job.

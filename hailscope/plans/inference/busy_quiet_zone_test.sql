@@ -33,6 +33,6 @@ SELECT measure,
         busy_n * quiet_n / 12
         * (count(*) + 1 - sum(tied * tied - 1) / nullif(count(*) * (count(*) - 1), 0))
     ), 0) AS z_score
-FROM (VALUES ('trips'), ('trip_miles'), ('trip_duration'), ('base_passenger_fare')) AS names(measure)
+FROM unnest(['trips', 'trip_miles', 'trip_duration', 'base_passenger_fare']) AS names(measure)
 LEFT JOIN ranked USING (measure)
 GROUP BY measure

@@ -10,8 +10,7 @@ lags AS (
     FROM (SELECT *, unnest(range(1, 169)) AS k FROM centred)
 )
 SELECT *,
-    1.96 * sqrt(
-        (1 + 2 * (sum(acf * acf) OVER (PARTITION BY locationid ORDER BY lag_hours) - acf * acf)) / 1440
-    ) AS band,
+    1.96 * sqrt((1 + 2 * (sum(acf * acf) OVER so_far - acf * acf)) / 1440) AS band,
     abs(acf) > band AS significant
 FROM lags
+WINDOW so_far AS (PARTITION BY locationid ORDER BY lag_hours)

@@ -30,7 +30,9 @@ def busy_quiet_zone_test(spark: SparkSession, data_dir: str, **settings) -> Data
     """Whether one month's busiest and quietest zones differ in the next (Welch, Mann-Whitney)."""
     study = Study(spark, data_dir, **settings)
     ranked_on, tested_on = study.compared_months.values()
-    return two_sample.busy_against_quiet(study.trips, study.zones, ranked_on, tested_on, study.limits)
+    return two_sample.busy_against_quiet(
+        study.trips, study.zones, ranked_on, tested_on, study.limits
+    )
 
 
 def month_distribution_shift(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

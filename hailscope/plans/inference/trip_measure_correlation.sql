@@ -12,8 +12,10 @@ points AS (
 ),
 ranked AS (
     SELECT *,
-        rank() OVER (PARTITION BY pair ORDER BY x) + count(*) OVER (PARTITION BY pair, x) / 2 AS x_rank,
-        rank() OVER (PARTITION BY pair ORDER BY y) + count(*) OVER (PARTITION BY pair, y) / 2 AS y_rank
+        rank() OVER (PARTITION BY pair ORDER BY x)
+            + count(*) OVER (PARTITION BY pair, x) / 2 AS x_rank,
+        rank() OVER (PARTITION BY pair ORDER BY y)
+            + count(*) OVER (PARTITION BY pair, y) / 2 AS y_rank
     FROM points
 )
 SELECT x_name, y_name, count(x) AS trips,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailscope.functions.measures import CORE_TRIP_COLUMNS
 from hailscope.jobs import exploration
 from hailscope.jobs import trips as trip_jobs
 from hailscope.operators import enrich
 from hailscope.plans.study import Study
-from hailscope.sources.schemas import CORE_TRIP_COLUMNS
 from hailscope.sources.trips import read_trips
 
 

@@ -1,5 +1,6 @@
 WITH tails AS (
-    SELECT 'miles_quantile' AS section, quantile_cont(trip_miles, [0.95, 0.99, 0.999]::DOUBLE[]) AS q
+    SELECT 'miles_quantile' AS section,
+        quantile_cont(trip_miles, [0.95, 0.99, 0.999]::DOUBLE[]) AS q
     FROM trips WHERE isfinite(trip_miles)
     UNION ALL
     SELECT 'duration_quantile', quantile_cont(trip_duration::DOUBLE, [0.95, 0.99, 0.999]::DOUBLE[])

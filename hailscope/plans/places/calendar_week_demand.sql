@@ -5,7 +5,8 @@ WITH weeks AS (
     WHERE borough IS NOT NULL AND request_date IS NOT NULL
     GROUP BY ALL
 )
-SELECT this.*, coalesce(previous.trips, 0) AS previous_trips, this.trips / previous.trips AS week_ratio
+SELECT this.*, coalesce(previous.trips, 0) AS previous_trips,
+    this.trips / previous.trips AS week_ratio
 FROM weeks AS this
 LEFT JOIN weeks AS previous
     ON previous.borough = this.borough AND previous.week_start = this.week_start - 7

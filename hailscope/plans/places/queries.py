@@ -1,10 +1,10 @@
-"""Queries on where rides are requested. All count uncleaned trips by their pickup zone."""
+"""Queries on where rides are requested and how well they are served. All use uncleaned trips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailscope.operators import demand, peak_load, places
+from hailscope.operators import demand, peak_load, places, supply
 from hailscope.plans.study import Study
 
 
@@ -19,13 +19,17 @@ def sort_by_demand(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     return borough_demand(spark, data_dir, **settings).drop("demand_rank")
 
 
-def top_pickup_zones(spark: SparkSession, data_dir: str, *, count: int = 10, **settings) -> DataFrame:
+def top_pickup_zones(
+    spark: SparkSession, data_dir: str, *, count: int = 10, **settings
+) -> DataFrame:
     """The busiest pickup zones with their names."""
     study = Study(spark, data_dir, **settings)
     return places.top_zones(study.trips, study.zones, count)
 
 
-def top_zones_by_hour(spark: SparkSession, data_dir: str, *, count: int = 3, **settings) -> DataFrame:
+def top_zones_by_hour(
+    spark: SparkSession, data_dir: str, *, count: int = 3, **settings
+) -> DataFrame:
     """Each borough's busiest zones for every hour of weekdays and weekends."""
     study = Study(spark, data_dir, **settings)
     return places.top_zones_by_hour(study.zone_hours, study.zones, count)
@@ -52,3 +56,15 @@ def calendar_week_demand(spark: SparkSession, data_dir: str, **settings) -> Data
 def zone_busiest_sixty_minutes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each zone's true peak load: the most requests in any 60 minutes, not only in clock hours."""
     return peak_load.busiest_span(Study(spark, data_dir, **settings).trips, minutes=60)
+
+
+def zone_flow_balance(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Drop-offs against requests per zone and hour: where vehicles pile up or run short."""
+    study = Study(spark, data_dir, **settings)
+    return supply.flow_balance(study.trips, study.period)
+
+
+def pickup_wait_times(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """How long riders wait per borough and hour, which shows whether peaks are really served."""
+    study = Study(spark, data_dir, **settings)
+    return supply.wait_quantiles(study.trips, study.zones)

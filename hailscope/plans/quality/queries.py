@@ -30,7 +30,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str, **settings) -> D
 
 
 def preview_rows(spark: SparkSession, data_dir: str, *, count: int = 5, **settings) -> DataFrame:
-    """The earliest trips before and after cleaning, in an order that does not depend on the files."""
+    """The earliest trips before and after cleaning, in a repeatable order."""
     study = Study(spark, data_dir, **settings)
     return profiling.preview(study.trips, study.limits, count)
 

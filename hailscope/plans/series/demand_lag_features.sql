@@ -7,5 +7,5 @@ SELECT locationid, hour_start, trips, hour_of_day, day_index, weekend,
     if(hour_number >= 24, stddev_samp(trips) OVER last_day, NULL) AS std_24
 FROM hourly
 WINDOW timeline AS (PARTITION BY locationid ORDER BY hour_start),
-    last_day AS (PARTITION BY locationid ORDER BY hour_start ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING),
-    last_week AS (PARTITION BY locationid ORDER BY hour_start ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)
+    last_day AS (timeline ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING),
+    last_week AS (timeline ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailscope.operators import features, series, weather
+from hailscope.operators import effects, features, series, weather
 from hailscope.plans.study import Study
 
 
@@ -60,4 +60,10 @@ def zone_weekly_profile(spark: SparkSession, data_dir: str, **settings) -> DataF
 def weather_demand_effect(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """How much precipitation raises each borough's demand over that of comparable dry hours."""
     study = Study(spark, data_dir, **settings)
-    return weather.precipitation_uplift(study.trips, study.zones, study.weather, study.period)
+    return effects.precipitation_uplift(study.trips, study.zones, study.weather, study.period)
+
+
+def holiday_event_demand_effect(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """How far holidays and venue events move each zone's demand from that of ordinary hours."""
+    study = Study(spark, data_dir, **settings)
+    return effects.calendar_uplift(study.hourly_series, study.holidays, study.events, study.period)

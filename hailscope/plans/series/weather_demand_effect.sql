@@ -11,7 +11,10 @@ WITH hours AS (
     GROUP BY ALL
 ),
 dry AS (
-    SELECT borough, hour_of_day, weekend, avg(trips) AS expected FROM hours WHERE NOT wet GROUP BY ALL
+    SELECT borough, hour_of_day, weekend, avg(trips) AS expected
+    FROM hours
+    WHERE NOT wet
+    GROUP BY ALL
 )
 SELECT borough, count(*) AS wet_hours, sum(trips)::BIGINT AS wet_trips,
     sum(expected) AS expected_trips, wet_trips / nullif(expected_trips, 0) AS uplift

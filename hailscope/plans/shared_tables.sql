@@ -73,7 +73,8 @@ deliveries AS (
         CASE WHEN regexp_full_match(
             trim(request_datetime, ' '),
             '\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
-        ) THEN try_cast(trim(request_datetime, ' ') AS TIMESTAMP) END AS requested_at
+        ) AND trim(request_datetime, ' ') NOT LIKE '0000%'
+        THEN try_cast(trim(request_datetime, ' ') AS TIMESTAMP) END AS requested_at
     FROM trip_feed
 ),
 rides AS (
@@ -119,6 +120,7 @@ histogram_bins AS (
 -- Simpson's rule: the sum of weight * exp(-(z + distance)^2 / 2) is the normal upper tail at z.
 tail_steps AS (
     SELECT step / 1000 AS distance,
-        CASE WHEN step = 0 THEN 1 WHEN step % 2 = 1 THEN 4 ELSE 2 END / 3000 / sqrt(2 * pi()) AS weight
+        CASE WHEN step = 0 THEN 1 WHEN step % 2 = 1 THEN 4 ELSE 2 END
+            / 3000 / sqrt(2 * pi()) AS weight
     FROM range(16000) AS steps(step)
 )

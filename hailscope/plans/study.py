@@ -131,7 +131,8 @@ class Study:
     def stream(self, tables: Sequence[str], schema: str, inbox: str | None = None) -> DataFrame:
         """The files that arrive in ``inbox`` as a stream, or else the files of the given tables."""
         path = inbox or self.path("{" + ",".join(tables) + "}")
-        waiting = self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True).inputFiles()
+        reader = self.spark.read.schema(schema)
+        waiting = reader.parquet(path, recursiveFileLookup=True).inputFiles()
         return arriving_files(self.spark, path, schema, math.ceil(len(waiting) / CATCH_UP_BATCHES))
 
     def _read(self, table: str, schema: str) -> DataFrame:

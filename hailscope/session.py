@@ -6,30 +6,43 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets trip files with nanosecond timestamps load; the reader converts the request time.
+    # Lets Spark drop one of its checkpoints once no frame needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
+    # Lets trip files with nanosecond timestamps load; the trip reader converts them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A task meets only a few request months, so it can write them side by side without sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # One sketch for each of a few hundred zones fits in memory, and saves sorting the trips.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "320",
     # Keeps streaming state on disk, since the feed monitor remembers every message id.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a call site for every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
+
+    ``SQL_DEFAULTS`` yield to ``settings`` and to whatever the cluster or spark-submit has set.
+    """
     builder = SparkSession.builder.appName("hailscope")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in SQL_DEFAULTS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark

@@ -29,10 +29,6 @@ EVENTS = """
     category string, expected_attendance bigint, description string
 """
 
-CORE_TRIP_COLUMNS = (
-    "request_datetime", "pulocationid", "trip_miles", "trip_time", "base_passenger_fare",
-)
-
 
 class InputError(ValueError):
     """An input lacks a column, breaks a key rule or holds text that cannot be read."""

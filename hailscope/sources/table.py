@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hailscope.operators.joins import matching
 from hailscope.operators.versions import newest_per_key
 from hailscope.runtime import concurrently
 from hailscope.sources.files import Storage
@@ -71,7 +72,7 @@ class Table:
         head = self._head
         rows = self._spark.read.schema(StructType.fromJson(head.schema)).parquet(*self.folders)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = matching(rows, keys)
         if head.key and len(head.folders) > 1:
             rows = newest_per_key(rows, head.key, head.newest)
         return rows

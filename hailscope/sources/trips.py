@@ -10,20 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailscope.functions.clock import from_epoch_micros
+from hailscope.functions.measures import CORE_TRIP_COLUMNS
 from hailscope.functions.numeric import floor_div
 from hailscope.functions.text import is_blank
 from hailscope.operators.frames import union_all
 from hailscope.runtime import concurrently
-from hailscope.sources.schemas import CORE_TRIP_COLUMNS, InputError, require_columns
+from hailscope.sources.schemas import InputError, require_columns
 
 # Stored and requested types that Spark's Parquet reader converts by itself.
-_READER_WIDENINGS = {("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"), ("float", "double")}
+_READER_WIDENINGS = {
+    ("smallint", "int"),
+    ("smallint", "bigint"),
+    ("int", "bigint"),
+    ("float", "double"),
+}
 
 
 class TripFiles:
     """Any number of Parquet files or folders of trips, each with a schema of its own.
 
-    Column names become lower case and the request time a wall-clock time; other columns pass
+    Column names become lower case and ``*_datetime`` columns wall-clock times; others pass
     through. Opening raises ``InputError`` if a file lacks a core column or two share a name.
     """
 
@@ -72,7 +78,8 @@ class TripFiles:
         Trips have no id. The tag tells copies apart and does not depend on how a scan is split.
         """
         tag = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        return union_all(_normalized(file.withColumn("row_tag", tag)) for file in self._stored.values())
+        tagged = (file.withColumn("row_tag", tag) for file in self._stored.values())
+        return union_all(map(_normalized, tagged))
 
     def _open(self, path: str) -> DataFrame:
         file = self._spark.read.parquet(path, recursiveFileLookup=True)
@@ -92,19 +99,21 @@ def file_label(path: str) -> str:
 
 def _normalized(file: DataFrame) -> DataFrame:
     trips = file.toDF(*(name.lower() for name in file.columns))
-    stored_as = dict(trips.dtypes)["request_datetime"]
-    if stored_as == "timestamp_ntz":
-        return trips
-    return trips.withColumn("request_datetime", _to_time(F.col("request_datetime"), stored_as))
+    times = {
+        name: _to_wall_clock(name, kind)
+        for name, kind in trips.dtypes
+        if name.endswith("_datetime") and kind != "timestamp_ntz"
+    }
+    return trips.withColumns(times) if times else trips
 
 
-def _to_time(value: Column, stored_as: str) -> Column:
+def _to_wall_clock(name: str, stored_as: str) -> Column:
     """Integers are nanoseconds, instants are read in UTC, and unreadable text fails the job."""
+    value = F.col(name)
     if stored_as == "bigint":
         return from_epoch_micros(floor_div(value, 1000))
     if stored_as == "timestamp":
         return from_epoch_micros(F.unix_micros(value))
-    if stored_as == "string":
-        failure = F.raise_error(F.concat(F.lit("Unreadable request_datetime: "), value))
-        return F.when(~is_blank(value), F.coalesce(value.try_cast("timestamp_ntz"), failure))
-    return value.cast("timestamp_ntz")
+    text = value.cast("string")
+    failure = F.raise_error(F.concat(F.lit(f"Unreadable {name}: "), text))
+    return F.when(~is_blank(text), F.coalesce(text.try_cast("timestamp_ntz"), failure))

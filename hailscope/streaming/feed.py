@@ -25,20 +25,19 @@ def track_quality(
     and the last batch that held it are the same. This state grows with the messages, so a large
     feed needs the RocksDB state store that ``build_session`` selects.
     """
-    batch_time = F.current_timestamp()
     flags = feed.quality_flags(deliveries, limits)
-    messages = flags.withColumn("seen_at", batch_time).groupBy(*flags.columns).agg(
-        (F.min("seen_at") == F.max("seen_at")).alias("new")
-    )
+    sightings = flags.withColumn("batch_time", F.current_timestamp())
+    new = F.min("batch_time") == F.max("batch_time")
+    messages = sightings.groupBy(*flags.columns).agg(new.alias("new"))
 
     def count_new(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(table, batch_id):
             # Spark saves a batch's state only while the batch is being read.
             batch.write.format("noop").mode("append").save()
             return
-        counts = batch.where("new").groupBy("hour_start").agg(
-            F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in QUALITY_FLAGS)
-        )
+        problems = (F.count_if(name).alias(name) for name in QUALITY_FLAGS)
+        hours = batch.where("new").groupBy("hour_start")
+        counts = hours.agg(F.count("*").alias("messages"), *problems)
         table.add_counts(counts, ["hour_start"], batch_mark(batch_id))
 
     run(messages, count_new, table, every)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailscope.functions.numeric import or_zero
-from hailscope.operators import demand
 from hailscope.operators.cleaning import KEPT, Limits, outcome
+from hailscope.operators.demand import DAY_SLOT, hourly_counts, roll_up
 from hailscope.operators.enrich import with_calendar, with_duration
 from hailscope.operators.joins import join_lookup
 from hailscope.operators.places import zone_labels
@@ -23,7 +23,7 @@ SURGE_MIN_TRIPS = 3
 
 def track_zone_hours(trips: DataFrame, table: Table, every: str | None = None) -> None:
     """Keep ``trips`` per pickup zone and ``hour_start`` in the table."""
-    counts = demand.hourly_counts(trips, "pulocationid")
+    counts = hourly_counts(trips, "pulocationid")
     _upsert_growing_counts(counts, ["pulocationid", "hour_start"], table, every)
 
 
@@ -44,9 +44,9 @@ def track_borough_spans(
 
 def usual_hourly_demand(trips: DataFrame, period: Period) -> DataFrame:
     """The mean ``usual_trips`` per pickup zone, day type and hour of the day during a period."""
-    hourly = demand.hourly_counts(trips.where(period.contains("request_datetime")), "pulocationid")
-    totals = demand.roll_up(hourly, "weekend", "hour_of_day", by=["pulocationid"])
-    days = F.when(F.col("weekend"), period.weekend_days).otherwise(period.weekdays)
+    hourly = hourly_counts(trips.where(period.contains("request_datetime")), "pulocationid")
+    totals = roll_up(hourly, *DAY_SLOT, by=["pulocationid"])
+    days = period.days_of_type(F.col("weekend"))
     return totals.withColumn("usual_trips", F.col("trips") / days).drop("trips")
 
 
@@ -57,9 +57,8 @@ def track_surges(
 
     Counts only grow, so an alert is updated as more rows arrive but never has to be taken back.
     """
-    slot = ["weekend", "hour_of_day"]
-    counts = with_calendar(demand.hourly_counts(trips, "pulocationid"), *slot, time="hour_start")
-    compared = counts.join(usual, ["pulocationid", *slot], "left").select(
+    counts = with_calendar(hourly_counts(trips, "pulocationid"), *DAY_SLOT, time="hour_start")
+    compared = counts.join(usual, ["pulocationid", *DAY_SLOT], "left").select(
         "pulocationid", "hour_start", "trips", or_zero("usual_trips").alias("usual_trips")
     )
     requests = F.col("trips")

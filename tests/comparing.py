@@ -27,7 +27,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Null and NaN are different values."""
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
-    for name, got, wanted in zip(actual.column_names, _sorted(actual), _sorted(expected), strict=True):
+    columns = zip(actual.column_names, _sorted(actual), _sorted(expected), strict=True)
+    for name, got, wanted in columns:
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-10, err_msg=name)

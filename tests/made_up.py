@@ -43,7 +43,7 @@ TIME_TEXTS = [
     None, "", "   ", "pending", "2024-02-30 10:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00:60",
     "2024-01-05T10:0", "2024-01-05", "2024-01-05T10:00:00Z", "05/01/2024 10:00",
     "2024-1-5 10:00:00", "2024-01-05 10:00:00.", "2024-01-05 10:00:00.1234567",
-    "\t2024-01-05 10:00:00", "2024-01-05 10:00:00\n", "٢٠٢٤-01-05 10:00:00",
+    "\t2024-01-05 10:00:00", "2024-01-05 10:00:00\n", "٢٠٢٤-01-05 10:00:00", "0000-01-05 10:00:00",
     " 2024-01-05T10:00:00.000001  ", "2024-03-10 02:30:00", "2024-02-29 23:59:59.5",
 ]
 
@@ -140,14 +140,16 @@ def _odd_trip(chance: random.Random) -> dict:
 
     requested = START + timedelta(microseconds=chance.randrange(60 * 86_400 * 10**6))
     miles, seconds = round(chance.lognormvariate(1, 0.8), 2), chance.randrange(60, 3000)
+    picked_up = requested + timedelta(seconds=mostly(chance.uniform(0, 900), 0, -0.5, -300))
     on_clock = timedelta(seconds=seconds + mostly(0, 60, -60, 60.000001, 61, -9000))
     edges = ["2023-12-31 23:59:59.999999", "2024-01-01", "2024-02-01", "2024-03-01", "2023-01-07"]
     edges += ["2024-02-29 23:59:59.999999", "2024-03-10 02:30", "1969-12-31 23:30:10"]
     return {
         "base_code": mostly(chance.choice("AB"), None, "", "a", "A "),
         "request_datetime": mostly(requested, None, *map(at, edges)),
-        "pickup_datetime": mostly(requested, None),
-        "dropoff_datetime": mostly(requested + on_clock, None),
+        "pickup_datetime": mostly(picked_up, None),
+        "dropoff_datetime": mostly(picked_up + on_clock, None),
+        "dolocationid": mostly(chance.randrange(1, 9), None, 999),
         "pulocationid": mostly(chance.choice([1, 1, 1, *range(1, 9)]), None, 0, 999, -(2**40)),
         "trip_miles": mostly(miles, None, NAN, INF, -INF, 0.0, -0.0, -1.0, 15.0, 49.999, 50.0, 9e9),
         "trip_time": mostly(seconds, None, 0, -1, -61, 59, 1800, 10_859, 10_860, 2**31 - 1),

@@ -15,7 +15,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_commit(number: int = 1):
-    """Let earlier commits through, and raise ``Stopped`` in place of this one and all later ones."""
+    """Let earlier commits through, and raise ``Stopped`` in place of this and all later ones."""
     create_text, calls = Storage.create_text, count(1)
 
     def interrupted(storage, path, text):

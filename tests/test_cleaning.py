@@ -60,4 +60,5 @@ def test_quantile_cleaning_stores_the_trips_it_reports_as_kept(spark, tmp_path):
 def test_a_value_is_an_outlier_even_where_its_limit_is_rounded_up_to_it(spark):
     next_double = 1.0 + 2**-52
     trips = frame(spark, [trip(trip_miles=1.0), trip(trip_miles=next_double)])
-    assert tuples(outliers.zone_outliers(trips), "value", "zone_limit") == [(next_double, next_double)]
+    found = tuples(outliers.zone_outliers(trips), "value", "zone_limit")
+    assert found == [(next_double, next_double)]

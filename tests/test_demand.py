@@ -16,7 +16,8 @@ from tests.made_up import START, frame, trip
 
 
 def test_days_come_from_monday_to_sunday(spark, odd_tables):
-    assert tuple(row["day_of_week"] for row in sort_by_day(spark, odd_tables).collect()) == DAY_NAMES
+    rows = sort_by_day(spark, odd_tables).collect()
+    assert tuple(row["day_of_week"] for row in rows) == DAY_NAMES
 
 
 def test_boroughs_come_busiest_first_and_share_ranks(spark, zones):
@@ -55,7 +56,7 @@ def test_the_busiest_span_matches_trying_every_request(spark, minutes):
     nudges = [timedelta(microseconds=micros) for micros in (0, 0, 1, -1)]
     requests = {
         zone: [
-            START + step * chance.randrange(-2 * length // step, 2 * length // step) + chance.choice(nudges)
+            START - length + step * chance.randrange(4 * length // step) + chance.choice(nudges)
             for _ in range(chance.randrange(1, 80))
         ]
         for zone, step in enumerate(steps * 15)

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hailscope.operators.frequencies import running_totals
 from hailscope.operators.histograms import histogram
@@ -36,7 +35,8 @@ def test_running_totals_carry_over_between_ranges(spark, many_ranges):
         for group, size in sizes.items()
         for i in range(size)
     ]
-    totals = running_totals(frame(spark, rows, "group string, value double, n bigint"), ["group"], ["n"])
+    counts = frame(spark, rows, "group string, value double, n bigint")
+    totals = running_totals(counts, ["group"], ["n"])
     assert tuples(totals, "group", "n", "n_below", "n_total") == [
         (group, i + 1, i * (i + 1) // 2, size * (size + 1) // 2)
         for group, size in sizes.items()

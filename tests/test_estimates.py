@@ -24,14 +24,15 @@ FILES = ("trips_jan", "trips_feb")
 
 @pytest.fixture(scope="module")
 def crowded_tables(spark, tmp_path_factory):
-    """Enough trips to overflow every sketch, a third of them copies of one row, and a few odd ones."""
+    """Enough trips to overflow every sketch. A third are copies of one row, and a few are odd."""
     folder, chance = tmp_path_factory.mktemp("crowded"), np.random.default_rng(3)
     odd = [trip(None, 2, trip_miles=miles, trip_time=None) for miles in (NAN, INF, None, 0.0, -0.0)]
     odd += [trip("2023-12-31", 3, base_passenger_fare=NAN), trip(zone=3), trip(zone=None)]
     for name in FILES:
+        draws = zip(chance.uniform(0, 36, 40_000), chance.lognormal(1, 1, 40_000), strict=True)
         varied = [
-            trip(START + timedelta(hours=36 * 24 * when), trip_miles=miles, trip_time=int(300 * miles))
-            for when, miles in zip(chance.random(40_000), chance.lognormal(1, 1, 40_000), strict=True)
+            trip(START + timedelta(days=days), trip_miles=miles, trip_time=int(300 * miles))
+            for days, miles in draws
         ]
         write(folder / f"{name}.parquet", varied + [trip()] * 20_000 + odd)
     return str(folder)
@@ -67,8 +68,9 @@ def test_zone_tails_are_within_their_rank_error(spark, crowded_tables, trips):
 def test_stored_daily_sketches_are_small_and_answer_monthly_quantiles(
     spark, crowded_tables, trips, tmp_path
 ):
-    estimates = distributions.daily_quantile_summaries(spark, crowded_tables, output_dir=str(tmp_path))
-    sketches = load(spark, str(tmp_path / "daily_sketches"))
+    output = str(tmp_path)
+    estimates = distributions.daily_quantile_summaries(spark, crowded_tables, output_dir=output)
+    sketches = load(spark, f"{output}/daily_sketches")
 
     assert_within_rank_error(estimates, trips, "year_month", 0.005)
     assert_within_rank_error(monthly_quantiles(sketches), trips, "year_month", 0.005)
@@ -92,7 +94,7 @@ def test_empty_files_have_no_distinct_values(spark, tables_without_trips):
 
 def test_the_sample_is_fair_to_copies_and_takes_small_zones_whole(spark, crowded_tables, trips):
     sample = distributions.pair_plot_sample(spark, crowded_tables).toPandas()
-    clean = trips.query("trip_miles < 50 and trip_duration <= 180 and 0 < base_passenger_fare < 150")
+    clean = trips.query("trip_miles < 50 & trip_duration <= 180 & 0 < base_passenger_fare < 150")
 
     assert set(sample["pulocationid"]) == {1, 3}
     for zone, population in clean.groupby("pulocationid"):

@@ -45,7 +45,7 @@ def test_each_borough_reaches_its_lowest_loss(spark):
     cases = boroughs()
     lookup = ({"locationid": zone, "borough": name} for zone, name in enumerate(cases))
     rows = [
-        trip(zone=zone, trip_miles=float(miles), trip_time=60 * int(minutes), base_passenger_fare=float(fare))
+        trip(zone=zone, trip_miles=miles, trip_time=60 * minutes, base_passenger_fare=fare)
         for zone, columns in enumerate(cases.values())
         for miles, minutes, fare in zip(*columns, strict=True)
     ]

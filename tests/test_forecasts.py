@@ -78,12 +78,16 @@ def odd_zones():
     chance, hours = np.random.default_rng(4), np.arange(5 * WEEK)
     cycle = 1 + 0.8 * np.sin(hours * 2 * np.pi / 24)
     freak = chance.poisson(5 * cycle) + 100_000 * (hours == 300)
-    return np.array([chance.poisson(900 * cycle), chance.poisson(cycle / 50), 0 * hours, 0 * hours + 3, freak])
+    busy, sparse = chance.poisson(900 * cycle), chance.poisson(cycle / 50)
+    return np.array([busy, sparse, np.zeros_like(hours), np.full_like(hours, 3), freak])
 
 
 @pytest.mark.parametrize(
     ("query", "errors"),
-    [(queries.boosted_demand_forecast, "boosted_errors"), (queries.zone_arima_forecast, "arima_errors")],
+    [
+        (queries.boosted_demand_forecast, "boosted_errors"),
+        (queries.zone_arima_forecast, "arima_errors"),
+    ],
 )
 def test_next_hour_models_beat_simple_methods(spark, learnt, demand, output, query, errors):
     forecast, actual = matrix(learnt[query], "forecast"), demand[:, -WEEK:]
@@ -106,8 +110,9 @@ def test_the_candidate_with_the_lowest_error_is_chosen_and_saved(spark, learnt,
     assert set(tuples(rows, "candidate", "chosen")) == {(name, name == best) for name in errors}
     assert errors[best] <= rmse(demand[:, -3 * WEEK : -WEEK], actual)
     assert load(spark, f"{output}/candidate_errors").count() == 6
-    assert json.loads(load(spark, f"{output}/chosen_model").first()["settings"])["candidate"] == best
-    assert load_model(spark, f"{output}/chosen_model").stages[-1].numFeatures == len(DEMAND_FEATURES)
+    saved = f"{output}/chosen_model"
+    assert json.loads(load(spark, saved).first()["settings"])["candidate"] == best
+    assert load_model(spark, saved).stages[-1].numFeatures == len(DEMAND_FEATURES)
 
 
 def test_importance_covers_every_feature(learnt):

@@ -49,7 +49,8 @@ def test_each_monthly_file_counts_once_despite_stops(spark, monthly_files, open_
     assert demand.merge_monthly_file(spark, first, open_table())
     with stop_before_commit(), pytest.raises(Stopped):
         demand.merge_monthly_file(spark, second, open_table())
-    merged = [demand.merge_monthly_file(spark, path, open_table()) for path in (second, first, second)]
+    offers = (second, first, second)
+    merged = [demand.merge_monthly_file(spark, path, open_table()) for path in offers]
 
     assert merged == [True, False, False]
     assert tuples(open_table().read()) == [(JAN_8, 1, 3, 2), (FEB_2, 999, 1, 1)]
@@ -106,7 +107,9 @@ def test_only_a_newer_message_brings_a_withdrawn_ride_back(spark, open_table):
     assert apply(revival) == apply(revival) == [(2, None)]
 
 
-def test_a_rerun_of_a_stopped_exploration_replaces_every_report(spark, odd_tables, tmp_path, open_table):
+def test_a_rerun_of_a_stopped_exploration_replaces_every_report(
+    spark, odd_tables, tmp_path, open_table
+):
     paths = [f"{odd_tables}/trips_{month}.parquet" for month in ("jan", "feb")]
     inputs = (spark, paths, f"{odd_tables}/zones.parquet", str(tmp_path))
     with stop_before_commit(20), pytest.raises(Stopped):

@@ -16,7 +16,7 @@ def names(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "strategy"), [(999, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_lookup_joins_equal_plain_joins_at_any_size(spark, names, how, limit, strategy):
     facts = frame(spark, ({"key": key} for key in (1, 1, 2, 3, None)), "key bigint")
     by_condition = facts.withColumnRenamed("key", "wanted"), F.col("wanted") == F.col("key")

@@ -56,5 +56,5 @@ def test_naming_zones_does_not_shuffle_trips(spark, odd_tables, set_option):
 
 def test_lag_features_reuse_the_partitioning_of_the_series(spark, odd_tables):
     series = Study(spark, odd_tables).hourly_series
-    before, after = (plan_of(f).count("hashpartitioning") for f in (series, features.with_lags(series)))
-    assert after == before
+    before, after = plan_of(series), plan_of(features.with_lags(series))
+    assert after.count("hashpartitioning") == before.count("hashpartitioning")

@@ -30,7 +30,8 @@ def results(spark, data_dir, request):
         except Exception as error:
             return error
 
-    selected = {t.callspec.params["name"] for t in request.session.items if t.module is request.module}
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = {test.callspec.params["name"] for test in tests}
     names = [name for name in QUERIES if name in selected]
     return dict(zip(names, concurrently(spark, [partial(attempt, name) for name in names])))
 

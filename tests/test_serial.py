@@ -65,14 +65,15 @@ def test_partial_autocorrelations_solve_the_yule_walker_equations(series, counts
 
 
 def test_dickey_fuller_matches_least_squares_and_is_null_where_that_fails(series, counts):
-    names = list(counts)
-    found = {(names[zone], model): rest for zone, model, *rest in tuples(serial.stationarity(series))}
-    for name, values in counts.items():
+    tests = {(zone, model): rest for zone, model, *rest in serial.stationarity(series).collect()}
+    verdicts = {}
+    for zone, (name, values) in enumerate(counts.items()):
         for model, critical in (("constant", -2.86), ("trend", -3.41)):
-            statistic = dickey_fuller(values, model == "trend")
-            expected = [None, None] if statistic is None else [pytest.approx(statistic), statistic < critical]
-            assert found[name, model] == expected, name
-    assert [found[name, "constant"][1] for name in ("sparse", "wandering", "ramp")] == [True, False, None]
+            expected = dickey_fuller(values, model == "trend")
+            statistic, verdicts[name] = tests[zone, model]
+            assert statistic == pytest.approx(expected), name
+            assert verdicts[name] == (None if expected is None else expected < critical)
+    assert [verdicts[name] for name in ("sparse", "wandering", "ramp")] == [True, False, None]
 
 
 def test_a_zone_without_trips_has_null_tests_and_no_correlogram(spark, odd_tables):

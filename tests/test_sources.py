@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from hailscope.functions.measures import CORE_TRIP_COLUMNS
 from hailscope.jobs.zones import load_lookup
-from hailscope.sources.schemas import CORE_TRIP_COLUMNS, InputError
+from hailscope.sources.schemas import InputError
 from hailscope.sources.table import load
 from hailscope.sources.trips import TripFiles, read_trips
 from hailscope.sources.zones import read_zones

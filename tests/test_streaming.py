@@ -43,7 +43,9 @@ def four_parts(data_dir, tables):
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)
-def test_a_stream_survives_stops_replays_and_late_files(spark, odd_tables, folders, tmp_path, query):
+def test_a_stream_survives_stops_replays_and_late_files(
+    spark, odd_tables, folders, tmp_path, query
+):
     *early, late = four_parts(odd_tables, STREAMED_TABLES[query])
     for number, part in enumerate(early):
         pq.write_table(part, tmp_path / "inbox" / f"{number}.parquet")
@@ -78,7 +80,8 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(
 ):
     draft = write(tmp_path / "draft.parquet", [trip(), trip()])
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(queries.stream_zone_hour_demand, spark, odd_tables, every="1 second", **folders)
+        query = queries.stream_zone_hour_demand
+        job = pool.submit(query, spark, odd_tables, every="1 second", **folders)
         try:
             wait_until(lambda: spark.streams.active or job.done())
             os.link(draft, tmp_path / "inbox" / "new.parquet")
