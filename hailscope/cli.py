@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import sys
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -38,7 +38,8 @@ _PATH_OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show the first rows of its result. Returns the exit status."""
     options = build_parser().parse_args(argv)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.conf))
+    spark.sparkContext.setLogLevel(options.log_level)
     try:
         options.command(spark, options).show(options.rows, truncate=60)
     except (ValueError, FileNotFoundError, AnalysisException) as problem:
@@ -51,6 +52,15 @@ def build_parser() -> ArgumentParser:
     """Commands on explicit files, and ``query`` with one subcommand per named query."""
     parser = ArgumentParser(prog="hailscope", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
+    parser.add_argument("--log-level", choices=("ERROR", "WARN", "INFO"), default="ERROR")
     parser.add_argument("--rows", type=int, default=20, help="result rows to show (default 20)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -173,5 +183,12 @@ def _add_typed_option(parser: ArgumentParser, name: str, kind: type, default: ob
     parser.add_argument(flag, default=default, help=f"default {default}", **reading)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return name, value
+
+
 def _limits(options: Namespace) -> Limits:
     return Limits(**{limit.name: getattr(options, limit.name) for limit in fields(Limits)})

@@ -131,7 +131,7 @@ def _headline_figures(tables: Tables) -> DataFrame:
         )
         for section, rows in sources.items()
     )
-    return union_all(sections).hint("rebalance")
+    return union_all(sections).hint("rebalance").sortWithinPartitions("section", "item")
 
 
 def _in(*views: tuple[str, str]) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,7 @@ from hailscope.operators.series import running_sum, zone_timeline
 from hailscope.operators.tasks import spread
 from hailscope.operators.weather import WEATHER_MEASURES, with_latest_weather
 from hailscope.period import Period
+from hailscope.runtime import materialize
 
 RECENT_HOURS = (3, 24, 168)
 
@@ -146,13 +147,15 @@ def train(
 ) -> PipelineModel:
     """Fit a model to the labelled hours before the cutoff.
 
-    Trees pick their split points from a sample, so rows are put in a fixed order to make the fit
-    repeatable. Weighting by ``scale`` matches counts, whose variance grows with their level.
+    Weighting by ``scale`` suits counts, whose variance grows with their level. Trees pick their
+    split points from a sample of the rows, so these are checkpointed in a fixed order. That makes
+    the fit repeatable, and lets Spark redo the sample after losing an executor instead of failing.
     """
     known = table.where(before(cutoff) & F.col("excess").isNotNull())
     ordered = spread(known, "locationid").sortWithinPartitions("locationid", "hour_start")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, learner.estimator()]).fit(ordered)
+    examples = materialize(assembler.transform(ordered).select("features", "excess", "scale"))
+    return PipelineModel([assembler, learner.estimator().fit(examples)])
 
 
 def predict(model: PipelineModel, table: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reshaping that several operators share."""
+"""Small frame helpers that several operators share."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailscope.functions.numeric import is_missing
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name, with null for a column that a frame lacks."""
@@ -21,6 +23,12 @@ def with_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
+def lacks_value(table: DataFrame, name: str) -> Column:
+    """True where a column of any type is null, or NaN if it holds floating-point numbers."""
+    value = F.col(f"`{name}`")
+    return is_missing(value) if dict(table.dtypes)[name] in ("float", "double") else value.isNull()
+
+
 def records(items: Iterable[Mapping[str, object]]) -> Column:
     """An array of structs, for ``inline`` to turn into rows. Fields are columns or constants."""
     return F.array(

@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions.measures import CORE_TRIP_COLUMNS, MILES, SECONDS_PER_MINUTE
-from hailscope.functions.numeric import is_missing
 from hailscope.operators.cleaning import Limits, clean
 from hailscope.operators.enrich import with_calendar
-from hailscope.operators.frames import records
+from hailscope.operators.frames import lacks_value
 from hailscope.runtime import literal_rows
 
 PROFILED_CALENDAR_FIELDS = ("hour_of_day", "day_of_week", "weekend", "request_date")
 
-# 2**15 registers per sketch, for a standard error of about 0.6%.
-DISTINCT_SKETCH_BITS = 15
-
 
 def column_types(trips: DataFrame, files: Mapping[str, DataFrame]) -> DataFrame:
     """Each column of the combined trips and its type, beside ``<name>_type`` for each file."""
@@ -36,27 +32,12 @@ def column_types(trips: DataFrame, files: Mapping[str, DataFrame]) -> DataFrame:
 def missing_values(trips: DataFrame) -> DataFrame:
     """The number of null or NaN values in every column and calendar field, from one pass."""
     table = with_calendar(trips, *PROFILED_CALENDAR_FIELDS)
-    counts = F.array(*(F.count_if(_missing(table, name)) for name in table.columns))
+    counts = F.array(*(F.count_if(lacks_value(table, name)) for name in table.columns))
     totals = table.agg(counts.alias("counts"), F.count("*").alias("total_rows"))
     per_column = F.explode(F.map_from_arrays(F.lit(table.columns), "counts"))
     return totals.select(per_column.alias("column_name", "missing"), "total_rows")
 
 
-def distinct_values(table: DataFrame, columns: Sequence[str] = CORE_TRIP_COLUMNS) -> DataFrame:
-    """Per column, the exact count of values ``present`` and an estimate of the distinct ones."""
-
-    def profile(name: str) -> dict[str, object]:
-        present = ~_missing(table, name)
-        sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(name)), DISTINCT_SKETCH_BITS)
-        return {
-            "column_name": name,
-            "present": F.count_if(present),
-            "distinct_values": F.hll_sketch_estimate(sketch),
-        }
-
-    return table.agg(records(map(profile, columns)).alias("columns")).select(F.inline("columns"))
-
-
 def first_rows(
     table: DataFrame, order_by: Sequence[str] = CORE_TRIP_COLUMNS, count: int = 5
 ) -> DataFrame:
@@ -81,8 +62,3 @@ def short_trip_share(trips: DataFrame, miles: float = 15, minutes: int = 30) ->
     short = (F.col(MILES) < miles) & (F.col("trip_time") < minutes * SECONDS_PER_MINUTE)
     counts = trips.agg(F.count("*").alias("trips"), F.count_if(short).alias("short_trips"))
     return counts.withColumn("share", F.try_divide("short_trips", "trips"))
-
-
-def _missing(table: DataFrame, name: str) -> Column:
-    value = F.col(f"`{name}`")
-    return is_missing(value) if dict(table.dtypes)[name] in ("float", "double") else value.isNull()

@@ -1,30 +1,32 @@
-"""Approximate quantiles from KLL sketches, which merge and whose size barely grows with the trips.
+"""Approximate quantiles and distinct counts from sketches, whose size barely grows with the trips.
 
-A sketch is exact until it holds more values than its size. Beyond that it thins them at random, so
-estimates can differ slightly between runs.
+A KLL quantile sketch is exact until it holds more values than its size. Beyond that it thins them
+at random, so its estimates can differ slightly between runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailscope.functions.clock import month_start
-from hailscope.functions.measures import MEASURES, measure
-from hailscope.functions.numeric import finite_or_null
+from hailscope.functions.measures import CORE_TRIP_COLUMNS, MEASURES, measure
+from hailscope.functions.numeric import finite_or_null, or_zero
 from hailscope.operators.enrich import with_calendar
-from hailscope.operators.frames import records, with_keys
+from hailscope.operators.frames import lacks_value, records, with_keys
 from hailscope.operators.quantiles import TAIL_PROBABILITIES
 
 # Sketch sizes. 99 times out of 100, they miss a rank by under 0.019% and 0.14% of the values.
 TAIL_SKETCH_SIZE = 16384
 DAILY_SKETCH_SIZE = 2048
 
+# 2**15 HyperLogLog registers, for a standard error of about 0.6%.
+DISTINCT_SKETCH_BITS = 15
+
 MONTHLY_PROBABILITIES = (0.5, 0.95, 0.99)
 
-# A key's sketches are merged in bundles from this many scan tasks before the bundles are merged.
 TASKS_PER_BUNDLE = 512
 
 
@@ -50,12 +52,37 @@ def monthly_quantiles(
     return _estimates(_merged(months, "year_month"), "year_month", probabilities)
 
 
+def distinct_values(table: DataFrame, columns: Sequence[str] = CORE_TRIP_COLUMNS) -> DataFrame:
+    """Per column, the exact count of values ``present`` and an estimate of the distinct ones."""
+    hashes = table.select(
+        _bundle(), *(F.when(~lacks_value(table, c), F.xxhash64(c)).alias(c) for c in columns)
+    )
+
+    def summary(name: str) -> Column:
+        sketch = F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS)
+        return F.struct(F.count(name).alias("n"), sketch.alias("sketch")).alias(name)
+
+    profiles = records(
+        {
+            "column_name": name,
+            "present": or_zero(F.sum(f"{name}.n")),
+            "distinct_values": F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")),
+        }
+        for name in columns
+    )
+    bundles = hashes.groupBy("bundle").agg(*map(summary, columns))
+    return bundles.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
+def _bundle() -> Column:
+    """Groups scan tasks, so that no single task has to merge a sketch from every one of them."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("bundle")
+
+
 def _sketches(trips: DataFrame, key: str, size: int) -> DataFrame:
     """One sketch per non-null key and measure that has finite values."""
     values = with_keys(trips, key).select(
-        key,
-        F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("bundle"),
-        *(finite_or_null(measure(name)).alias(name) for name in MEASURES),
+        key, _bundle(), *(finite_or_null(measure(name)).alias(name) for name in MEASURES)
     )
     per_measure = records(
         {"measure": name, "n": F.count(name), "sketch": F.kll_sketch_agg_double(name, size)}

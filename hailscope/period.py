@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from hailscope.functions.clock import FIRST_WEEKEND_DAY, HOURS_PER_DAY, wall_clock
 
+# Models spend one week on building up their lags, and need at least one more to learn from.
+MIN_HISTORY_WEEKS = 2
+
 
 @dataclass(frozen=True)
 class Period:
@@ -55,8 +58,9 @@ class Period:
     def last_weeks(self, count: int) -> list[Period]:
         """The final ``count`` spans of seven days, oldest first, leaving history before them."""
         week = timedelta(weeks=1)
-        if self.end - (count + 1) * week < self.start:
-            raise ValueError(f"Holding out {count} week(s) needs a period of {count + 1} or more.")
+        needed = count + MIN_HISTORY_WEEKS
+        if self.end - needed * week < self.start:
+            raise ValueError(f"Holding out {count} week(s) needs a period of {needed} or more.")
         return [Period(self.end - k * week, self.end - (k - 1) * week) for k in range(count, 0, -1)]
 
     def _dates(self) -> list[date]:

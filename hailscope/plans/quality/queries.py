@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailscope.operators import audits, profiling
+from hailscope.operators import audits, profiling, sketches
 from hailscope.operators.frames import union_all
 from hailscope.plans.study import Study
 
@@ -24,7 +24,7 @@ def null_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Roughly how many distinct values each file's core columns hold, to spot broken columns."""
     return union_all(
-        profiling.distinct_values(file).select(F.lit(label).alias("source_file"), "*")
+        sketches.distinct_values(file).select(F.lit(label).alias("source_file"), "*")
         for label, file in Study(spark, data_dir, **settings).files.by_label.items()
     )
 

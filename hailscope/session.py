@@ -42,7 +42,15 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     chosen = spark.conf.getAll
-    for name, value in SQL_DEFAULTS.items():
+    defaults = {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(_shuffle_partitions(spark))}
+    for name, value in defaults.items():
         if name not in chosen:
             spark.conf.set(name, value)
     return spark
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """One per core on a single machine; on a cluster more, for adaptive execution to merge."""
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    return cores if context.master.startswith("local") else max(200, 4 * cores)

@@ -70,7 +70,7 @@ class Table:
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         head = self._head
-        rows = self._spark.read.schema(StructType.fromJson(head.schema)).parquet(*self.folders)
+        rows = self._scan(self.folders)
         if keys is not None:
             rows = matching(rows, keys)
         if head.key and len(head.folders) > 1:
@@ -93,12 +93,13 @@ class Table:
     ) -> None:
         """Insert or update rows by ``key``. The row that is highest in ``newest`` wins.
 
-        Only the given rows are written, and reading settles which version of a key stands. Every
-        ``MAX_UPSERT_FOLDERS`` writes, the table is rewritten as one folder to keep reads cheap.
+        Only the given rows are written, and reading settles which version of a key stands. Once
+        there are ``MAX_UPSERT_FOLDERS``, the small recent ones are merged into this write.
         """
         kept = self._head.folders
         if len(kept) >= MAX_UPSERT_FOLDERS:
-            rows, kept = self.read().unionByName(rows), []
+            large = self._count_large_folders()
+            rows, kept = self._scan(self.folders[large:]).unionByName(rows), kept[:large]
         self._publish(newest_per_key(rows, key, newest), kept, marks, key=key, newest=newest)
 
     def add_counts(self, changes: DataFrame, key: Sequence[str], marks: Marks) -> None:
@@ -113,6 +114,15 @@ class Table:
         )
         self.replace(totals.where(F.exists(F.array(*counts), lambda n: n != 0)), marks=marks)
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(StructType.fromJson(self._head.schema)).parquet(*folders)
+
+    def _count_large_folders(self) -> int:
+        """How many of the oldest folders outweigh all later ones, and are not worth rewriting."""
+        sizes = [self._storage.size(folder) for folder in self.folders]
+        most = len(sizes) // 2
+        return next((i for i in range(most) if sizes[i] <= sum(sizes[i + 1 :])), most)
+
     def _latest_commit(self) -> _Commit:
         log = f"{self.path}/_commits"
         notes = [name for name in self._storage.names_in(log) if name.endswith(".json")]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hailscope.operators import feed
 from hailscope.operators.cleaning import Limits
 from hailscope.operators.feed import QUALITY_FLAGS, RIDE_KEY, RIDE_VERSION
+from hailscope.operators.frames import union_all
 from hailscope.operators.versions import newest_per_key
 from hailscope.sources.table import Table
 from hailscope.streaming.runner import batch_mark, holds_batch, run
@@ -58,8 +59,8 @@ def track_corrected_demand(
         arrived = newest_per_key(batch, RIDE_KEY, RIDE_VERSION).persist()
         try:
             if not holds_batch(counts, batch_id):
-                known = rides.read(keys=arrived.select(*RIDE_KEY)) if rides.exists else None
-                counts.add_counts(count_changes(arrived, known), _CELL, batch_mark(batch_id))
+                changes = _count_changes(arrived, _known_versions(rides, arrived))
+                counts.add_counts(changes, _CELL, batch_mark(batch_id))
             rides.upsert(arrived, RIDE_KEY, RIDE_VERSION, batch_mark(batch_id))
         finally:
             arrived.unpersist()
@@ -67,11 +68,22 @@ def track_corrected_demand(
     run(feed.ride_placements(messages), apply, counts, every)
 
 
-def count_changes(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
+def _known_versions(rides: Table, arrived: DataFrame) -> DataFrame:
+    """The stored version of each ride that has a new message.
+
+    Rides are numbered roughly in time order and corrected within days, so the range of the new
+    numbers lets Parquet skip nearly all of a long history. Any other order only costs time.
+    """
+    if not rides.exists:
+        return arrived.limit(0)
+    lowest, highest = arrived.agg(F.min("trip_ref"), F.max("trip_ref")).first()
+    stored = rides.read(keys=arrived.select(*RIDE_KEY))
+    return stored.where(F.col("trip_ref").between(lowest, highest))
+
+
+def _count_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """For each ride, ``trips`` of -1 where it counted so far and +1 where it counts from now on."""
-    versions = arrived.withColumn("known", F.lit(False))
-    if known is not None:
-        versions = versions.unionByName(known.withColumn("known", F.lit(True)))
+    versions = union_all([arrived, known.withColumn("known", F.lit(True))])
     cell = F.struct(*_CELL)
     moves = versions.groupBy(*RIDE_KEY).agg(
         F.max(F.when(F.col("known"), cell)).alias("source"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from hailscope.operators.enrich import with_calendar, with_duration
 from hailscope.operators.joins import join_lookup
 from hailscope.operators.places import zone_labels
 from hailscope.period import Period
+from hailscope.runtime import concurrently
 from hailscope.sources.table import Table
 from hailscope.streaming.runner import batch_mark, holds_batch, run
 
@@ -80,9 +82,12 @@ def route_trips(
     kept = F.col("outcome") == KEPT
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        for table, belongs in ((clean, kept), (quarantine, ~kept)):
-            if not holds_batch(table, batch_id):
-                table.append(batch.where(belongs), batch_mark(batch_id))
+        appends = [
+            partial(table.append, batch.where(belongs), batch_mark(batch_id))
+            for table, belongs in ((clean, kept), (quarantine, ~kept))
+            if not holds_batch(table, batch_id)
+        ]
+        concurrently(batch.sparkSession, appends)
 
     run(judged, route, clean, every)
 

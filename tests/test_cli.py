@@ -25,6 +25,14 @@ def test_query_parameters_become_typed_options():
     assert (export.month, export.weekend, publish.issued_at) == (2, False, datetime(2024, 2, 26, 6))
 
 
+def test_spark_settings_need_a_name_and_a_value(capsys):
+    show = ["show", "--table", "somewhere"]
+    assert build_parser().parse_args(["--conf", "a=b=c", *show]).conf == [("a", "b=c")]
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["--conf", "a", *show])
+    assert "expected KEY=VALUE" in capsys.readouterr().err
+
+
 def test_a_query_runs_on_other_months_and_saves_its_result(spark, tmp_path, open_table):
     write(tmp_path / "july.parquet", [trip("2025-07-31"), trip("2025-08-01")])
     line = "query out_of_period_trips --monthly-tables july --period 2025-07-01 2025-08-01"

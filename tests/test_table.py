@@ -56,6 +56,18 @@ def test_upserts_keep_the_newest_row_through_compaction(open_table, rows, monkey
     assert tuples(open_table().read(keys=rows(("a", 0)).select("key"))) == [("a", 5)]
 
 
+def test_small_upserts_never_rewrite_a_large_table(open_table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UPSERT_FOLDERS", 3)
+    open_table().upsert(rows(*((str(key), 0) for key in range(5000))), ["key"], ["n"])
+    (large,) = open_table().folders
+    for version in range(1, 6):
+        open_table().upsert(rows(("7", version)), ["key"], ["n"])
+
+    assert open_table().folders[0] == large
+    assert len(open_table().folders) <= 3
+    assert tuples(open_table().read().groupBy("n").count()) == [(0, 4999), (5, 1)]
+
+
 def test_counts_that_fall_to_zero_lose_their_row(open_table, rows):
     open_table().add_counts(rows(("a", 1), ("a", 1), ("b", 1)), ["key"], {"first": 1})
     open_table().add_counts(rows(("a", 1), ("b", -1)), ["key"], {"second": 2})
