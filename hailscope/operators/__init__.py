@@ -7,4 +7,7 @@ Trip rows are reduced as early as possible to one of two small forms, which most
 
 Both are combined inside each scan task before the shuffle, so a zone, an hour or a value that
 holds a large part of all trips costs no more than any other.
+
+Most operators are lazy. Those that need an intermediate result twice checkpoint it when they are
+called, and those that join a lookup to trips measure the lookup then.
 """

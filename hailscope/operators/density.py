@@ -3,68 +3,68 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions.measures import all_finite
-from hailscope.functions.numeric import weighted_variance
+from hailscope.functions.numeric import or_zero, weighted_variance
 from hailscope.operators.frequencies import measure_counts
 from hailscope.operators.joins import join_lookup
 from hailscope.operators.places import zone_labels
-from hailscope.operators.tasks import shipped, spread
 from hailscope.runtime import materialize
 
 GRID_POINTS = 200
 GRID_MARGIN_BANDWIDTHS = 3
 
-_CURVE = ["zone_name", "measure"]
-_VALUES_PER_BLOCK = 512
+# This far from its centre a kernel is under 1e-21 of its peak, far below what a double resolves.
+KERNEL_REACH_BANDWIDTHS = 10
+
+# Zone names can be long, so until the end a name is stood in for by the lowest key that bears it.
+_CURVE = ["name_id", "measure"]
 
 
 def zone_densities(trips: DataFrame, zones: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     """One curve of ``points`` rows per zone name and measure that has two or more distinct values.
 
     The bandwidth follows Scott's rule, and each curve is scaled by its name's share of the trips.
-    A curve is a sum over values, so every task sums the value counts that it happens to hold and
-    Spark adds up the partial curves; no zone is ever gathered in one place.
+    Each distinct value adds its kernel to the grid points within its reach, and these are summed
+    in the task that holds the value, so no zone is ever gathered in one place.
     """
+    name_id = F.min("pulocationid").over(Window.partitionBy("zone_name"))
+    names = zone_labels(zones, "zone_name").withColumn("name_id", name_id)
     per_key = measure_counts(trips.where(all_finite()), ["pulocationid"])
-    named = per_key.join(zone_labels(zones, "zone_name"), "pulocationid")
-    counts = materialize(named.select(*_CURVE, "value", "n"))
+    counts = materialize(per_key.join(names, "pulocationid").select(*_CURVE, "value", "n"))
     curves = materialize(_curves(counts, points))
 
-    scaled = join_lookup(counts, curves, _CURVE).select(
-        "curve",
-        ((F.col("value") - F.col("first_x")) / F.col("bandwidth")).alias("centre"),
-        (F.col("step") / F.col("bandwidth")).alias("step"),
-        "n",
-    )
-    partial_curves = (
-        spread(scaled, "curve", "centre")
-        .sortWithinPartitions("curve")
-        .mapInPandas(partial(_kernel_sums, points=points), "curve int, sums array<double>")
-    )
+    x = F.col("first_x") + F.col("grid_index") * F.col("step")
+    distance = (x - F.col("value")) / F.col("bandwidth")
     sums = (
-        partial_curves.select("curve", F.posexplode("sums").alias("grid_index", "sum"))
-        .groupBy("curve", "grid_index")
-        .agg(F.sum("sum").alias("sum"))
+        join_lookup(counts, curves, _CURVE)
+        .withColumn("grid_index", F.explode(_points_in_reach(points)))
+        .groupBy(*_CURVE, "grid_index")
+        .agg(F.sum(F.col("n") * F.exp(-0.5 * distance * distance)).alias("sum"))
     )
-    scale = F.col("bandwidth") * F.col("all_trips") * math.sqrt(2 * math.pi)
-    return sums.join(curves, "curve").select(
-        *_CURVE,
-        "grid_index",
-        (F.col("first_x") + F.col("grid_index") * F.col("step")).alias("x"),
-        (F.col("sum") / scale).alias("density"),
+    grid = curves.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    density = or_zero("sum") / (F.col("bandwidth") * F.col("all_trips") * math.sqrt(2 * math.pi))
+    return (
+        grid.join(sums, [*_CURVE, "grid_index"], "left")
+        .join(names.select("name_id", "zone_name").distinct(), "name_id")
+        .select("zone_name", "measure", "grid_index", x.alias("x"), density.alias("density"))
     )
 
 
+def _points_in_reach(points: int) -> Column:
+    """The indexes of the grid points to which a value's kernel adds anything."""
+    place = (F.col("value") - F.col("first_x")) / F.col("step")
+    reach = KERNEL_REACH_BANDWIDTHS * F.col("bandwidth") / F.col("step")
+    first = F.greatest(F.floor(place - reach), F.lit(0))
+    last = F.least(F.ceil(place + reach), F.lit(points - 1))
+    return F.sequence(first.cast("int"), last.cast("int"))
+
+
 def _curves(counts: DataFrame, points: int) -> DataFrame:
-    """Each curve's number, bandwidth and grid."""
+    """Each curve's bandwidth and grid, and the number of trips under all curves of its measure."""
     value, n = F.col("value"), F.col("n")
     means = counts.groupBy(*_CURVE).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
     centred = join_lookup(counts, means, _CURVE)
@@ -77,25 +77,8 @@ def _curves(counts: DataFrame, points: int) -> DataFrame:
     margin = GRID_MARGIN_BANDWIDTHS * F.col("bandwidth")
     return spreads.select(
         *_CURVE,
-        F.row_number().over(Window.orderBy(*_CURVE)).alias("curve"),
         F.sum(n).over(Window.partitionBy("measure")).alias("all_trips"),
         "bandwidth",
         (F.col("min") - margin).alias("first_x"),
         ((F.col("max") - F.col("min") + 2 * margin) / (points - 1)).alias("step"),
     ).where(F.col("bandwidth") > 0)
-
-
-@shipped
-def _kernel_sums(batches: Iterator[pd.DataFrame], points: int) -> Iterator[pd.DataFrame]:
-    """Per batch and curve, the weighted sum of unscaled kernels at each grid point."""
-    for batch in batches:
-        rows = []
-        for curve, part in batch.groupby("curve"):
-            grid = np.arange(points) * part["step"].iloc[0]
-            centres, weights = part["centre"].to_numpy(), part["n"].to_numpy(dtype=float)
-            sums = np.zeros(points)
-            for start in range(0, len(centres), _VALUES_PER_BLOCK):
-                block = slice(start, start + _VALUES_PER_BLOCK)
-                sums += weights[block] @ np.exp(-0.5 * (grid - centres[block, None]) ** 2)
-            rows.append((curve, sums))
-        yield pd.DataFrame(rows, columns=["curve", "sums"])

@@ -1,16 +1,21 @@
-WITH shares AS (
-    SELECT pulocationid, measure, month_of_year,
-        count(*) FILTER (month_of_year = 1) OVER (own ORDER BY value)
-            / count(*) FILTER (month_of_year = 1) OVER own AS jan_share,
-        count(*) FILTER (month_of_year = 2) OVER (own ORDER BY value)
-            / count(*) FILTER (month_of_year = 2) OVER own AS feb_share
+WITH counts AS (
+    SELECT pulocationid, measure, value,
+        count(*) FILTER (year_month = '2024-01-01') AS jan,
+        count(*) FILTER (year_month = '2024-02-01') AS feb
     FROM measure_values
-    WHERE c3 AND pulocationid IS NOT NULL AND year_month IN ('2024-01-01', '2024-02-01')
+    WHERE c3 AND pulocationid IS NOT NULL
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *,
+        sum(jan) OVER (own ORDER BY value) / sum(jan) OVER own AS jan_share,
+        sum(feb) OVER (own ORDER BY value) / sum(feb) OVER own AS feb_share
+    FROM counts
     WINDOW own AS (PARTITION BY pulocationid, measure)
 )
 SELECT pulocationid, measure,
-    count(*) FILTER (month_of_year = 1) AS jan_trips,
-    count(*) FILTER (month_of_year = 2) AS feb_trips,
+    sum(jan)::BIGINT AS jan_trips,
+    sum(feb)::BIGINT AS feb_trips,
     max(abs(jan_share - feb_share)) AS ks_statistic
 FROM shares
 GROUP BY ALL

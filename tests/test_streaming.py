@@ -55,8 +55,9 @@ def test_a_stream_survives_stops_replays_and_late_files(
     query(spark, odd_tables, **folders)
 
     # As if the job had stopped after storing its last batch but before Spark recorded that.
-    for record in [*tmp_path.glob("*/_checkpoint/commits/2"), *tmp_path.glob("*/*/commits/.2.crc")]:
-        record.unlink()
+    (record,) = tmp_path.glob("*/_checkpoint/commits/2")
+    record.unlink()
+    record.with_name(".2.crc").unlink(missing_ok=True)
     pq.write_table(late, tmp_path / "inbox" / "late.parquet")
     os.utime(tmp_path / "inbox" / "late.parquet", (1e9, 1e9))
 
