@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from hailscope.functions import clock
 from hailscope.operators.tasks import spread
 
-SPIKE_QUANTILE = 0.99
-SPIKE_FACTOR = 3
-SPIKE_MARGIN_TRIPS = 5
+# A day or an hour is a flood above this multiple of a high quantile of the zone's days or hours.
+# The margin keeps a few trips in a quiet zone from counting as one.
+FLOOD_MULTIPLE = 3
+FLOOD_MARGIN_TRIPS = 5
+HIGH_DAY_QUANTILE = 0.9
+HIGH_HOUR_QUANTILE = 0.99
 
 
 def before(cutoff: date) -> Column:
@@ -21,13 +24,28 @@ def before(cutoff: date) -> Column:
 
 
 def with_history(series: DataFrame, cutoff: date) -> DataFrame:
-    """Add ``history``: demand with freak hours damped, for models to learn from.
+    """Add ``history``: demand without its floods, for models to learn from.
 
-    One hour with a flood of repeated rows would otherwise distort a zone's averages for weeks. The
-    ceiling is a multiple of a high quantile of the zone's hours before the cutoff. Forecasts are
-    still judged against the untouched ``trips``.
+    One day or hour full of repeated rows would otherwise distort a zone's averages for weeks. A
+    flooded day is replaced by the zone's average day, but only before the cutoff, since judging a
+    day uses its later hours. Any hour is then capped. Both ceilings come from before the cutoff,
+    and forecasts are still judged against the untouched ``trips``.
     """
-    known = F.when(before(cutoff), F.col("trips"))
-    high = F.percentile(known, SPIKE_QUANTILE).over(Window.partitionBy("locationid"))
-    ceiling = SPIKE_FACTOR * high + SPIKE_MARGIN_TRIPS
-    return spread(series, "locationid").withColumn("history", F.least("trips", ceiling))
+    known, flooded = before(cutoff), F.col("flooded")
+
+    def ceiling(name: str, quantile: float) -> Column:
+        high = F.percentile(F.when(known, F.col(name)), quantile)
+        return FLOOD_MULTIPLE * high.over(Window.partitionBy("locationid")) + FLOOD_MARGIN_TRIPS
+
+    same_day = Window.partitionBy("locationid", F.to_date("hour_start"))
+    same_hour = Window.partitionBy("locationid", F.hour("hour_start"))
+    ordinary = F.avg(F.when(known & ~flooded, F.col("trips"))).over(same_hour)
+    return (
+        spread(series, "locationid")
+        .withColumn("day_total", F.sum("trips").over(same_day))
+        .withColumn("day_ceiling", ceiling("day_total", HIGH_DAY_QUANTILE))
+        .withColumn("flooded", known & (F.col("day_total") > F.col("day_ceiling")))
+        .withColumn("history", F.when(flooded, ordinary).otherwise(F.col("trips")))
+        .withColumn("history", F.least("history", ceiling("history", HIGH_HOUR_QUANTILE)))
+        .select(*series.columns, "history")
+    )

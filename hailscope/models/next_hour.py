@@ -46,6 +46,9 @@ ALL_FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group
 # Added to what was usual before dividing by it, so that a few chance trips are no large excess.
 PRIOR_TRIPS = 10.0
 
+# The evidence, in trips, for the view that a time of day is as busy as the zone's average hour.
+SLOT_PRIOR_TRIPS = 4.0
+
 # Keeps the scale of an hour that usually has no demand above zero.
 MIN_SCALE = 0.1
 
@@ -168,11 +171,14 @@ def predict(model: PipelineModel, table: DataFrame) -> DataFrame:
 def _with_usual(series: DataFrame, day_type: Column) -> DataFrame:
     """Add ``usual``, the mean of the zone's earlier hours of the same time of day and day type.
 
-    The zone's mean over all earlier hours counts as one more of them, which steadies quiet zones.
+    It is drawn toward the zone's mean over all earlier hours: strongly while those hours have held
+    only a few trips, which say little about the time of day, and hardly at all in a busy zone.
     """
     earlier = (Window.unboundedPreceding, -1)
     same_slot = Window.partitionBy("locationid", day_type, "hour_of_day").orderBy("hour_start")
     alike = same_slot.rowsBetween(*earlier)
     zone_mean = or_zero(F.avg("history").over(zone_timeline().rowsBetween(*earlier)))
-    total = or_zero(F.sum("history").over(alike)) + zone_mean
-    return series.withColumn("usual", total / (F.count("*").over(alike) + 1))
+    seen = or_zero(F.sum("history").over(alike)) + SLOT_PRIOR_TRIPS
+    if_flat = F.count("*").over(alike) * F.col("zone_mean") + SLOT_PRIOR_TRIPS
+    usual = F.col("zone_mean") * seen / if_flat
+    return series.withColumn("zone_mean", zone_mean).withColumn("usual", usual).drop("zone_mean")

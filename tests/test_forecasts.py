@@ -74,12 +74,13 @@ def learnt(spark, sample_tables, output):
 
 @pytest.fixture(scope="module")
 def odd_zones():
-    """Five weeks of a busy, a sparse, an empty and a constant zone, and one with a freak hour."""
+    """Five weeks of a busy, a sparse, an empty and a constant zone, and one with floods."""
     chance, hours = np.random.default_rng(4), np.arange(5 * WEEK)
     cycle = 1 + 0.8 * np.sin(hours * 2 * np.pi / 24)
-    freak = chance.poisson(5 * cycle) + 100_000 * (hours == 300)
+    repeats = np.where(hours // 24 == 16, 30, 1)
+    flooded = chance.poisson(300 * cycle) * repeats + 100_000 * (hours == 300)
     busy, sparse = chance.poisson(900 * cycle), chance.poisson(cycle / 50)
-    return np.array([busy, sparse, np.zeros_like(hours), np.full_like(hours, 3), freak])
+    return np.array([busy, sparse, np.zeros_like(hours), np.full_like(hours, 3), flooded])
 
 
 @pytest.mark.parametrize(
