@@ -22,12 +22,14 @@ _BYTES_PER_FIELD = 16
 
 
 def measure_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers, times and texts, from one pass over it."""
+    """The size in memory of a table of plain values and integer arrays, from one pass over it."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             row_bytes += or_zero(F.octet_length(name))
-        elif "<" in kind or kind == "binary":
+        elif kind in ("array<int>", "array<bigint>"):
+            row_bytes += _BYTES_PER_FIELD * or_zero(F.array_size(name))
+        elif "<" in kind:
             raise TypeError(f"The size of column {name}, of type {kind}, cannot be measured")
     return table.agg(or_zero(F.sum(row_bytes))).first()[0]
 
