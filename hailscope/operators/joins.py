@@ -20,17 +20,18 @@ MAX_SALTED_BYTES = 256 * 2**30
 
 _BYTES_PER_FIELD = 16
 
+# A nested value takes at most this many times the bytes of its text form.
+_NESTED_FACTOR = 16
+
 
 def measure_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of plain values and integer arrays, from one pass over it."""
+    """A table's size in memory, from one pass over it. Nested columns are overestimated."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += or_zero(F.octet_length(name))
-        elif kind in ("array<int>", "array<bigint>"):
-            row_bytes += _BYTES_PER_FIELD * or_zero(F.array_size(name))
         elif "<" in kind:
-            raise TypeError(f"The size of column {name}, of type {kind}, cannot be measured")
+            row_bytes += _NESTED_FACTOR * or_zero(F.octet_length(F.col(name).cast("string")))
     return table.agg(or_zero(F.sum(row_bytes))).first()[0]
 
 

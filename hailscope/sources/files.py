@@ -15,6 +15,10 @@ class Storage:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, as libraries outside Spark need it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._path(folder)
