@@ -42,19 +42,33 @@ class _ByValue:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
-def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of non-null texts, each at most ``piece_bytes`` plus one text long."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // piece_bytes)) + 1
-    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:end]
+def portions(sizes: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[slice]:
+    """Consecutive slices, at least one, whose sizes exceed ``limit`` by at most their last one."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // limit)) + 1
+    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
+def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that hold about ``PIECE_BYTES`` of the non-null texts in ``column``."""
+    for batch in filter(len, batches):
+        for rows in portions(pc.binary_length(batch[column]).to_numpy()):
+            yield batch[rows]
+
+
+def flattened(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Non-null texts back to back, and the offsets at which they start and the last one ends."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return bytes(memoryview(data or b"")[bounds[0] : bounds[-1]]), bounds - bounds[0]
 
 
 def per_text(routine: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
     """The column that ``routine`` computes from pieces of ``texts``, one value per text."""
 
     def apply(batch):
-        return pa.concat_arrays([routine(piece) for piece in pieces(batch)])
+        sizes = pc.binary_length(batch).to_numpy()
+        return pa.concat_arrays([routine(batch[rows]) for rows in portions(sizes)])
 
     # Spark would otherwise run the routine once more for a filter on its result.
     return F.arrow_udf(shipped(apply), result_type).asNondeterministic()(texts)

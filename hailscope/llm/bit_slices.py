@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from hailscope.llm.batches import ranges, runs
+from hailscope.llm.batches import portions, ranges
 
 _LANES = 64
 _LOW_LANES = np.array([(1 << n) - 1 for n in range(_LANES + 1)], np.uint64)
@@ -31,8 +31,7 @@ def close_pairs(
     queries = np.flatnonzero(np.arange(1, len(ends) + 1) < ends)
     first_blocks = (queries + 1) // _LANES
     block_counts = (ends[queries] - 1) // _LANES + 1 - first_blocks
-    for start, length in zip(*runs(block_counts.cumsum() // _COMPARISONS), strict=True):
-        part = slice(start, start + length)
+    for part in portions(block_counts, _COMPARISONS):
         query = queries[part].repeat(block_counts[part])
         block = ranges(first_blocks[part], block_counts[part])
         low, high = (np.clip(at - block * _LANES, 0, _LANES) for at in (query + 1, ends[query]))

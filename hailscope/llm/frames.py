@@ -26,6 +26,11 @@ def text_bytes() -> Column:
     return text().cast("binary")
 
 
+def id_type(docs: DataFrame) -> str:
+    """The SQL type of ``doc_id``."""
+    return docs.select("doc_id").dtypes[0][1]
+
+
 def packed(docs: DataFrame, **derived: Column) -> DataFrame:
     """Each row as one struct ``document`` beside the derived columns, so no names can clash."""
     return docs.select(

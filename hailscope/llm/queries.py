@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailscope.llm import decontamination, exact_dedup, mixing, sharding, simhash
+from hailscope.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    licenses,
+    mixing,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_records,
+    toxicity,
+)
 from hailscope.llm.frames import text, text_bytes
+from hailscope.runtime import scratch_dir
 
 MIXTURE = mixing.Mixture(mixing.repeating_weights([3, 1, 2]), volume=1.5, max_repeats=2)
 LAYOUT = sharding.Layout(shards=16)
@@ -17,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its site's template and furniture."""
+    articles = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def chunk_recipe_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its group of equal texts, and the one of them that stays."""
     docs = read_table(spark, data_dir, "documents")
@@ -37,6 +57,25 @@ def best_fit_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_record_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token records, and describe each as it reads back from the files.
+
+    Without ``output`` the files go to shared scratch space. The vocabulary is ``byte_bpe_50k.json``
+    in ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    path = output or scratch_dir(spark)
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    index = token_records.write_records(read_table(spark, data_dir, "documents"), path, vocabulary)
+    return token_records.read_records(index, path, as_bytes=True).select(
+        "doc_id",
+        "start",
+        F.expr("length(tokens) div 4").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of which benchmark items."""
     hits = decontamination.benchmark_hits(
@@ -59,8 +98,48 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of the training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common license notices in every document, and how completely the best one is there."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        F.array_join("matches.license", ",").alias("licenses"),
+        F.size("matches").cast("long").alias("n_licenses"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
+    )
+
+
+def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all later copies of 100-byte strings are cut out."""
+    cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest id that links of at most four bits lead to."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents. A third of the ids is held out, to measure it by."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

@@ -67,9 +67,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: one with the smallest id, null ids last."""
-    identity = F.struct(F.isnull("doc_id"), "doc_id", F.unhex(F.sha2(text(), 256))).cast(
-        f"struct<unnamed: boolean, id: {docs.select('doc_id').dtypes[0][1]}, digest: binary>"
-    )
+    digest = F.unhex(F.sha2(text(), 256)).alias("digest")
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest)
     rows = docs.select(identity.alias("identity"), fingerprint(shingle_words).alias("fingerprint"))
     first = F.min("identity").alias("identity")
     distinct = checkpointed(rows.groupBy("fingerprint").agg(first))
