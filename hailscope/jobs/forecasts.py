@@ -31,17 +31,19 @@ _FORECAST_COLUMNS = ("locationid", "hour_start", "trips", "forecast")
 
 
 def boosted_forecast(
-    features: DataFrame, cutoff: date, output_dir: str, learner: Learner = BoostedTrees()
+    features: DataFrame, training: Period, output_dir: str, learner: Learner = BoostedTrees()
 ) -> DataFrame:
-    """Train on the hours before the cutoff and forecast the others, one hour ahead.
+    """Train on the hours of ``training`` and forecast the later ones, one hour ahead.
 
     Stores ``boosted_features``, ``boosted_model``, ``boosted_forecasts`` and ``boosted_errors``.
     Forecasts come from the reloaded model, so they prove that what was saved works.
     """
     spark, model_path = features.sparkSession, f"{output_dir}/boosted_model"
+    cutoff = training.end
     table = store(features, f"{output_dir}/boosted_features")
     model = next_hour.train(table, ALL_FEATURES, learner, cutoff)
-    save_model(spark, model, model_path, {"cutoff": cutoff, **asdict(learner)})
+    settings = {"history_start": training.start, "cutoff": cutoff, **asdict(learner)}
+    save_model(spark, model, model_path, settings)
     scored = next_hour.predict(load_model(spark, model_path), table.where(~before(cutoff)))
     forecasts = store(scored.select(*_FORECAST_COLUMNS), f"{output_dir}/boosted_forecasts")
     store(errors_by_zone(forecasts), f"{output_dir}/boosted_errors")
@@ -60,7 +62,7 @@ def select_model(
     winner's fit for the last fold. Ties go to the first name in the alphabet.
     """
     spark = series.sparkSession
-    table = materialize(next_hour.demand_features(series, folds[0].start))
+    table = materialize(next_hour.demand_features(series))
     trials = [(name, fold) for name in candidates for fold in folds]
     fits = (
         partial(next_hour.train, table, DEMAND_FEATURES, candidates[name], fold.start)
@@ -107,11 +109,13 @@ def additive_forecast(
     return additive.forecast(hours, model, training.end)
 
 
-def interval_forecast(series: DataFrame, cutoff: date, output_dir: str) -> DataFrame:
+def interval_forecast(
+    series: DataFrame, cutoff: date, output_dir: str, min_hours: int = 50
+) -> DataFrame:
     """Store next-hour 80% ranges as ``forecast_intervals``, and their ``interval_coverage``."""
-    table = materialize(next_hour.demand_features(series, cutoff).dropna(subset="excess"))
+    table = materialize(next_hour.demand_features(series).dropna(subset="excess"))
     model = next_hour.train(table, DEMAND_FEATURES, Linear(), cutoff)
-    ranges = intervals.with_interval(next_hour.predict(model, table), cutoff)
+    ranges = intervals.with_interval(next_hour.predict(model, table), cutoff, min_hours=min_hours)
     stored = store(ranges, f"{output_dir}/forecast_intervals")
     store(coverage_by_zone(stored), f"{output_dir}/interval_coverage")
     return stored

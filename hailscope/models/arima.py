@@ -4,12 +4,17 @@ A model is a mean and up to three ARMA(1, 1) factors, at lags of an hour, a day
 fitted by conditional least squares, and Akaike's criterion decides how many factors a zone gets.
 There is no fixed differencing, which would double the noise of quiet zones; where a cycle is
 stable, its autoregressive coefficient comes out close to one instead.
+
+Such a model assumes one regime. If a zone has had a day far from its present level, because it
+opened, closed, grew or was flooded with repeats, a second model is fitted to the hours since. It is
+used if it forecasts those hours clearly better, and ``fitted_hours`` then shows the shorter span.
 """
 
 from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,28 +22,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
-from hailscope.models.history import before, with_history
+from hailscope.models.history import DAY_PRIOR_TRIPS, before
 from hailscope.operators.tasks import per_zone, shipped
 from hailscope.period import Period
 
 SEASONS = (1, clock.HOURS_PER_DAY, clock.HOURS_PER_WEEK)
-MAX_STEPS = 40
+MAX_STEPS = 60
+
+# A day whose total is this many times above or below the present one may end a regime.
+REGIME_RATIO = 3.0
+
+# The model of the last regime must get the squared error below this share of the full model's.
+REGIME_ERROR_SHARE = 0.8
 
 _FIRST_GUESS = (0.8, 0.6)
 _FIT = """
     status string, orders string, mean double, ar array<double>, ma array<double>,
-    residual_std double, forecasts array<double>
+    residual_std double, fitted_hours int, forecasts array<double>
 """
 
 
-def fit_zones(series: DataFrame, training: Period) -> DataFrame:
+def fit_zones(series: DataFrame, training: Period, max_steps: int = MAX_STEPS) -> DataFrame:
     """One row per zone: its model, and its one-step ``forecasts`` of the hours after ``training``.
 
-    ``status`` is ``fitted``, ``constant`` or ``failed``. Factor ``i`` is ``1 - ar[i] * B**s`` on
-    the demand side and ``1 - ma[i] * B**s`` on the error side, where ``s`` is ``SEASONS[i]``.
+    ``status`` is ``fitted``, ``unconverged`` if the search ran out of steps, ``constant`` or
+    ``failed``. Factor ``i`` is ``1 - ar[i] * B**s`` on the demand side and ``1 - ma[i] * B**s`` on
+    the error side, where ``s`` is ``SEASONS[i]``.
     """
-    damped = with_history(series, training.end).withColumn("trips", F.col("history"))
-    return per_zone(damped, partial(_fit_zone, training_hours=training.hours), _FIT)
+    fit = partial(_fit_zone, training_hours=training.hours, max_steps=max_steps)
+    return per_zone(series, fit, _FIT)
 
 
 def forecast_rows(series: DataFrame, fits: DataFrame, cutoff: date) -> DataFrame:
@@ -51,66 +63,97 @@ def forecast_rows(series: DataFrame, fits: DataFrame, cutoff: date) -> DataFrame
     return later.join(timed, ["locationid", "hour_start"], "left").select(*series.columns, forecast)
 
 
+class _Fit(NamedTuple):
+    """A model of the hours from ``start``, conditional on the first ``lead_in`` of them."""
+
+    start: int
+    lead_in: int
+    mean: float
+    factors: np.ndarray
+    converged: bool = True
+
+    def errors(self, counts: np.ndarray) -> np.ndarray:
+        return _residuals(counts[self.start :] - self.mean, self.factors)
+
+    def loss(self, known: np.ndarray) -> float:
+        return np.mean(self.errors(known)[self.lead_in :] ** 2)
+
+    def criterion(self, known: np.ndarray, hours: int) -> float:
+        """Akaike's criterion on the last ``hours``, on the scale of a mean squared error."""
+        return np.mean(self.errors(known)[-hours:] ** 2) * np.exp(2 * self.factors.size / hours)
+
+
 @shipped
-def _fit_zone(counts: np.ndarray, training_hours: int) -> pd.DataFrame:
-    mean = counts[:training_hours].mean()
-    known = counts[:training_hours] - mean
-    row = dict.fromkeys(("orders", "ar", "ma", "residual_std", "forecasts")) | {"mean": mean}
+def _fit_zone(counts: np.ndarray, training_hours: int, max_steps: int) -> pd.DataFrame:
+    known = counts[:training_hours]
+    row = dict.fromkeys(("orders", "ar", "ma", "residual_std", "forecasts"))
+    row |= {"mean": known.mean(), "fitted_hours": training_hours}
     if not np.ptp(known):
         return pd.DataFrame([row | {"status": "constant"}])
     try:
-        factors = _select(known)
+        fit = _select_span(known, max_steps)
     except np.linalg.LinAlgError:
         return pd.DataFrame([row | {"status": "failed"}])
     row |= {
-        "status": "fitted",
-        "orders": "".join(f"(1,0,1)[{lag}]" for lag in SEASONS[: len(factors)]) or "(0,0,0)",
-        "ar": factors[:, 0],
-        "ma": factors[:, 1],
-        "residual_std": np.sqrt(_mean_square(known, factors)),
-        "forecasts": (counts - _residuals(counts - mean, factors))[training_hours:],
+        "status": "fitted" if fit.converged else "unconverged",
+        "orders": "".join(f"(1,0,1)[{lag}]" for lag in SEASONS[: len(fit.factors)]) or "(0,0,0)",
+        "mean": fit.mean,
+        "ar": fit.factors[:, 0],
+        "ma": fit.factors[:, 1],
+        "residual_std": np.sqrt(fit.loss(known)),
+        "fitted_hours": training_hours - fit.start,
+        "forecasts": (counts[fit.start :] - fit.errors(counts))[training_hours - fit.start :],
     }
     return pd.DataFrame([row])
 
 
-def _select(known: np.ndarray) -> np.ndarray:
+def _select_span(known: np.ndarray, max_steps: int) -> _Fit:
+    whole = _select_orders(known, 0, max_steps)
+    totals = known.reshape(-1, clock.HOURS_PER_DAY).sum(axis=1) + DAY_PRIOR_TRIPS
+    unlike = np.abs(np.log(totals / np.median(totals[-3:]))) > np.log(REGIME_RATIO)
+    if not unlike[:-2].any():
+        return whole
+    start = (np.flatnonzero(unlike[:-2])[-1] + 1) * clock.HOURS_PER_DAY
+    recent = _select_orders(known, start, max_steps)
+    hours = len(known) - start - recent.lead_in
+    better = recent.criterion(known, hours) <= REGIME_ERROR_SHARE * whole.criterion(known, hours)
+    return recent if better else whole
+
+
+def _select_orders(known: np.ndarray, start: int, max_steps: int) -> _Fit:
     """Fit models with ever more factors, each starting from the last, and keep the best by AIC."""
-    models = [np.empty((0, 2))]
-    for _ in SEASONS:
-        models.append(_least_squares(known, np.vstack([models[-1], _FIRST_GUESS])))
-    judged = len(known) - SEASONS[-1]
-    scores = [_mean_square(known, model) * np.exp(2 * model.size / judged) for model in models]
-    return models[np.argmin(scores)]
+    span = known[start:]
+    seasons = [lag for lag in SEASONS if 2 * lag <= len(span)]
+    fits = [_Fit(start, seasons[-1], span.mean(), np.empty((0, 2)))]
+    while len(fits) <= len(seasons) and fits[-1].loss(known):
+        guess = fits[-1]._replace(factors=np.vstack([fits[-1].factors, _FIRST_GUESS]))
+        fits.append(_least_squares(known, guess, max_steps))
+    return min(fits, key=lambda fit: fit.criterion(known, len(span) - fit.lead_in))
 
 
-def _least_squares(known: np.ndarray, factors: np.ndarray) -> np.ndarray:
+def _least_squares(known: np.ndarray, fit: _Fit, max_steps: int) -> _Fit:
     """Levenberg-Marquardt steps on ``arctanh`` of the coefficients, which keeps them stable."""
-    damping, loss = 0.01, _mean_square(known, factors)
-    for _ in range(MAX_STEPS):
-        errors = _residuals(known, factors)
+    damping, loss = 0.01, fit.loss(known)
+    for _ in range(max_steps):
+        errors = fit.errors(known)
         slopes = np.array(
             [
                 sign * (1 - value**2) * _accumulate(_delay(errors, lag), value, lag)
-                for lag, factor in zip(SEASONS, factors)
+                for lag, factor in zip(SEASONS, fit.factors)
                 for sign, value in zip((-1, 1), factor)
             ]
-        )[:, SEASONS[-1] :]
-        curvature = slopes @ slopes.T + damping * loss * len(known) * np.eye(len(slopes))
-        step = np.linalg.solve(curvature, -slopes @ errors[SEASONS[-1] :]).reshape(-1, 2)
-        trial = np.tanh(np.clip(np.arctanh(factors) + step, -5, 5))
-        gain = loss - _mean_square(known, trial)
+        )[:, fit.lead_in :]
+        curvature = slopes @ slopes.T + damping * loss * len(errors) * np.eye(len(slopes))
+        step = np.linalg.solve(curvature, -slopes @ errors[fit.lead_in :]).reshape(-1, 2)
+        trial = fit._replace(factors=np.tanh(np.clip(np.arctanh(fit.factors) + step, -5, 5)))
+        gain = loss - trial.loss(known)
         if gain > 0:
-            factors, loss, damping = trial, loss - gain, damping / 4
-            if gain < 1e-5 * loss:
-                break
+            fit, loss, damping = trial, loss - gain, damping / 4
         else:
             damping *= 8
-    return factors
-
-
-def _mean_square(known: np.ndarray, factors: np.ndarray) -> float:
-    """The mean squared one-step error, conditional on the first week."""
-    return np.mean(_residuals(known, factors)[SEASONS[-1] :] ** 2)
+        if abs(gain) <= 1e-5 * loss:
+            return fit._replace(converged=True)
+    return fit._replace(converged=False)
 
 
 def _residuals(values: np.ndarray, factors: np.ndarray) -> np.ndarray:

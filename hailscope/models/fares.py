@@ -52,8 +52,7 @@ def fit_fares(trips: DataFrame, zones: DataFrame, delta: float = HUBER_DELTA) ->
             ]
             schema = f"borough string, trips bigint, {_COEFFICIENTS}, mean_loss double"
             return literal_rows(spark, rows, schema)
-        coefficients = literal_rows(spark, trials, f"borough string, {_COEFFICIENTS}")
-        for sums in _sums(join_lookup(points, coefficients, ["borough"]), delta):
+        for sums in _sums(_with_coefficients(points, trials), delta):
             searches[sums["borough"]].advance(sums)
     raise RuntimeError(f"The fare fit did not converge in {MAX_PASSES} passes")
 
@@ -82,6 +81,15 @@ class _Search:
         self.trial = self.best + _newton_step(self.sums, self.damping)
 
 
+def _with_coefficients(points: DataFrame, trials: list[tuple]) -> DataFrame:
+    """The points of the boroughs on trial, beside their coefficients as literals of the plan."""
+    boroughs, *columns = (F.lit(list(column)) for column in zip(*trials, strict=True))
+    placed = points.withColumn("trial", F.array_position(boroughs, F.col("borough")).cast("int"))
+    values = (F.element_at(column, F.col("trial")) for column in columns)
+    names = ("intercept", "per_mile", "per_minute")
+    return placed.where(F.col("trial") > 0).withColumns(dict(zip(names, values, strict=True)))
+
+
 def _sums(points: DataFrame, delta: float) -> list[Row]:
     """Per borough, the mean loss of the coefficients, its downhill gradient and its curvature.
 

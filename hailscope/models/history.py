@@ -1,4 +1,10 @@
-"""Preparing an hourly series for learning."""
+"""What a zone's earlier days say about its present demand.
+
+Zones open, close and grow, and a day of repeated rows can dwarf all others. A plain average would
+carry such days along for weeks. Estimates here weigh each earlier day by how like the present it
+is, as similar-day forecasts do. Counts are never altered and there is no ceiling: the present is
+the median of the last three days, so any level that lasts for two of them is followed.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
+from hailscope.functions.numeric import or_zero
 from hailscope.operators.tasks import spread
 
-# A day or an hour is a flood above this multiple of a high quantile of the zone's days or hours.
-# The margin keeps a few trips in a quiet zone from counting as one.
-FLOOD_MULTIPLE = 3
-FLOOD_MARGIN_TRIPS = 5
-HIGH_DAY_QUANTILE = 0.9
-HIGH_HOUR_QUANTILE = 0.99
+# The standard deviation of the bell curve that weighs the log-ratio of two days' totals. A day
+# with half as much again as the present weighs 0.6, and one with ten times as much next to nothing.
+LIKENESS_WIDTH = 0.4
+
+# Added to both totals, so that a few chance trips do not set a quiet zone's days apart.
+DAY_PRIOR_TRIPS = 20.0
+
+# The evidence, in trips, for the view that an hour is like the zone's others.
+SLOT_PRIOR_TRIPS = 6.0
 
 
 def before(cutoff: date) -> Column:
@@ -23,29 +33,44 @@ def before(cutoff: date) -> Column:
     return F.col("hour_start") < clock.wall_clock(cutoff)
 
 
-def with_history(series: DataFrame, cutoff: date) -> DataFrame:
-    """Add ``history``: demand without its floods, for models to learn from.
+def likeness(day_total: Column, present: Column, width: float = LIKENESS_WIDTH) -> Column:
+    """A day's weight, from 0 to 1. With an infinite ``width`` all days weigh the same."""
+    gap = F.log((day_total + DAY_PRIOR_TRIPS) / (present + DAY_PRIOR_TRIPS)) / width
+    return F.exp(-gap * gap / 2)
 
-    One day or hour full of repeated rows would otherwise distort a zone's averages for weeks. A
-    flooded day is replaced by the zone's average day, but only before the cutoff, since judging a
-    day uses its later hours. Any hour is then capped. Both ceilings come from before the cutoff,
-    and forecasts are still judged against the untouched ``trips``.
-    """
-    known, flooded = before(cutoff), F.col("flooded")
 
-    def ceiling(name: str, quantile: float) -> Column:
-        high = F.percentile(F.when(known, F.col(name)), quantile)
-        return FLOOD_MULTIPLE * high.over(Window.partitionBy("locationid")) + FLOOD_MARGIN_TRIPS
+def with_usual_levels(
+    series: DataFrame, free_day: Column, memory_days: int = 91, width: float = LIKENESS_WIDTH
+) -> DataFrame:
+    """Add ``usual_working`` and ``usual_free``: this hour's demand, were the day of either type.
 
+    Both are weighted means of the same hour in the ``memory_days`` before. While those hours have
+    held few trips, they are drawn toward that hour on any day, and that toward the zone's mean.
+    """
     same_day = Window.partitionBy("locationid", F.to_date("hour_start"))
-    same_hour = Window.partitionBy("locationid", F.hour("hour_start"))
-    ordinary = F.avg(F.when(known & ~flooded, F.col("trips"))).over(same_hour)
-    return (
+    same_hour = Window.partitionBy("locationid", F.hour("hour_start")).orderBy("hour_start")
+    last = [F.lag("day_total", days).over(same_hour) for days in (1, 2, 3)]
+    a, b, c = (F.coalesce(total, last[0]) for total in last)
+    day = F.struct(F.col("trips").alias("seen"), "day_total", free_day.alias("was_free"))
+    earlier_days = (
         spread(series, "locationid")
         .withColumn("day_total", F.sum("trips").over(same_day))
-        .withColumn("day_ceiling", ceiling("day_total", HIGH_DAY_QUANTILE))
-        .withColumn("flooded", known & (F.col("day_total") > F.col("day_ceiling")))
-        .withColumn("history", F.when(flooded, ordinary).otherwise(F.col("trips")))
-        .withColumn("history", F.least("history", ceiling("history", HIGH_HOUR_QUANTILE)))
-        .select(*series.columns, "history")
+        .withColumn("present", F.greatest(F.least(a, b), F.least(F.greatest(a, b), c)))
+        .withColumn("days", F.collect_list(day).over(same_hour.rowsBetween(-memory_days, -1)))
+        .select(*series.columns, "present", F.inline_outer("days"))
+        .withColumn("weight", likeness(F.col("day_total"), F.col("present"), width))
+    )
+
+    def total(value: Column | int, days: Column) -> Column:
+        return or_zero(F.sum(F.when(days, F.col("weight") * value)))
+
+    def refined(guess: Column, days: Column) -> Column:
+        if_right = total(1, days) * guess + SLOT_PRIOR_TRIPS
+        return guess * (total(F.col("seen"), days) + SLOT_PRIOR_TRIPS) / if_right
+
+    every, free = F.lit(True), F.col("was_free")
+    per_day = or_zero(F.try_divide(total(F.col("day_total"), every), total(1, every)))
+    any_day = refined(per_day / clock.HOURS_PER_DAY, every)
+    return earlier_days.groupBy(*series.columns).agg(
+        refined(any_day, ~free).alias("usual_working"), refined(any_day, free).alias("usual_free")
     )

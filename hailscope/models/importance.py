@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailscope.models.next_hour import FEATURE_GROUPS, predict
+from hailscope.models.next_hour import FEATURE_GROUPS, predict, with_baseline
 from hailscope.runtime import literal_rows
 
 SHUFFLE_BUCKETS = 64
 
+_LEVELS = ("usual_working", "usual_free")
+
 
 def feature_importance(model: PipelineModel, held_out: DataFrame) -> DataFrame:
-    """One row per feature, most relied on first.
+    """One row per feature, with ``position`` 1 for the one that the forecast relies on most.
 
-    ``importance`` is the feature's share of the trees' gain in training. ``rmse_increase`` is how
-    much the error on ``held_out`` rows grows when the feature's values are shuffled among them, so
-    a feature that only fitted noise scores about zero.
+    ``rmse_increase`` is how much the error of the whole forecast on ``held_out`` rows grows when
+    the feature's values are shuffled among them, so a feature that only fitted noise scores about
+    zero. The shuffle also acts on the baseline: the hour of the day, weekends and holidays choose
+    it, and ``log_usual`` stands for it as a whole. ``importance`` is the feature's share of the
+    trees' gain in training, which covers only their correction to that baseline.
     """
     assembler, trees = model.stages
     features = assembler.getInputCols()
@@ -34,24 +38,36 @@ def feature_importance(model: PipelineModel, held_out: DataFrame) -> DataFrame:
         for name in ("forecast", "intact_forecast")
     )
     damage = (
-        predict(model, _shuffle_each(intact, features))
+        predict(model, with_baseline(_shuffle_each(intact, features)))
         .groupBy("feature")
         .agg((shuffled - unshuffled).alias("rmse_increase"))
     )
-    position = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    position = F.row_number().over(Window.orderBy(F.desc("rmse_increase"), "feature"))
     return gains.join(damage, "feature").withColumn("position", position)
 
 
 def _shuffle_each(table: DataFrame, features: list[str]) -> DataFrame:
-    """One copy of each row per ``feature``, with that feature taken from another, random row."""
-    draw = F.xxhash64("locationid", "hour_start")
-    neighbours = Window.partitionBy(F.pmod(draw, SHUFFLE_BUCKETS)).orderBy(draw)
-    own = F.struct(*features)
-    copies = table.withColumn("donor", F.coalesce(F.lag(own).over(neighbours), own)).withColumn(
-        "feature", F.explode(F.lit(features))
+    """One copy of each row per ``feature``, with that feature taken from another, random row.
+
+    The hour of the day comes from the same zone and date, and brings along the usual levels that
+    the zone has at that other hour.
+    """
+    draw, feature = F.xxhash64("locationid", "hour_start"), F.col("feature")
+    own = F.struct(*features, *_LEVELS)
+
+    def donor_among(*keys: Column | str) -> Column:
+        ring = Window.partitionBy(*keys).orderBy(draw)
+        return F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
+
+    donor = F.when(feature == "hour_of_day", F.col("same_day")).otherwise(F.col("anywhere"))
+    copies = (
+        table.withColumn("same_day", donor_among("locationid", F.to_date("hour_start")))
+        .withColumn("anywhere", donor_among(F.pmod(draw, SHUFFLE_BUCKETS)))
+        .withColumn("feature", F.explode(F.lit(features)))
     )
+    moves = {name: feature == name for name in features}
+    moves |= dict.fromkeys(_LEVELS, feature.isin("hour_of_day", "log_usual"))
     swapped = {
-        name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name))
-        for name in features
+        name: F.when(moved, donor[name]).otherwise(F.col(name)) for name, moved in moves.items()
     }
-    return copies.withColumns(swapped).drop("donor")
+    return copies.withColumns(swapped).drop("same_day", "anywhere")

@@ -12,23 +12,23 @@ from hailscope.operators.joins import with_totals
 from hailscope.operators.quantiles import quantiles
 
 LEVELS_PER_DOUBLING = 2
-MIN_HOURS_PER_LEVEL = 50
 
 _MIN_FORECAST = 0.01
 
 
 def with_interval(
-    forecasts: DataFrame, cutoff: date, lower: float = 0.1, upper: float = 0.9
+    forecasts: DataFrame, cutoff: date, lower: float = 0.1, upper: float = 0.9, min_hours: int = 50
 ) -> DataFrame:
     """The hours from the cutoff on, with ``low`` and ``high`` quantiles of demand in whole trips.
 
     Misses before the cutoff are divided by the square root of their forecast and grouped by its
     level, because small counts are skewed and large ones are not. Each later hour takes the
-    quantiles of the nearest level that has enough hours behind it.
+    quantiles of the nearest level with at least ``min_hours`` behind it, since fewer say little
+    about the tails. If no level has that many, it takes those of the nearest level.
     """
     expected = F.greatest("forecast", F.lit(_MIN_FORECAST))
     levelled = forecasts.withColumn("level", F.floor(F.log2(expected) * LEVELS_PER_DOUBLING))
-    miss = F.round((F.col("trips") - F.col("forecast")) / F.sqrt(expected), 2).alias("value")
+    miss = ((F.col("trips") - F.col("forecast")) / F.sqrt(expected)).alias("value")
     misses = levelled.where(before(cutoff)).groupBy("level", miss).agg(F.count("*").alias("n"))
     bounds = quantiles(misses, [lower, upper], ["level"]).groupBy("level", "n").agg(
         F.min("value").alias("low"), F.max("value").alias("high")
@@ -38,7 +38,7 @@ def with_interval(
 
     def preference(level: Column) -> Column:
         distance = F.abs(level["level"] - F.col("level"))
-        return F.struct(level["n"] < MIN_HOURS_PER_LEVEL, distance, level.alias("bounds"))
+        return F.struct(level["n"] < min_hours, distance, level.alias("bounds"))
 
     def limit(side: str) -> Column:
         trips = F.col("forecast") + F.col("nearest")[side] * F.sqrt(expected)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hailscope.functions import clock
 from hailscope.functions.numeric import finite_or_null, or_zero
-from hailscope.models.history import before, with_history
+from hailscope.models.history import before, with_usual_levels
 from hailscope.operators.enrich import with_calendar
 from hailscope.operators.features import CALENDAR_FEATURES, LAG_HOURS, with_events, with_holidays
 from hailscope.operators.series import running_sum, zone_timeline
@@ -46,8 +46,8 @@ ALL_FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group
 # Added to what was usual before dividing by it, so that a few chance trips are no large excess.
 PRIOR_TRIPS = 10.0
 
-# The evidence, in trips, for the view that a time of day is as busy as the zone's average hour.
-SLOT_PRIOR_TRIPS = 4.0
+# The loss is squared for small excesses, and levels off around this one (Geman-McClure).
+LOSS_WIDTH = 4.0
 
 # Keeps the scale of an hour that usually has no demand above zero.
 MIN_SCALE = 0.1
@@ -66,7 +66,7 @@ class BoostedTrees:
     def estimator(self) -> Estimator:
         return GBTRegressor(
             labelCol="excess",
-            weightCol="scale",
+            weightCol="weight",
             maxDepth=self.depth,
             maxIter=self.trees,
             stepSize=self.step_size,
@@ -82,18 +82,18 @@ class Linear:
     penalty: float = 0.01
 
     def estimator(self) -> Estimator:
-        return LinearRegression(labelCol="excess", weightCol="scale", regParam=self.penalty)
+        return LinearRegression(labelCol="excess", weightCol="weight", regParam=self.penalty)
 
 
 Learner = BoostedTrees | Linear
 
 
-def demand_features(series: DataFrame, cutoff: date, free_day: Column | None = None) -> DataFrame:
+def demand_features(series: DataFrame) -> DataFrame:
     """Add the ``DEMAND_FEATURES``, each from earlier hours only, and the label ``excess``.
 
-    ``excess_lag_<h>`` is the excess of the hour that long ago, and ``excess_last_<h>`` that of all
-    hours since. The label is null during the first week, while there is too little history. Free
-    days are weekends unless ``free_day`` says otherwise.
+    ``excess_lag_<h>`` is the log-ratio of demand to what was usual in the hour that long ago, and
+    ``excess_last_<h>`` that of all hours since. The label is null during the first week, while
+    there is too little history. Free days are weekends, and holidays if the series marks them.
     """
     timeline = zone_timeline()
 
@@ -104,19 +104,27 @@ def demand_features(series: DataFrame, cutoff: date, free_day: Column | None = N
         return at_lag(f"{name}_so_far", 1) - at_lag(f"{name}_so_far", hours + 1)
 
     excesses = {
-        f"excess_{kind}_{hours}": total("surplus", hours) / (total("usual", hours) + PRIOR_TRIPS)
+        f"excess_{kind}_{hours}": F.log(
+            (total("trips", hours) + PRIOR_TRIPS) / (total("usual", hours) + PRIOR_TRIPS)
+        )
         for kind, total, spans in (("lag", at_lag, LAG_HOURS), ("last", over_last, RECENT_HOURS))
         for hours in spans
     }
     settled = F.row_number().over(timeline) > clock.HOURS_PER_WEEK
-    dated = with_calendar(with_history(series, cutoff), *CALENDAR_FEATURES, time="hour_start")
+    label = F.when(settled, (F.col("trips") - F.col("usual")) / F.col("scale"))
+    dated = with_calendar(series, *CALENDAR_FEATURES, time="hour_start")
     return (
-        _with_usual(dated, F.col("weekend") if free_day is None else free_day)
-        .withColumn("surplus", F.col("history") - F.col("usual"))
-        .withColumns({f"{name}_so_far": running_sum(name) for name in ("surplus", "usual")})
-        .withColumns({"scale": F.col("usual") + MIN_SCALE, "log_usual": F.log1p("usual")})
-        .withColumns({**excesses, "excess": F.when(settled, F.col("surplus") / F.col("scale"))})
-        .drop("history", "surplus", "surplus_so_far", "usual_so_far")
+        with_baseline(with_usual_levels(dated, _free_day(dated)))
+        .withColumns({f"{name}_so_far": running_sum(name) for name in ("trips", "usual")})
+        .withColumns({**excesses, "excess": label})
+    )
+
+
+def with_baseline(table: DataFrame) -> DataFrame:
+    """Set ``usual``, and what follows from it, to the usual level of each row's day type."""
+    usual = F.when(_free_day(table), F.col("usual_free")).otherwise(F.col("usual_working"))
+    return table.withColumns(
+        {"usual": usual, "scale": usual + MIN_SCALE, "log_usual": F.log1p(usual)}
     )
 
 
@@ -127,13 +135,10 @@ def all_features(
     holidays: DataFrame,
     events: DataFrame,
     period: Period,
-    cutoff: date,
 ) -> DataFrame:
     """Add ``ALL_FEATURES`` and the label. Holidays count as free days, and no feature is null."""
     context = with_latest_weather(with_holidays(series, holidays), zones, weather)
-    table = demand_features(
-        with_events(context, events, period), cutoff, F.col("weekend") | F.col("holiday")
-    )
+    table = demand_features(with_events(context, events, period))
     departures = F.lag("attendance").over(zone_timeline()) - F.col("attendance")
     return table.withColumns(
         {
@@ -146,18 +151,26 @@ def all_features(
 
 
 def train(
-    table: DataFrame, features: Sequence[str], learner: Learner, cutoff: date
+    table: DataFrame,
+    features: Sequence[str],
+    learner: Learner,
+    cutoff: date,
+    loss_width: float = LOSS_WIDTH,
 ) -> PipelineModel:
     """Fit a model to the labelled hours before the cutoff.
 
-    Weighting by ``scale`` suits counts, whose variance grows with their level. Trees pick their
-    split points from a sample of the rows, so these are checkpointed in a fixed order. That makes
-    the fit repeatable, and lets Spark redo the sample after losing an executor instead of failing.
+    Weighting by ``scale`` suits counts, whose variance grows with their level. The weights also
+    make the loss robust, so that one zone's absurd hours do not bend the model of all zones; an
+    infinite ``loss_width`` gives plain least squares. Trees pick their split points from a sample
+    of the rows, so these are checkpointed in a fixed order. That makes the fit repeatable, and
+    lets Spark redo the sample after losing an executor instead of failing.
     """
+    miss = (F.col("trips") - F.col("usual")) / (F.col("usual") + PRIOR_TRIPS) / loss_width
+    weight = (F.col("scale") / (1 + miss * miss) ** 2).alias("weight")
     known = table.where(before(cutoff) & F.col("excess").isNotNull())
     ordered = spread(known, "locationid").sortWithinPartitions("locationid", "hour_start")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = materialize(assembler.transform(ordered).select("features", "excess", "scale"))
+    examples = materialize(assembler.transform(ordered).select("features", "excess", weight))
     return PipelineModel([assembler, learner.estimator().fit(examples)])
 
 
@@ -168,17 +181,5 @@ def predict(model: PipelineModel, table: DataFrame) -> DataFrame:
     return scored.drop("features", "prediction")
 
 
-def _with_usual(series: DataFrame, day_type: Column) -> DataFrame:
-    """Add ``usual``, the mean of the zone's earlier hours of the same time of day and day type.
-
-    It is drawn toward the zone's mean over all earlier hours: strongly while those hours have held
-    only a few trips, which say little about the time of day, and hardly at all in a busy zone.
-    """
-    earlier = (Window.unboundedPreceding, -1)
-    same_slot = Window.partitionBy("locationid", day_type, "hour_of_day").orderBy("hour_start")
-    alike = same_slot.rowsBetween(*earlier)
-    zone_mean = or_zero(F.avg("history").over(zone_timeline().rowsBetween(*earlier)))
-    seen = or_zero(F.sum("history").over(alike)) + SLOT_PRIOR_TRIPS
-    if_flat = F.count("*").over(alike) * F.col("zone_mean") + SLOT_PRIOR_TRIPS
-    usual = F.col("zone_mean") * seen / if_flat
-    return series.withColumn("zone_mean", zone_mean).withColumn("usual", usual).drop("zone_mean")
+def _free_day(table: DataFrame) -> Column:
+    return F.col("weekend") | F.col("holiday") if "holiday" in table.columns else F.col("weekend")

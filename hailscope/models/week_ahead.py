@@ -9,43 +9,57 @@ from pyspark.sql import functions as F
 
 from hailscope.functions import clock
 from hailscope.functions.numeric import or_zero
-from hailscope.models.history import before, with_history
+from hailscope.models.history import before, likeness
 from hailscope.operators.demand import DAY_SLOT
 from hailscope.operators.enrich import with_calendar
+from hailscope.operators.tasks import spread
 
 LEVEL_HALF_LIFE_HOURS = 168
 
 # A zone's shape is blended with the city's as if that many of the city's trips were its own.
 CITY_PRIOR_TRIPS = 100
 
+# Lets the other day type stand in for one that has not yet been seen at the present level.
+ANY_DAY_SHARE = 0.001
+
 
 def forecast_week(series: DataFrame, issued_at: datetime) -> DataFrame:
     """Each zone's ``forecast`` for the 168 hours from ``issued_at``, from the hours before it.
 
-    The shape is the mean demand per hour of weekdays and weekends. The level compares recent
-    demand with that shape, so a growing or newly opened zone is not held to its long-run mean.
-    The series must hold at least a week before the issue time.
+    The shape is the mean demand per hour of weekdays and weekends, and the level compares recent
+    demand with that shape. Both weigh days by their likeness to the last three, so a zone that has
+    opened, closed or grown is not held to its past. The series must hold at least a week before
+    the issue time.
     """
     issue = clock.wall_clock(issued_at)
     age = clock.elapsed(F.col("hour_start"), issue, clock.HOUR)
-    known = with_history(series.where(before(issued_at)), issued_at).withColumn(
-        "recency", F.pow(0.5, age / LEVEL_HALF_LIFE_HOURS)
+    days_ago, trips, weight = F.ceil(age / clock.HOURS_PER_DAY), F.col("trips"), F.col("weight")
+    zone, same_hour = (Window.partitionBy("locationid", *more) for more in ([], ["hour_of_day"]))
+    present = F.median(F.when(days_ago <= 3, F.col("day_total"))).over(zone)
+    known = (
+        with_calendar(series.where(before(issued_at)), *DAY_SLOT, time="hour_start")
+        .transform(spread, "locationid")
+        .withColumn("day_total", F.sum(trips).over(Window.partitionBy("locationid", days_ago)))
+        .withColumn("weight", likeness(F.col("day_total"), present))
+        .withColumn("recency", weight * F.pow(0.5, age / LEVEL_HALF_LIFE_HOURS))
     )
-    dated = with_calendar(known, *DAY_SLOT, time="hour_start")
-    slots = dated.groupBy("locationid", *DAY_SLOT).agg(
-        F.count("*").alias("hours"),
-        F.sum("history").alias("trips"),
+    seen = known.groupBy("locationid", *DAY_SLOT).agg(
+        F.sum(weight).alias("hours"),
+        F.sum(weight * trips).alias("trips"),
         F.sum("recency").alias("recent_hours"),
-        F.sum(F.col("recency") * F.col("history")).alias("recent_trips"),
+        F.sum(F.col("recency") * trips).alias("recent_trips"),
+    )
+    slots = seen.withColumns(
+        {n: F.col(n) + ANY_DAY_SHARE * F.sum(n).over(same_hour) for n in ("hours", "trips")}
     )
-    zone = Window.partitionBy("locationid")
-    city_share = F.try_divide("city_trips", F.sum("city_trips").over(zone))
+    city = Window.partitionBy(*DAY_SLOT)
+    city_rate = F.try_divide("city_trips", F.sum(F.col("city_trips") * F.col("hours")).over(zone))
     level = F.try_divide(
         F.sum("recent_trips").over(zone), F.sum(F.col("shape") * F.col("recent_hours")).over(zone)
     )
     model = (
-        slots.withColumn("city_trips", F.sum("trips").over(Window.partitionBy(*DAY_SLOT)))
-        .withColumn("shape", (F.col("trips") + CITY_PRIOR_TRIPS * city_share) / F.col("hours"))
+        slots.withColumn("city_trips", F.sum(trips / F.col("hours")).over(city))
+        .withColumn("shape", trips / F.col("hours") + CITY_PRIOR_TRIPS * city_rate)
         .withColumn("forecast", or_zero(F.col("shape") * level))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailscope.jobs import forecasts
 from hailscope.models import baselines, fares, importance, next_hour
 from hailscope.models.history import before
+from hailscope.plans.forecasting import scoring
 from hailscope.plans.study import Study
 from hailscope.runtime import materialize
 
@@ -27,13 +28,31 @@ def baseline_forecast_backtest(
 def boosted_demand_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Train, save, reload and evaluate one boosted-tree model of next-hour demand in all zones."""
     study = Study(spark, data_dir, **settings)
-    return forecasts.boosted_forecast(_features(study), study.training_period.end, study.output)
+    features = scoring.feature_table(study, study.period)
+    return forecasts.boosted_forecast(features, study.training_period, study.output)
+
+
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, **settings
+) -> DataFrame:
+    """Score the period's last month, and the hour after it, with a model that was saved earlier.
+
+    Without the path of a ``model``, one is first trained on the earlier months and saved.
+    """
+    study = Study(spark, data_dir, **settings)
+    _, month = study.compared_months.values()
+    if model is None:
+        model = f"{study.output}/demand_model"
+        scoring.train_model(study, model, month.start)
+    first, last = (datetime.combine(day, time()) for day in (month.start, month.end))
+    return scoring.score_hours(study, model, first, last)
 
 
 def forecast_feature_importance(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Which calendar, lag, weather and event features the boosted model relies on."""
     study = Study(spark, data_dir, **settings)
-    table, cutoff = materialize(_features(study)), study.training_period.end
+    table = materialize(scoring.feature_table(study, study.period))
+    cutoff = study.training_period.end
     model = next_hour.train(table, next_hour.ALL_FEATURES, next_hour.BoostedTrees(), cutoff)
     return importance.feature_importance(model, table.where(~before(cutoff)))
 
@@ -60,10 +79,16 @@ def zone_trend_seasonal_forecast(spark: SparkSession, data_dir: str, **settings)
     )
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """An 80% range for each zone's next-hour demand, to plan how many vehicles are needed."""
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, *, min_hours: int = 50, **settings
+) -> DataFrame:
+    """An 80% range for each zone's next-hour demand, to plan how many vehicles are needed.
+
+    A level of demand gets a range of its own once ``min_hours`` training hours have had it.
+    """
     study = Study(spark, data_dir, **settings)
-    return forecasts.interval_forecast(study.hourly_series, study.training_period.end, study.output)
+    cutoff = study.training_period.end
+    return forecasts.interval_forecast(study.hourly_series, cutoff, study.output, min_hours)
 
 
 def week_ahead_forecast_publish(
@@ -92,15 +117,3 @@ def robust_fare_fit(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     """Each borough's usual fare by distance and duration, barely affected by invalid prices."""
     study = Study(spark, data_dir, **settings)
     return fares.fit_fares(study.clean_trips, study.zones)
-
-
-def _features(study: Study) -> DataFrame:
-    return next_hour.all_features(
-        study.hourly_series,
-        study.zones,
-        study.weather,
-        study.holidays,
-        study.events,
-        study.period,
-        cutoff=study.training_period.end,
-    )

@@ -25,4 +25,10 @@ def save_model(
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The model that was last saved at ``path``."""
-    return PipelineModel.load(f"{path}/{load(spark, path).first()['folder']}")
+    return load_model_and_settings(spark, path)[0]
+
+
+def load_model_and_settings(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
+    """The model that was last saved at ``path``, and the settings that were saved with it."""
+    entry = load(spark, path).first()
+    return PipelineModel.load(f"{path}/{entry['folder']}"), json.loads(entry["settings"])

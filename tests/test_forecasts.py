@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,11 +18,12 @@ from hailscope.models import arima, next_hour, week_ahead
 from hailscope.models.importance import feature_importance
 from hailscope.models.next_hour import DEMAND_FEATURES, BoostedTrees
 from hailscope.period import Period
-from hailscope.plans.forecasting import queries
+from hailscope.plans.forecasting import queries, scoring
 from hailscope.plans.study import Study
 from hailscope.runtime import concurrently
 from hailscope.sources import schemas
 from hailscope.sources.saved_models import load_model
+from hailscope.sources.schemas import InputError
 from hailscope.sources.table import load
 from tests.comparing import tuples
 from tests.made_up import START, at, frame, series_frame, trip
@@ -34,6 +38,7 @@ LEARNERS = (
     queries.zone_arima_forecast,
     queries.forecast_intervals,
     queries.week_ahead_forecast_publish,
+    queries.saved_model_scoring,
 )
 
 
@@ -121,7 +126,7 @@ def test_importance_covers_every_feature(learnt):
     assert sorted(table["feature"]) == sorted(next_hour.ALL_FEATURES)
     assert set(table["feature_group"]) == {"calendar", "lag", "weather", "event"}
     assert table["importance"].sum() == pytest.approx(1)
-    assert table["importance"].is_monotonic_decreasing
+    assert table["rmse_increase"].is_monotonic_decreasing
 
 
 def test_intervals_cover_demand_and_beat_fixed_ranges(spark, learnt, demand, output):
@@ -150,7 +155,7 @@ def test_the_published_week_comes_from_the_latest_issue(learnt, demand):
 
 
 def boosted(series, _):
-    table = next_hour.demand_features(series, TRAINING.end)
+    table = next_hour.demand_features(series)
     model = next_hour.train(table, DEMAND_FEATURES, BoostedTrees(depth=3, trees=2), TRAINING.end)
     return matrix(next_hour.predict(model, table), "forecast")[:, -WEEK:]
 
@@ -188,7 +193,7 @@ def test_importance_finds_the_feature_that_moves_demand(spark):
     series = series_frame(spark, dict(enumerate(counts))).withColumns(
         {"precipitation_mm": rain, "trips": F.col("trips") + 40 * rain}
     )
-    table = next_hour.demand_features(series, TRAINING.end)
+    table = next_hour.demand_features(series)
     features = ["hour_of_day", "precipitation_mm"]
     model = next_hour.train(table, features, BoostedTrees(depth=2, trees=2), TRAINING.end)
     held_out = table.where(~TRAINING.contains("hour_start"))
@@ -198,6 +203,74 @@ def test_importance_finds_the_feature_that_moves_demand(spark):
     assert first["rmse_increase"] > 10 > 1 > abs(second["rmse_increase"])
 
 
+def error_increases(series, features):
+    table = next_hour.demand_features(series)
+    model = next_hour.train(table, features, BoostedTrees(depth=2, trees=2), TRAINING.end)
+    ranked = feature_importance(model, table.where(~TRAINING.contains("hour_start")))
+    return dict(row[1:] for row in tuples(ranked, "position", "feature", "rmse_increase"))
+
+
+def test_importance_sees_the_hour_of_the_day_through_the_baseline(spark):
+    cycle = 60 + 50 * np.sin(np.arange(5 * WEEK) * 2 * np.pi / 24)
+    counts = np.random.default_rng(6).poisson(cycle, (4, 5 * WEEK))
+    found = error_increases(series_frame(spark, dict(enumerate(counts))), DEMAND_FEATURES)
+    first, second, third, *_ = found
+    assert {first, second} == {"hour_of_day", "log_usual"}
+    assert found[second] > 30 > 1 > found[third]
+
+
+@pytest.mark.parametrize("weekends_too", [False, True])
+def test_importance_sees_holidays_whether_or_not_they_resemble_weekends(spark, weekends_too):
+    holiday = F.dayofmonth("hour_start").isin(9, 17, 25, 30)
+    quiet = holiday | (F.weekday("hour_start") > 4) & F.lit(weekends_too)
+    counts = np.random.default_rng(6).poisson(90, (4, 5 * WEEK))
+    series = series_frame(spark, dict(enumerate(counts))).withColumns(
+        {"holiday": holiday, "trips": F.col("trips") - 40 * quiet.cast("int")}
+    )
+    assert error_increases(series, ["hour_of_day", "holiday"])["holiday"] > 5
+
+
+def test_a_saved_model_scores_a_later_month_and_the_hour_after_it(learnt, demand):
+    scored, january = learnt[queries.saved_model_scoring], 31 * 24
+    forecast, trips, actual = matrix(scored, "forecast"), matrix(scored, "trips"), demand[:, january:]
+    assert (trips[:, :-1] == actual).all() and np.isnan(trips[:, -1]).all()
+    assert np.isfinite(forecast).all() and (forecast >= 0).all()
+    error = rmse(forecast[:, :-1], actual)
+    assert error <= rmse(demand[:, january - WEEK : -WEEK], actual)
+    assert error <= 1.1 * rmse(demand[:, :january].mean(axis=1, keepdims=True), actual)
+
+
+def test_scoring_again_changes_neither_model_nor_rows(spark, learnt, sample_tables, output):
+    def model_files():
+        return {file: file.stat().st_mtime for file in Path(output, "demand_model").rglob("*")}
+
+    saved, earlier = model_files(), learnt[queries.saved_model_scoring]
+    study = Study(spark.newSession(), sample_tables, output_dir=output)
+    hours = at("2024-02-02 05:00"), at("2024-02-02 07:00")
+    again = scoring.score_hours(study, f"{output}/demand_model", *hours)
+    np.testing.assert_allclose(matrix(again, "forecast"), matrix(earlier, "forecast")[:, 29:32])
+    assert load(spark, f"{output}/scored_forecasts").count() == earlier.count()
+    assert model_files() == saved
+
+
+def test_scoring_refuses_a_missing_model_column_or_history(spark, learnt, odd_tables, output, tmp_path):
+    data = shutil.copytree(odd_tables, tmp_path / "data")
+    study, model, hour = Study(spark, str(data)), f"{output}/demand_model", at("2024-02-02")
+    with pytest.raises(FileNotFoundError):
+        scoring.score_hours(study, str(tmp_path / "nothing"), hour, hour)
+    with pytest.raises(ValueError, match="Only hours"):
+        scoring.score_hours(study, model, hour, at("2024-03-01 01:00"))
+    weather = data / "weather_readings.parquet"
+    pq.write_table(pq.read_table(weather).drop_columns("wind_kmh"), weather)
+    with pytest.raises(InputError, match="wind_kmh"):
+        scoring.score_hours(study, model, hour, hour)
+
+
+def test_an_arima_search_that_runs_out_of_steps_says_so(spark, odd_zones):
+    fits = arima.fit_zones(series_frame(spark, {1: odd_zones[0]}), TRAINING, max_steps=1)
+    assert tuples(fits, "status") == [("unconverged",)]
+
+
 def test_arima_recovers_an_autoregression_and_reports_constant_zones(spark, tmp_path):
     shocks, level, counts = np.random.default_rng(8).normal(0, 50, 5 * WEEK), 0.0, []
     for shock in shocks:
