@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from hailscope.runtime import concurrently, scratch_dir, shared_root
+from hailscope.runtime import concurrently, scratch_dir, session_setting, shared_root
 
 
 def session_on(master, folder):
@@ -37,3 +37,12 @@ def test_concurrent_actions_keep_their_order_and_report_failures(spark):
     assert concurrently(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_a_setting_is_restored_when_the_last_override_ends(spark):
+    first, second = (session_setting(spark, "hailscope.example", "on") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("hailscope.example") == "on"
+    assert spark.conf.get("hailscope.example", None) is None
