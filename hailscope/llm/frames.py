@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.operators.joins import join_lookup
-from hailscope.runtime import materialize
+from hailscope.runtime import materialize, session_setting
 
 # A hot key is divided into at most this many parts.
 SALTS = 4096
@@ -40,13 +40,9 @@ def packed(docs: DataFrame, **derived: Column) -> DataFrame:
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame into shared storage, and let Spark release the shuffles that led to it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        # A frame that has run before would keep its plan, and with it the earlier setting.
         return materialize(frame.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def numbered(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailscope.llm.batches import per_text, scrambled, shared
@@ -27,7 +27,7 @@ from hailscope.operators.joins import join_lookup
 
 THRESHOLD = 0.7
 
-# One in so many examples of each class is set aside for the logistic curve.
+# About one in so many examples is set aside for the logistic curve.
 _CALIBRATION_SHARE = 5
 
 # Evidence counts in proportion up to about this many nats per word, and logarithmically beyond.
@@ -59,20 +59,26 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 10_000,
-    min_evidence: float = 15.0,
+    min_evidence: float = 10.83,
     max_expressions: int = 500_000,
 ) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` marks by ``doc_id`` as ``toxic`` or not.
 
     Of each class, the ``max_per_class`` ids with the lowest hashes are used. ``min_evidence`` and
-    ``max_expressions`` are those of ``kneser_ney.fit_pair``; a G of 15 is a chance of 1 in 10,000.
+    ``max_expressions`` are those of ``kneser_ney.fit_pair``; chance reaches a G of 10.83 once in
+    1,000 times. The curve is fitted with models that lack a fifth of the examples, unless that
+    leaves a class empty on either side; the final models learn from all.
     """
     examples = _examples(docs, labels, max_per_class)
-    model = ToxicityModel(fit_pair(examples.where("NOT aside"), min_evidence, max_expressions))
-    evidence = model.evidence(docs.sparkSession, F.col("content")).alias("evidence")
-    aside = examples.where("aside").select(evidence, "label").toArrow()
-    ordered = aside.sort_by([("evidence", "ascending"), ("label", "ascending")])
-    return ToxicityModel(model.languages, *_logistic_fit(*map(np.asarray, ordered.columns)))
+    judged, lessons = examples, [examples]
+    if examples.select("label", "aside").distinct().count() == 4:
+        judged, lessons = examples.where("aside"), [examples, examples.where("NOT aside")]
+    pairs = [fit_pair(rows, min_evidence, max_expressions) for rows in lessons]
+
+    evidence = ToxicityModel(pairs[-1]).evidence(docs.sparkSession, F.col("content"))
+    points = judged.select(evidence.alias("evidence"), "label").toArrow()
+    ordered = points.sort_by([("evidence", "ascending"), ("label", "ascending")])
+    return ToxicityModel(pairs[0], *_logistic_fit(*map(np.asarray, ordered.columns)))
 
 
 def score_documents(
@@ -105,14 +111,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFra
     by_id = chosen.groupBy("doc_id", "label").agg(one_text)
     sketched = by_id.withColumn("sketch", per_text(_sketches, F.col("content"), "long"))
     unlike = sketched.groupBy("sketch", "label").agg(one_text)
-    return _with_aside(checkpointed(unlike))
-
-
-def _with_aside(examples: DataFrame) -> DataFrame:
-    """Set every fifth example of a class aside, from its second on, so that tiny classes have one."""
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("sketch")) % _CALIBRATION_SHARE
-    roles = checkpointed(examples.select("sketch", "label", (turn == 2).alias("aside")))
-    return join_lookup(examples, roles, ["sketch", "label"]).drop("sketch")
+    aside = F.pmod(F.xxhash64("sketch"), F.lit(_CALIBRATION_SHARE)) == 0
+    return checkpointed(unlike.select("label", "content", aside.alias("aside")))
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
