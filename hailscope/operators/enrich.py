@@ -53,7 +53,11 @@ def on_day_type(trips: DataFrame, weekend: bool) -> DataFrame:
 
 
 def in_month(trips: DataFrame, month: int) -> DataFrame:
-    """The trips requested in a month number, of any year."""
+    """The trips requested in a month number, of any year.
+
+    Where the trips have a ``year_month``, as an ingested table does, other months are not read.
+    """
     if not 1 <= month <= 12:
         raise ValueError(f"A month number lies between 1 and 12, not {month}")
-    return trips.where(F.month("request_datetime") == month)
+    dated_by = "year_month" if ("year_month", "date") in trips.dtypes else "request_datetime"
+    return trips.where(F.month(dated_by) == month)

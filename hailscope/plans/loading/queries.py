@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailscope.functions.measures import CORE_TRIP_COLUMNS
 from hailscope.jobs import exploration
@@ -12,9 +13,12 @@ from hailscope.plans.study import Study
 from hailscope.sources.trips import read_trips
 
 
-def scan_trips(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """All rows and columns of the first monthly file, checked for the core columns."""
-    return read_trips(spark, Study(spark, data_dir, **settings).trip_paths[0])
+def scan_trips(
+    spark: SparkSession, data_dir: str, *, table: str | None = None, **settings
+) -> DataFrame:
+    """All rows and columns of one monthly ``table``, by default the first, checked for the core."""
+    study = Study(spark, data_dir, **settings)
+    return read_trips(spark, study.trip_path(table or study.monthly_tables[0]))
 
 
 def union_months(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -68,11 +72,13 @@ def trip_ingest(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
         "source_file", *CORE_TRIP_COLUMNS, "airport_fee", *enrich.CALENDAR_FIELDS,
         "trip_duration", "locationid", "borough", "zone_name",
     )
-    return stored.select(*(name for name in shown if name in stored.columns))
+    if "airport_fee" not in stored.columns:
+        stored = stored.withColumn("airport_fee", F.lit(None).cast("double"))
+    return stored.select(*shown)
 
 
 def trip_exploration_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Run the whole exploration into a folder of report tables, and return its headline figures.
+    """Run the whole exploration into the folder ``exploration``, and return its headline figures.
 
     The figures are the rows left at each cleaning stage, demand by month, hour and borough, and
     the tail quantiles that guide each cleaning limit.

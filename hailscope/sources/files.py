@@ -19,6 +19,12 @@ class Storage:
         """The path with its scheme and host, as libraries outside Spark need it."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._path(folder)

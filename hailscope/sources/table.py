@@ -2,17 +2,21 @@
 
 Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode doubles
 rows when a job is repeated. So each write here goes to a new subfolder and then publishes a
-numbered note in ``_commits`` that lists the subfolders now making up the table. A write that
+numbered note in ``_commits`` that says which subfolders now make up the table. A write that
 stops before its note is invisible, and no file is ever changed or removed.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +34,15 @@ Marks = Mapping[str, int]
 
 @dataclass(frozen=True)
 class _Commit:
+    """A note. After an append, the folders of the notes from number ``since`` on count as well."""
+
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     newest: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    since: int | None = None
 
 
 class Table:
@@ -63,13 +70,23 @@ class Table:
     @property
     def folders(self) -> list[str]:
         """The Parquet folders that hold the current rows."""
-        return [f"{self.path}/{name}" for name in self._head.folders]
+        return [f"{self.path}/{name}" for name in self._folder_names()]
+
+    @property
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions, which may be removed once no job reads them."""
+        notes = map(self._note, range(1, self._head.number))
+        names = {name for note in notes for name in note.folders} - set(self._folder_names())
+        return [f"{self.path}/{name}" for name in sorted(names)]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. ``keys`` narrows them to the given key values before any shuffle."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         head = self._head
+        if not head.schema:
+            names = ", ".join(self._storage.names_in(self.folders[0]))
+            raise ValueError(f"{self.path} holds several tables; add to it one of: {names}")
         rows = self._scan(self.folders)
         if keys is not None:
             rows = matching(rows, keys)
@@ -81,12 +98,21 @@ class Table:
         self, rows: DataFrame, partition_by: Sequence[str] = (), marks: Marks | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._publish(rows, [], marks, partition_by=partition_by)
+        self._write(rows, marks, partition_by)
         return self.read()
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows to the table."""
-        self._publish(rows, self._head.folders, marks)
+    @contextmanager
+    def replace_together(self) -> Iterator[str]:
+        """Give a new folder to write several tables into, and publish them all with one note."""
+        folder = self._new_folder()
+        yield f"{self.path}/{folder}"
+        self._publish([folder], None)
+
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add rows to the table. The cost does not depend on how many appends came before."""
+        self._write(rows, marks, partition_by, since=self._head.since or max(self._head.number, 1))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], newest: Sequence[str], marks: Marks | None = None
@@ -96,11 +122,12 @@ class Table:
         Only the given rows are written, and reading settles which version of a key stands. Once
         there are ``MAX_UPSERT_FOLDERS``, the small recent ones are merged into this write.
         """
-        kept = self._head.folders
+        kept = self._folder_names()
         if len(kept) >= MAX_UPSERT_FOLDERS:
             large = self._count_large_folders()
             rows, kept = self._scan(self.folders[large:]).unionByName(rows), kept[:large]
-        self._publish(newest_per_key(rows, key, newest), kept, marks, key=key, newest=newest)
+        standing = newest_per_key(rows, key, newest)
+        self._write(standing, marks, kept=kept, key=list(key), newest=list(newest))
 
     def add_counts(self, changes: DataFrame, key: Sequence[str], marks: Marks) -> None:
         """Add ``changes`` to the stored counts by ``key``; rows whose counts are all zero go.
@@ -115,7 +142,9 @@ class Table:
         self.replace(totals.where(F.exists(F.array(*counts), lambda n: n != 0)), marks=marks)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(StructType.fromJson(self._head.schema)).parquet(*folders)
+        reader = self._spark.read.schema(StructType.fromJson(self._head.schema))
+        # Each folder is the root of its own partitions, which Spark would take for a mistake.
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
 
     def _count_large_folders(self) -> int:
         """How many of the oldest folders outweigh all later ones, and are not worth rewriting."""
@@ -123,35 +152,56 @@ class Table:
         most = len(sizes) // 2
         return next((i for i in range(most) if sizes[i] <= sum(sizes[i + 1 :])), most)
 
+    def _folder_names(self) -> list[str]:
+        """Appended folders come from one listing; only a repeated write needs its note read."""
+        head = self._head
+        if head.since in (None, head.number):
+            return head.folders
+        names = list(self._note(head.since).folders)
+        wanted = {f"v{number:08d}": number for number in range(head.since + 1, head.number + 1)}
+        for prefix, attempts in groupby(self._storage.names_in(self.path), _version_of):
+            if prefix in wanted:
+                first, *others = attempts
+                names += self._note(wanted[prefix]).folders if others else [first]
+        return names
+
     def _latest_commit(self) -> _Commit:
-        log = f"{self.path}/_commits"
-        notes = [name for name in self._storage.names_in(log) if name.endswith(".json")]
-        if not notes:
-            return _Commit()
-        return _Commit(**json.loads(self._storage.read_text(f"{log}/{notes[-1]}")))
+        """Notes are numbered without gaps, so a binary search finds the last without a listing."""
+
+        def absent(number: int) -> bool:
+            return not self._storage.exists(self._note_path(number))
+
+        beyond = 1
+        while self._storage.is_folder(self.path) and not absent(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=absent)
+        return self._note(latest) if latest else _Commit()
+
+    def _note(self, number: int) -> _Commit:
+        return _Commit(**json.loads(self._storage.read_text(self._note_path(number))))
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}.json"
 
-    def _publish(
+    def _new_folder(self) -> str:
+        return f"v{self._head.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(
         self,
         rows: DataFrame,
-        kept: Sequence[str],
         marks: Marks | None,
         partition_by: Sequence[str] = (),
-        key: Sequence[str] = (),
-        newest: Sequence[str] = (),
+        kept: Sequence[str] = (),
+        **details,
     ) -> None:
-        number = self._head.number + 1
-        folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder()
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        commit = _Commit(
-            number=number,
-            folders=[*kept, folder],
-            schema=rows.schema.jsonValue(),
-            key=list(key),
-            newest=list(newest),
-            marks={**self.marks, **(marks or {})},
-        )
-        note = f"{self.path}/_commits/{number:08d}.json"
-        self._storage.create_text(note, json.dumps(asdict(commit)))
+        self._publish([*kept, folder], marks, schema=rows.schema.jsonValue(), **details)
+
+    def _publish(self, folders: list[str], marks: Marks | None, **details) -> None:
+        number = self._head.number + 1
+        commit = _Commit(number, folders, marks={**self.marks, **(marks or {})}, **details)
+        self._storage.create_text(self._note_path(number), json.dumps(asdict(commit)))
         self._head = commit
 
 
@@ -161,8 +211,24 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the table at ``path``."""
-    return Table(spark, path).read()
+    """The current rows of the table at ``path``.
+
+    The path may lead on into a table: to one of its partitions, as ``trips/outcome=kept`` does, or
+    to one of several tables that were published together.
+    """
+    parent = posixpath.dirname(path.rstrip("/"))
+    candidates = (path, parent, posixpath.dirname(parent))
+    tables = (Table(spark, root) for root in candidates if root and not root.endswith(":"))
+    table = next((table for table in tables if table.exists), None)
+    if table is None:
+        raise FileNotFoundError(f"No table has been published at {path}")
+    inner = path.removeprefix(table.path).strip("/")
+    if not inner:
+        return table.read()
+    inside = (f"{folder}/{inner}" for folder in table.folders)
+    if not (parts := list(filter(Storage(spark, path).exists, inside))):
+        raise FileNotFoundError(f"{table.path} holds no {inner}")
+    return spark.read.parquet(*parts)
 
 
 def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -170,3 +236,13 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()]
     return dict(zip(tables, concurrently(spark, writes), strict=True))
+
+
+def write_plain(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write one of the tables of ``Table.replace_together`` and read it back."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _version_of(folder: str) -> str:
+    return folder.partition("-")[0]

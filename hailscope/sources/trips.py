@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import posixpath
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property, partial
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +20,8 @@ from hailscope.functions.text import is_blank
 from hailscope.operators.frames import union_all
 from hailscope.runtime import concurrently
 from hailscope.sources.schemas import InputError, require_columns
+from hailscope.sources.table import Table
+from hailscope.sources.zones import CSV_COLUMNS
 
 # Stored and requested types that Spark's Parquet reader converts by itself.
 _READER_WIDENINGS = {
@@ -25,12 +31,17 @@ _READER_WIDENINGS = {
     ("float", "double"),
 }
 
+# Spark names all files of one write, which share their schema, by the same id.
+_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
+
 
 class TripFiles:
-    """Any number of Parquet files or folders of trips, each with a schema of its own.
+    """Any number of Parquet files, folders or published tables of trips.
 
-    Column names become lower case and ``*_datetime`` columns wall-clock times; others pass
-    through. Opening raises ``InputError`` if a file lacks a core column or two share a name.
+    Every file may have a schema of its own, also within a folder. Column names become lower case
+    and ``*_datetime`` columns wall-clock times; others pass through. A published table gives its
+    current rows, without the zone names that were stored with them, since jobs look these up anew.
+    Opening raises ``InputError`` if a file lacks a core column or two paths share a name.
     """
 
     def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
@@ -38,13 +49,14 @@ class TripFiles:
         if not labels or len(set(labels)) < len(labels):
             raise InputError(f"Expected one or more trip files with different names, got {labels}")
         self._spark, self._paths = spark, paths
+        self._tables = {path: table for path in paths if (table := Table(spark, path)).exists}
         stored = concurrently(spark, [partial(self._open, path) for path in paths])
         self._stored = dict(zip(labels, stored, strict=True))
 
     @cached_property
     def by_label(self) -> dict[str, DataFrame]:
-        """Each file on its own, in the given order."""
-        return {label: _normalized(file) for label, file in self._stored.items()}
+        """Each path on its own, in the given order."""
+        return {label: union_all(map(_normalized, files)) for label, files in self._stored.items()}
 
     def combined(self) -> DataFrame:
         """All rows of all files, aligned by column name; repeats stay and absent columns are null.
@@ -56,11 +68,11 @@ class TripFiles:
         wanted = dict(aligned.dtypes)
         conversions = {
             (kind, wanted[name.lower()])
-            for file in self._stored.values()
+            for file in chain(*self._stored.values())
             for name, kind in file.dtypes
             if kind != wanted[name.lower()]
         }
-        if conversions <= _READER_WIDENINGS:
+        if conversions <= _READER_WIDENINGS and not self._tables:
             reader = self._spark.read.schema(aligned.schema)
             return reader.parquet(*self._paths, recursiveFileLookup=True)
         return aligned
@@ -68,7 +80,9 @@ class TripFiles:
     def labelled(self) -> DataFrame:
         """The combined rows, with a first column ``source_file`` that names each row's file."""
         return union_all(
-            file.select(F.lit(label).alias("source_file"), "*")
+            file
+            if "source_file" in file.columns
+            else file.select(F.lit(label).alias("source_file"), "*")
             for label, file in self.by_label.items()
         )
 
@@ -78,13 +92,32 @@ class TripFiles:
         Trips have no id. The tag tells copies apart and does not depend on how a scan is split.
         """
         tag = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        tagged = (file.withColumn("row_tag", tag) for file in self._stored.values())
+        tagged = (file.withColumn("row_tag", tag) for file in chain(*self._stored.values()))
         return union_all(map(_normalized, tagged))
 
-    def _open(self, path: str) -> DataFrame:
-        file = self._spark.read.parquet(path, recursiveFileLookup=True)
-        require_columns(file.columns, CORE_TRIP_COLUMNS, path)
-        return file
+    def _open(self, path: str) -> list[DataFrame]:
+        """One frame for each schema that is stored at the path."""
+        if path in self._tables:
+            layouts = [self._tables[path].read().drop(*CSV_COLUMNS.values())]
+        else:
+            layouts = self._by_schema(self._spark.read.parquet(path, recursiveFileLookup=True))
+        for layout in layouts:
+            require_columns(layout.columns, CORE_TRIP_COLUMNS, path)
+        return layouts
+
+    def _by_schema(self, folder: DataFrame) -> list[DataFrame]:
+        """Spark gives a folder the schema of any one file, so this asks one file of every write."""
+        writes = defaultdict(list)
+        for file in sorted(map(unquote, folder.inputFiles())):
+            write = _WRITE_ID.search(file)
+            writes[write[1] if write else file].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+        if len(writes) < 2:
+            return [folder]
+        samples = [partial(self._spark.read.parquet, files[0]) for files in writes.values()]
+        layouts = defaultdict(list)
+        for sample, files in zip(concurrently(self._spark, samples), writes.values(), strict=True):
+            layouts[sample.schema] += files
+        return [self._spark.read.schema(shape).parquet(*files) for shape, files in layouts.items()]
 
 
 def read_trips(spark: SparkSession, *paths: str) -> DataFrame:

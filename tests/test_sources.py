@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from hailscope.functions.measures import CORE_TRIP_COLUMNS
 from hailscope.jobs.zones import load_lookup
+from hailscope.plans.catalog import named_queries
 from hailscope.sources.schemas import InputError
 from hailscope.sources.table import load
 from hailscope.sources.trips import TripFiles, read_trips
@@ -32,6 +33,22 @@ def test_files_align_by_name_in_one_scan_and_keep_their_repeats(spark, tmp_path)
     assert "Union" not in plan_of(trips)
 
 
+def test_a_folder_of_differing_files_keeps_every_column(spark, tmp_path):
+    narrow = CORE_SCHEMA.replace("trip_time bigint", "trip_time int") + ", airport_fee double"
+    as_text = CORE_SCHEMA.replace("timestamp_ntz", "string") + ", tolls double"
+    write(tmp_path / "a.parquet", [trip()])
+    write(tmp_path / "late 100% [b]" / "b.parquet", [trip(airport_fee=2.5)], narrow)
+    assert tuples(read_trips(spark, str(tmp_path)), "airport_fee") == [(None,), (2.5,)]
+
+    write(tmp_path / "c.parquet", [trip(request_datetime="2024-01-08 09:00", tolls=1.0)], as_text)
+    found = tuples(read_trips(spark, str(tmp_path)), *CORE_TRIP_COLUMNS, "airport_fee", "tolls")
+    assert found == [(*trip().values(), *more) for more in ((None, None), (None, 1.0), (2.5, None))]
+
+    write(tmp_path / "z.parquet", [trip()], "trip_miles double")
+    with pytest.raises(InputError, match="lacks the column"):
+        read_trips(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("stored_as", [pa.timestamp("ns"), pa.timestamp("us", "UTC"), pa.string()])
 def test_request_times_of_other_types_become_wall_clock_times(spark, tmp_path, stored_as):
     times = [None, at("1969-12-31 23:59:59.999999"), at("2024-03-10 02:30:00.25")]
@@ -59,6 +76,13 @@ def test_a_file_without_a_core_column_is_refused(spark, tmp_path, column):
         read_trips(spark, write(tmp_path / "whole.parquet", [trip()]), str(broken))
 
 
+def test_queries_pick_a_file_and_refuse_malformed_times_on_request(spark, odd_tables):
+    queries = named_queries()
+    assert "airport_fee" in queries["scan_trips"](spark, odd_tables, table="trips_feb").columns
+    with pytest.raises(InputError, match="malformed request time"):
+        queries["request_timestamp"](spark, odd_tables, strict=True)
+
+
 def test_files_of_the_same_name_are_refused(spark, tmp_path):
     paths = [write(tmp_path / year / "jan.parquet", [trip()]) for year in ("2023", "2024")]
     with pytest.raises(InputError, match="different names"):

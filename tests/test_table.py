@@ -37,6 +37,26 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(open_table, rows):
     assert tuples(open_table().read()) == [("a", 1), ("b", 2)]
 
 
+def test_notes_do_not_grow_with_the_appends(open_table, rows, tmp_path):
+    for batch in range(50):
+        open_table().append(rows(("ab"[batch % 2], 1)), {"batch": batch}, partition_by=["key"])
+    sizes = [note.stat().st_size for note in (tmp_path / "table" / "_commits").glob("*.json")]
+    assert len(sizes) == 50 and max(sizes) - min(sizes) <= 2
+    assert tuples(open_table().read().groupBy("key").sum("n")) == [("a", 25), ("b", 25)]
+    assert table_module.load(rows().sparkSession, f"{tmp_path}/table/key=b").count() == 25
+
+
+def test_only_folders_of_earlier_versions_are_superseded(open_table, rows):
+    open_table().append(rows(("a", 1)))
+    open_table().append(rows(("b", 1)))
+    old = open_table().folders
+    assert open_table().superseded_folders == []
+    open_table().replace(rows(("c", 1)))
+    open_table().append(rows(("d", 1)))
+    assert open_table().superseded_folders == old
+    assert tuples(open_table().read(), "key") == [("c",), ("d",)]
+
+
 def test_the_slower_of_two_writers_is_refused(open_table, rows):
     fast, slow = open_table(), open_table()
     fast.append(rows(("a", 1)))
