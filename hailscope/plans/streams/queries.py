@@ -2,7 +2,8 @@
 
 Each streams the study's own files, or those that arrive in the folder ``inbox``. It ends when all
 waiting files are done, unless ``every`` gives an interval at which to look for more. With the same
-output folder, a later run takes up where the last one stopped.
+output folder, a later run takes up where the last one stopped. The settings ``files_per_batch`` and
+``bytes_per_batch`` limit a batch.
 """
 
 from __future__ import annotations
@@ -56,13 +57,12 @@ def stream_clean_trips(
     every: str | None = None,
     **settings,
 ) -> DataFrame:
-    """Send each arriving trip to ``live_clean_trips`` or ``live_quarantine``; returns both."""
+    """Keep ``live_trips``, divided into clean trips and a quarantine per rule; returns all."""
     study = Study(spark, data_dir, **settings)
     trips = study.stream(study.monthly_tables, schemas.TRIPS, inbox)
-    clean, quarantine = study.table("live_clean_trips"), study.table("live_quarantine")
-    trip_streams.route_trips(trips, study.zones, clean, quarantine, study.limits, every)
-    routed = clean.read().unionByName(quarantine.read())
-    return routed.select("request_datetime", "pulocationid", "borough", *MEASURES, "outcome")
+    table = study.table("live_trips")
+    trip_streams.route_trips(trips, study.zones, table, study.limits, every)
+    return table.read().select("request_datetime", "pulocationid", "borough", *MEASURES, "outcome")
 
 
 def stream_surge_alerts(
@@ -103,7 +103,7 @@ def stream_feed_quality(
     study = Study(spark, data_dir, **settings)
     deliveries = study.stream(["trip_feed"], schemas.FEED, inbox)
     table = study.table("feed_quality")
-    feed_streams.track_quality(deliveries, table, study.limits, every)
+    feed_streams.track_quality(deliveries, table, study.table("seen_messages"), study.limits, every)
     return table.read()
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -20,9 +19,6 @@ from hailscope.sources.trips import TripFiles
 from hailscope.sources.zones import read_zones
 from hailscope.streaming.runner import arriving_files
 
-# A stream works off the files that are waiting at its start in about this many batches.
-CATCH_UP_BATCHES = 3
-
 
 @dataclass
 class Study:
@@ -30,7 +26,10 @@ class Study:
 
     ``monthly_tables`` names the trip files, ``period`` is the time they should cover and
     ``limits`` bounds a clean trip. Tables are published in ``output_dir``, or in a new folder
-    below ``spark.checkpoint.dir`` if none is given. Inputs are opened when first used.
+    below ``spark.checkpoint.dir`` if none is given. Inputs are opened when first used, and
+    a trip file may also be a published table ``<table>``, such as the one that ingestion writes.
+
+    A stream takes ``files_per_batch`` files at a time, or with ``bytes_per_batch`` as many as fit.
     """
 
     spark: SparkSession
@@ -39,6 +38,8 @@ class Study:
     period: Period = Period(date(2024, 1, 1), date(2024, 3, 1))
     limits: Limits = Limits()
     output_dir: str | None = None
+    files_per_batch: int = 1
+    bytes_per_batch: int | None = None
 
     def path(self, table: str) -> str:
         """Where an input table lies."""
@@ -53,9 +54,14 @@ class Study:
         """A stored table in the output folder."""
         return Table(self.spark, f"{self.output}/{name}")
 
-    @property
+    def trip_path(self, table: str) -> str:
+        """Where a table of trips lies, as a published table or as Parquet."""
+        published = Table(self.spark, f"{self.data_dir}/{table}")
+        return published.path if published.exists else self.path(table)
+
+    @cached_property
     def trip_paths(self) -> list[str]:
-        return [self.path(table) for table in self.monthly_tables]
+        return [self.trip_path(table) for table in self.monthly_tables]
 
     @cached_property
     def files(self) -> TripFiles:
@@ -131,9 +137,7 @@ class Study:
     def stream(self, tables: Sequence[str], schema: str, inbox: str | None = None) -> DataFrame:
         """The files that arrive in ``inbox`` as a stream, or else the files of the given tables."""
         path = inbox or self.path("{" + ",".join(tables) + "}")
-        reader = self.spark.read.schema(schema)
-        waiting = reader.parquet(path, recursiveFileLookup=True).inputFiles()
-        return arriving_files(self.spark, path, schema, math.ceil(len(waiting) / CATCH_UP_BATCHES))
+        return arriving_files(self.spark, path, schema, self.files_per_batch, self.bytes_per_batch)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

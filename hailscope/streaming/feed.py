@@ -17,31 +17,35 @@ _CELL = ["pulocationid", "request_date"]
 
 
 def track_quality(
-    deliveries: DataFrame, table: Table, limits: Limits = Limits(), every: str | None = None
+    deliveries: DataFrame,
+    counts: Table,
+    seen: Table,
+    limits: Limits = Limits(),
+    every: str | None = None,
 ) -> None:
-    """Keep, per hour of receipt, the number of ``messages`` and of each kind of problem.
+    """Keep in ``counts``, per hour of receipt, the ``messages`` and each kind of problem.
 
-    Redeliveries are recognised by an aggregate per message instead of ``dropDuplicates``, which
-    would shuffle every copy of a much-repeated message to one task. A message is new if the first
-    and the last batch that held it are the same. This state grows with the messages, so a large
-    feed needs the RocksDB state store that ``build_session`` selects.
+    ``seen`` remembers the id of every counted message, so executors hold no state at all. It is
+    written after ``counts``, so a batch that is repeated after a stop either finds the counts done
+    or its messages still unseen.
     """
-    flags = feed.quality_flags(deliveries, limits)
-    sightings = flags.withColumn("batch_time", F.current_timestamp())
-    new = F.min("batch_time") == F.max("batch_time")
-    messages = sightings.groupBy(*flags.columns).agg(new.alias("new"))
 
     def count_new(batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(table, batch_id):
-            # Spark saves a batch's state only while the batch is being read.
-            batch.write.format("noop").mode("append").save()
+        if holds_batch(seen, batch_id):
             return
-        problems = (F.count_if(name).alias(name) for name in QUALITY_FLAGS)
-        hours = batch.where("new").groupBy("hour_start")
-        counts = hours.agg(F.count("*").alias("messages"), *problems)
-        table.add_counts(counts, ["hour_start"], batch_mark(batch_id))
+        arrived = batch.distinct().persist()
+        try:
+            if not holds_batch(counts, batch_id):
+                new = arrived.join(_stored(seen, arrived, "message_id"), "message_id", "left_anti")
+                problems = (F.count_if(name).alias(name) for name in QUALITY_FLAGS)
+                hours = new.groupBy("hour_start").agg(F.count("*").alias("messages"), *problems)
+                counts.add_counts(hours, ["hour_start"], batch_mark(batch_id))
+            sightings = arrived.select("message_id", F.lit(batch_id).cast("long").alias("batch"))
+            seen.upsert(sightings, ["message_id"], ["batch"], batch_mark(batch_id))
+        finally:
+            arrived.unpersist()
 
-    run(messages, count_new, table, every)
+    run(feed.quality_flags(deliveries, limits), count_new, counts, every)
 
 
 def track_corrected_demand(
@@ -59,7 +63,7 @@ def track_corrected_demand(
         arrived = newest_per_key(batch, RIDE_KEY, RIDE_VERSION).persist()
         try:
             if not holds_batch(counts, batch_id):
-                changes = _count_changes(arrived, _known_versions(rides, arrived))
+                changes = _count_changes(arrived, _stored(rides, arrived, "trip_ref"))
                 counts.add_counts(changes, _CELL, batch_mark(batch_id))
             rides.upsert(arrived, RIDE_KEY, RIDE_VERSION, batch_mark(batch_id))
         finally:
@@ -68,17 +72,16 @@ def track_corrected_demand(
     run(feed.ride_placements(messages), apply, counts, every)
 
 
-def _known_versions(rides: Table, arrived: DataFrame) -> DataFrame:
-    """The stored version of each ride that has a new message.
+def _stored(table: Table, arrived: DataFrame, key: str) -> DataFrame:
+    """The stored rows of the rides or messages that have arrived again.
 
-    Rides are numbered roughly in time order and corrected within days, so the range of the new
+    Both are numbered roughly in time order and repeated within days, so the range of the new
     numbers lets Parquet skip nearly all of a long history. Any other order only costs time.
     """
-    if not rides.exists:
+    if not table.exists:
         return arrived.limit(0)
-    lowest, highest = arrived.agg(F.min("trip_ref"), F.max("trip_ref")).first()
-    stored = rides.read(keys=arrived.select(*RIDE_KEY))
-    return stored.where(F.col("trip_ref").between(lowest, highest))
+    lowest, highest = arrived.agg(F.min(key), F.max(key)).first()
+    return table.read(keys=arrived.select(key)).where(F.col(key).between(lowest, highest))
 
 
 def _count_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:

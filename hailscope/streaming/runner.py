@@ -14,15 +14,22 @@ _BATCH_MARK = "batch"
 
 
 def arriving_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The Parquet files below a folder or glob as a stream, read with a declared schema."""
+    """The Parquet files below a folder or glob as a stream, read with a declared schema.
+
+    Batches are limited by ``bytes_per_batch`` if it is given, and else by ``files_per_batch``.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    if bytes_per_batch is not None:
+        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run(stream: DataFrame, handle: BatchHandler, table: Table, every: str | None = None) -> None:

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailscope.functions.numeric import or_zero
-from hailscope.operators.cleaning import KEPT, Limits, outcome
+from hailscope.operators.cleaning import Limits, outcome
 from hailscope.operators.demand import DAY_SLOT, hourly_counts, roll_up
 from hailscope.operators.enrich import with_calendar, with_duration
 from hailscope.operators.joins import join_lookup
 from hailscope.operators.places import zone_labels
 from hailscope.period import Period
-from hailscope.runtime import concurrently
 from hailscope.sources.table import Table
 from hailscope.streaming.runner import batch_mark, holds_batch, run
 
@@ -33,15 +31,24 @@ def track_borough_spans(
     trips: DataFrame, zones: DataFrame, table: Table, every: str | None = None
 ) -> None:
     """Keep each borough's ``trips`` per span of 60 minutes, with a span starting every quarter."""
-    placed = join_lookup(trips, zone_labels(zones, "borough"), ["pulocationid"])
-    spans = placed.groupBy("borough", F.window("request_datetime", "60 minutes", "15 minutes"))
-    counts = spans.agg(F.count("*").alias("trips")).select(
-        "borough",
-        F.col("window.start").alias("span_start"),
-        F.col("window.end").alias("span_end"),
-        "trips",
-    )
-    _upsert_growing_counts(counts, ["borough", "span_start"], table, every)
+    boroughs = zone_labels(zones, "borough")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if holds_batch(table, batch_id):
+            return
+        quarter = F.window("request_datetime", "15 minutes")["start"]
+        quarters = batch.withColumn("quarter", quarter).groupBy("pulocationid", "quarter").count()
+        span = F.window("quarter", "60 minutes", "15 minutes")
+        spans = quarters.join(boroughs, "pulocationid").withColumn("span", span)
+        changes = spans.select(
+            "borough",
+            F.col("span.start").alias("span_start"),
+            F.col("span.end").alias("span_end"),
+            F.col("count").alias("trips"),
+        )
+        table.add_counts(changes, ["borough", "span_start", "span_end"], batch_mark(batch_id))
+
+    run(trips.select("pulocationid", "request_datetime"), add, table, every)
 
 
 def usual_hourly_demand(trips: DataFrame, period: Period) -> DataFrame:
@@ -71,25 +78,22 @@ def track_surges(
 def route_trips(
     trips: DataFrame,
     zones: DataFrame,
-    clean: Table,
-    quarantine: Table,
+    table: Table,
     limits: Limits = Limits(),
     every: str | None = None,
 ) -> None:
-    """Append each trip, with its borough and ``outcome``, to the clean table or the quarantine."""
+    """Append each trip, with its borough, to the table's partition for its ``outcome``.
+
+    ``outcome=kept`` holds the clean trips, and the other partitions are the quarantine.
+    """
     placed = join_lookup(trips, zone_labels(zones, "borough"), ["pulocationid"], "left")
     judged = with_duration(placed).withColumn("outcome", outcome(limits))
-    kept = F.col("outcome") == KEPT
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        appends = [
-            partial(table.append, batch.where(belongs), batch_mark(batch_id))
-            for table, belongs in ((clean, kept), (quarantine, ~kept))
-            if not holds_batch(table, batch_id)
-        ]
-        concurrently(batch.sparkSession, appends)
-
-    run(judged, route, clean, every)
+        if not holds_batch(table, batch_id):
+            table.append(batch, batch_mark(batch_id), partition_by=["outcome"])
+
+    run(judged, route, table, every)
 
 
 def _upsert_growing_counts(

@@ -15,6 +15,7 @@ from hailscope.plans.catalog import expected_sql
 from hailscope.plans.streams import queries
 from hailscope.sources import schemas
 from tests.comparing import assert_matches_sql, tuples
+from tests.event_log import recorded
 from tests.made_up import message, trip, write
 from tests.stopping import stop_before_commit
 
@@ -76,6 +77,27 @@ def test_a_correction_takes_the_ride_from_its_old_count(spark, odd_tables, folde
     assert deliver(message(3, 7, "2024-01-08", "2024-01-04 10:00:00", voided=True), moved) == []
 
 
+@pytest.mark.parametrize(
+    ("setting", "batches"),
+    [({}, 4), ({"files_per_batch": 3}, 2), ({"bytes_per_batch": 2**30}, 1)],
+)
+def test_batches_follow_their_setting_and_are_read_once(
+    spark, odd_tables, folders, tmp_path, open_table, setting, batches
+):
+    for number in range(4):
+        write(tmp_path / "inbox" / f"{number}.parquet", [trip(), trip(trip_miles=99.0)] * 500)
+    with recorded(spark, tmp_path) as work:
+        routed = queries.stream_clean_trips(spark, odd_tables, **folders, **setting)
+    assert len(open_table("live_trips").folders) == batches
+    assert routed.count() == 4000 <= work.rows_read < 5000
+
+
+def test_the_feed_monitor_keeps_no_state_on_executors(spark, odd_tables, tmp_path):
+    queries.stream_feed_quality(spark, odd_tables, output_dir=str(tmp_path))
+    assert (tmp_path / "feed_quality" / "_checkpoint" / "commits").exists()
+    assert not list(tmp_path.glob("*/_checkpoint/state"))
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(
     spark, odd_tables, folders, tmp_path, open_table
 ):
