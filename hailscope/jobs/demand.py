@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hailscope.operators import demand, feed
 from hailscope.operators.frames import union_all
 from hailscope.runtime import materialize
-from hailscope.sources.files import Storage
 from hailscope.sources.schemas import InputError
 from hailscope.sources.table import Table, store_all
 from hailscope.sources.trips import file_label, read_trips
@@ -29,19 +28,20 @@ def store_charts(trips: DataFrame, output_dir: str) -> DataFrame:
 def merge_monthly_file(spark: SparkSession, trip_path: str, table: Table) -> bool:
     """Add one file's trips per date and zone to ``table``; false if it already holds that file.
 
-    The file's name and size are published together with its counts, so a stopped run has either
-    both or neither. A known name with another size raises ``InputError``, because the counts of
-    the earlier file cannot be taken back.
+    The file's name and a fingerprint of its rows are published together with its counts, so a
+    stopped run has either both or neither. A known name with other rows raises ``InputError``,
+    because the counts of the earlier file cannot be taken back.
     """
-    label, size = file_label(trip_path), Storage(spark, trip_path).size(trip_path)
+    label, trips = file_label(trip_path), read_trips(spark, trip_path)
+    fingerprint = _fingerprint(trips)
     if label in table.marks:
-        if table.marks[label] != size:
+        if table.marks[label] != fingerprint:
             raise InputError(f"A different file named {label} is already in {table.path}")
         return False
-    hourly = demand.hourly_counts(read_trips(spark, trip_path), "pulocationid")
+    hourly = demand.hourly_counts(trips, "pulocationid")
     counts = demand.roll_up(hourly, "request_date", by=["pulocationid"])
     changes = counts.withColumn("source_files", F.lit(1))
-    table.add_counts(changes, ["request_date", "pulocationid"], marks={label: size})
+    table.add_counts(changes, ["request_date", "pulocationid"], marks={label: fingerprint})
     return True
 
 
@@ -56,6 +56,13 @@ def restate_with_feed(messages: DataFrame, table: Table) -> DataFrame:
     return _restate(table, feed.daily_rides(messages), replaced="feed_trips", kept="file_trips")
 
 
+def _fingerprint(rows: DataFrame) -> int:
+    """The sum of the rows' hashes, which the order of rows and columns does not change."""
+    values = [F.col(f"`{name}`") for name in sorted(rows.columns)]
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    return int(rows.agg(F.sum(row_hash.cast("decimal(38, 0)"))).first()[0] or 0)
+
+
 def _restate(table: Table, daily: DataFrame, replaced: str, kept: str) -> DataFrame:
     """Replace one source's counts and keep the other's, so that repeating it changes nothing."""
     rows = daily.withColumnRenamed("trips", replaced)

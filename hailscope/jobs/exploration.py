@@ -9,17 +9,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailscope.functions.measures import DURATION, FARE, MILES
+from hailscope.functions import clock
+from hailscope.functions.measures import DURATION, FARE, MILES, all_finite
 from hailscope.jobs import trips as trip_jobs
 from hailscope.jobs.demand import chart_tables
 from hailscope.operators import demand, frequencies, places, profiling
-from hailscope.operators.cleaning import Limits, clean
-from hailscope.operators.density import zone_densities
+from hailscope.operators.cleaning import STAGES, Limits, clean
+from hailscope.operators.density import count_densities
 from hailscope.operators.frames import union_all
 from hailscope.operators.histograms import histogram, pair_grid
 from hailscope.operators.quantiles import stage_quantiles
 from hailscope.runtime import concurrently, materialize
-from hailscope.sources.table import store, store_all
+from hailscope.sources.table import Table, write_plain
 from hailscope.sources.trips import TripFiles
 from hailscope.sources.zones import read_zones, require_unique_keys
 
@@ -46,51 +47,71 @@ def explore(
     output_dir: str,
     limits: Limits = Limits(),
 ) -> DataFrame:
-    """Publish every report table and the cleaned trips, and return the ``headline_figures``.
+    """Publish all reports and the cleaned trips in ``exploration``; return the headline figures.
 
-    Inputs are checked before anything is written. The headline figures are read from the stored
-    tables and published last, so they mark a finished run. A rerun replaces every table.
+    Inputs are checked before anything is written. A run writes a folder of its own and publishes it
+    with one note, so readers see all tables of one finished run, whatever stops in between. The
+    trip files are read six times, two of them for the first rows only.
     """
     files = TripFiles(spark, trip_paths)
     zones = read_zones(spark, zones_path)
     require_unique_keys(zones)
     trips = files.combined()
-    chapters = [
-        partial(trip_jobs.clean, trips, zones, output_dir, limits),
-        partial(_store_profile, files.by_label, trips, output_dir, limits),
-        partial(_store_demand, trips, zones, output_dir),
-        partial(_store_distributions, trips, output_dir, limits),
-        partial(_store_pair_plot, clean(trips, limits), zones, output_dir),
-    ]
-    tables = ChainMap(*concurrently(spark, chapters))
-    return store(_headline_figures(tables), f"{output_dir}/headline_figures")
-
-
-def _store_profile(files: Tables, trips: DataFrame, output_dir: str, limits: Limits) -> Tables:
+    with Table(spark, f"{output_dir}/exploration").replace_together() as folder:
+        chapters = [
+            partial(trip_jobs.write_cleaned, trips, zones, folder, limits),
+            partial(_write_first_looks, files.by_label, trips, folder, limits),
+            partial(_write_counts, trips, zones, folder),
+            partial(_write_measures, trips, zones, folder, limits),
+        ]
+        tables = ChainMap(*concurrently(spark, chapters))
+        return write_plain(_headline_figures(tables), f"{folder}/headline_figures")
+
+
+def _write_first_looks(files: Tables, trips: DataFrame, folder: str, limits: Limits) -> Tables:
     tables = {
         "column_types": profiling.column_types(trips, files),
-        "missing_values": profiling.missing_values(trips),
         "preview": profiling.preview(trips, limits),
     }
-    return store_all(tables, output_dir)
+    return _write_all(tables, folder)
 
 
-def _store_demand(trips: DataFrame, zones: DataFrame, output_dir: str) -> Tables:
-    """All tables of demand over time share one pass over the trips."""
-    hourly = materialize(demand.hourly_counts(trips))
+def _write_counts(trips: DataFrame, zones: DataFrame, folder: str) -> Tables:
+    """Missing values and all tables of demand share one count per pickup key and hour."""
+    hour = clock.hour_start(F.col("request_datetime")).alias("hour_start")
+    cells = materialize(profiling.missing_counts(trips, "pulocationid", hour))
+    timed = cells.where(F.col("hour_start").isNotNull())
+    hourly = timed.groupBy("hour_start").agg(F.sum("trips").alias("trips"))
     tables = {
         **chart_tables(hourly),
-        "demand_by_borough": places.rank_boroughs(trips, zones),
+        "missing_values": profiling.missing_totals(cells),
+        "demand_by_borough": places.rank_borough_counts(cells, zones),
         "daily_demand_by_month": demand.roll_up(hourly, "month_of_year", "request_date"),
         "daily_summary": demand.daily_summary(hourly),
         "daily_summary_by_month": demand.daily_summary_by_month(hourly),
     }
-    return store_all(tables, output_dir)
+    return _write_all(tables, folder)
 
 
-def _store_distributions(trips: DataFrame, output_dir: str, limits: Limits) -> Tables:
-    """All frequencies, quantiles and histograms share one pass over the trips."""
-    counts = materialize(frequencies.stage_value_counts(trips, limits=limits))
+def _write_measures(trips: DataFrame, zones: DataFrame, folder: str, limits: Limits) -> Tables:
+    """Everything on single measures shares one count per pickup key and value."""
+    samples = {**limits.stages(), "n": limits.stages()["c3"] & all_finite()}
+    counts = materialize(
+        frequencies.measure_counts(trips, ["pulocationid"], samples=samples, null_keys=True)
+    )
+    plotted = counts.where(F.col("n") > 0)
+    parts = [
+        partial(_distributions, counts),
+        lambda: {"pair_grid": pair_grid(clean(trips, limits), zones, counts=plotted)},
+        lambda: {"zone_density": count_densities(plotted, zones)},
+    ]
+    writes = [lambda part=part: _write_all(part(), folder) for part in parts]
+    return ChainMap(*concurrently(trips.sparkSession, writes))
+
+
+def _distributions(zone_counts: DataFrame) -> Tables:
+    citywide = zone_counts.groupBy("measure", "value").agg(*(F.sum(s).alias(s) for s in STAGES))
+    counts = materialize(frequencies.by_stage(citywide))
     tables = {
         "tail_quantiles": stage_quantiles(counts.where(_in(*QUANTILE_VIEWS)), QUANTILE_VIEWS),
         "histograms": histogram(counts.where(_in(*HISTOGRAM_VIEWS)), ["measure", "stage"]),
@@ -101,15 +122,13 @@ def _store_distributions(trips: DataFrame, output_dir: str, limits: Limits) -> T
         )
         tables[f"{name}_frequency"] = frequency
         tables[f"{name}_frequency_histogram"] = histogram(frequencies.group_sizes(frequency))
-    return store_all(tables, output_dir)
+    return tables
 
 
-def _store_pair_plot(clean_trips: DataFrame, zones: DataFrame, output_dir: str) -> Tables:
-    tables = {
-        "pair_grid": pair_grid(clean_trips, zones),
-        "zone_density": zone_densities(clean_trips, zones),
-    }
-    return store_all(tables, output_dir)
+def _write_all(tables: Tables, folder: str) -> Tables:
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_plain, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(spark, writes), strict=True))
 
 
 def _headline_figures(tables: Tables) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailscope.operators import feed
-from hailscope.sources.schemas import InputError
 from hailscope.sources.table import Table, store_all
 
 
@@ -15,10 +14,8 @@ def load_messages(deliveries: DataFrame, output_dir: str, strict: bool = False)
 
     Returns both together. With ``strict``, malformed text raises ``InputError`` before any write.
     """
-    parsed = feed.with_parsed_time(deliveries)
+    parsed = feed.with_parsed_time(deliveries, strict)
     malformed = F.col("status") == "malformed"
-    if strict and (example := parsed.where(malformed).select("message_id", "request_text").first()):
-        raise InputError(f"Message {example[0]} has the malformed request time {example[1]!r}")
     parts = {
         "feed_messages": parsed.where(~malformed).drop("request_text"),
         "feed_quarantine": parsed.where(malformed).drop("request_datetime"),

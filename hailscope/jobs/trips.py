@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailscope.operators import cleaning, outliers
 from hailscope.operators.cleaning import Limits
 from hailscope.operators.enrich import enrich, with_duration
-from hailscope.sources.table import store, store_all
+from hailscope.sources.table import Table, store, store_all, write_plain
 from hailscope.sources.trips import TripFiles
 from hailscope.sources.zones import require_unique_keys
 
@@ -32,21 +32,24 @@ def ingest(
 def clean(
     trips: DataFrame, zones: DataFrame, output_dir: str, limits: Limits = Limits()
 ) -> dict[str, DataFrame]:
-    """Store and return ``clean_trips``, ``removed_trips`` and the ``cleaning_report``.
+    """Publish the tables of ``write_cleaned`` together in ``cleaning``, and return them."""
+    require_unique_keys(zones)
+    with Table(trips.sparkSession, f"{output_dir}/cleaning").replace_together() as folder:
+        return write_cleaned(trips, zones, folder, limits)
+
+
+def write_cleaned(
+    trips: DataFrame, zones: DataFrame, folder: str, limits: Limits
+) -> dict[str, DataFrame]:
+    """Write the enriched ``trips``, divided by ``outcome``, and the ``cleaning_report``.
 
-    Removed trips carry the first rule they fail. The report gives the rows left after each rule
-    and is counted from the stored rows, so it always agrees with them.
+    One pass puts the clean trips under ``outcome=kept`` and each other under the first rule that it
+    fails. The report gives the rows left after each rule and is counted from the written rows.
     """
-    require_unique_keys(zones)
-    enriched = enrich(trips, zones)
-    parts = {
-        "clean_trips": cleaning.clean(enriched, limits),
-        "removed_trips": cleaning.removed(enriched, limits),
-    }
-    stored = store_all(parts, output_dir)
-    kept = stored["clean_trips"].select(F.lit(cleaning.KEPT).alias("outcome"))
-    report = cleaning.stage_counts(kept.union(stored["removed_trips"].select("outcome")))
-    return {**stored, "cleaning_report": store(report, f"{output_dir}/cleaning_report")}
+    judged = enrich(trips, zones).withColumn("outcome", cleaning.outcome(limits))
+    written = write_plain(judged, f"{folder}/trips", partition_by=["outcome"])
+    report = write_plain(cleaning.stage_counts(written), f"{folder}/cleaning_report")
+    return {"trips": written, "cleaning_report": report}
 
 
 def clean_by_quantiles(trips: DataFrame, output_dir: str, p: float = 0.999) -> DataFrame:

@@ -60,11 +60,6 @@ def outcome(limits: Limits = Limits()) -> Column:
     return F.coalesce(*failures, F.lit(KEPT))
 
 
-def removed(trips: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The trips that cleaning removes, with the first rule they fail as ``outcome``."""
-    return trips.withColumn("outcome", outcome(limits)).where(F.col("outcome") != KEPT)
-
-
 def stage_counts(outcomes: DataFrame) -> DataFrame:
     """The ``trips`` left at each ``stage``, from rows that carry their ``outcome``."""
     order = [*RULE_COLUMNS, KEPT]

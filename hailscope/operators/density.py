@@ -31,9 +31,14 @@ def zone_densities(trips: DataFrame, zones: DataFrame, points: int = GRID_POINTS
     Each distinct value adds its kernel to the grid points within its reach, and these are summed
     in the task that holds the value, so no zone is ever gathered in one place.
     """
+    per_key = measure_counts(trips.where(all_finite()), ["pulocationid"])
+    return count_densities(per_key, zones, points)
+
+
+def count_densities(per_key: DataFrame, zones: DataFrame, points: int = GRID_POINTS) -> DataFrame:
+    """``zone_densities`` from the value counts, per pickup key, of trips with finite measures."""
     name_id = F.min("pulocationid").over(Window.partitionBy("zone_name"))
     names = zone_labels(zones, "zone_name").withColumn("name_id", name_id)
-    per_key = measure_counts(trips.where(all_finite()), ["pulocationid"])
     counts = materialize(per_key.join(names, "pulocationid").select(*_CURVE, "value", "n"))
     curves = materialize(_curves(counts, points))
 

@@ -11,6 +11,7 @@ from hailscope.functions import clock
 from hailscope.functions.text import is_blank, parse_time
 from hailscope.operators.cleaning import KEPT, Limits, outcome
 from hailscope.operators.versions import newest_per_key
+from hailscope.sources.schemas import InputError
 
 RIDE_KEY = ("trip_ref",)
 RIDE_VERSION = ("received_at", "message_id")
@@ -18,10 +19,11 @@ LATE_AFTER = timedelta(hours=2)
 QUALITY_FLAGS = ("bad_times", "late", "outliers")
 
 
-def with_parsed_time(messages: DataFrame) -> DataFrame:
+def with_parsed_time(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Turn ``request_datetime`` into a timestamp, keeping the original as ``request_text``.
 
-    ``status`` is ``ok``, ``missing`` for blank text, or ``malformed``.
+    ``status`` is ``ok``, ``missing`` for blank text, or ``malformed``. With ``strict``, malformed
+    text raises ``InputError`` instead.
     """
     text = F.col("request_text")
     parsed = messages.withColumnRenamed("request_datetime", "request_text").withColumn(
@@ -32,6 +34,9 @@ def with_parsed_time(messages: DataFrame) -> DataFrame:
         .when(is_blank(text), "missing")
         .otherwise("malformed")
     )
+    malformed = parsed.where(status == "malformed").select("message_id", text)
+    if strict and (example := malformed.first()):
+        raise InputError(f"Message {example[0]} has the malformed request time {example[1]!r}")
     return parsed.withColumn("status", status)
 
 

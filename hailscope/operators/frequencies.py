@@ -24,15 +24,16 @@ def measure_counts(
     by: Sequence[str] = (),
     measures: Sequence[str] = MEASURES,
     samples: Mapping[str, Column] | None = None,
+    null_keys: bool = False,
 ) -> DataFrame:
     """Count trips per ``by`` keys, ``measure`` and ``value``, all measures in one pass.
 
-    Missing keys and values drop out. The count is ``n``; with ``samples``, there is instead one
-    count for each named condition on the trips.
+    Missing values drop out, and so do missing keys unless ``null_keys`` is set. The count is ``n``;
+    with ``samples``, there is instead one count for each named condition on the trips.
     """
     samples = samples or {"n": F.lit(True)}
     # Measures travel through the aggregate as numbers, which hash faster than their names.
-    values = with_keys(trips, *by).select(
+    values = (trips if null_keys else with_keys(trips, *by)).select(
         *by,
         *(member.alias(name) for name, member in samples.items()),
         F.posexplode(F.array(*map(measure, measures))).alias("measure", "value"),
@@ -55,6 +56,11 @@ def stage_value_counts(
     widest = clean(trips, limits, min(stages, key=STAGES.index))
     conditions = limits.stages()
     counts = measure_counts(widest, (), measures, {stage: conditions[stage] for stage in stages})
+    return by_stage(counts, stages)
+
+
+def by_stage(counts: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+    """Value counts with one column per stage as rows ``(measure, value, stage, n)``."""
     return counts.unpivot(["measure", "value"], list(stages), "stage", "n").where(F.col("n") > 0)
 
 

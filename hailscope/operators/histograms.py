@@ -46,17 +46,22 @@ def histogram(counts: DataFrame, by: Sequence[str] = (), bins: int = BINS) -> Da
     )
 
 
-def pair_grid(trips: DataFrame, zones: DataFrame, bins: int = BINS) -> DataFrame:
+def pair_grid(
+    trips: DataFrame, zones: DataFrame, bins: int = BINS, counts: DataFrame | None = None
+) -> DataFrame:
     """Trips per zone name, pair of measures and non-empty cell ``(x_bin, y_bin)``.
 
     Trips need a named zone and finite measures. All zones share each measure's range, so their
-    panels can be laid over one another.
+    panels can be laid over one another. Finding the ranges takes a pass of its own, unless the
+    value ``counts`` of those trips per pickup key are at hand.
     """
     names = zone_labels(zones, "zone_name")
     values = trips.where(all_finite()).select(
         "pulocationid", *(measure(name).alias(name) for name in MEASURES)
     )
-    ranges = _shared_ranges(values, names)
+    counted = (F.when(F.col("measure") == name, F.col("value")).alias(name) for name in MEASURES)
+    seen = values if counts is None else counts.select("pulocationid", *counted)
+    ranges = _shared_ranges(seen, names)
     numbers = (bin_number(F.col(name), *ranges[name], bins).alias(name) for name in MEASURES)
     cubes = values.groupBy("pulocationid", *numbers).agg(F.count("*").alias("n"))
     cells = records(

@@ -33,8 +33,12 @@ def with_borough(counts: DataFrame, zones: DataFrame) -> DataFrame:
 
 def rank_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Boroughs with their trips, busiest first; ties share a ``demand_rank``."""
-    counts = with_borough(zone_counts(trips), zones)
-    boroughs = counts.groupBy("borough").agg(F.sum("trips").alias("trips"))
+    return rank_borough_counts(zone_counts(trips), zones)
+
+
+def rank_borough_counts(counts: DataFrame, zones: DataFrame) -> DataFrame:
+    """``rank_boroughs`` from any counts of ``trips`` that have the pickup key."""
+    boroughs = with_borough(counts, zones).groupBy("borough").agg(F.sum("trips").alias("trips"))
     ranked = boroughs.withColumn("demand_rank", F.rank().over(Window.orderBy(F.desc("trips"))))
     return ranked.orderBy("demand_rank", "borough")
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailscope.functions.measures import CORE_TRIP_COLUMNS, MILES, SECONDS_PER_MINUTE
+from hailscope.functions.measures import CORE_TRIP_COLUMNS, DURATION, MILES, SECONDS_PER_MINUTE
+from hailscope.functions.numeric import or_zero
 from hailscope.operators.cleaning import Limits, clean
-from hailscope.operators.enrich import with_calendar
-from hailscope.operators.frames import lacks_value
-from hailscope.runtime import literal_rows
+from hailscope.operators.enrich import with_calendar, with_duration, with_zones
+from hailscope.operators.frames import lacks_value, union_all
+from hailscope.runtime import literal_rows, materialize
 
 PROFILED_CALENDAR_FIELDS = ("hour_of_day", "day_of_week", "weekend", "request_date")
 
@@ -31,10 +32,22 @@ def column_types(trips: DataFrame, files: Mapping[str, DataFrame]) -> DataFrame:
 
 def missing_values(trips: DataFrame) -> DataFrame:
     """The number of null or NaN values in every column and calendar field, from one pass."""
+    return missing_totals(missing_counts(trips))
+
+
+def missing_counts(trips: DataFrame, *by: Column | str) -> DataFrame:
+    """Per group, null keys included: ``trips``, and in ``missing`` a count for every column."""
     table = with_calendar(trips, *PROFILED_CALENDAR_FIELDS)
-    counts = F.array(*(F.count_if(lacks_value(table, name)) for name in table.columns))
-    totals = table.agg(counts.alias("counts"), F.count("*").alias("total_rows"))
-    per_column = F.explode(F.map_from_arrays(F.lit(table.columns), "counts"))
+    counts = (F.count_if(lacks_value(table, name)).alias(name) for name in table.columns)
+    return table.groupBy(*by).agg(F.count("*").alias("trips"), F.struct(*counts).alias("missing"))
+
+
+def missing_totals(counts: DataFrame) -> DataFrame:
+    """One row per column from the ``missing_counts`` of any grouping."""
+    names = counts.schema["missing"].dataType.names
+    sums = F.array(*(or_zero(F.sum(F.col("missing")[name])) for name in names))
+    totals = counts.agg(sums.alias("sums"), or_zero(F.sum("trips")).alias("total_rows"))
+    per_column = F.explode(F.map_from_arrays(F.lit(names), "sums"))
     return totals.select(per_column.alias("column_name", "missing"), "total_rows")
 
 
@@ -57,6 +70,29 @@ def preview(trips: DataFrame, limits: Limits = Limits(), count: int = 5) -> Data
     return before.unionByName(after)
 
 
+def full_previews(
+    trips: DataFrame, zones: DataFrame, limits: Limits = Limits(), count: int = 5
+) -> DataFrame:
+    """With all columns: the first ``trips``, ``zones`` and ``joined`` rows, and one ``clean`` trip.
+
+    Trips are ordered by their core columns and then by all others, so ties cannot show. Only the
+    chosen rows are joined with the lookup.
+    """
+    order = [*CORE_TRIP_COLUMNS, *sorted(set(trips.columns) - set(CORE_TRIP_COLUMNS))]
+
+    def staged(stage: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(stage).alias("stage"), "*")
+
+    earliest = materialize(first_rows(trips, order, count))
+    first_clean = with_duration(first_rows(clean(trips, limits), order, 1))
+    to_join = union_all([staged("joined", earliest), staged("clean", first_clean)])
+    joined = with_zones(with_calendar(to_join, *PROFILED_CALENDAR_FIELDS, "month_of_year"), zones)
+    first_zones = first_rows(zones, ["locationid"], count)
+    previews = union_all([staged("trips", earliest), staged("zones", first_zones), joined])
+    derived = (*PROFILED_CALENDAR_FIELDS, *zones.columns, "month_of_year", DURATION)
+    return previews.select(*dict.fromkeys(("stage", "position", *trips.columns, *derived)))
+
+
 def short_trip_share(trips: DataFrame, miles: float = 15, minutes: int = 30) -> DataFrame:
     """The share of all trips that are under both limits; a missing measure is not short."""
     short = (F.col(MILES) < miles) & (F.col("trip_time") < minutes * SECONDS_PER_MINUTE)

@@ -32,7 +32,8 @@ def clean_trips(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     The tables have all columns; the clean trips' time, place and measures are returned.
     """
     study = Study(spark, data_dir, **settings)
-    kept = trip_jobs.clean(study.trips, study.zones, study.output, study.limits)["clean_trips"]
+    stored = trip_jobs.clean(study.trips, study.zones, study.output, study.limits)["trips"]
+    kept = stored.where(stored["outcome"] == cleaning.KEPT)
     return kept.select("request_datetime", "pulocationid", "day_of_week", *MEASURES, "zone_name")
 
 

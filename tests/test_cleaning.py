@@ -42,10 +42,11 @@ def test_the_cleaning_job_accounts_for_every_row(trips, zones, tmp_path):
     stored = trip_jobs.clean(trips, zones, str(tmp_path))
 
     assert tuples(stored["cleaning_report"]) == [("c1", 8), ("c2", 6), ("c3", 3), ("raw", 11)]
-    reasons = stored["removed_trips"].groupBy("outcome").count()
-    assert tuples(reasons) == [("distance", 3), ("duration", 2), ("fare", 3)]
-    assert set(trips.columns) <= set(stored["clean_trips"].columns)
-    assert clean(stored["clean_trips"]).count() == 3
+    reasons = stored["trips"].groupBy("outcome").count()
+    assert tuples(reasons) == [("distance", 3), ("duration", 2), ("fare", 3), ("kept", 3)]
+    kept = load(trips.sparkSession, f"{tmp_path}/cleaning/trips/outcome=kept")
+    assert set(trips.columns) <= set(kept.columns)
+    assert clean(kept).count() == kept.count() == 3
 
 
 def test_quantile_cleaning_stores_the_trips_it_reports_as_kept(spark, tmp_path):

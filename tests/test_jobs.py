@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -13,7 +14,10 @@ from hailscope.operators.cleaning import Limits
 from hailscope.plans.catalog import expected_sql, named_queries
 from hailscope.sources import schemas
 from hailscope.sources.schemas import InputError
+from hailscope.sources.table import load
+from hailscope.sources.trips import read_trips
 from tests.comparing import assert_matches_sql, tuples
+from tests.event_log import recorded
 from tests.made_up import frame, message, trip, write
 from tests.stopping import Stopped, stop_before_commit
 
@@ -38,6 +42,30 @@ def test_ingest_divides_by_request_month_and_a_rerun_adds_nothing(
     assert months == ["2023-12-01", "2024-01-01", "2024-02-01", "__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_an_ingested_table_reads_as_its_trips_and_skips_other_months(spark, odd_tables, tmp_path):
+    queries = named_queries()
+    data = str(shutil.copytree(odd_tables, tmp_path / "data"))
+    for _ in range(2):
+        queries["trip_ingest"](spark, data, output_dir=data)
+    assert read_trips(spark, f"{data}/trips").count() == queries["union_months"](spark, data).count()
+
+    for name in ("filter_month", "trip_slice_export"):
+        (tmp_path / name).mkdir()
+        with recorded(spark, tmp_path / name) as work:
+            rows = queries[name](spark, data, monthly_tables=["trips"]).count()
+        scans = [node["metadata"] for node in work.operators() if node["metadata"]]
+        assert any("month(year_month" in scan["PartitionFilters"] for scan in scans)
+        assert rows == queries[name](spark, data).count()
+    cleaned = queries["clean_trips"](spark, data, monthly_tables=["trips"])
+    assert_matches_sql(cleaned, expected_sql(queries["clean_trips"]), odd_tables)
+
+
+def test_ingest_returns_a_fee_even_if_no_file_has_one(spark, odd_tables):
+    rows = named_queries()["trip_ingest"](spark, odd_tables, monthly_tables=["trips_jan"])
+    assert dict(rows.dtypes)["airport_fee"] == "double"
+    assert set(tuples(rows, "airport_fee")) == {(None,)}
+
+
 def test_ingest_refuses_a_lookup_that_would_multiply_trips(spark, monthly_files, zones, tmp_path):
     with pytest.raises(InputError, match="repeated key"):
         trips.ingest(spark, monthly_files, zones.union(zones), str(tmp_path))
@@ -56,9 +84,11 @@ def test_each_monthly_file_counts_once_despite_stops(spark, monthly_files, open_
     assert tuples(open_table().read()) == [(JAN_8, 1, 3, 2), (FEB_2, 999, 1, 1)]
 
 
-def test_a_changed_file_is_not_mistaken_for_a_repeat(spark, monthly_files, open_table):
+def test_a_changed_file_of_equal_size_is_not_mistaken_for_a_repeat(spark, monthly_files, open_table):
     demand.merge_monthly_file(spark, monthly_files[0], open_table())
-    write(Path(monthly_files[0]), [trip()])
+    size = Path(monthly_files[0]).stat().st_size
+    write(Path(monthly_files[0]), [trip(), trip(), trip(None), trip("2023-12-30", None)])
+    assert Path(monthly_files[0]).stat().st_size == size
     with pytest.raises(InputError, match="different file named jan"):
         demand.merge_monthly_file(spark, monthly_files[0], open_table())
 
@@ -107,18 +137,21 @@ def test_only_a_newer_message_brings_a_withdrawn_ride_back(spark, open_table):
     assert apply(revival) == apply(revival) == [(2, None)]
 
 
-def test_a_rerun_of_a_stopped_exploration_replaces_every_report(
-    spark, odd_tables, tmp_path, open_table
-):
+def test_an_exploration_is_replaced_as_a_whole_or_not_at_all(spark, odd_tables, tmp_path):
     paths = [f"{odd_tables}/trips_{month}.parquet" for month in ("jan", "feb")]
     inputs = (spark, paths, f"{odd_tables}/zones.parquet", str(tmp_path))
-    with stop_before_commit(20), pytest.raises(Stopped):
+    explore(*inputs, Limits(max_miles=3))
+    with recorded(spark, tmp_path) as work:
+        explore(*inputs)
+    with stop_before_commit(), pytest.raises(Stopped):
         explore(*inputs, Limits(max_miles=2))
-    assert not open_table("headline_figures").exists
-    explore(*inputs)
 
     def report(name):
-        return open_table(name).read()
+        return load(spark, f"{tmp_path}/exploration/{name}")
+
+    assert 0 < work.scans_of("trips_jan") <= 6
+    headline = report("headline_figures").where("item = 'c3'")
+    assert tuples(headline, "value") == [(report("trips/outcome=kept").count(),)]
 
     def of_measure(name, measure):
         return report(name).where(f"measure = '{measure}'").drop("measure")
