@@ -17,7 +17,9 @@ from hailscope.jobs import demand, exploration, feed, trips, zones
 from hailscope.operators.cleaning import Limits
 from hailscope.period import Period
 from hailscope.plans.catalog import Query, named_queries
+from hailscope.plans.forecasting import scoring
 from hailscope.plans.study import Study
+from hailscope.runtime import literal_rows
 from hailscope.session import build_session
 from hailscope.sources import schemas
 from hailscope.sources.table import Table, load, store
@@ -32,6 +34,7 @@ _PATH_OPTIONS = {
     "--messages": {"nargs": "+", "metavar": "FILE", "help": "Parquet files of feed messages"},
     "--output": {"metavar": "FOLDER", "help": "where to publish tables"},
     "--table": {"metavar": "FOLDER", "help": "a published table"},
+    "--model": {"metavar": "FOLDER", "help": "a saved next-hour model"},
 }
 
 
@@ -78,7 +81,13 @@ def build_parser() -> ArgumentParser:
     add(_load_zones, "--zones", "--output")
     add(_merge_months, "--trips", "--table")
     add(_apply_feed, "--messages", "--table")
+    training = _add_study_options(add(_train, "--model"))
+    training.add_argument("--cutoff", required=True, type=date.fromisoformat, metavar="DATE")
+    _add_study_options(add(_score, "--model", "--output")).add_argument(
+        "--hours", required=True, nargs=2, type=datetime.fromisoformat, metavar=("FIRST", "LAST")
+    )
     add(_show, "--table")
+    add(_superseded, "--table")
     queries = add(_query).add_subparsers(required=True, metavar="NAME")
     for name, query in named_queries().items():
         text = inspect.getdoc(query)
@@ -124,6 +133,26 @@ def _apply_feed(spark: SparkSession, options: Namespace) -> DataFrame:
     return feed.current_rides(rides)
 
 
+def _train(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train the next-hour model on the hours before a date, and save it."""
+    study = Study(spark, options.data, **_study_settings(options))
+    scoring.train_model(study, options.model, options.cutoff)
+    return load(spark, options.model)
+
+
+def _score(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Forecast hours with a saved model, up to the one that follows the period."""
+    study = Study(spark, options.data, output_dir=options.output, **_study_settings(options))
+    return scoring.score_hours(study, options.model, *options.hours)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the folders of a table's earlier versions, which may be removed."""
+    table = Table(spark, options.table)
+    names = [folder.removeprefix(f"{table.path}/") for folder in table.superseded_folders]
+    return literal_rows(spark, zip(names), "folder string")
+
+
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the current rows of a published table."""
     return load(spark, options.table)
@@ -134,10 +163,10 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     result = options.query(
         spark,
         options.data,
-        monthly_tables=options.monthly_tables,
-        period=Period(*options.period),
-        limits=_limits(options),
         output_dir=options.output,
+        files_per_batch=options.files_per_batch,
+        bytes_per_batch=options.bytes_per_batch,
+        **_study_settings(options),
         **{name: getattr(options, name) for name in options.query.__kwdefaults__ or ()},
     )
     return store(result, options.save_as) if options.save_as else result
@@ -146,9 +175,19 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 def _add_query_options(parser: ArgumentParser, query: Query) -> None:
     """The study's settings, and one option for each keyword parameter of the query."""
     parser.set_defaults(query=query)
-    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
+    _add_study_options(parser)
     parser.add_argument("--output", **_PATH_OPTIONS["--output"])
     parser.add_argument("--save-as", metavar="FOLDER", help="also publish the result as this table")
+    for name in ("files_per_batch", "bytes_per_batch"):
+        _add_typed_option(parser, name, int, getattr(Study, name))
+    hints = get_type_hints(query)
+    for name, default in (query.__kwdefaults__ or {}).items():
+        kind = (get_args(hints[name]) or [hints[name]])[0]
+        _add_typed_option(parser, name, kind, default)
+
+
+def _add_study_options(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
     parser.add_argument(
         "--monthly-tables",
         nargs="+",
@@ -165,10 +204,7 @@ def _add_query_options(parser: ArgumentParser, query: Query) -> None:
         help="the first date, and the date after the last",
     )
     _add_limit_options(parser)
-    hints = get_type_hints(query)
-    for name, default in (query.__kwdefaults__ or {}).items():
-        kind = (get_args(hints[name]) or [hints[name]])[0]
-        _add_typed_option(parser, name, kind, default)
+    return parser
 
 
 def _add_limit_options(parser: ArgumentParser) -> None:
@@ -190,5 +226,13 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _study_settings(options: Namespace) -> dict:
+    return {
+        "monthly_tables": options.monthly_tables,
+        "period": Period(*options.period),
+        "limits": _limits(options),
+    }
+
+
 def _limits(options: Namespace) -> Limits:
     return Limits(**{limit.name: getattr(options, limit.name) for limit in fields(Limits)})

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
 from hailscope.functions.numeric import or_zero
 from hailscope.operators.cleaning import Limits
+from hailscope.operators.joins import possibly_among
 from hailscope.operators.places import zone_counts
 from hailscope.period import Period
 
@@ -43,17 +44,23 @@ def zone_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def repeated_rows(files: Mapping[str, DataFrame]) -> DataFrame:
+def repeated_rows(
+    files: Mapping[str, DataFrame], row_hash: Callable[..., Column] = F.xxhash64
+) -> DataFrame:
     """Each set of rows that are equal in all columns shared by the named files.
 
-    A set shows those columns, its ``<name>_rows`` in each file and its ``surplus_rows``.
+    A set shows those columns, its ``<name>_rows`` in each file and its ``surplus_rows``. Nearly
+    all rows are unique, so only their hashes are shuffled. Rows whose hash may repeat are then
+    compared in full, which keeps the result exact whatever ``row_hash`` does.
     """
     frames = list(files.values())
     shared = [name for name in frames[0].columns if all(name in f.columns for f in frames)]
     numbered = (file.select(*shared, F.lit(i).alias("_file")) for i, file in enumerate(frames))
     per_file = [f"{name}_rows" for name in files]
+    hashed = reduce(DataFrame.unionByName, numbered).withColumn("_hash", row_hash(*shared))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
     sets = (
-        reduce(DataFrame.unionByName, numbered)
+        possibly_among(hashed, repeated)
         .groupBy(*shared)
         .agg(*(F.count_if(F.col("_file") == i).alias(name) for i, name in enumerate(per_file)))
     )

@@ -67,6 +67,22 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
 
 
+def possibly_among(
+    rows: DataFrame, hashes: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows whose 64-bit ``_hash`` is one of ``hashes``, and a few more; none is shuffled.
+
+    The hashes are folded into a blocked Bloom filter, whose words fit the broadcast limit however
+    many hashes there are. With very many of them, it just lets more other rows pass.
+    """
+    words = max(1, max_broadcast_bytes // (2 * _BYTES_PER_FIELD))
+    word = F.pmod(F.shiftright("_hash", 24), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (0, 6, 12, 18)))
+    bloom = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put each group's single row of ``totals`` beside the group's rows.
 

@@ -17,6 +17,7 @@ from hailscope.functions.numeric import finite_or_null, or_zero
 from hailscope.operators.enrich import with_calendar
 from hailscope.operators.frames import lacks_value, records, with_keys
 from hailscope.operators.quantiles import TAIL_PROBABILITIES
+from hailscope.runtime import materialize, session_setting
 
 # Sketch sizes. 99 times out of 100, they miss a rank by under 0.019% and 0.14% of the values.
 TAIL_SKETCH_SIZE = 16384
@@ -29,6 +30,11 @@ MONTHLY_PROBABILITIES = (0.5, 0.95, 0.99)
 
 TASKS_PER_BUNDLE = 512
 
+# A task holds the sketches of this many keys in memory, and sorts its trips if it meets more.
+MAX_OPEN_SKETCHES = 320
+
+_OPEN_SKETCHES = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 
 def approximate_zone_quantiles(
     trips: DataFrame,
@@ -36,7 +42,9 @@ def approximate_zone_quantiles(
     size: int = TAIL_SKETCH_SIZE,
 ) -> DataFrame:
     """Estimated quantiles ``(p, n, value)`` of each measure's finite values per pickup zone."""
-    return _estimates(_sketches(trips, "pulocationid", size), "pulocationid", probabilities)
+    estimates = _estimates(_sketches(trips, "pulocationid", size), "pulocationid", probabilities)
+    with session_setting(trips.sparkSession, _OPEN_SKETCHES, str(MAX_OPEN_SKETCHES)):
+        return materialize(estimates)
 
 
 def daily_sketches(trips: DataFrame, size: int = DAILY_SKETCH_SIZE) -> DataFrame:

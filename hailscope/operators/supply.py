@@ -1,4 +1,4 @@
-"""Whether vehicles are where the demand is: rides that end against rides requested, and waits."""
+"""Whether vehicles are where the demand is: their balance, riders' waits and rides under way."""
 
 from __future__ import annotations
 
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from hailscope.functions import clock
 from hailscope.functions.numeric import or_zero
+from hailscope.operators.cleaning import Limits
 from hailscope.operators.demand import DAY_SLOT, hourly_counts, roll_up
 from hailscope.operators.enrich import with_calendar
 from hailscope.operators.frames import union_all, with_keys
+from hailscope.operators.frequencies import running_totals
 from hailscope.operators.joins import join_lookup
 from hailscope.operators.places import zone_labels
 from hailscope.operators.quantiles import quantiles
 from hailscope.period import Period
+from hailscope.runtime import materialize
 
 WAIT_PROBABILITIES = (0.5, 0.9, 0.99)
 
@@ -45,15 +48,53 @@ def flow_balance(trips: DataFrame, period: Period) -> DataFrame:
 def wait_quantiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per borough, day type and hour, exact quantiles of the whole seconds from request to pickup.
 
-    A booked ride that is picked up early counts as no wait.
+    Waits keep their sign and are cut toward zero. ``early_trips`` counts the negative ones, which
+    are booked rides picked up early, or clock errors.
     """
     slot = ["borough", *DAY_SLOT]
     timed = with_keys(trips, "request_datetime", "pickup_datetime")
     wait = clock.elapsed(F.col("request_datetime"), F.col("pickup_datetime"), timedelta(seconds=1))
     waits = with_calendar(timed, *DAY_SLOT).select(
-        "pulocationid", *DAY_SLOT, F.greatest(wait, F.lit(0)).cast("double").alias("value")
+        "pulocationid", *DAY_SLOT, wait.cast("double").alias("value")
     )
     placed = join_lookup(waits, zone_labels(zones, "borough"), ["pulocationid"])
-    counts = placed.groupBy(*slot, "value").agg(F.count("*").alias("n"))
-    found = quantiles(counts, WAIT_PROBABILITIES, slot)
-    return found.select(*slot, "p", F.col("n").alias("trips"), F.col("value").alias("wait_seconds"))
+    counts = materialize(placed.groupBy(*slot, "value").agg(F.count("*").alias("n")))
+    early = or_zero(F.sum(F.when(F.col("value") < 0, F.col("n")))).alias("early_trips")
+    found = quantiles(counts, WAIT_PROBABILITIES, slot).join(counts.groupBy(*slot).agg(early), slot)
+    renamed = found.withColumnsRenamed({"n": "trips", "value": "wait_seconds"})
+    return renamed.select(*slot, "p", "trips", "early_trips", "wait_seconds")
+
+
+def rides_under_way(trips: DataFrame, zones: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Per pickup borough and hour: the most rides under way, when that began, and the mean.
+
+    A ride lasts its metered seconds from pickup, and must pass the duration rule. It becomes a step
+    up and a step down, and the running total of the steps is the number under way. That total is
+    taken over balanced ranges of time, so no task sorts a borough or an hour.
+    """
+    time, start, end = F.col("value"), F.col("pickup_datetime"), F.col("end")
+    lasting = (F.col("trip_time") > 0) & limits.rules()["duration"] & start.isNotNull()
+    placed = join_lookup(trips.where(lasting), zone_labels(zones, "borough"), ["pulocationid"])
+    rides = placed.withColumn("end", start + F.lit(timedelta(seconds=1)) * F.col("trip_time"))
+
+    # A step of zero on each full hour of a ride makes that hour begin with the rides it inherits.
+    hours = F.sequence(F.lit(0), clock.elapsed(clock.hour_start(start), end, clock.HOUR) + 1)
+    step = F.col("step")
+    moment = F.least(F.greatest(clock.add_hours(clock.hour_start(start), step), start), end)
+    change = F.when(step == 0, 1).when(clock.add_hours(clock.hour_start(start), step) > end, -1)
+    steps = (
+        rides.withColumn("step", F.explode(hours))
+        .groupBy("borough", moment.alias("value"))
+        .agg(or_zero(F.sum(change)).alias("change"))
+    )
+
+    before, after = F.col("change_below"), F.col("change_below") + F.col("change")
+    rest = clock.elapsed(time, clock.add_hours(clock.hour_start(time), 1), clock.MICROSECOND)
+    added = F.sum(F.col("change").cast("decimal(20, 0)") * rest).cast("double")
+    totals = running_totals(steps, ["borough"], ["change"])
+    hourly = totals.groupBy("borough", clock.hour_start(time).alias("hour_start")).agg(
+        F.max(after).alias("peak_rides"),
+        F.min_by(time, F.struct(-after, time)).alias("peak_at"),
+        (F.min_by(before, time) + added / (clock.HOUR / clock.MICROSECOND)).alias("mean_rides"),
+    )
+    return hourly.where(F.col("peak_rides") > 0)

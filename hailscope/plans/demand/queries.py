@@ -10,23 +10,25 @@ from hailscope.plans.study import Study
 
 
 def daily_demand(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Trips per observed date."""
-    return demand.roll_up(Study(spark, data_dir, **settings).city_hours, "request_date")
+    """Trips per observed date, in order."""
+    return _in_order(Study(spark, data_dir, **settings), "request_date")
 
 
 def hourly_demand(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Trips per hour of the day, pooled over all dates."""
-    return demand.roll_up(Study(spark, data_dir, **settings).city_hours, "hour_of_day")
+    """Trips per hour of the day in order, pooled over all dates."""
+    return _in_order(Study(spark, data_dir, **settings), "hour_of_day")
 
 
 def weekend_hourly_demand(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Trips per hour of the day on Saturdays and Sundays."""
-    return demand.by_hour_on(Study(spark, data_dir, **settings).city_hours, weekend=True)
+    """Trips per hour of the day on Saturdays and Sundays, in order."""
+    hours = Study(spark, data_dir, **settings).city_hours
+    return demand.by_hour_on(hours, weekend=True).orderBy("hour_of_day")
 
 
 def weekday_hourly_demand(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Trips per hour of the day from Monday to Friday."""
-    return demand.by_hour_on(Study(spark, data_dir, **settings).city_hours, weekend=False)
+    """Trips per hour of the day from Monday to Friday, in order."""
+    hours = Study(spark, data_dir, **settings).city_hours
+    return demand.by_hour_on(hours, weekend=False).orderBy("hour_of_day")
 
 
 def day_of_week_demand(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -40,13 +42,13 @@ def sort_by_day(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def year_month_demand(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Trips per year and month."""
-    return demand.roll_up(Study(spark, data_dir, **settings).city_hours, "year_month")
+    """Trips per year and month, in order."""
+    return _in_order(Study(spark, data_dir, **settings), "year_month")
 
 
 def month_of_year_demand(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Trips per month number, with the years merged."""
-    return demand.roll_up(Study(spark, data_dir, **settings).city_hours, "month_of_year")
+    """Trips per month number in order, with the years merged."""
+    return _in_order(Study(spark, data_dir, **settings), "month_of_year")
 
 
 def daily_demand_by_month(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -105,3 +107,7 @@ def monthly_demand_merge(spark: SparkSession, data_dir: str, **settings) -> Data
     for path in [*study.trip_paths, study.trip_paths[-1]]:
         demand_jobs.merge_monthly_file(spark, path, study.table("zone_date_demand"))
     return study.table("zone_date_demand").read()
+
+
+def _in_order(study: Study, field: str) -> DataFrame:
+    return demand.roll_up(study.city_hours, field).orderBy(field)

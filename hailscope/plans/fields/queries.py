@@ -9,9 +9,14 @@ from hailscope.operators.enrich import with_calendar, with_duration
 from hailscope.plans.study import Study
 
 
-def request_timestamp(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The request time of each feed delivery as text and as a timestamp, null if unreadable."""
-    parsed = feed.with_parsed_time(Study(spark, data_dir, **settings).feed)
+def request_timestamp(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, **settings
+) -> DataFrame:
+    """The request time of each feed delivery as text and as a timestamp.
+
+    Blank text gives null. So does malformed text, unless ``strict`` makes it raise ``InputError``.
+    """
+    parsed = feed.with_parsed_time(Study(spark, data_dir, **settings).feed, strict)
     return parsed.select("request_text", "request_datetime")
 
 

@@ -1,10 +1,10 @@
-"""Queries on where rides are requested and how well they are served. All use uncleaned trips."""
+"""Queries on where rides are requested and how well they are served. Demand is uncleaned."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailscope.operators import demand, peak_load, places, supply
+from hailscope.operators import demand, peak_load, places, routes, supply
 from hailscope.plans.study import Study
 
 
@@ -68,3 +68,16 @@ def pickup_wait_times(spark: SparkSession, data_dir: str, **settings) -> DataFra
     """How long riders wait per borough and hour, which shows whether peaks are really served."""
     study = Study(spark, data_dir, **settings)
     return supply.wait_quantiles(study.trips, study.zones)
+
+
+def concurrent_rides(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """How many rides from each borough are under way at once, and so tie up vehicles, by hour."""
+    study = Study(spark, data_dir, **settings)
+    return supply.rides_under_way(study.trips, study.zones, study.limits)
+
+
+def zone_route_matrix(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Store ``zone_routes``: demand between every two zones, with its usual measures."""
+    study = Study(spark, data_dir, **settings)
+    matrix = routes.route_matrix(study.trips, study.zones, study.limits)
+    return study.table("zone_routes").replace(matrix)

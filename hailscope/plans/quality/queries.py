@@ -35,6 +35,14 @@ def preview_rows(spark: SparkSession, data_dir: str, *, count: int = 5, **settin
     return profiling.preview(study.trips, study.limits, count)
 
 
+def full_width_previews(
+    spark: SparkSession, data_dir: str, *, count: int = 5, **settings
+) -> DataFrame:
+    """The first trips, zones, joined rows and clean trip, each with every column."""
+    study = Study(spark, data_dir, **settings)
+    return profiling.full_previews(study.trips, study.zones, study.limits, count)
+
+
 def out_of_period_trips(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The stray trips requested outside the period that the files should cover, per month."""
     study = Study(spark, data_dir, **settings)

@@ -20,9 +20,7 @@ SQL_DEFAULTS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A task meets only a few request months, so it can write them side by side without sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # One sketch for each of a few hundred zones fits in memory, and saves sorting the trips.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "320",
-    # Keeps streaming state on disk, since the feed monitor remembers every message id.
+    # Keeps the streams' counts per zone and hour on disk, since they are never dropped.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -6,6 +6,7 @@ import pytest
 
 from hailscope.cli import build_parser, main
 from hailscope.plans.catalog import named_queries
+from hailscope.sources.table import load
 from tests.comparing import tuples
 from tests.made_up import trip, write
 
@@ -40,13 +41,14 @@ def test_a_query_runs_on_other_months_and_saves_its_result(spark, tmp_path, open
     assert tuples(open_table().read(), "first_request") == [(datetime(2025, 8, 1),)]
 
 
-def test_cleaning_takes_files_and_limits(spark, odd_tables, tmp_path, open_table, capsys):
+def test_cleaning_takes_files_and_limits(spark, odd_tables, tmp_path, capsys):
     file = write(tmp_path / "june.parquet", [trip(trip_miles=9.0), trip(trip_miles=11.0)])
     paths = ["--trips", file, "--zones", f"{odd_tables}/zones.parquet", "--output", str(tmp_path)]
     assert main(["clean", *paths, "--max-miles", "10"]) == 0
-    assert tuples(open_table("clean_trips").read(), "trip_miles") == [(9.0,)]
+    kept = load(spark, f"{tmp_path}/cleaning/trips/outcome=kept")
+    assert tuples(kept, "trip_miles") == [(9.0,)]
 
-    assert main(["show", "--table", open_table("removed_trips").path]) == 0
+    assert main(["show", "--table", f"{tmp_path}/cleaning/trips"]) == 0
     assert "distance" in capsys.readouterr().out
 
 
@@ -54,3 +56,12 @@ def test_bad_input_ends_with_a_message_and_a_failure_status(spark, tmp_path, ope
     file = write(tmp_path / "june.parquet", [trip()], "trip_miles double")
     assert main(["merge-months", "--trips", file, "--table", open_table().path]) == 1
     assert "june.parquet lacks the column(s) request_datetime" in capsys.readouterr().err
+
+
+def test_a_model_is_trained_by_one_command_and_used_by_another(spark, odd_tables, open_table):
+    common = ["--data", odd_tables, "--model", open_table("model").path]
+    scoring = ["score", *common, "--output", open_table().path, "--hours", *["2024-03-01"] * 2]
+    assert main(scoring) == 1
+    assert main(["train", *common, "--cutoff", "2024-01-15"]) == main(scoring) == 0
+    scored = open_table("table/scored_forecasts").read()
+    assert tuples(scored, "hour_start", "trips") == [(datetime(2024, 3, 1), None)] * 10

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailscope.jobs import forecasts
-from hailscope.models import arima, next_hour, week_ahead
+from hailscope.models import arima, intervals, next_hour, week_ahead
 from hailscope.models.importance import feature_importance
 from hailscope.models.next_hour import DEMAND_FEATURES, BoostedTrees
 from hailscope.period import Period
@@ -26,6 +26,7 @@ from hailscope.sources.saved_models import load_model
 from hailscope.sources.schemas import InputError
 from hailscope.sources.table import load
 from tests.comparing import tuples
+from tests.event_log import UNSCALABLE_OPERATORS, recorded
 from tests.made_up import START, at, frame, series_frame, trip
 from tests.stopping import Stopped, stop_before_commit
 
@@ -72,9 +73,10 @@ def output(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def learnt(spark, sample_tables, output):
-    """The result of each learning query on the sample tables."""
+    """The result of each learning query on the sample tables, and under ``work`` all that ran."""
     runs = [partial(query, spark, sample_tables, output_dir=output) for query in LEARNERS]
-    return dict(zip(LEARNERS, concurrently(spark, runs), strict=True))
+    with recorded(spark, Path(output)) as work:
+        return dict(zip(LEARNERS, concurrently(spark, runs), strict=True), work=work)
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +123,25 @@ def test_the_candidate_with_the_lowest_error_is_chosen_and_saved(spark, learnt,
     assert load_model(spark, saved).stages[-1].numFeatures == len(DEMAND_FEATURES)
 
 
+def test_nothing_unscalable_runs_in_training(learnt):
+    operators = {node["nodeName"] for node in learnt["work"].operators()}
+    assert operators and operators.isdisjoint(UNSCALABLE_OPERATORS)
+
+
+def test_ranges_use_unrounded_misses_of_levels_with_enough_hours(spark):
+    counts = {1: np.full(49, 1_000_004), 2: np.full(49, 110)}
+    level = F.when(F.col("locationid") == 1, 1e6).otherwise(100.0)
+    rows = series_frame(spark, counts).withColumn("forecast", level)
+    known = rows.where("locationid = 1 OR hour(hour_start) = 0")
+
+    def ranges(min_hours):
+        found = intervals.with_interval(known, date(2024, 1, 3), min_hours=min_hours)
+        return tuples(found, "low", "high")
+
+    assert ranges(2) == [(110, 110), (1_000_004, 1_000_004)]
+    assert ranges(3) == [(100, 100), (1_000_004, 1_000_004)]
+
+
 def test_importance_covers_every_feature(learnt):
     table = learnt[queries.forecast_feature_importance].toPandas().sort_values("position")
     assert sorted(table["feature"]) == sorted(next_hour.ALL_FEATURES)

@@ -10,6 +10,7 @@ from hailscope.operators import features
 from hailscope.plans.catalog import named_queries
 from hailscope.plans.study import Study
 from tests.comparing import plan_of
+from tests.event_log import recorded
 
 
 def trip_scans(frame):
@@ -58,3 +59,25 @@ def test_lag_features_reuse_the_partitioning_of_the_series(spark, odd_tables):
     series = Study(spark, odd_tables).hourly_series
     before, after = plan_of(series), plan_of(features.with_lags(series))
     assert after.count("hashpartitioning") == before.count("hashpartitioning")
+
+
+def test_cleaning_reads_the_trips_once(spark, odd_tables, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        named_queries()["clean_trips"](spark, odd_tables).collect()
+    assert work.scans_of("trips_jan") == 1
+
+
+def test_the_repeat_audit_shuffles_far_less_than_all_rows(spark, sample_tables, tmp_path_factory):
+    with recorded(spark, tmp_path_factory.mktemp("audit")) as audit:
+        named_queries()["repeated_trip_audit"](spark, sample_tables).collect()
+    with recorded(spark, tmp_path_factory.mktemp("plain")) as plain:
+        Study(spark, sample_tables).trips.distinct().count()
+    assert audit.shuffle_bytes < plain.shuffle_bytes / 3
+
+
+@pytest.mark.parametrize(
+    "grain", ["daily", "hourly", "weekend_hourly", "weekday_hourly", "year_month", "month_of_year"]
+)
+def test_grouped_counts_come_in_key_order(spark, odd_tables, grain):
+    rows = named_queries()[f"{grain}_demand"](spark, odd_tables).collect()
+    assert rows == sorted(rows)

@@ -8,10 +8,10 @@ import pytest
 
 from hailscope.plans.catalog import expected_sql, named_queries
 from hailscope.runtime import concurrently
-from tests.comparing import assert_same_rows, plan_of, run_sql
+from tests.comparing import assert_same_rows, run_sql
+from tests.event_log import UNSCALABLE_OPERATORS, recorded
 
 QUERIES = {name: query for name, query in named_queries().items() if expected_sql(query)}
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "tables_without_trips"])
@@ -20,26 +20,32 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, request):
-    """The rows and plan of each selected query, or its error. Small jobs run faster together."""
+def results(spark, data_dir, request, tmp_path_factory):
+    """Each selected query's rows or error, and the work done. Small jobs run faster together."""
 
     def attempt(name):
         try:
-            result = QUERIES[name](spark, data_dir)
-            return result.toArrow(), plan_of(result)
+            return QUERIES[name](spark, data_dir).toArrow()
         except Exception as error:
             return error
 
     tests = (test for test in request.session.items if test.module is request.module)
-    selected = {test.callspec.params["name"] for test in tests}
-    names = [name for name in QUERIES if name in selected]
-    return dict(zip(names, concurrently(spark, [partial(attempt, name) for name in names])))
+    selected = {test.callspec.params.get("name") for test in tests}
+    names = [name for name in QUERIES if selected & {name, None}]
+    with recorded(spark, tmp_path_factory.mktemp("events")) as work:
+        rows = concurrently(spark, [partial(attempt, name) for name in names])
+    return dict(zip(names, rows)), work
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(results, data_dir, name):
-    if isinstance(results[name], Exception):
-        raise results[name]
-    rows, plan = results[name]
+    rows = results[0][name]
+    if isinstance(rows, Exception):
+        raise rows
     assert_same_rows(rows, run_sql(expected_sql(QUERIES[name]), data_dir))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+def test_nothing_unscalable_ran_even_before_checkpoints_and_writes(results):
+    operators = {node["nodeName"] for node in results[1].operators()}
+    assert "WriteFiles" in operators
+    assert operators.isdisjoint(UNSCALABLE_OPERATORS)
