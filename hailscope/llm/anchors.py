@@ -26,7 +26,7 @@ class Passages(NamedTuple):
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
-    periodic: np.ndarray | None = None
+    periodic: np.ndarray
 
 
 def passages(data: bytes, bounds: np.ndarray, length: int, anchor_bytes: int) -> Passages:

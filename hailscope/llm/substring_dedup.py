@@ -6,11 +6,12 @@ the suffixes of a whole corpus, so Spark first brings together the windows that
 
 1. Texts are cut into passages whose windows share an anchor, which equal windows always do.
    Only anchors are shuffled to find those that occur more than once.
-2. The passages of these anchors are cut out, and copies are folded into their earliest.
+2. The stretches of text with such anchors are cut out. Identical stretches, and then identical
+   passages, are folded into their earliest, so that any number of copies is sorted only once.
 3. The passages of one anchor get one suffix array. Equal windows are neighbours in it, and the
-   earliest of each kind is new. All other windows of the passages from step 2 are repeated.
-4. An anchor with too many different passages goes through steps 2 and 3 with longer anchors,
-   at last as long as a window. So no task gets a large share, and no match is given up.
+   earliest of each kind is new. All other windows of the stretches from step 2 are repeated.
+4. An anchor with too many different passages has them cut again by longer anchors, at last as
+   long as a window. So no task gets a large share, and no match is given up.
 """
 
 from __future__ import annotations
@@ -24,7 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.llm.anchors import Passages, passages
-from hailscope.llm.batches import flattened, pieces, ranges, runs, shipped, whole_groups
+from hailscope.llm.batches import (
+    PIECE_BYTES,
+    flattened,
+    pieces,
+    ranges,
+    runs,
+    shipped,
+    whole_groups,
+)
 from hailscope.llm.frames import checkpointed, id_type, text_bytes
 from hailscope.llm.suffix_arrays import suffix_arrays
 from hailscope.operators.frames import union_all
@@ -55,35 +64,37 @@ def remove_repeats(docs: DataFrame, length: int = 100, sort_bytes: int = SORT_BY
         F.xxhash64("doc_id", text_bytes()).alias("digest"), "doc_id", text_bytes().alias("content")
     )
     key = f"digest long, doc_id {id_type(docs)}"
-    passage = f"{key}, start long, anchor long, content binary"
-    first_width, *wider = sorted({max(1, length * 2 // 5), max(1, length * 4 // 5), length})
+    passage = f"{key}, start long, anchor long, periodic boolean, content binary"
+    widths = sorted({max(1, length * 2 // 5), max(1, length * 4 // 5), length})
 
     def mapped(rows: DataFrame, routine, schema: str, **settings) -> DataFrame:
         return rows.mapInArrow(shipped(partial(routine, length=length, **settings)), schema)
 
     listing = f"{key}, start long, windows long, anchor long, copy long"
-    suspects = checkpointed(_recurring(mapped(texts, _list_anchors, listing, width=first_width)))
-    pending = _earliest_copies(mapped(_beside(texts, suspects, "inner"), _cut_suspects, passage))
+    suspects = checkpointed(_recurring(mapped(texts, _list_anchors, listing, width=widths[0])))
+    stretch = f"{key}, start long, content binary"
+    crowded = _earliest_copies(mapped(_beside(texts, suspects, "inner"), _cut_stretches, stretch))
     sortable = []
-    for width in wider:
-        light, crowded = _by_load(pending, sort_bytes)
+    for width in widths:
+        found = _earliest_copies(mapped(crowded, _cut_passages, passage, width=width))
+        light, crowded = _by_load(found, sort_bytes) if width < length else (found, None)
         sortable.append(light)
-        pending = _earliest_copies(mapped(crowded, _cut_finer, passage, width=width))
 
-    by_anchor = union_all([*sortable, pending]).repartition("anchor")
-    ordered = by_anchor.sortWithinPartitions("anchor", F.asc_nulls_last("doc_id"), "digest", "start")
+    order = ["anchor", F.asc_nulls_last("doc_id"), "digest", "start"]
+    ordered = union_all(sortable).repartition("anchor").sortWithinPartitions(*order)
     new = mapped(ordered, _first_occurrences, f"{key}, start long, windows long")
     firsts = new.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "windows")).alias("new"))
     verdicts = checkpointed(_beside(suspects, firsts, "left"))
     result = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return mapped(_beside(texts, verdicts, "left"), _cut_repeats, f"doc_id {id_type(docs)}, {result}")
+    judged = _beside(texts, verdicts, "left")
+    return mapped(judged, _cut_repeats, f"doc_id {id_type(docs)}, {result}")
 
 
 def _recurring(anchors: DataFrame) -> DataFrame:
     """Per text, its ``suspects``: the passages whose anchor occurs twice or that repeat it."""
     counted = anchors.withColumn("seen", F.count("*").over(Window.partitionBy("anchor", "copy")))
     suspects = counted.where("windows > 0 AND (copy > 0 OR seen > 1)")
-    listed = F.collect_list(F.struct("start", "windows", "anchor")).alias("suspects")
+    listed = F.collect_list(F.struct("start", "windows")).alias("suspects")
     return suspects.groupBy(*_TEXT_KEY).agg(listed)
 
 
@@ -95,8 +106,9 @@ def _beside(texts: DataFrame, facts: DataFrame, how: str) -> DataFrame:
 
 def _earliest_copies(found: DataFrame) -> DataFrame:
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "start")
-    folded = found.groupBy("anchor", "content").agg(F.min(place).alias("place"))
-    return checkpointed(folded.select("place.*", "anchor", "content").drop("unnamed"))
+    same = [name for name in found.columns if name not in (*_TEXT_KEY, "start")]
+    folded = found.groupBy(*same).agg(F.min(place).alias("place"))
+    return checkpointed(folded.select("place.*", *same).drop("unnamed"))
 
 
 def _by_load(found: DataFrame, sort_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -131,50 +143,70 @@ def _list_anchors(
         yield witnesses.set_column(3, "windows", zeros).append_column("copy", zeros)
 
 
-def _cut_suspects(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut_stretches(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of each run of adjacent suspects."""
     for piece in pieces(batches, "content"):
-        owners, start, windows, anchor = _unnested(piece["suspects"])
-        yield _cut(piece, Passages(owners, start, windows, anchor), 0, length)
+        owners, starts, windows = _unnested(piece["suspects"])
+        order = np.lexsort([starts, owners])
+        owners, starts, windows = owners[order], starts[order], windows[order]
+        heads, _ = runs((owners << 32) + starts + windows - windows.cumsum())
+        owners, starts, windows = owners[heads], starts[heads], np.add.reduceat(windows, heads)
+        content = _excerpts(piece, owners, starts, windows + length - 1)
+        yield _with_keys(piece, owners, start=starts, content=content)
 
 
-def _cut_finer(
+def _cut_passages(
     batches: Iterable[pa.RecordBatch], length: int, width: int
 ) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "content"):
         found = passages(*flattened(piece["content"]), length, width)
-        yield _cut(piece, found, piece["start"].to_numpy()[found.text], length)
+        yield _with_keys(
+            piece,
+            found.text,
+            start=piece["start"].to_numpy()[found.text] + found.start,
+            anchor=found.anchor,
+            periodic=found.periodic,
+            content=_excerpts(piece, found.text, found.start, found.windows + length - 1),
+        )
 
 
-def _cut(
-    piece: pa.RecordBatch, found: Passages, base: np.ndarray | int, length: int
-) -> pa.RecordBatch:
+def _excerpts(
+    piece: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> pa.Array:
     data, bounds = flattened(piece["content"])
-    starts = bounds[found.text] + found.start
-    spans = zip(starts.tolist(), (starts + found.windows + length - 1).tolist(), strict=True)
-    content = pa.array([data[start:end] for start, end in spans], pa.binary())
-    return _with_keys(
-        piece, found.text, start=base + found.start, anchor=found.anchor, content=content
-    )
+    spans = zip((bounds[rows] + starts).tolist(), sizes.tolist(), strict=True)
+    return pa.array([data[start : start + size] for start, size in spans], pa.binary())
 
 
 def _first_occurrences(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The runs of new windows in passages that come by anchor, and earliest first."""
-    for table in whole_groups(batches, "anchor"):
+    for table in whole_groups(batches, "anchor", 3 * PIECE_BYTES):
         (piece,) = table.combine_chunks().to_batches()
-        data, bounds = flattened(piece["content"])
-        anchor_starts, _ = runs(piece["anchor"].to_numpy())
-        order = suffix_arrays(data, np.append(bounds[anchor_starts], len(data)))
+        _, sizes = runs(piece["anchor"].to_numpy())
+        # As in step 1, windows whose anchor occurs only once have nothing to be compared with.
+        rivalled = (sizes > 1).repeat(sizes) | np.asarray(piece["periodic"])
+        alone = piece.filter(~rivalled)
+        windows = np.diff(flattened(alone["content"])[1]) - length + 1
+        yield alone.select([*_TEXT_KEY, "start"]).append_column("windows", pa.array(windows))
+        if rivalled.any():
+            yield _new_windows(piece.filter(rivalled), length)
+
+
+def _new_windows(piece: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    data, bounds = flattened(piece["content"])
+    anchor_starts, _ = runs(piece["anchor"].to_numpy())
+    order = suffix_arrays(data, np.append(bounds[anchor_starts], len(data)))
 
-        starts_window = np.zeros(len(data), bool)
-        starts_window[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
-        order = order[starts_window[order]]
-        new = np.sort(np.minimum.reduceat(order, _kind_starts(data, order, length)))
+    starts_window = np.zeros(len(data), bool)
+    starts_window[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
+    order = order[starts_window[order]]
+    new = np.sort(np.minimum.reduceat(order, _kind_starts(data, order, length)))
 
-        owners = np.searchsorted(bounds, new, side="right") - 1
-        heads, counts = runs(new + owners - np.arange(len(new)))
-        owners = owners[heads]
-        starts = piece["start"].to_numpy()[owners] + new[heads] - bounds[owners]
-        yield _with_keys(piece, owners, start=starts, windows=counts)
+    owners = np.searchsorted(bounds, new, side="right") - 1
+    heads, counts = runs(new + owners - np.arange(len(new)))
+    owners = owners[heads]
+    starts = piece["start"].to_numpy()[owners] + new[heads] - bounds[owners]
+    return _with_keys(piece, owners, start=starts, windows=counts)
 
 
 def _kind_starts(data: bytes, order: np.ndarray, length: int) -> np.ndarray:
@@ -193,7 +225,7 @@ def _cut_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
         data, bounds = flattened(piece["content"])
         repeated = np.zeros(len(data), bool)
         for name, verdict in (("suspects", True), ("new", False)):
-            owners, start, windows, *_ = _unnested(piece[name])
+            owners, start, windows = _unnested(piece[name])
             repeated[ranges(bounds[owners] + start, windows)] = verdict
 
         at = np.flatnonzero(repeated)
