@@ -50,6 +50,9 @@ _FURNITURE_WORDS = frozenset(
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Class names such as "has-sidebar" or "tag-social" do not say what an element is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|is|tag|category)[-_]\S*")
+
 
 class Block(NamedTuple):
     """Text between block boundaries, decoded and with single spaces; part of it is in links."""
@@ -141,7 +144,7 @@ def _described(tag: str, attributes: str) -> Element:
         return Element(tag, tag, tag in _FURNITURE_TAGS)
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)]
+    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names))]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     return Element(tag, " ".join([tag, *words]), furniture)

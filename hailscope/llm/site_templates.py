@@ -1,9 +1,9 @@
 """Telling a site's template from its content, given some of its pages.
 
 Text that is constant in its slot of the wrapper is template, and the slots that vary are content.
-Adverts, teasers and comments vary too. So content is narrowed to the element that holds the bulk of
-it, without lists of links and without what the markup itself marks as furniture. For a single page
-only that second step acts.
+Adverts, teasers and comments vary too. So content is narrowed to the slot that holds the bulk of it
+on a typical page, without lists of links, without texts that rotate from a small stock, and without
+what the markup itself marks as furniture. A single page has no constants, and is only narrowed.
 """
 
 from __future__ import annotations
@@ -18,114 +18,159 @@ from hailscope.llm.tree_matching import Slot, Wrapper
 MIN_WITNESSES = 3
 CONSTANT_SHARE = 0.8
 
-# A slot with more than this share of its text in links is a menu.
-LINK_SHARE = 0.7
+# A slot is a menu if more than this share of its text is in links, or comes from a small stock.
+MENU_SHARE = 0.7
 
-# An element with this share of its parent's varying text is the article's container.
-BULK_SHARE = 0.8
+# The share of its parent's varying text that an element needs to hold the article, and the share
+# that is enough if it has the headline.
+BULK_SHARE = 0.6
+HEADLINED_SHARE = 0.25
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("p pre blockquote ul ol dl li dt dd figure header".split())
 
+# Siblings with one of these bare labels need not be parts of the same thing.
+_LAYOUT = frozenset("div table td tr".split())
+
 
 def main_texts(sources: Sequence[str]) -> list[str]:
     """The main text of each page, by a wrapper induced from all of them."""
     wrapper = Wrapper()
     pages = {html: _Page(html, wrapper) for html in dict.fromkeys(sources)}
-    template = _Template(pages.values())
-    texts = {html: page.main_text(template) for html, page in pages.items()}
+    template = _Template(list(pages.values()))
+    texts = {html: template.main_text(page.tree) for html, page in pages.items()}
     return [texts[html] for html in sources]
 
 
-class _Template:
-    """What the different pages of a cohort have in common."""
-
-    def __init__(self, pages: Iterable[_Page]) -> None:
-        self._witnesses = 0
-        self._pages_with, self._pages_at = Counter(), Counter()
-        self._chars, self._link_chars = Counter(), Counter()
-        for filling in _different_articles(pages):
-            self._witnesses += 1
-            self._pages_with.update(filling)
-            self._pages_at.update({slot for slot, _ in filling})
-            for slot, block in filling:
-                self._chars[slot] += len(block.text)
-                self._link_chars[slot] += block.link_chars
-
-    def recurs(self, slot: Slot, block: Block, witnesses: int = 2) -> bool:
-        """Whether nearly all pages with the slot, and a fair part of the cohort, have this text."""
-        needed = max(witnesses, CONSTANT_SHARE * self._pages_at[slot], self._witnesses / 4)
-        return self._pages_with[slot, block] >= needed
-
-    def is_menu(self, slot: Slot) -> bool:
-        return self._link_chars[slot] > LINK_SHARE * self._chars[slot]
-
-
 class _Page:
     """A page's tree, aligned with the wrapper and then stripped of its furniture."""
 
     def __init__(self, html: str, wrapper: Wrapper) -> None:
-        self._tree, title = parse(html)
-        self._slots = wrapper.align(self._tree)
-        _strip_furniture(self._tree, _length(_blocks(self._tree)))
-        blocks = list(_blocks(self._tree))
-        self.filling = {(self._slots[element], block) for element, block in blocks}
+        self.tree, title = parse(html)
+        self.slots = wrapper.align(self.tree)
+        _strip_furniture(self.tree, _length(_blocks(self.tree)))
+        blocks = list(_blocks(self.tree))
+        self.filling = {(self.slots[element], block) for element, block in blocks}
         self.headings = (title, *(block for element, block in blocks if element.tag in _HEADINGS))
 
-    def main_text(self, template: _Template) -> str:
-        weights: dict[Element, int] = {}
-        self._weigh(self._tree, template, weights)
-        root = self._tree
-        while root.tag != "article" and (inner := self._container_in(root, weights)):
+
+class _Template:
+    """What the different articles of a site have in common, and where they differ."""
+
+    def __init__(self, pages: Sequence[_Page]) -> None:
+        witnesses = _different_articles(pages)
+        self._witnesses = len(witnesses)
+        self._slots = {element: slot for page in pages for element, slot in page.slots.items()}
+        self._pages_with = Counter(filled for page in witnesses for filled in page.filling)
+        self._pages_at = Counter(slot for page in witnesses for slot in dict(page.filling))
+
+        chars, linked, stocked = Counter(), Counter(), Counter()
+        for (slot, block), count in self._pages_with.items():
+            chars[slot] += count * len(block.text)
+            linked[slot] += count * block.link_chars
+            stocked[slot] += count * len(block.text) * (count > 1)
+        self._menus = {s for s in chars if max(linked[s], stocked[s]) > MENU_SHARE * chars[s]}
+
+        self._weights: dict[Element, int] = {}
+        for page in pages:
+            self._weigh(page.tree)
+        totals, present = Counter(), Counter()
+        for page in witnesses:
+            present.update(set(page.slots.values()))
+            for element, slot in page.slots.items():
+                totals[slot] += self._weights.get(element, 0)
+        self._typical = {slot: total / present[slot] for slot, total in totals.items()}
+
+    def main_text(self, root: Element) -> str:
+        """The content of one of the pages."""
+        while root.tag != "article" and (inner := self._container_in(root)):
             root = inner
+        marked = root.tag == "article"
 
         def is_content(element: Element, block: Block) -> bool:
-            slot, marked = self._slots[element], root.tag == "article"
-            if template.recurs(slot, block, MIN_WITNESSES):
+            if self._is_constant(element, block, MIN_WITNESSES):
                 return marked and element.tag == "h1"
-            return marked or element.tag == "h1" or not template.is_menu(slot)
+            return marked or element.tag == "h1" or self._slots[element] not in self._menus
 
-        return " ".join(block.text for place, block in _blocks(root) if is_content(place, block))
+        blocks = _blocks(root, None if marked else self._headline_to_body(root))
+        return " ".join(block.text for element, block in blocks if is_content(element, block))
 
-    def _weigh(self, element: Element, template: _Template, weights: dict[Element, int]) -> int:
-        """The characters below each element that vary and are not in links."""
-        total = 0
+    def _is_constant(self, element: Element, block: Block, witnesses: int) -> bool:
+        """Whether nearly all pages with the slot, and a fair part of the site, have this text."""
+        slot = self._slots[element]
+        needed = max(witnesses, CONSTANT_SHARE * self._pages_at[slot], self._witnesses / 4)
+        return self._pages_with[slot, block] >= needed
+
+    def _weigh(self, element: Element) -> None:
+        """Note for each element the characters below it that vary and are not in links."""
         for child in element.children:
             if isinstance(child, Element):
-                total += self._weigh(child, template, weights)
-            elif not template.recurs(self._slots[element], child):
-                total += len(child.text) - child.link_chars
-        weights[element] = total
-        return total
+                self._weigh(child)
+        self._weights[element] = sum(self._weight(element, child) for child in element.children)
+
+    def _weight(self, parent: Element, child: Element | Block) -> int:
+        if isinstance(child, Element):
+            return self._weights[child]
+        if self._is_constant(parent, child, 2):
+            return 0
+        if parent.tag == "h1":
+            return len(child.text)
+        return 0 if self._slots[parent] in self._menus else len(child.text) - child.link_chars
 
-    def _container_in(self, parent: Element, weights: dict[Element, int]) -> Element | None:
+    def _usual_weight(self, element: Element) -> float:
+        return self._typical.get(self._slots[element]) or self._weights[element]
+
+    def _varying(self, parent: Element) -> list[Element]:
+        return [c for c in parent.children if isinstance(c, Element) and self._weights[c]]
+
+    def _varying_tags(self, element: Element) -> set[str]:
+        return {element.tag}.union(*map(self._varying_tags, self._varying(element)))
+
+    def _container_in(self, parent: Element) -> Element | None:
         """The child that holds the whole article, if one does."""
-        filled = [c for c in parent.children if isinstance(c, Element) and weights[c]]
-        inside = {child: _tags(child) for child in filled if child.tag not in _PROSE}
-        declared = [c for c, tags in inside.items() if "main" in tags or {"article", "h1"} <= tags]
-        best = max(declared or inside, key=weights.get, default=None)
+        filled = self._varying(parent)
+        tags = {child: self._varying_tags(child) for child in filled if child.tag not in _PROSE}
+        total = sum({self._slots[child]: self._usual_weight(child) for child in filled}.values())
+
+        def claim(child: Element) -> tuple[bool, bool, float]:
+            share, inside = self._usual_weight(child) / total, tags[child]
+            declared = "main" in inside or "article" in inside and ("h1" in inside or share > 0.5)
+            return declared, {"h1", "p"} <= inside and share >= HEADLINED_SHARE, share
+
+        best = max(tags, key=claim, default=None)
         others = [child for child in filled if child is not best]
-        if best is None or any(self._slots[other] is self._slots[best] for other in others):
+        if best is None or any(self._belong_together(best, other) for other in others):
             return None
-        if declared or "article" in inside[best] and 2 * weights[best] > weights[parent]:
-            return best
-        loose = weights[parent] > sum(weights[child] for child in filled)
-        prose = loose or any(other not in inside or "h1" in inside[other] for other in others)
-        return None if prose or weights[best] < BULK_SHARE * weights[parent] else best
+        declared, headlined, share = claim(best)
+        loose = self._weights[parent] > sum(self._weights[child] for child in filled)
+        rivalled = loose or any(other not in tags or "h1" in tags[other] for other in others)
+        return best if declared or not rivalled and (headlined or share >= BULK_SHARE) else None
 
+    def _belong_together(self, one: Element, other: Element) -> bool:
+        alike = one.label == other.label and one.label not in _LAYOUT
+        return alike or self._slots[one] is self._slots[other]
 
-def _different_articles(pages: Iterable[_Page]) -> list[set[tuple[Slot, Block]]]:
-    """The pages' fillings, but for versions: pages with the headings and most text of another."""
-    by_headings = defaultdict(list)
-    for page in pages:
-        known = by_headings[page.headings]
-        if not any(2 * _length(page.filling & other) >= _length(page.filling) for other in known):
-            known.append(page.filling)
-    return [filling for known in by_headings.values() for filling in known]
+    def _headline_to_body(self, root: Element) -> list[Element | Block]:
+        """The children from the first to the last that is running text or part of the body."""
+        body = max(self._varying(root), key=self._usual_weight, default=None)
 
+        def is_text(child: Element | Block) -> bool:
+            if isinstance(child, Block) or child.tag in _PROSE or child.tag in ("section", "table"):
+                return True
+            return self._belong_together(child, body) or "h1" in self._varying_tags(child)
 
-def _length(filling: Iterable[tuple[object, Block]]) -> int:
-    return sum(len(block.text) for _, block in filling)
+        kept = [i for i, c in enumerate(root.children) if self._weight(root, c) and is_text(c)]
+        return root.children[kept[0] : kept[-1] + 1] if kept else root.children
+
+
+def _different_articles(pages: Iterable[_Page]) -> list[_Page]:
+    """The pages but for versions, which have the headings and most of the text of another."""
+    by_headings = defaultdict(list)
+    for page in pages:
+        known, half = by_headings[page.headings], _length(page.filling) / 2
+        if all(_length(page.filling & other.filling) < half for other in known):
+            known.append(page)
+    return [page for known in by_headings.values() for page in known]
 
 
 def _strip_furniture(element: Element, page_chars: int, in_article: bool = False) -> None:
@@ -146,17 +191,24 @@ def _mislabelled(element: Element, page_chars: int, in_article: bool) -> bool:
     if "main" in tags or "h1" in tags and (in_article or "article" in tags):
         return True
     share = _length(_blocks(element)) / max(page_chars, 1)
-    return "p" in tags and share > (0.5 if "h1" in tags else 0.9 if element.tag == "form" else 1)
+    return "p" in tags and ("h1" in tags and share > 0.5 or element.tag == "form" and share > 0.9)
 
 
-def _blocks(element: Element) -> Iterator[tuple[Element, Block]]:
-    for child in element.children:
+def _blocks(
+    element: Element, children: Sequence[Element | Block] | None = None
+) -> Iterator[tuple[Element, Block]]:
+    """The text blocks below an element, or below some of its children, each with its parent."""
+    for child in element.children if children is None else children:
         if isinstance(child, Element):
             yield from _blocks(child)
         else:
             yield element, child
 
 
+def _length(blocks: Iterable[tuple[object, Block]]) -> int:
+    return sum(len(block.text) for _, block in blocks)
+
+
 def _tags(element: Element) -> set[str]:
     inner = (_tags(child) for child in element.children if isinstance(child, Element))
     return {element.tag}.union(*inner)

@@ -48,6 +48,18 @@ def marked_page(seed):
         <div class=comment-list><article><p>{prose(seed, 900)}</article></div></main></form>"""
 
 
+def obscured_page(seed, body):
+    """Meaningless class names, rotating adverts, and comments that may outweigh the article."""
+    comments = "".join(
+        f"<div class=q><div>user{n}</div><p>{prose(f'{seed} says {n}', 30)}</div>" for n in range(seed % 5)
+    )
+    teasers = "".join(f"<li><a href=/{n}>{prose(seed + n, 6)}</a>" for n in range(4))
+    return f"""<title>Title {seed}</title><div class="w has-sidebar"><div class=a>{prose(-seed, 12)}</div>
+        <div class=t><h1>Title {seed}</h1></div><div class=b><p>{body[0]}
+        <div class=z>{prose(seed % 3, 20)}</div>{"".join(f"<p>{text}" for text in body[1:])}</div>
+        <div class=k>{comments}</div><div class=s><ul>{teasers}</ul></div></div>"""
+
+
 def pages_of(spark, rows):
     return with_clashes(literal_rows(spark, rows, "page_id long, url string, html string"))
 
@@ -82,6 +94,22 @@ def test_marked_furniture_goes_even_where_it_varies(count):
     assert main_texts(pages) == [article(seed) for seed in range(count)]
 
 
+def test_the_content_slot_is_chosen_for_the_site_and_not_page_by_page():
+    bodies = [["Short."], *map(paragraphs, range(1, 20))]
+    found = main_texts([obscured_page(seed + 4, body) for seed, body in enumerate(bodies)])
+    assert found == [" ".join([f"Title {seed + 4}", *body]) for seed, body in enumerate(bodies)]
+
+
+def test_sections_and_tables_of_an_article_all_stay():
+    def page(seed):
+        first, second, *_ = paragraphs(seed)
+        return f"""<div><section><h2>A{seed}</h2><p>{first}<p>{second}</section>
+            <section><ul><li>B{seed}</ul></section><table><td>C{seed}</table></div>"""
+
+    expected = [" ".join([f"A{n}", *paragraphs(n)[:2], f"B{n} C{n}"]) for n in range(5)]
+    assert main_texts([page(seed) for seed in range(5)]) == expected
+
+
 def test_two_layouts_of_one_site_are_learnt_side_by_side():
     pages = [(marked_page if seed % 3 else unmarked_page)(seed) for seed in range(18)]
     assert main_texts(pages) == [article(seed) for seed in range(18)]
