@@ -3,8 +3,11 @@
 Documents are linked if their fingerprints differ in at most ``radius`` bits, and a group is a
 connected component. No link is missed: the 64 bits are cut into more parts than the radius, so two
 linked fingerprints agree on some of them and meet in a bucket. Only distinct fingerprints are
-compared, a crowded bucket is divided into tiles for separate tasks, and each task returns just a
-spanning forest of what it found.
+compared, and each task returns just a spanning forest of what it found.
+
+A crowded bucket is divided into parts, which are first searched on their own. That already connects
+nearly all of a large group of near copies. Only the fingerprints outside the bucket's largest group
+are then compared with the other parts, since further links within a group would change nothing.
 
 Words are separated by ASCII white space, with A-Z lowered. A text of fewer words than a shingle is
 one shingle. A null, empty or blank text has fingerprint 0 and is linked like any other.
@@ -30,7 +33,7 @@ from hailscope.operators.joins import join_lookup
 
 HASH_SEED = 42
 
-# Buckets above this many fingerprints are cut into parts of that size, and compared part by part.
+# Buckets above this many fingerprints are divided into parts of about that size.
 TILE_SIZE = 2048
 
 _SHINGLES_AT_ONCE = 2**16 - 1
@@ -81,11 +84,17 @@ def with_roots(distinct: DataFrame, radius: int = 4, tile_size: int = TILE_SIZE)
     """Add to checkpointed rows of distinct ``fingerprint`` the smallest connected one, ``root``."""
     if not 0 <= radius < 32:
         raise ValueError(f"The radius must be from 0 to 31 bits, not {radius}")
-    tiles = _tiles(distinct, radius, tile_size).repartition("tile").sortWithinPartitions("tile")
-    links = tiles.mapInArrow(shipped(partial(_spanning_links, radius=radius)), "a long, b long")
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
-    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    entries = _bucket_entries(distinct, bucket_masks(distinct.count(), radius, tile_size))
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
+    crowded = checkpointed(sizes.where("parts > 1"))
+    divided = join_lookup(entries, crowded, ["bucket"], "left").withColumn("part", _part("parts"))
+
+    own_parts = divided.withColumns({"tile": F.xxhash64("bucket", "part"), "asks": F.lit(True)})
+    roots = component_roots(_links(own_parts, radius))
+    if not crowded.isEmpty():
+        members = checkpointed(_rooted(divided.where("parts > 1"), roots))
+        roots = component_roots(_links(_stray_tiles(members, tile_size), radius).union(roots))
+    return _rooted(distinct, roots)
 
 
 def bucket_masks(count: int, radius: int, tile_size: int) -> list[int]:
@@ -103,28 +112,50 @@ def bucket_masks(count: int, radius: int, tile_size: int) -> list[int]:
     return np.array(unions, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """``tile, fingerprint`` such that any two fingerprints of a bucket share a tile."""
-    masks = F.lit(bucket_masks(distinct.count(), radius, tile_size)).cast("array<long>")
+def _bucket_entries(distinct: DataFrame, masks: list[int]) -> DataFrame:
+    masked = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    entries = distinct.withColumn("mask", F.explode(masks)).select(
-        "fingerprint", bucket.alias("bucket")
-    )
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
-    divided = join_lookup(entries, checkpointed(sizes.where("parts > 2")), ["bucket"], "left")
+    return masked.select("fingerprint", bucket.alias("bucket"))
+
+
+def _stray_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Tiles in which those outside their bucket's largest group meet all of the bucket."""
+    stray_parts = F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("stray_parts")
+    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
+    buckets = members.groupBy("bucket", "root").count().groupBy("bucket").agg(largest, stray_parts)
+    open_members = join_lookup(members, checkpointed(buckets.where("stray_parts > 0")), ["bucket"])
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    strays = open_members.where(F.col("root") != F.col("largest"))
+    asking = strays.withColumns({"row": _part("stray_parts"), "asks": F.lit(True)})
+    answering = open_members.withColumns({"row": every("stray_parts"), "asks": F.lit(False)})
+    both = asking.withColumn("part", every("parts")).unionByName(answering)
+    return both.withColumn("tile", F.xxhash64("bucket", "part", "row"))
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), parts)
+
+
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.toDF("fingerprint", "root").hint("merge"), "fingerprint", "left")
+    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+
 
-    own = F.pmod(F.xxhash64("fingerprint"), "parts")
-    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own)
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    paired = divided.withColumn("other", F.explode_outer(others))
-    return paired.select(tile.alias("tile"), "fingerprint")
+def _links(tiles: DataFrame, radius: int) -> DataFrame:
+    """Links that connect each fingerprint that ``asks`` with all close ones of its ``tile``."""
+    dealt = tiles.select("tile", "fingerprint", "asks").repartition("tile")
+    search = shipped(partial(_spanning_links, radius=radius))
+    return dealt.sortWithinPartitions("tile", F.desc("asks")).mapInArrow(search, "a long, b long")
 
 
 def _spanning_links(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, "tile"):
         fingerprints = tiles["fingerprint"].to_numpy()
         starts, lengths = runs(tiles["tile"].to_numpy())
-        ends = (starts + lengths).repeat(lengths)
+        ends = np.where(tiles["asks"].to_numpy(), (starts + lengths).repeat(lengths), 0)
         values, nodes = np.unique(fingerprints, return_inverse=True)
         roots = np.arange(len(values))
         for left, right in close_pairs(fingerprints.view(np.uint64), ends, radius):
