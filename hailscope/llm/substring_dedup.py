@@ -21,14 +21,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailscope.llm.anchors import Passages, passages
+from hailscope.llm.anchors import passages
 from hailscope.llm.batches import (
     PIECE_BYTES,
     flattened,
     pieces,
+    portions,
     ranges,
     runs,
     shipped,
@@ -71,7 +73,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, sort_bytes: int = SORT_BY
         return rows.mapInArrow(shipped(partial(routine, length=length, **settings)), schema)
 
     listing = f"{key}, start long, windows long, anchor long, copy long"
-    suspects = checkpointed(_recurring(mapped(texts, _list_anchors, listing, width=widths[0])))
+    # In a fixed order, a repeated task forms the same batches and sends its rows the same ways.
+    anchors = mapped(texts.sortWithinPartitions("digest"), _list_anchors, listing, width=widths[0])
+    suspects = checkpointed(_recurring(anchors))
     stretch = f"{key}, start long, content binary"
     crowded = _earliest_copies(mapped(_beside(texts, suspects, "inner"), _cut_stretches, stretch))
     sortable = []
@@ -180,16 +184,20 @@ def _excerpts(
 
 def _first_occurrences(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The runs of new windows in passages that come by anchor, and earliest first."""
-    for table in whole_groups(batches, "anchor", 3 * PIECE_BYTES):
+    for table in whole_groups(batches, "anchor", 8 * PIECE_BYTES):
         (piece,) = table.combine_chunks().to_batches()
-        _, sizes = runs(piece["anchor"].to_numpy())
+        starts, counts = runs(piece["anchor"].to_numpy())
+        sizes = pc.binary_length(piece["content"]).to_numpy().astype(np.int64)
         # As in step 1, windows whose anchor occurs only once have nothing to be compared with.
-        rivalled = (sizes > 1).repeat(sizes) | np.asarray(piece["periodic"])
-        alone = piece.filter(~rivalled)
-        windows = np.diff(flattened(alone["content"])[1]) - length + 1
-        yield alone.select([*_TEXT_KEY, "start"]).append_column("windows", pa.array(windows))
-        if rivalled.any():
-            yield _new_windows(piece.filter(rivalled), length)
+        rivalled = (counts > 1) | np.asarray(piece["periodic"])[starts]
+        alone = starts[~rivalled]
+        windows = sizes[alone] - length + 1
+        yield _with_keys(piece, alone, start=piece["start"].take(alone), windows=windows)
+
+        loads = np.add.reduceat(sizes, starts)[rivalled]
+        for part in portions(loads) if loads.size else ():
+            rows = ranges(starts[rivalled][part], counts[rivalled][part])
+            yield _new_windows(piece.take(rows), length)
 
 
 def _new_windows(piece: pa.RecordBatch, length: int) -> pa.RecordBatch:
