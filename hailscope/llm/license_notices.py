@@ -58,4 +58,6 @@ def common_notices(spark: SparkSession) -> DataFrame:
         title = "-".join(_TERMS[term] for term in code.split("-"))
         wordings = (f"CC {code} 4.0", f"Creative Commons {title} 4.0")
         rows += [(f"CC-{code}-4.0", wording) for wording in wordings]
+    listed = sorted({name for name, _ in rows if not name.startswith("LicenseRef")})
+    rows += [(name, f"SPDX-License-Identifier: {name}") for name in listed]
     return literal_rows(spark, rows, "license string, text string")
