@@ -8,9 +8,9 @@ For class ``c``, with discount ``D``::
 ``n`` counts occurrences, ``k`` counts the different words that ``w`` continues, and ``K`` sums
 ``k``. Whatever the two classes do not keep of their ``k`` is pooled in the shared backoff counts.
 
-A class keeps counts only of expressions that are spread so unevenly over the classes' documents
-that chance is an unlikely reason. All other expressions, and so all rare ones, are discounted in
-full and get their probability from the shared counts. They then say nothing for either class,
+The classes keep counts only of expressions that, beyond reasonable chance, are at least twice as
+common in the documents of one. All other expressions, and so all rare ones, are discounted in full
+and get their probability from the shared counts. They then say nothing for either class,
 where separate smoothing would favour the class that happened to see them.
 """
 
@@ -31,6 +31,7 @@ from hailscope.llm.words import Words
 from hailscope.operators.joins import matching
 
 DISCOUNT = 0.75
+MIN_RATIO = 2.0
 
 _CLASSES = (0, 1)
 
@@ -105,13 +106,12 @@ def _word_sums() -> list[Column]:
 
 
 def _evidence(totals: Row) -> Column:
-    """The G statistic of an expression's documents against the classes' shares of all words."""
-    terms = []
-    for c in _CLASSES:
-        share = (totals[f"d{c}"] + 1) / (totals.d0 + totals.d1 + 2)
-        seen = F.col(f"d{c}")
-        terms.append(or_zero(seen * F.log(seen / (share * (F.col("d0") + F.col("d1"))))))
-    return 2 * sum(terms)
+    """The G statistic against the view that no class has ``MIN_RATIO`` times the other's rate."""
+    odds, documents = (totals.d1 + 1) / (totals.d0 + 1), F.col("d0") + F.col("d1")
+    low, high = (F.lit(1 - 1 / (1 + odds * ratio)) for ratio in (1 / MIN_RATIO, MIN_RATIO))
+    share = F.least(F.greatest(F.col("d1") / documents, low), high)
+    terms = ((F.col("d0"), 1 - share), (F.col("d1"), share))
+    return 2 * sum(or_zero(seen * F.log(seen / (part * documents))) for seen, part in terms)
 
 
 def _estimate(kept: pa.Table, vocabulary: pa.Table, totals: Row) -> ModelPair:

@@ -33,6 +33,10 @@ _CALIBRATION_SHARE = 5
 # Evidence counts in proportion up to about this many nats per word, and logarithmically beyond.
 _EVIDENCE_UNIT = 0.02
 
+# While examples are few, the curve stays near this slope and intercept: even odds at one unit.
+_PRIOR_CURVE = (3.0, -3.0)
+_PRIOR_PRECISION = 0.5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -59,14 +63,14 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 10_000,
-    min_evidence: float = 10.83,
+    min_evidence: float = 9.0,
     max_expressions: int = 500_000,
 ) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` marks by ``doc_id`` as ``toxic`` or not.
 
     Of each class, the ``max_per_class`` ids with the lowest hashes are used. ``min_evidence`` and
-    ``max_expressions`` are those of ``kneser_ney.fit_pair``; chance reaches a G of 10.83 once in
-    1,000 times. The curve is fitted with models that lack a fifth of the examples, unless that
+    ``max_expressions`` are those of ``kneser_ney.fit_pair``; a G of 9 is three standard
+    deviations. The curve is fitted with models that lack a fifth of the examples, unless that
     leaves a class empty on either side; the final models learn from all.
     """
     examples = _examples(docs, labels, max_per_class)
@@ -127,16 +131,16 @@ def _sketches(texts: pa.Array) -> pa.Array:
 
 
 def _logistic_fit(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, with Platt's softened targets."""
+    """The most probable slope and intercept, by Newton's method."""
     sizes = np.bincount(labels, minlength=2)
     if not sizes.all():
         return 0.0, 0.0
-    doubt = 1 / (sizes.min() + 2)
-    targets, weights = np.where(labels == 1, 1 - doubt, doubt), 1 / sizes[labels]
-    inputs, line = np.column_stack([evidence, np.ones(len(labels))]), np.zeros(2)
+    weights, line = sizes.min() / sizes[labels], np.array(_PRIOR_CURVE)
+    inputs = np.column_stack([evidence, np.ones(len(labels))])
     for _ in range(100):
         scores = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - scores)))
+        pull = inputs.T @ (weights * (labels - scores)) + _PRIOR_PRECISION * (_PRIOR_CURVE - line)
+        curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs
+        step = np.linalg.solve(curvature + _PRIOR_PRECISION * np.eye(2), pull)
         line += step / max(1.0, np.abs(step).max())
-    return (float(line[0]), float(line[1])) if line[0] > 0 else (0.0, 0.0)
+    return float(line[0]), float(line[1])
