@@ -48,10 +48,12 @@ def portions(sizes: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches in slices that hold about ``PIECE_BYTES`` of the non-null texts in ``column``."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str, piece_bytes: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about ``piece_bytes`` of the non-null texts in ``column``."""
     for batch in filter(len, batches):
-        for rows in portions(pc.binary_length(batch[column]).to_numpy()):
+        for rows in portions(pc.binary_length(batch[column]).to_numpy(), piece_bytes):
             yield batch[rows]
 
 

@@ -38,6 +38,9 @@ from hailscope.sources.files import Storage
 
 MAX_VOCABULARY_BYTES = 256 * 2**20
 
+# Longer pieces have fewer distinct words for their size.
+_PIECE_BYTES = 6 * 2**20
+
 _MASK_DELTA = 0xA282EAD8
 _HEAD_BYTES, _TAIL_BYTES = 12, 4
 
@@ -125,7 +128,7 @@ def _masked_checksum(data: bytes) -> bytes:
 def _write_file(
     batches: Iterable[pa.RecordBatch], folder: str, encoder: Broadcast, ending: bytes
 ) -> Iterator[pa.RecordBatch]:
-    remaining = pieces(batches, "content")
+    remaining = pieces(batches, "content", _PIECE_BYTES)
     if (first := next(remaining, None)) is None:
         return
     system, root = FileSystem.from_uri(folder)

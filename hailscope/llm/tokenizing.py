@@ -6,17 +6,21 @@ import json
 import os
 import re
 import string
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from hailscope.llm.batches import flattened
+from hailscope.llm.batches import flattened, portions
 
 CACHE_BYTES = 128 * 2**20
 
 _ENTRY_BYTES = 120
-_WORDS_AT_ONCE = 2048
+_WORDS_PER_SEQUENCE = 64
+_BYTES_AT_ONCE = 2**16
 
 _UNKNOWN, _SPACE, _BREAK, _ALPHANUMERIC, _PUNCTUATION, _VISIBLE = range(6)
 
@@ -63,7 +67,12 @@ class TextEncoder:
         self._added = [re.escape(token["content"].encode()) for token in settings["added_tokens"]]
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
-        self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
+
+        # A byte-level token has one character for each byte that it stands for.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+        self.dtype = np.dtype("<u2" if max(sizes) < 2**16 else "<u4")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each UTF-8 text, as consecutive numbers of ``dtype``."""
@@ -79,7 +88,7 @@ class TextEncoder:
         distinct = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.large_binary())
         ids, word_bounds = flattened(distinct.take(coded.indices))
         edges = word_bounds[np.searchsorted(offsets, bounds)].tolist()
-        return [ids[start:end] for start, end in zip(edges, edges[1:], strict=False)]
+        return [ids[start:end] for start, end in pairwise(edges)]
 
     def _word_starts(self, data: bytes) -> np.ndarray:
         kinds = np.frombuffer(b"\0" + data.translate(_KINDS) + b"\0\0", np.uint8)
@@ -91,34 +100,46 @@ class TextEncoder:
         return cuts
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids = list(map(self._cache.get, words))
-        missing = [number for number, known in enumerate(ids) if known is None]
-        for start in range(0, len(missing), _WORDS_AT_ONCE):
-            numbers = missing[start : start + _WORDS_AT_ONCE]
-            unknown = [words[number].decode(errors="replace") for number in numbers]
-            encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            for number, encoding in zip(numbers, encodings, strict=True):
-                ids[number] = np.array(encoding.ids, self.dtype).tobytes()
-                self._remember(words[number], ids[number])
-        return ids
-
-    def _remember(self, word: bytes, ids: bytes) -> None:
-        self._cached_bytes += len(word) + len(ids) + _ENTRY_BYTES
-        self._cache[word] = ids
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
+        known = list(map(self._cache.get, words))
+        missing = [word for word, ids in zip(words, known, strict=True) if ids is None]
+        sizes = np.fromiter(map(len, missing), np.int64)
+        parts = (self._encoded(missing[part]) for part in portions(sizes, _BYTES_AT_ONCE))
+        found = list(chain.from_iterable(parts))
+        self._cache.update(zip(missing, found, strict=True))
+        self._cached_bytes += sizes.sum() + sum(map(len, found)) + _ENTRY_BYTES * len(found)
+        fresh = iter(found)
+        return [next(fresh) if ids is None else ids for ids in known]
+
+    def _encoded(self, words: list[bytes]) -> list[bytes]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        texts = [word.decode(errors="replace") for word in words]
+        if not self._by_word:
+            return [np.array(one.ids, self.dtype).tobytes() for one in encode(texts)]
+        # A call costs the library as much as a word does, so words go in as sequences.
+        step = _WORDS_PER_SEQUENCE
+        sequences = [texts[start : start + step] for start in range(0, len(texts), step)]
+        encodings = encode(sequences, is_pretokenized=True)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), self.dtype)
+        word_ends = np.cumsum([0, *map(len, map(str.encode, texts))])
+        edges = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, side="right")
+        data = ids.tobytes()
+        return [data[start:end] for start, end in pairwise((edges * ids.itemsize).tolist())]
 
 
 def _words_are_independent(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     reaching = ("lstrip", "rstrip", "single_word")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and not settings["normalizer"]
-        and not settings["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token[option] for token in settings["added_tokens"] for option in reaching)
     )
