@@ -111,12 +111,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFra
     )
     texts = docs.select("doc_id", text_bytes().alias("content"))
     chosen = join_lookup(texts, checkpointed(ordinary.union(toxic)), ["doc_id"])
-    one_text = F.min("content").alias("content")
-    by_id = chosen.groupBy("doc_id", "label").agg(one_text)
+    by_id = chosen.groupBy("doc_id", "label").agg(F.min("content").alias("content"))
     sketched = by_id.withColumn("sketch", per_text(_sketches, F.col("content"), "long"))
-    unlike = sketched.groupBy("sketch", "label").agg(one_text)
+    any_one = F.min_by(F.struct("label", "content"), F.xxhash64("doc_id")).alias("example")
     aside = F.pmod(F.xxhash64("sketch"), F.lit(_CALIBRATION_SHARE)) == 0
-    return checkpointed(unlike.select("label", "content", aside.alias("aside")))
+    unlike = sketched.groupBy("sketch").agg(any_one)
+    return checkpointed(unlike.select("example.*", aside.alias("aside")))
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
