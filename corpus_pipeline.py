@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that its predecessor kept and the folder of input
 tables. ``run`` stores each result as Parquet in shared storage before the next stage reads it, so
-a lost executor never repeats an earlier stage.
+neither a lost executor nor a restart repeats a finished stage.
 
 Null texts count as empty, and rows may repeat or lack an id. All stages but the last return the
 columns that they are given, whatever their names, and an empty table stays empty.
@@ -10,11 +10,15 @@ columns that they are given, whatever their names, and an empty table stays empt
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hailscope.llm import decontamination, mixing, sharding, simhash, toxicity
 from hailscope.llm.queries import LAYOUT, MIXTURE, read_table, toxicity_model
 from hailscope.runtime import scratch_dir
+from hailscope.session import build_session
+from hailscope.sources.table import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +56,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Results go to ``output``, or to shared scratch space."""
+    """Apply all stages to ``documents``, and publish each result under its stage's name.
+
+    Results go to ``output``, or to a new folder in shared scratch space. Stages that are already
+    published in ``output`` are not run again.
+    """
     folder = output or scratch_dir(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = Table(spark, f"{folder}/{name}")
+        docs = result.read() if result.exists else result.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where results go")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output).groupBy("shard").sum("size").show()

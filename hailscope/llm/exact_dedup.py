@@ -3,7 +3,7 @@
 A text is cut where its own content says so, each distinct chunk gets a short identifier, and the
 text's recipe is the ordered list of these. Identifiers are verified: chunks that share one are
 compared byte by byte. So two texts are equal exactly if their recipes are, and only recipes are
-grouped and joined. Text crosses the network once, as chunks that each task has already deduplicated.
+grouped and joined. Text crosses the network once, as chunks that each task has deduplicated.
 """
 
 from __future__ import annotations

@@ -85,7 +85,8 @@ def fit_pair(examples: DataFrame, min_evidence: float, max_expressions: int) ->
 
     weighed = counts.withColumn("evidence", _evidence(totals))
     telling = weighed.where(F.col("evidence") >= min_evidence)
-    kept = checkpointed(telling.orderBy(F.desc("evidence"), "before", "word").limit(max_expressions))
+    strongest_first = telling.orderBy(F.desc("evidence"), "before", "word")
+    kept = checkpointed(strongest_first.limit(max_expressions))
     involved = kept.select(F.explode(F.array_compact(F.array("before", "word"))).alias("word"))
     vocabulary = matching(counts, involved).groupBy("word").agg(*_word_sums())
     return _estimate(kept.orderBy("before", "word").toArrow(), vocabulary.toArrow(), totals)
@@ -120,7 +121,8 @@ def _estimate(kept: pa.Table, vocabulary: pa.Table, totals: Row) -> ModelPair:
     occurrences, continuations = (_by_class(vocabulary, count)[order] for count in "nk")
     singles, pairs = kept.filter(kept["before"].is_null()), kept.drop_null()
 
-    own = np.maximum(continuations - DISCOUNT, 0) * np.isin(words, _hashes(singles, "word"))[:, None]
+    telling = np.isin(words, _hashes(singles, "word"))
+    own = np.maximum(continuations - DISCOUNT, 0) * telling[:, None]
     all_continuations = np.maximum([totals.k0, totals.k1], 1)
     leftover = 1 - own.sum(axis=0) / all_continuations
     # One is added for every word that was seen, and once more for all that were not.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -123,14 +124,11 @@ def _verified(
         .agg(F.collect_list(match).alias("held"))
     )
 
-    def beaten(one: Column) -> Column:
-        return F.exists(
-            "held",
-            lambda other: (other.containment > one.containment)
-            & ((other.license == one.license) | (F.size(F.array_except(one.found, other.found)) < 1)),
-        )
+    def beats(other: Column, one: Column) -> Column:
+        explained = F.size(F.array_except(one.found, other.found)) == 0
+        return (other.containment > one.containment) & ((other.license == one.license) | explained)
 
-    best = F.filter("held", lambda one: ~beaten(one))
+    best = F.filter("held", lambda one: ~F.exists("held", lambda other: beats(other, one)))
     listed = F.sort_array(F.array_distinct(F.transform(best, lambda one: one.dropFields("found"))))
     return held.where(F.size("held") > 0).select("digest", listed.alias("matches"))
 
@@ -162,7 +160,7 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text()), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _shingles(combine) -> Column:
+def _shingles(combine: Callable[..., Column]) -> Column:
     """``combine`` applied to each run of ``SHINGLE_WORDS`` in the column ``words``."""
     words, last = F.col("words"), F.size("words") - SHINGLE_WORDS
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())

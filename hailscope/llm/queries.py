@@ -135,6 +135,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+QUERIES = (
+    page_main_text,
+    chunk_recipe_dedup,
+    best_fit_shards,
+    token_record_export,
+    benchmark_contamination,
+    source_mix,
+    toxicity_scores,
+    license_scan,
+    repeated_substring_removal,
+    simhash_groups,
+)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents. A third of the ids is held out, to measure it by."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())

@@ -77,7 +77,7 @@ def shard_documents(docs: DataFrame, layout: Layout) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a folder ``shard=N`` per shard into the new folder ``path``, its files in slot order."""
+    """Write a folder ``shard=N`` per shard, with files in slot order, into the new ``path``."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 from hailscope.llm.dom import Block, Element, parse
-from hailscope.llm.tree_matching import Slot, Wrapper
+from hailscope.llm.tree_matching import Wrapper
 
 # A text is constant if this many different pages, and this share of those with the slot, have it.
 MIN_WITNESSES = 3

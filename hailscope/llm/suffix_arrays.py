@@ -21,7 +21,7 @@ from hailscope.llm.batches import ranges, runs
 
 
 def suffix_arrays(data: bytes, bounds: np.ndarray) -> np.ndarray:
-    """For each text ``data[bounds[i]:bounds[i + 1]]``, its positions in the order of its suffixes."""
+    """For each text ``data[bounds[i]:bounds[i + 1]]``, its positions in suffix order."""
     # A sentinel below all bytes stands before each text, and after the last.
     symbols = np.insert(np.frombuffer(data, np.uint8).astype(np.int16) + 1, bounds, 0)
     sentinels = bounds + np.arange(len(bounds))
@@ -91,7 +91,7 @@ class _Grouping:
             self._promote(smaller, lengths)
 
     def _promote(self, suffixes: np.ndarray, appended: np.ndarray) -> None:
-        """Move suffixes to the top of their groups, as new groups by the number of prefixes added."""
+        """Move suffixes to the top of their groups, regrouped by how many prefixes they got."""
         groups = self._group_of[suffixes]
         among_others = (self._size_of[groups] > 1).nonzero()[0]
         if not among_others.size:

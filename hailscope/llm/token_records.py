@@ -15,6 +15,7 @@ repeated task can neither damage nor double a record.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -125,13 +126,17 @@ def _masked_checksum(data: bytes) -> bytes:
     return struct.pack("<I", ((checksum >> 15 | checksum << 17) + _MASK_DELTA) & 0xFFFFFFFF)
 
 
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def _write_file(
     batches: Iterable[pa.RecordBatch], folder: str, encoder: Broadcast, ending: bytes
 ) -> Iterator[pa.RecordBatch]:
     remaining = pieces(batches, "content", _PIECE_BYTES)
     if (first := next(remaining, None)) is None:
         return
-    system, root = FileSystem.from_uri(folder)
+    system, root = _file_system(folder)
     system.create_dir(root)
     part = TaskContext.get().partitionId()
     name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}.uint{8 * len(ending)}.rec"
@@ -158,7 +163,7 @@ def _write_file(
 def _read_entries(
     batches: Iterable[pa.RecordBatch], folder: str, as_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(folder)
+    system, root = _file_system(folder)
     for batch in batches:
         for rows in portions(batch["length"].to_numpy()):
             entries = batch[rows]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 from unittest.mock import patch
 
 import numpy as np
@@ -27,7 +28,7 @@ ITEMS = [
 def test_words_follow_their_pattern(texts):
     encoded = [text.encode() for text in texts]
     words = Words(encoded)
-    found = [[words.phrase(at, 1) for at in range(a, b)] for a, b in zip(words.first, words.first[1:])]
+    found = [[words.phrase(at, 1) for at in range(*span)] for span in pairwise(words.first)]
     assert found == [re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower()) for t in encoded]
     every = [word for text in found for word in text]
     assert len(set(every)) == len(set(words.hashes())) == len(set(zip(every, words.hashes())))
@@ -37,7 +38,7 @@ def test_words_follow_their_pattern(texts):
 @pytest.mark.parametrize("length", [1, 2, 3, 4, 7, 10])
 def test_the_search_finds_exactly_the_occurrences(length, colliding):
     chance = np.random.default_rng(length)
-    texts = [chance.choice([b"a", b"b", b"cc", b"d"], size).tolist() for size in (0, 3, 900, 11, 400)]
+    texts = [chance.choice([b"a", b"b", b"cc", b"d"], n).tolist() for n in (0, 3, 900, 11, 400)]
     windows = {
         (number, range(at, at + length), b" ".join(text[at : at + length]))
         for number, text in enumerate(texts)

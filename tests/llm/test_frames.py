@@ -19,7 +19,7 @@ def test_a_salted_join_spreads_identical_rows_and_loses_none(spark, set_option):
     rows = numbered(spark.range(9000).select(F.least("id", F.lit(5)).alias("key")))
     groups = spark.range(1, 7).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     joined = join_salted(rows, groups, "key", "left")
-    assert tuples(joined, "key", "value") == tuples(rows.join(groups, "key", "left"), "key", "value")
+    assert tuples(joined) == tuples(rows.join(groups, "key", "left"))
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert per_task.agg(F.max("count")).first()[0] < 9000 / 5
 

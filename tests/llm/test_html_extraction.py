@@ -51,10 +51,12 @@ def marked_page(seed):
 def obscured_page(seed, body):
     """Meaningless class names, rotating adverts, and comments that may outweigh the article."""
     comments = "".join(
-        f"<div class=q><div>user{n}</div><p>{prose(f'{seed} says {n}', 30)}</div>" for n in range(seed % 5)
+        f"<div class=q><div>user{n}</div><p>{prose(f'{seed} says {n}', 30)}</div>"
+        for n in range(seed % 5)
     )
     teasers = "".join(f"<li><a href=/{n}>{prose(seed + n, 6)}</a>" for n in range(4))
-    return f"""<title>Title {seed}</title><div class="w has-sidebar"><div class=a>{prose(-seed, 12)}</div>
+    return f"""<title>Title {seed}</title><div class="w has-sidebar">
+        <div class=a>{prose(-seed, 12)}</div>
         <div class=t><h1>Title {seed}</h1></div><div class=b><p>{body[0]}
         <div class=z>{prose(seed % 3, 20)}</div>{"".join(f"<p>{text}" for text in body[1:])}</div>
         <div class=k>{comments}</div><div class=s><ul>{teasers}</ul></div></div>"""

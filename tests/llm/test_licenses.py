@@ -41,7 +41,7 @@ def test_the_query_finds_what_comparing_with_every_template_finds(spark, sample_
 def test_edited_passages_of_any_length_are_retrieved_at_any_offset(spark):
     chance = random.Random(4)
     # Made-up license texts.
-    wordings = {f"L{n}": [f"term{n}x{i}" for i in range(n)] for n in (3, 4, 5, 6, 7, 9, 20, 60, 400)}
+    wordings = {f"L{n}": [f"w{n}x{i}" for i in range(n)] for n in (3, 4, 5, 6, 7, 9, 20, 60, 400)}
     rows = []
     for words in list(wordings.values()) * 24:
         edited = ["other" if chance.random() < 0.06 else word for word in words]

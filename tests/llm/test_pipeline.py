@@ -3,8 +3,12 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from hailscope.llm.__main__ import main
+from hailscope.sources.table import load
 from tests.comparing import tuples
+from tests.event_log import UNSCALABLE_OPERATORS, recorded
 from tests.llm.made_up import documents, insulting, odd_rows, prose, write_tables
+from tests.stopping import Stopped, stop_before_commit
 
 TOXIC, LEAKED, COPIES = set(range(0, 240, 4)), {301}, {302, 303}
 
@@ -19,9 +23,13 @@ def tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("corpus"), docs, [(1, question)], labels)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
+def test_stages_act_in_turn_and_resume_after_a_stop(spark, tables, tmp_path):
+    with stop_before_commit(3), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, tables, str(tmp_path))
     shards = corpus_pipeline.run(spark, tables, str(tmp_path))
-    stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
+    assert len(list(tmp_path.glob("toxicity/v*"))) == 1
+
+    stored = [load(spark, str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.columns == ["doc_id", "text", "source"] for stage in stored[:-1])
     civil, unique, clean, mixed, _ = ([key for (key,) in tuples(s, "doc_id")] for s in stored)
     assert civil == sorted({*range(240), *range(300, 304)} - TOXIC)
@@ -43,3 +51,12 @@ def test_every_stage_takes_odd_and_empty_input(spark, tables, name, rows):
     kept = tuples(result, "doc_id", "text", "source")
     assert set(kept) <= set(rows)
     assert len(kept) >= len(rows) / 2
+
+
+@pytest.mark.parametrize("name", ["chunk_recipe_dedup", "source_mix", "license_scan"])
+def test_native_queries_run_from_the_command_line_without_python(spark, tables, tmp_path, name):
+    with recorded(spark, tmp_path) as work:
+        main([name, "--data", tables, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 244
+    operators = " ".join(node["nodeName"] for node in work.operators())
+    assert not [n for n in ("Python", "Arrow", "Pandas", *UNSCALABLE_OPERATORS) if n in operators]

@@ -31,7 +31,7 @@ def model(spark):
 
 def textbook_models(classes):
     """The probabilities of both models when every expression keeps its own counts."""
-    pairs = [Counter(pair for text in texts for pair in pairwise(text.split())) for texts in classes]
+    pairs = [Counter(two for text in texts for two in pairwise(text.split())) for texts in classes]
     words = [Counter(" ".join(texts).split()) for texts in classes]
     continued = [Counter(word for _, word in counts) for counts in pairs]
     vocabulary = {*words[0], *words[1], "unseen"}
