@@ -54,7 +54,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Override a setting for some actions. Where threads overlap, the last to finish restores it."""
+    """Override a setting for some actions. Of overlapping threads, the last restores it."""
     with _overriding:
         _overridden.setdefault((spark, name), []).append(spark.conf.get(name, None))
         spark.conf.set(name, value)

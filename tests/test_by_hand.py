@@ -74,7 +74,8 @@ def test_pair_grid(run, finite):
             ranges = [(named[axis].min(), named[axis].max()) for axis in (x, y)]
             cells = np.histogram2d(rows[x], rows[y], 50, ranges)[0]
             expected |= {(name, x, y, i, j): cells[i, j] for i, j in np.argwhere(cells)}
-    assert run("pair_grid", "zone_name", "x_name", "y_name", "x_bin", "y_bin").n.to_dict() == expected
+    grid = run("pair_grid", "zone_name", "x_name", "y_name", "x_bin", "y_bin")
+    assert grid.n.to_dict() == expected
 
 
 def test_zone_density(run, finite):
@@ -92,7 +93,8 @@ def test_zone_density(run, finite):
 
 def test_null_profile(run, trips):
     expected = trips.drop(columns=["trip_duration", "zone_name"]).isna().sum().to_dict()
-    dated = dict.fromkeys(("hour_of_day", "day_of_week", "request_date"), expected["request_datetime"])
+    fields = ("hour_of_day", "day_of_week", "request_date")
+    dated = dict.fromkeys(fields, expected["request_datetime"])
     profile = run("null_profile", "column_name")
     assert profile.missing.to_dict() == expected | dated | {"weekend": 0}
     assert set(profile.total_rows) == {len(trips)}
@@ -100,9 +102,10 @@ def test_null_profile(run, trips):
 
 def test_previews(run, trips, clean):
     core = list(CORE_TRIP_COLUMNS)
-    narrow, wide = (run(name, "stage", "position") for name in ("preview_rows", "full_width_previews"))
+    narrow, wide = (run(q, "stage", "position") for q in ("preview_rows", "full_width_previews"))
     cases = [(narrow, "raw", trips, 5), (narrow, "clean", clean, 5), (wide, "clean", clean, 1)]
-    for shown, stage, rows, count in [*cases, (wide, "trips", trips, 5), (wide, "joined", trips, 5)]:
+    cases += [(wide, "trips", trips, 5), (wide, "joined", trips, 5)]
+    for shown, stage, rows, count in cases:
         expected = rows.sort_values(core).head(count)
         assert list(shown.loc[stage].request_datetime) == list(expected.request_datetime)
         assert_allclose(shown.loc[stage, core[1:]], expected[core[1:]])
@@ -147,7 +150,7 @@ def test_normality(run, hourly):
 def test_weekends_against_weekdays(run, hourly):
     tested = run("weekend_weekday_test", "locationid")
     for zone, days in hourly.drop(columns=9).resample("D").sum().items():
-        free, working = (days[(days.index.weekday > 4) == flag].to_numpy() for flag in (True, False))
+        free, working = days.values[days.index.weekday > 4], days.values[days.index.weekday < 5]
         u = ((np.sign(free[:, None] - working) + 1) / 2).sum()
         # The variance of a rank sum when 16 of the 60 ranks are drawn without replacement.
         z = (u - 352 - np.sign(u - 352) / 2) / math.sqrt(16 * 44 / 60 * days.rank().var())
@@ -193,7 +196,8 @@ def test_decomposition(run, hourly):
         trend = np.pad(smooth, 84, constant_values=np.nan)
         cycle = (demand - trend).groupby(np.arange(1440) % 168).mean()
         seasonal = np.resize(cycle - cycle.mean(), 1440)
-        assert_allclose(parts.loc[zone].T, [demand, trend, seasonal, demand - trend - seasonal], **CLOSE)
+        expected = [demand, trend, seasonal, demand - trend - seasonal]
+        assert_allclose(parts.loc[zone].T, expected, **CLOSE)
 
 
 def test_lag_features(run, hourly):
@@ -207,8 +211,8 @@ def test_lag_features(run, hourly):
 
 def test_weather_features(spark, zones):
     def reading(number, clock, degrees, borough="North"):
-        moment = at(f"2024-01-01 {clock}")
-        return {"reading_id": number, "borough": borough, "observed_at": moment, "temperature_c": degrees}
+        values = {"observed_at": at(f"2024-01-01 {clock}"), "temperature_c": degrees}
+        return {"reading_id": number, "borough": borough, **values}
 
     rows = [reading(1, "01:00", 5.0), reading(2, "01:00", 6.0), reading(3, "05:20", NAN)]
     readings = frame(spark, [*rows, reading(4, "00:00", 9.0, "north")], schemas.WEATHER)
@@ -239,7 +243,8 @@ def test_holiday_and_event_effects(spark):
     events = frame(spark, [listing(10, 1, 50), listing(44, 2, 50)], schemas.EVENTS)
     holidays = frame(spark, [{"holiday_date": START.date()}] * 2, schemas.HOLIDAYS)
     period = Period(START.date(), date(2024, 1, 4))
-    assert tuples(effects.calendar_uplift(series_frame(spark, {1: counts}), holidays, events, period)) == [
+    series = series_frame(spark, {1: counts})
+    assert tuples(effects.calendar_uplift(series, holidays, events, period)) == [
         (1, "both", 1, 3, 4.0, 0.75),
         (1, "event", 2, 24, 8.0, 3.0),
         (1, "holiday", 23, 23, 92.0, 0.25),
@@ -286,7 +291,7 @@ def test_rides_under_way(spark, zones):
     spans = [("01:30", 9000), ("01:40", 600), ("01:50", 600), ("03:15", 60), ("05:00", 0)]
     rides = [trip(pickup_datetime=at(f"2024-03-10 {clock}"), trip_time=s) for clock, s in spans]
     found = tuples(supply.rides_under_way(frame(spark, rides, schemas.TRIPS), zones))
-    assert [(hour.hour, peak, f"{moment:%H:%M}", mean) for _, hour, peak, moment, mean in found] == [
+    assert [(hour.hour, peak, f"{time:%H:%M}", mean) for _, hour, peak, time, mean in found] == [
         (1, 2, "01:40", pytest.approx(50 / 60)),
         (2, 1, "02:00", 1.0),
         (3, 2, "03:15", pytest.approx(61 / 60)),

@@ -53,12 +53,13 @@ def results(spark, demand, output):
     series = series_frame(spark, dict(enumerate(demand)))
     context = {name: F.lit(0.0) for name in next_hour.ALL_FEATURES} | {"holiday": F.lit(False)}
     features = next_hour.demand_features(series.withColumns(context))
+    folds = PERIOD.last_weeks(2)
     runs = {
         "boosted": partial(forecasts.boosted_forecast, features, TRAINING, output),
         "arima": partial(forecasts.arima_forecast, series, TRAINING, output),
         "week ahead": partial(week_ahead.forecast_week, series, START + timedelta(TRAINING.days)),
         "ranges": partial(forecasts.interval_forecast, series, TRAINING.end, output),
-        "chosen": lambda: forecasts.select_model(series, PERIOD.last_weeks(2), output).where("chosen"),
+        "chosen": lambda: forecasts.select_model(series, folds, output).where("chosen"),
     }
     return dict(zip(runs, concurrently(spark, runs.values()), strict=True))
 

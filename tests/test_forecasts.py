@@ -253,7 +253,8 @@ def test_importance_sees_holidays_whether_or_not_they_resemble_weekends(spark, w
 
 def test_a_saved_model_scores_a_later_month_and_the_hour_after_it(learnt, demand):
     scored, january = learnt[queries.saved_model_scoring], 31 * 24
-    forecast, trips, actual = matrix(scored, "forecast"), matrix(scored, "trips"), demand[:, january:]
+    forecast, trips = matrix(scored, "forecast"), matrix(scored, "trips")
+    actual = demand[:, january:]
     assert (trips[:, :-1] == actual).all() and np.isnan(trips[:, -1]).all()
     assert np.isfinite(forecast).all() and (forecast >= 0).all()
     error = rmse(forecast[:, :-1], actual)
@@ -274,7 +275,7 @@ def test_scoring_again_changes_neither_model_nor_rows(spark, learnt, sample_tabl
     assert model_files() == saved
 
 
-def test_scoring_refuses_a_missing_model_column_or_history(spark, learnt, odd_tables, output, tmp_path):
+def test_scoring_needs_its_model_columns_and_history(spark, learnt, odd_tables, output, tmp_path):
     data = shutil.copytree(odd_tables, tmp_path / "data")
     study, model, hour = Study(spark, str(data)), f"{output}/demand_model", at("2024-02-02")
     with pytest.raises(FileNotFoundError):

@@ -47,7 +47,8 @@ def test_an_ingested_table_reads_as_its_trips_and_skips_other_months(spark, odd_
     data = str(shutil.copytree(odd_tables, tmp_path / "data"))
     for _ in range(2):
         queries["trip_ingest"](spark, data, output_dir=data)
-    assert read_trips(spark, f"{data}/trips").count() == queries["union_months"](spark, data).count()
+    ingested = read_trips(spark, f"{data}/trips")
+    assert ingested.count() == queries["union_months"](spark, data).count()
 
     for name in ("filter_month", "trip_slice_export"):
         (tmp_path / name).mkdir()
@@ -84,7 +85,7 @@ def test_each_monthly_file_counts_once_despite_stops(spark, monthly_files, open_
     assert tuples(open_table().read()) == [(JAN_8, 1, 3, 2), (FEB_2, 999, 1, 1)]
 
 
-def test_a_changed_file_of_equal_size_is_not_mistaken_for_a_repeat(spark, monthly_files, open_table):
+def test_a_changed_file_of_equal_size_is_refused(spark, monthly_files, open_table):
     demand.merge_monthly_file(spark, monthly_files[0], open_table())
     size = Path(monthly_files[0]).stat().st_size
     write(Path(monthly_files[0]), [trip(), trip(), trip(None), trip("2023-12-30", None)])
