@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
+from hailscope.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
 from hailscope.models.history import DAY_PRIOR_TRIPS, before
 from hailscope.operators.tasks import per_zone, shipped
 from hailscope.period import Period
 
-SEASONS = (1, clock.HOURS_PER_DAY, clock.HOURS_PER_WEEK)
+SEASONS = (1, HOURS_PER_DAY, HOURS_PER_WEEK)
 MAX_STEPS = 60
 
 # A day whose total is this many times above or below the present one may end a regime.
@@ -109,11 +110,11 @@ def _fit_zone(counts: np.ndarray, training_hours: int, max_steps: int) -> pd.Dat
 
 def _select_span(known: np.ndarray, max_steps: int) -> _Fit:
     whole = _select_orders(known, 0, max_steps)
-    totals = known.reshape(-1, clock.HOURS_PER_DAY).sum(axis=1) + DAY_PRIOR_TRIPS
+    totals = known.reshape(-1, HOURS_PER_DAY).sum(axis=1) + DAY_PRIOR_TRIPS
     unlike = np.abs(np.log(totals / np.median(totals[-3:]))) > np.log(REGIME_RATIO)
     if not unlike[:-2].any():
         return whole
-    start = (np.flatnonzero(unlike[:-2])[-1] + 1) * clock.HOURS_PER_DAY
+    start = (np.flatnonzero(unlike[:-2])[-1] + 1) * HOURS_PER_DAY
     recent = _select_orders(known, start, max_steps)
     hours = len(known) - start - recent.lead_in
     better = recent.criterion(known, hours) <= REGIME_ERROR_SHARE * whole.criterion(known, hours)
