@@ -33,6 +33,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def middle(a: Column, b: Column, c: Column) -> Column:
+    """The median of three values."""
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division by a positive number, rounded down and exact for every 64-bit value."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")

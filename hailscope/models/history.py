@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
-from hailscope.functions.numeric import or_zero
+from hailscope.functions.numeric import middle, or_zero
 from hailscope.operators.tasks import spread
 
 # The standard deviation of the bell curve that weighs the log-ratio of two days' totals. A day
@@ -48,17 +48,30 @@ def with_usual_levels(
     held few trips, they are drawn toward that hour on any day, and that toward the zone's mean.
     """
     same_day = Window.partitionBy("locationid", F.to_date("hour_start"))
-    same_hour = Window.partitionBy("locationid", F.hour("hour_start")).orderBy("hour_start")
-    last = [F.lag("day_total", days).over(same_hour) for days in (1, 2, 3)]
-    a, b, c = (F.coalesce(total, last[0]) for total in last)
-    day = F.struct(F.col("trips").alias("seen"), "day_total", free_day.alias("was_free"))
-    earlier_days = (
+    day = F.struct("hour_start", "day_total", free_day.alias("free"), F.struct("*").alias("row"))
+    same_hours = (
         spread(series, "locationid")
         .withColumn("day_total", F.sum("trips").over(same_day))
-        .withColumn("present", F.greatest(F.least(a, b), F.least(F.greatest(a, b), c)))
-        .withColumn("days", F.collect_list(day).over(same_hour.rowsBetween(-memory_days, -1)))
-        .select(*series.columns, "present", F.inline_outer("days"))
-        .withColumn("weight", likeness(F.col("day_total"), F.col("present"), width))
+        .groupBy("locationid", F.hour("hour_start"))
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+    )
+
+    # Pairs of a day and an earlier one only point into that list, so nothing is copied for them.
+    number = F.col("number")
+    a, b, c = (F.get("days", F.greatest(number - ago, F.lit(0)))["day_total"] for ago in (1, 2, 3))
+    remembered = F.sequence(F.greatest(number - memory_days, F.lit(-1)), number - 1)
+    pairs = (
+        same_hours.select("days", F.posexplode("days").alias("number", "day"))
+        .withColumn("present", middle(a, b, c))
+        .withColumn("earlier", F.explode(remembered))
+    )
+    earlier = F.get("days", "earlier")
+    earlier_days = pairs.select(
+        *(F.col("day.row")[name].alias(name) for name in series.columns),
+        earlier["row"]["trips"].alias("seen"),
+        earlier["day_total"].alias("day_total"),
+        earlier["free"].alias("was_free"),
+        likeness(earlier["day_total"], F.col("present"), width).alias("weight"),
     )
 
     def total(value: Column | int, days: Column) -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from hailscope.models.history import before
 from hailscope.operators.joins import with_totals
 from hailscope.operators.quantiles import quantiles
+from hailscope.operators.series import zone_timeline
 
 LEVELS_PER_DOUBLING = 2
+RECENT_HOURS = 72
 
 _MIN_FORECAST = 0.01
 
@@ -21,14 +23,19 @@ def with_interval(
 ) -> DataFrame:
     """The hours from the cutoff on, with ``low`` and ``high`` quantiles of demand in whole trips.
 
-    Misses before the cutoff are divided by the square root of their forecast and grouped by its
-    level, because small counts are skewed and large ones are not. Each later hour takes the
-    quantiles of the nearest level with at least ``min_hours`` behind it, since fewer say little
-    about the tails. If no level has that many, it takes those of the nearest level.
+    Misses before the cutoff are divided by the square root of their forecast, and further where
+    the zone's recent misses were larger than that. They are grouped by the level of the forecast,
+    because small counts are skewed and large ones are not. Each later hour takes the quantiles of
+    the nearest level with at least ``min_hours`` behind it, since fewer say little about the
+    tails. If no level has that many, it takes those of the nearest level.
     """
     expected = F.greatest("forecast", F.lit(_MIN_FORECAST))
-    levelled = forecasts.withColumn("level", F.floor(F.log2(expected) * LEVELS_PER_DOUBLING))
-    miss = ((F.col("trips") - F.col("forecast")) / F.sqrt(expected)).alias("value")
+    error = F.col("trips") - F.col("forecast")
+    lately = zone_timeline().rowsBetween(-RECENT_HOURS, -1)
+    unrest = F.greatest(F.avg(F.abs(error) / F.sqrt(expected)).over(lately), F.lit(1.0))
+    own_level = F.floor(F.log2(expected) * LEVELS_PER_DOUBLING)
+    levelled = forecasts.withColumns({"level": own_level, "unit": unrest * F.sqrt(expected)})
+    miss = (error / F.col("unit")).alias("value")
     misses = levelled.where(before(cutoff)).groupBy("level", miss).agg(F.count("*").alias("n"))
     bounds = quantiles(misses, [lower, upper], ["level"]).groupBy("level", "n").agg(
         F.min("value").alias("low"), F.max("value").alias("high")
@@ -41,7 +48,7 @@ def with_interval(
         return F.struct(level["n"] < min_hours, distance, level.alias("bounds"))
 
     def limit(side: str) -> Column:
-        trips = F.col("forecast") + F.col("nearest")[side] * F.sqrt(expected)
+        trips = F.col("forecast") + F.col("nearest")[side] * F.col("unit")
         return F.greatest(F.round(trips), F.lit(0.0)).alias(side)
 
     nearest = F.array_min(F.transform("levels", preference))["bounds"]

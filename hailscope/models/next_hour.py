@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
-from hailscope.functions.numeric import finite_or_null, or_zero
+from hailscope.functions.numeric import finite_or_null, middle, or_zero
 from hailscope.models.history import before, with_usual_levels
 from hailscope.operators.enrich import with_calendar
 from hailscope.operators.features import CALENDAR_FEATURES, LAG_HOURS, with_events, with_holidays
@@ -103,20 +103,26 @@ def demand_features(series: DataFrame) -> DataFrame:
     def over_last(name: str, hours: int) -> Column:
         return at_lag(f"{name}_so_far", 1) - at_lag(f"{name}_so_far", hours + 1)
 
+    def log_ratio(trips: Column, usual: Column) -> Column:
+        return F.log((trips + PRIOR_TRIPS) / (usual + PRIOR_TRIPS))
+
     excesses = {
-        f"excess_{kind}_{hours}": F.log(
-            (total("trips", hours) + PRIOR_TRIPS) / (total("usual", hours) + PRIOR_TRIPS)
-        )
+        f"excess_{kind}_{hours}": log_ratio(total("trips", hours), total("usual", hours))
         for kind, total, spans in (("lag", at_lag, LAG_HOURS), ("last", over_last, RECENT_HOURS))
         for hours in spans
     }
+    # Last week's excess counts only as far as it has not become usual since.
+    still = log_ratio(at_lag("trips", clock.HOURS_PER_WEEK), F.col("usual"))
+    excesses["excess_lag_168"] = middle(excesses["excess_lag_168"], still, F.lit(0.0))
     settled = F.row_number().over(timeline) > clock.HOURS_PER_WEEK
     label = F.when(settled, (F.col("trips") - F.col("usual")) / F.col("scale"))
-    dated = with_calendar(series, *CALENDAR_FEATURES, time="hour_start")
+    dated = with_calendar(series, "weekend", time="hour_start")
+    levelled = with_usual_levels(dated, _free_day(dated))
     return (
-        with_baseline(with_usual_levels(dated, _free_day(dated)))
+        with_baseline(with_calendar(levelled, *CALENDAR_FEATURES, time="hour_start"))
         .withColumns({f"{name}_so_far": running_sum(name) for name in ("trips", "usual")})
         .withColumns({**excesses, "excess": label})
+        .drop("trips_so_far", "usual_so_far")
     )
 
 
@@ -137,8 +143,8 @@ def all_features(
     period: Period,
 ) -> DataFrame:
     """Add ``ALL_FEATURES`` and the label. Holidays count as free days, and no feature is null."""
-    context = with_latest_weather(with_holidays(series, holidays), zones, weather)
-    table = demand_features(with_events(context, events, period))
+    own = demand_features(with_holidays(series, holidays))
+    table = with_events(with_latest_weather(own, zones, weather), events, period)
     departures = F.lag("attendance").over(zone_timeline()) - F.col("attendance")
     return table.withColumns(
         {
