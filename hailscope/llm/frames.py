@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hailscope.operators.joins import join_lookup
 from hailscope.runtime import materialize, session_setting
 
-# A hot key is divided into at most this many parts.
-SALTS = 4096
+# A hot key is divided into this many parts for each shuffle partition.
+SALTS_PER_PARTITION = 16
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,7 +58,8 @@ def join_salted(
     The rows of a key are divided by ``spread_by``. A group is copied only for the parts that its
     rows really use, so rare keys cost nothing extra and both sides may be of any size.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "salt").distinct().join(groups, key)
     return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 

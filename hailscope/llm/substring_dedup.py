@@ -95,10 +95,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, sort_bytes: int = SORT_BY
 
 
 def _recurring(anchors: DataFrame) -> DataFrame:
-    """Per text, its ``suspects``: the passages whose anchor occurs twice or that repeat it."""
+    """Per text, however often its row repeats, the ``suspects``: passages whose anchor recurs."""
     counted = anchors.withColumn("seen", F.count("*").over(Window.partitionBy("anchor", "copy")))
     suspects = counted.where("windows > 0 AND (copy > 0 OR seen > 1)")
-    listed = F.collect_list(F.struct("start", "windows")).alias("suspects")
+    listed = F.collect_set(F.struct("start", "windows")).alias("suspects")
     return suspects.groupBy(*_TEXT_KEY).agg(listed)
 
 

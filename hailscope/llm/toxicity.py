@@ -23,7 +23,7 @@ from hailscope.llm.batches import per_text, scrambled, shared
 from hailscope.llm.frames import checkpointed, text_bytes
 from hailscope.llm.kneser_ney import ModelPair, fit_pair
 from hailscope.llm.words import Words
-from hailscope.operators.joins import join_lookup
+from hailscope.operators.joins import join_lookup, matching
 
 THRESHOLD = 0.7
 
@@ -101,10 +101,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _examples(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
     """``label, content, aside`` for at most ``max_per_class`` unlike texts of each class."""
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    present = marked.dropna().join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    settled = present.groupBy("doc_id").agg(F.max("label").alias("label"))
+    present = matching(docs.select("doc_id"), marked.select("doc_id")).distinct()
+    settled = marked.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    usable = checkpointed(settled.join(present, "doc_id"))
     ordinary, toxic = (
-        settled.where(F.col("label") == label)
+        usable.where(F.col("label") == label)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_per_class)
         for label in (0, 1)
