@@ -171,8 +171,10 @@ class Table:
         def absent(number: int) -> bool:
             return not self._storage.exists(self._note_path(number))
 
+        if not self._storage.is_folder(self.path):
+            return _Commit()
         beyond = 1
-        while self._storage.is_folder(self.path) and not absent(beyond):
+        while not absent(beyond):
             beyond *= 2
         latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=absent)
         return self._note(latest) if latest else _Commit()
@@ -218,7 +220,7 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     """
     parent = posixpath.dirname(path.rstrip("/"))
     candidates = (path, parent, posixpath.dirname(parent))
-    tables = (Table(spark, root) for root in candidates if root and not root.endswith(":"))
+    tables = (Table(spark, root) for root in candidates if root.strip("/") and root[-1] != ":")
     table = next((table for table in tables if table.exists), None)
     if table is None:
         raise FileNotFoundError(f"No table has been published at {path}")

@@ -19,8 +19,9 @@ from hailscope.functions.numeric import floor_div
 from hailscope.functions.text import is_blank
 from hailscope.operators.frames import union_all
 from hailscope.runtime import concurrently
+from hailscope.sources.files import Storage
 from hailscope.sources.schemas import InputError, require_columns
-from hailscope.sources.table import Table
+from hailscope.sources.table import Table, load
 from hailscope.sources.zones import CSV_COLUMNS
 
 # Stored and requested types that Spark's Parquet reader converts by itself.
@@ -49,7 +50,7 @@ class TripFiles:
         if not labels or len(set(labels)) < len(labels):
             raise InputError(f"Expected one or more trip files with different names, got {labels}")
         self._spark, self._paths = spark, paths
-        self._tables = {path: table for path in paths if (table := Table(spark, path)).exists}
+        self._published = {path: _published(spark, path) for path in paths}
         stored = concurrently(spark, [partial(self._open, path) for path in paths])
         self._stored = dict(zip(labels, stored, strict=True))
 
@@ -72,7 +73,8 @@ class TripFiles:
             for name, kind in file.dtypes
             if kind != wanted[name.lower()]
         }
-        if conversions <= _READER_WIDENINGS and not self._tables:
+        plain_files = all(rows is None for rows in self._published.values())
+        if plain_files and conversions <= _READER_WIDENINGS:
             reader = self._spark.read.schema(aligned.schema)
             return reader.parquet(*self._paths, recursiveFileLookup=True)
         return aligned
@@ -97,8 +99,8 @@ class TripFiles:
 
     def _open(self, path: str) -> list[DataFrame]:
         """One frame for each schema that is stored at the path."""
-        if path in self._tables:
-            layouts = [self._tables[path].read().drop(*CSV_COLUMNS.values())]
+        if self._published[path] is not None:
+            layouts = [self._published[path].drop(*CSV_COLUMNS.values())]
         else:
             layouts = self._by_schema(self._spark.read.parquet(path, recursiveFileLookup=True))
         for layout in layouts:
@@ -130,6 +132,16 @@ def file_label(path: str) -> str:
     return posixpath.basename(path.rstrip("/")).removesuffix(".parquet")
 
 
+def _published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows, if the path names a published table or leads into one."""
+    if Storage(spark, path).exists(path) and not Table(spark, path).exists:
+        return None
+    try:
+        return load(spark, path)
+    except FileNotFoundError:
+        return None
+
+
 def _normalized(file: DataFrame) -> DataFrame:
     trips = file.toDF(*(name.lower() for name in file.columns))
     times = {

@@ -15,11 +15,12 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @dataclass
 class Work:
-    """The final plan of each execution, and what all tasks read and shuffled."""
+    """Each execution's last plan, totals of all tasks, and each stage's shuffled rows by task."""
 
     plans: dict[int, dict] = field(default_factory=dict)
     rows_read: int = 0
     shuffle_bytes: int = 0
+    rows_by_task: dict[int, list[int]] = field(default_factory=dict)
 
     def operators(self) -> Iterator[dict]:
         pending = list(self.plans.values())
@@ -57,5 +58,7 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
             if "sparkPlanInfo" in event:
                 work.plans[event["executionId"]] = event["sparkPlanInfo"]
             elif metrics := event.get("Task Metrics"):
+                received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                work.rows_by_task.setdefault(event["Stage ID"], []).append(received)
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.shuffle_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]

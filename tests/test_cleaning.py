@@ -6,6 +6,7 @@ from hailscope.jobs import trips as trip_jobs
 from hailscope.operators import outliers
 from hailscope.operators.cleaning import Limits, clean, outcome
 from hailscope.sources.table import load
+from hailscope.sources.trips import read_trips
 from tests.comparing import tuples
 from tests.made_up import NAN, frame, trip
 
@@ -44,7 +45,7 @@ def test_the_cleaning_job_accounts_for_every_row(trips, zones, tmp_path):
     assert tuples(stored["cleaning_report"]) == [("c1", 8), ("c2", 6), ("c3", 3), ("raw", 11)]
     reasons = stored["trips"].groupBy("outcome").count()
     assert tuples(reasons) == [("distance", 3), ("duration", 2), ("fare", 3), ("kept", 3)]
-    kept = load(trips.sparkSession, f"{tmp_path}/cleaning/trips/outcome=kept")
+    kept = read_trips(trips.sparkSession, f"{tmp_path}/cleaning/trips/outcome=kept")
     assert set(trips.columns) <= set(kept.columns)
     assert clean(kept).count() == kept.count() == 3
 

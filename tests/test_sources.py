@@ -44,6 +44,8 @@ def test_a_folder_of_differing_files_keeps_every_column(spark, tmp_path):
     found = tuples(read_trips(spark, str(tmp_path)), *CORE_TRIP_COLUMNS, "airport_fee", "tolls")
     assert found == [(*trip().values(), *more) for more in ((None, None), (None, 1.0), (2.5, None))]
 
+    assert read_trips(spark, f"{tmp_path}/*.parquet").count() == 2
+
     write(tmp_path / "z.parquet", [trip()], "trip_miles double")
     with pytest.raises(InputError, match="lacks the column"):
         read_trips(spark, str(tmp_path))

@@ -100,6 +100,9 @@ def test_an_empty_partitioned_table_keeps_its_columns(open_table, rows):
     assert (sorted(stored.columns), stored.count()) == (["key", "n"], 0)
 
 
-def test_reading_an_unpublished_table_fails(open_table):
+def test_reading_an_unpublished_table_fails(spark, open_table):
+    for path in ("/nowhere", "file:///no/table", "nowhere"):
+        with pytest.raises(FileNotFoundError):
+            table_module.load(spark, path)
     with pytest.raises(FileNotFoundError):
         open_table().read()
