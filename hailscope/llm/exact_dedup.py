@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailscope.llm.frames import join_salted, numbered, text
+from hailscope.llm.frames import identity, join_salted, numbered, one_row_each, text
 
 # A chunk may end after a sentence, a line or 256 characters without either.
 _SENTENCE = r"(?s)[^.\n]{0,255}."
@@ -47,6 +47,11 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = 12, **described: Column) -
     )
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``exact_duplicates`` keeps."""
+    return one_row_each(docs, exact_duplicates(docs, identity=identity()).where("kept"))
+
+
 def verified_id_bytes(docs: DataFrame, id_bytes: int = 12) -> int:
     """A width, doubling from ``id_bytes``, at which no two different chunks share an identifier."""
     if not 1 <= id_bytes <= _DIGEST_BYTES:

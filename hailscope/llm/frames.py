@@ -38,6 +38,18 @@ def packed(docs: DataFrame, **derived: Column) -> DataFrame:
     )
 
 
+def identity() -> Column:
+    """A document's id and the digest of its text, ordered by id with null ids last."""
+    digest = F.unhex(F.sha2(text(), 256)).alias("digest")
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest).alias("identity")
+
+
+def one_row_each(docs: DataFrame, keepers: DataFrame) -> DataFrame:
+    """For each ``identity`` in ``keepers``, one row of ``docs``; the texts are shuffled once."""
+    once = packed(docs, identity=identity()).dropDuplicates(["identity"])
+    return once.join(keepers.hint("merge"), "identity", "left_semi").select("document.*")
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame into shared storage, and let Spark release the shuffles that led to it."""
     with session_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):

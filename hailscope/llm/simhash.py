@@ -28,7 +28,14 @@ from xxhash import xxh64_intdigest
 from hailscope.llm.batches import per_text, runs, shipped, whole_groups
 from hailscope.llm.bit_slices import close_pairs
 from hailscope.llm.components import component_roots
-from hailscope.llm.frames import checkpointed, join_salted, numbered, packed, text, text_bytes
+from hailscope.llm.frames import (
+    checkpointed,
+    identity,
+    join_salted,
+    numbered,
+    one_row_each,
+    text_bytes,
+)
 from hailscope.operators.joins import join_lookup
 
 HASH_SEED = 42
@@ -70,14 +77,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: one with the smallest id, null ids last."""
-    digest = F.unhex(F.sha2(text(), 256)).alias("digest")
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest)
-    rows = docs.select(identity.alias("identity"), fingerprint(shingle_words).alias("fingerprint"))
+    rows = docs.select(identity(), fingerprint(shingle_words).alias("fingerprint"))
     first = F.min("identity").alias("identity")
     distinct = checkpointed(rows.groupBy("fingerprint").agg(first))
-    keepers = with_roots(distinct, radius, tile_size).groupBy("root").agg(first)
-    once = packed(docs, identity=identity).dropDuplicates(["identity"])
-    return once.join(keepers.hint("merge"), "identity", "left_semi").select("document.*")
+    return one_row_each(docs, with_roots(distinct, radius, tile_size).groupBy("root").agg(first))
 
 
 def with_roots(distinct: DataFrame, radius: int = 4, tile_size: int = TILE_SIZE) -> DataFrame:

@@ -16,28 +16,16 @@ the suffixes of a whole corpus, so Spark first brings together the windows that
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailscope.llm.anchors import passages
-from hailscope.llm.batches import (
-    PIECE_BYTES,
-    flattened,
-    pieces,
-    portions,
-    ranges,
-    runs,
-    shipped,
-    whole_groups,
-)
+from hailscope.llm import substring_tasks as tasks
+from hailscope.llm.batches import shipped
 from hailscope.llm.frames import checkpointed, id_type, text_bytes
-from hailscope.llm.suffix_arrays import suffix_arrays
+from hailscope.llm.substring_tasks import TEXT_KEY
 from hailscope.operators.frames import union_all
 from hailscope.operators.joins import join_lookup
 
@@ -46,15 +34,18 @@ SORT_BYTES = 8192
 
 MAX_LENGTH = 2**16
 
-# Together these name a text, even where ids repeat or are null.
-_TEXT_KEY = ["digest", "doc_id"]
+_WINDOWS = "start long, windows long"
+_STRETCH = "start long, content binary"
+_PASSAGE = "start long, anchor long, periodic boolean, content binary"
+_RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, sort_bytes: int = SORT_BYTES) -> DataFrame:
     """Per row: ``doc_id, n_bytes``, the removed ``spans`` and the bytes that are ``kept``.
 
     Every byte of a repeated window is removed, judged on the input. ``spans`` are the maximal runs
-    ``start, end`` of such UTF-8 bytes, so ``kept`` may begin or end within a character.
+    ``start, end`` of such UTF-8 bytes, so a cut may split a character; Spark's ``make_valid_utf8``
+    turns ``kept`` into text again.
 
     A null text is empty, and a text shorter than ``length`` stays whole. Null ids come last. Rows
     with the same id and text are one document and get the same result; different texts with the
@@ -65,52 +56,63 @@ def remove_repeats(docs: DataFrame, length: int = 100, sort_bytes: int = SORT_BY
     texts = docs.select(
         F.xxhash64("doc_id", text_bytes()).alias("digest"), "doc_id", text_bytes().alias("content")
     )
-    key = f"digest long, doc_id {id_type(docs)}"
-    passage = f"{key}, start long, anchor long, periodic boolean, content binary"
     widths = sorted({max(1, length * 2 // 5), max(1, length * 4 // 5), length})
+    suspects = checkpointed(_suspects(texts, length, widths[0]))
+    suspected = _beside(texts, suspects, "inner")
+    stretches = _earliest_copies(_mapped(suspected, tasks.cut_stretches, _STRETCH, length=length))
+    new = _new_windows(_sortable_passages(stretches, length, widths, sort_bytes), length)
 
-    def mapped(rows: DataFrame, routine, schema: str, **settings) -> DataFrame:
-        return rows.mapInArrow(shipped(partial(routine, length=length, **settings)), schema)
+    judged = _beside(texts, checkpointed(_beside(suspects, new, "left")), "left")
+    cut = shipped(partial(tasks.cut_repeats, length=length))
+    return judged.mapInArrow(cut, f"doc_id {id_type(docs)}, {_RESULT}")
 
-    listing = f"{key}, start long, windows long, anchor long, copy long"
+
+def _suspects(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """Per text, however often its row repeats, the ``suspects``: passages whose anchor recurs."""
     # In a fixed order, a repeated task forms the same batches and sends its rows the same ways.
-    anchors = mapped(texts.sortWithinPartitions("digest"), _list_anchors, listing, width=widths[0])
-    suspects = checkpointed(_recurring(anchors))
-    stretch = f"{key}, start long, content binary"
-    crowded = _earliest_copies(mapped(_beside(texts, suspects, "inner"), _cut_stretches, stretch))
-    sortable = []
+    ordered, fields = texts.sortWithinPartitions("digest"), f"{_WINDOWS}, anchor long, copy long"
+    anchors = _mapped(ordered, tasks.list_anchors, fields, length=length, width=width)
+    counted = anchors.withColumn("seen", F.count("*").over(Window.partitionBy("anchor", "copy")))
+    suspects = counted.where("windows > 0 AND (copy > 0 OR seen > 1)")
+    listed = F.collect_set(F.struct("start", "windows")).alias("suspects")
+    return suspects.groupBy(*TEXT_KEY).agg(listed)
+
+
+def _sortable_passages(
+    stretches: DataFrame, length: int, widths: list[int], sort_bytes: int
+) -> DataFrame:
+    """Distinct passages, each under the shortest anchors that leave its group small enough."""
+    sortable, crowded = [], stretches
     for width in widths:
-        found = _earliest_copies(mapped(crowded, _cut_passages, passage, width=width))
-        light, crowded = _by_load(found, sort_bytes) if width < length else (found, None)
+        cut = _mapped(crowded, tasks.cut_passages, _PASSAGE, length=length, width=width)
+        distinct = _earliest_copies(cut)
+        light, crowded = _by_load(distinct, sort_bytes) if width < length else (distinct, None)
         sortable.append(light)
+    return union_all(sortable)
+
 
+def _new_windows(passages: DataFrame, length: int) -> DataFrame:
+    """Per text, the runs of windows that the suffix arrays show to be ``new``."""
     order = ["anchor", F.asc_nulls_last("doc_id"), "digest", "start"]
-    ordered = union_all(sortable).repartition("anchor").sortWithinPartitions(*order)
-    new = mapped(ordered, _first_occurrences, f"{key}, start long, windows long")
-    firsts = new.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "windows")).alias("new"))
-    verdicts = checkpointed(_beside(suspects, firsts, "left"))
-    result = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    judged = _beside(texts, verdicts, "left")
-    return mapped(judged, _cut_repeats, f"doc_id {id_type(docs)}, {result}")
+    ordered = passages.repartition("anchor").sortWithinPartitions(*order)
+    new = _mapped(ordered, tasks.first_occurrences, _WINDOWS, length=length)
+    return new.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "windows")).alias("new"))
 
 
-def _recurring(anchors: DataFrame) -> DataFrame:
-    """Per text, however often its row repeats, the ``suspects``: passages whose anchor recurs."""
-    counted = anchors.withColumn("seen", F.count("*").over(Window.partitionBy("anchor", "copy")))
-    suspects = counted.where("windows > 0 AND (copy > 0 OR seen > 1)")
-    listed = F.collect_set(F.struct("start", "windows")).alias("suspects")
-    return suspects.groupBy(*_TEXT_KEY).agg(listed)
+def _mapped(rows: DataFrame, routine: Callable, fields: str, **settings: int) -> DataFrame:
+    schema = f"digest long, doc_id {id_type(rows)}, {fields}"
+    return rows.mapInArrow(shipped(partial(routine, **settings)), schema)
 
 
 def _beside(texts: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    others = facts.withColumnsRenamed({name: f"other_{name}" for name in _TEXT_KEY})
-    same = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in _TEXT_KEY]
+    others = facts.withColumnsRenamed({name: f"other_{name}" for name in TEXT_KEY})
+    same = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in TEXT_KEY]
     return texts.join(others.hint("merge"), same, how).drop("other_digest", "other_doc_id")
 
 
 def _earliest_copies(found: DataFrame) -> DataFrame:
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "start")
-    same = [name for name in found.columns if name not in (*_TEXT_KEY, "start")]
+    same = [name for name in found.columns if name not in (*TEXT_KEY, "start")]
     folded = found.groupBy(*same).agg(F.min(place).alias("place"))
     return checkpointed(folded.select("place.*", *same).drop("unnamed"))
 
@@ -121,148 +123,3 @@ def _by_load(found: DataFrame, sort_bytes: int) -> tuple[DataFrame, DataFrame]:
     heavy = checkpointed(loads.where(F.col("load") > sort_bytes))
     marked = join_lookup(found, heavy, ["anchor"], "left")
     return tuple(marked.where(f"load IS {test}").drop("load") for test in ("NULL", "NOT NULL"))
-
-
-def _list_anchors(
-    batches: Iterable[pa.RecordBatch], length: int, width: int
-) -> Iterator[pa.RecordBatch]:
-    """Every passage without its bytes.
-
-    Passages that are suspect within their batch get different numbers ``copy`` above 0, which
-    spread them. Just one row without windows then tells the anchor's other passages about them.
-    """
-    for batch in filter(len, batches):
-        found = passages(*flattened(batch["content"]), length, width)
-        _, first, kind, count = np.unique(
-            found.anchor, return_index=True, return_inverse=True, return_counts=True
-        )
-        count[kind[found.periodic]] += 1
-        copy = np.where(count[kind] > 1, np.arange(len(kind)) + 1, 0)
-        rows = _with_keys(
-            batch, found.text, start=found.start, windows=found.windows, anchor=found.anchor
-        )
-        yield rows.append_column("copy", pa.array(copy))
-        witnesses = rows.take(first[count > 1])
-        zeros = pa.repeat(0, len(witnesses))
-        yield witnesses.set_column(3, "windows", zeros).append_column("copy", zeros)
-
-
-def _cut_stretches(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of each run of adjacent suspects."""
-    for piece in pieces(batches, "content"):
-        owners, starts, windows = _unnested(piece["suspects"])
-        order = np.lexsort([starts, owners])
-        owners, starts, windows = owners[order], starts[order], windows[order]
-        heads, _ = runs((owners << 32) + starts + windows - windows.cumsum())
-        owners, starts, windows = owners[heads], starts[heads], np.add.reduceat(windows, heads)
-        content = _excerpts(piece, owners, starts, windows + length - 1)
-        yield _with_keys(piece, owners, start=starts, content=content)
-
-
-def _cut_passages(
-    batches: Iterable[pa.RecordBatch], length: int, width: int
-) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "content"):
-        found = passages(*flattened(piece["content"]), length, width)
-        yield _with_keys(
-            piece,
-            found.text,
-            start=piece["start"].to_numpy()[found.text] + found.start,
-            anchor=found.anchor,
-            periodic=found.periodic,
-            content=_excerpts(piece, found.text, found.start, found.windows + length - 1),
-        )
-
-
-def _excerpts(
-    piece: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-) -> pa.Array:
-    data, bounds = flattened(piece["content"])
-    spans = zip((bounds[rows] + starts).tolist(), sizes.tolist(), strict=True)
-    return pa.array([data[start : start + size] for start, size in spans], pa.binary())
-
-
-def _first_occurrences(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The runs of new windows in passages that come by anchor, and earliest first."""
-    for table in whole_groups(batches, "anchor", 8 * PIECE_BYTES):
-        (piece,) = table.combine_chunks().to_batches()
-        starts, counts = runs(piece["anchor"].to_numpy())
-        sizes = pc.binary_length(piece["content"]).to_numpy().astype(np.int64)
-        # As in step 1, windows whose anchor occurs only once have nothing to be compared with.
-        rivalled = (counts > 1) | np.asarray(piece["periodic"])[starts]
-        alone = starts[~rivalled]
-        windows = sizes[alone] - length + 1
-        yield _with_keys(piece, alone, start=piece["start"].take(alone), windows=windows)
-
-        loads = np.add.reduceat(sizes, starts)[rivalled]
-        for part in portions(loads) if loads.size else ():
-            rows = ranges(starts[rivalled][part], counts[rivalled][part])
-            yield _new_windows(piece.take(rows), length)
-
-
-def _new_windows(piece: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    data, bounds = flattened(piece["content"])
-    anchor_starts, _ = runs(piece["anchor"].to_numpy())
-    order = suffix_arrays(data, np.append(bounds[anchor_starts], len(data)))
-
-    starts_window = np.zeros(len(data), bool)
-    starts_window[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
-    order = order[starts_window[order]]
-    new = np.sort(np.minimum.reduceat(order, _kind_starts(data, order, length)))
-
-    owners = np.searchsorted(bounds, new, side="right") - 1
-    heads, counts = runs(new + owners - np.arange(len(new)))
-    owners = owners[heads]
-    starts = piece["start"].to_numpy()[owners] + new[heads] - bounds[owners]
-    return _with_keys(piece, owners, start=starts, windows=counts)
-
-
-def _kind_starts(data: bytes, order: np.ndarray, length: int) -> np.ndarray:
-    """Where a suffix has fewer than ``length`` bytes in common with the one before it."""
-    windows = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
-    step = max(1, 2**20 // length)
-    differing = [[True]]
-    for start in range(0, len(order), step):
-        some = windows[order[start : start + step + 1]]
-        differing.append(some[1:] != some[:-1])
-    return np.flatnonzero(np.concatenate(differing))
-
-
-def _cut_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "content"):
-        data, bounds = flattened(piece["content"])
-        repeated = np.zeros(len(data), bool)
-        for name, verdict in (("suspects", True), ("new", False)):
-            owners, start, windows = _unnested(piece[name])
-            repeated[ranges(bounds[owners] + start, windows)] = verdict
-
-        at = np.flatnonzero(repeated)
-        owners = np.searchsorted(bounds, at, side="right") - 1
-        heads, counts = runs(owners + (np.diff(at, prepend=0) > length).cumsum())
-        starts, ends, owners = at[heads], at[heads + counts - 1] + length, owners[heads]
-        spans = pa.StructArray.from_arrays(
-            [starts - bounds[owners], ends - bounds[owners]], ["start", "end"]
-        )
-        firsts = np.searchsorted(owners, np.arange(len(bounds))).astype(np.int32)
-        kept = np.delete(np.frombuffer(data, np.uint8), ranges(starts, ends - starts))
-        offsets = (bounds - np.append(0, (ends - starts).cumsum())[firsts]).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(kept)]
-        yield pa.record_batch(
-            {
-                "doc_id": piece["doc_id"],
-                "n_bytes": np.diff(bounds),
-                "spans": pa.ListArray.from_arrays(firsts, spans),
-                "kept": pa.Array.from_buffers(pa.binary(), len(piece), buffers),
-            }
-        )
-
-
-def _unnested(lists: pa.Array) -> list[np.ndarray]:
-    """The row number and the fields of every struct in a column of lists."""
-    counts = lists.value_lengths().fill_null(0).to_numpy()
-    fields = (field.to_numpy() for field in lists.flatten().flatten())
-    return [np.arange(len(lists)).repeat(counts), *fields]
-
-
-def _with_keys(piece: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
-    return pa.record_batch({name: piece[name].take(rows) for name in _TEXT_KEY} | columns)

@@ -2,8 +2,14 @@ from __future__ import annotations
 
 import pytest
 
-from hailscope.llm import queries
-from hailscope.llm.exact_dedup import chunk_store, exact_duplicates, recipes, verified_id_bytes
+from hailscope.llm import frames, queries
+from hailscope.llm.exact_dedup import (
+    chunk_store,
+    drop_exact_duplicates,
+    exact_duplicates,
+    recipes,
+    verified_id_bytes,
+)
 from hailscope.llm.result_sql import EQUAL_TEXT_GROUPS_SQL
 from tests.comparing import assert_matches_sql, tuples
 from tests.llm.made_up import documents, odd_rows, prose, write_tables
@@ -30,6 +36,9 @@ def test_one_row_stays_even_if_ids_repeat_or_are_null(spark):
         (2, 2, 3, False),
         (2, 2, 3, True),
     ]
+    kept = drop_exact_duplicates(documents(spark, rows))
+    assert kept.columns == documents(spark, []).columns
+    assert tuples(kept.select("doc_id", frames.text())) == [(None, ""), (2, "a"), (2, "b")]
 
 
 def test_colliding_identifiers_are_noticed_and_widened(spark):
