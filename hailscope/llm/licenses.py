@@ -2,7 +2,7 @@
 
 Texts become shingles of three lower-cased words, and overlapping windows of four shingles get
 MinHash bands. A band that equals one of a template's windows retrieves that template, and the
-match stands if the text contains enough of the template's shingles, compared as strings.
+match stands if one passage contains enough of the template's shingles, compared as strings.
 
 The bands are set so that a passage with that containment is retrieved with at least the wanted
 probability, wherever it lies in a text of any length. There are enough bands for the least similar
@@ -40,8 +40,9 @@ def scan_licenses(
     """Per row: ``doc_id`` and ``matches``, an array of ``license, containment`` sorted by license.
 
     ``templates`` has ``license`` and ``text``, and a license may have several. Containment is the
-    share of a template's distinct shingles that the text has. A partial match is left out if a
-    better one explains all its shingles, as happens between versions of a license.
+    share of a template's distinct shingles that lie together in a passage of about twice its
+    length. A partial match is left out if a better one explains all its shingles, as happens
+    between versions of a license.
 
     Null and empty texts match nothing, and equal texts match alike, whatever their ids. Templates
     without a name or with fewer than three words never match.
@@ -60,8 +61,8 @@ def scan_licenses(
 
 
 def band_count(min_recall: float) -> int:
-    """The bands of one row that retrieve a single shingle within a window that reliably."""
-    return math.ceil(math.log(1 - min_recall) / math.log(1 - 1 / WINDOW))
+    """Enough one-row bands, in sets of eight, to retrieve one shingle of a window that reliably."""
+    return 8 * math.ceil(math.log(1 - min_recall) / math.log(1 - 1 / WINDOW) / 8)
 
 
 def rows_per_band(shingles: Column, min_containment: float, min_recall: float) -> Column:
@@ -89,11 +90,12 @@ def _retrieved(
     tuned = known.where(count > 0).withColumn(
         "rows", rows_per_band(count, min_containment, min_recall)
     )
+    bands = band_count(min_recall)
     signature = (_min_hash(row).alias(f"row_{row}") for row in range(MAX_ROWS))
-    index = _bands(tuned, 1, min_recall).select("template", "rows", *signature).distinct()
+    index = _bands(tuned, 1, bands).select("template", "rows", *signature).distinct()
 
     # The first row is the join key, so the others are only hashed for the few bands that find one.
-    probes = _bands(texts.select("digest", _words().alias("words")), STRIDE, min_recall)
+    probes = _bands(texts.select("digest", _words().alias("words")), STRIDE, bands)
     further = (
         (F.col("rows") <= row) | (_min_hash(row) == F.col(f"row_{row}"))
         for row in range(1, MAX_ROWS)
@@ -107,21 +109,32 @@ def _verified(
     texts: DataFrame, candidates: DataFrame, known: DataFrame, min_containment: float
 ) -> DataFrame:
     """``digest`` and ``matches`` for the candidates that hold."""
-    phrases = F.array_distinct(_shingles(lambda *words: F.concat_ws(" ", *words)))
+    phrases = _shingles(lambda *words: F.concat_ws(" ", *words))
     suspects = join_lookup(texts.drop("doc_id"), candidates, ["digest"]).dropDuplicates(["digest"])
-    pairs = (
+    present = (
         suspects.withColumn("words", _words())
-        .withColumn("present", phrases)
-        .select("digest", "present", F.explode("templates").alias("template"))
+        .select("digest", "templates", F.posexplode(phrases).alias("at", "shingle"))
+        .select("digest", "at", "shingle", F.explode("templates").alias("template"))
     )
-    wanted = known.select("template", "license", phrases.alias("wanted"))
-    containment = (F.size("found") / F.size("wanted")).alias("containment")
-    match = F.when(containment >= min_containment, F.struct("license", containment, "found"))
+    sized = known.withColumn("shingles", F.array_distinct(phrases)).withColumns(
+        {"size": F.size("shingles"), "reach": F.ceil(F.size("words") / min_containment)}
+    )
+    wanted = sized.withColumn("shingle", F.explode("shingles")).drop("words", "shingles")
+
+    # Passages overlap by half, so any stretch of ``reach`` words lies within one of them.
+    half = F.floor(F.col("at") / F.col("reach"))
+    match = F.struct("license", "containment", "found")
     held = (
-        join_lookup(pairs, wanted, ["template"])
-        .withColumn("found", F.array_intersect("present", "wanted"))
+        join_lookup(present, wanted, ["template", "shingle"])
+        .withColumn("passage", F.explode(F.array(half - 1, half)))
+        .groupBy("digest", "template", "license", "size", "passage")
+        .agg(F.collect_set("shingle").alias("found"))
+        .withColumn("containment", F.size("found") / F.col("size"))
+        .where(F.col("containment") >= min_containment)
+        .groupBy("digest", "template")
+        .agg(F.max_by(match, F.struct("containment", "passage")).alias("match"))
         .groupBy("digest")
-        .agg(F.collect_list(match).alias("held"))
+        .agg(F.collect_list("match").alias("held"))
     )
 
     def beats(other: Column, one: Column) -> Column:
@@ -130,11 +143,11 @@ def _verified(
 
     best = F.filter("held", lambda one: ~F.exists("held", lambda other: beats(other, one)))
     listed = F.sort_array(F.array_distinct(F.transform(best, lambda one: one.dropFields("found"))))
-    return held.where(F.size("held") > 0).select("digest", listed.alias("matches"))
+    return held.select("digest", listed.alias("matches"))
 
 
-def _bands(worded: DataFrame, stride: int, min_recall: float) -> DataFrame:
-    """One row per window and band, with the window's shingle hashes and the band's ``seed``."""
+def _bands(worded: DataFrame, stride: int, bands: int) -> DataFrame:
+    """One row per window and ``band``, with the window's shingle hashes and the band's ``seed``."""
     hashed = worded.withColumn("hashes", _shingles(F.xxhash64)).drop("words")
     last = F.greatest(F.size("hashes") - WINDOW + stride - 1, F.lit(0))
     starts = F.when(F.size("hashes") > 0, F.sequence(F.lit(0), last, F.lit(stride)))
@@ -142,14 +155,27 @@ def _bands(worded: DataFrame, stride: int, min_recall: float) -> DataFrame:
         f"hash_{i}": F.coalesce(F.get("hashes", F.col("at") + i), F.get("hashes", "at"), F.lit(0))
         for i in range(WINDOW)
     }
-    seeds = F.lit([_seed(f"band {band}") for band in range(band_count(min_recall))])
+    seeds = F.lit([_seed(f"band {band}") for band in range(bands)])
     windows = hashed.withColumn("at", F.explode(starts)).withColumns(members).drop("hashes", "at")
-    return windows.withColumn("seed", F.explode(seeds))
+    return windows.select("*", F.posexplode(seeds).alias("band", "seed"))
 
 
 def _min_hash(row: int) -> Column:
-    seed = F.col("seed").bitwiseXOR(_seed(f"row {row}"))
-    return F.least(*(F.xxhash64(F.col(f"hash_{i}").bitwiseXOR(seed)) for i in range(WINDOW)))
+    """The least hash of a window's shingles, under the hash function of a band's row.
+
+    With independent functions, an unlucky short template would hash high in all bands and be missed
+    far more often than the average one. So in the first row, every shingle ranks ahead in one band
+    of each eight, which its own bits choose. Each band on its own is still a fair MinHash.
+    """
+    seed, band = F.col("seed").bitwiseXOR(_seed(f"row {row}")), F.col("band")
+
+    def hashed(shingle: Column) -> Column:
+        value = F.shiftrightunsigned(F.xxhash64(shingle.bitwiseXOR(seed)), 2)
+        choice = F.call_function("shiftright", shingle, F.shiftright(band, 3) * 3)
+        behind = (choice.bitwiseXOR(band).bitwiseAND(7) != 0).cast("long")
+        return value if row else value.bitwiseOR(F.shiftleft(behind, 62))
+
+    return F.least(*(hashed(F.col(f"hash_{i}")) for i in range(WINDOW)))
 
 
 def _seed(name: str) -> int:

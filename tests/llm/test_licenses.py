@@ -57,6 +57,15 @@ def test_edited_passages_of_any_length_are_retrieved_at_any_offset(spark):
     assert 100 < sum(bool(matches) for _, matches in expected) < len(rows)
 
 
+def test_no_three_word_template_is_unlucky(spark):
+    given = [(str(n), f"notice number {n}") for n in range(300)]
+    rows = [(n, f"{text} a{n} b{k} c") for n, (_, text) in enumerate(given) for k in range(100)]
+    templates = literal_rows(spark, given, "license string, text string")
+    missed = scan_licenses(documents(spark, rows), templates).where("size(matches) = 0")
+    counts = [count for _, count in missed.groupBy("doc_id").count().collect()]
+    assert sum(counts) <= 0.001 * len(rows) and max(counts, default=0) <= 1
+
+
 def test_every_notice_is_told_from_its_relatives(spark):
     notices = common_notices(spark).collect()
     docs = documents(spark, [(n, f"See: {row.text.upper()}!") for n, row in enumerate(notices)])
@@ -64,6 +73,11 @@ def test_every_notice_is_told_from_its_relatives(spark):
     assert tuples(scan_licenses(docs)) == expected
 
 
+def test_shingles_that_lie_far_apart_are_no_notice(spark):
+    rows = [(1, f"under the MIT {prose(1, 30)} the MIT License"), (2, "under the MIT License")]
+    assert tuples(scan_licenses(documents(spark, rows))) == [(1, []), (2, [("MIT", 1.0)])]
+
+
 def test_odd_rows_are_all_answered_and_long_texts_read_to_the_end(spark):
     marked = [(None, prose("long", 70_000) + " All rights\nreserved")] * 2
     expected = [(key, []) for key, *_ in odd_rows()]
