@@ -40,7 +40,7 @@ from hailscope.sources.files import Storage
 MAX_VOCABULARY_BYTES = 256 * 2**20
 
 # Longer pieces have fewer distinct words for their size.
-_PIECE_BYTES = 6 * 2**20
+_PIECE_BYTES = 3 * 2**20
 
 _MASK_DELTA = 0xA282EAD8
 _HEAD_BYTES, _TAIL_BYTES = 12, 4
