@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hailscope.functions import clock
 from hailscope.functions.numeric import finite_or_null, middle, or_zero
-from hailscope.models.history import before, with_usual_levels
+from hailscope.models.history import LIKENESS_WIDTH, before, with_usual_levels
 from hailscope.operators.enrich import with_calendar
 from hailscope.operators.features import CALENDAR_FEATURES, LAG_HOURS, with_events, with_holidays
 from hailscope.operators.series import running_sum, zone_timeline
@@ -88,12 +88,13 @@ class Linear:
 Learner = BoostedTrees | Linear
 
 
-def demand_features(series: DataFrame) -> DataFrame:
+def demand_features(series: DataFrame, likeness_width: float = LIKENESS_WIDTH) -> DataFrame:
     """Add the ``DEMAND_FEATURES``, each from earlier hours only, and the label ``excess``.
 
     ``excess_lag_<h>`` is the log-ratio of demand to what was usual in the hour that long ago, and
     ``excess_last_<h>`` that of all hours since. The label is null during the first week, while
     there is too little history. Free days are weekends, and holidays if the series marks them.
+    With an infinite ``likeness_width``, what is usual is a plain mean of the earlier days.
     """
     timeline = zone_timeline()
 
@@ -117,7 +118,7 @@ def demand_features(series: DataFrame) -> DataFrame:
     settled = F.row_number().over(timeline) > clock.HOURS_PER_WEEK
     label = F.when(settled, (F.col("trips") - F.col("usual")) / F.col("scale"))
     dated = with_calendar(series, "weekend", time="hour_start")
-    levelled = with_usual_levels(dated, _free_day(dated))
+    levelled = with_usual_levels(dated, _free_day(dated), width=likeness_width)
     return (
         with_baseline(with_calendar(levelled, *CALENDAR_FEATURES, time="hour_start"))
         .withColumns({f"{name}_so_far": running_sum(name) for name in ("trips", "usual")})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hailscope.functions import clock
 from hailscope.functions.numeric import or_zero
-from hailscope.models.history import before, likeness
+from hailscope.models.history import LIKENESS_WIDTH, before, likeness
 from hailscope.operators.demand import DAY_SLOT
 from hailscope.operators.enrich import with_calendar
 from hailscope.operators.tasks import spread
@@ -23,7 +23,9 @@ CITY_PRIOR_TRIPS = 100
 ANY_DAY_SHARE = 0.001
 
 
-def forecast_week(series: DataFrame, issued_at: datetime) -> DataFrame:
+def forecast_week(
+    series: DataFrame, issued_at: datetime, likeness_width: float = LIKENESS_WIDTH
+) -> DataFrame:
     """Each zone's ``forecast`` for the 168 hours from ``issued_at``, from the hours before it.
 
     The shape is the mean demand per hour of weekdays and weekends, and the level compares recent
@@ -40,7 +42,7 @@ def forecast_week(series: DataFrame, issued_at: datetime) -> DataFrame:
         with_calendar(series.where(before(issued_at)), *DAY_SLOT, time="hour_start")
         .transform(spread, "locationid")
         .withColumn("day_total", F.sum(trips).over(Window.partitionBy("locationid", days_ago)))
-        .withColumn("weight", likeness(F.col("day_total"), present))
+        .withColumn("weight", likeness(F.col("day_total"), present, likeness_width))
         .withColumn("recency", weight * F.pow(0.5, age / LEVEL_HALF_LIFE_HOURS))
     )
     seen = known.groupBy("locationid", *DAY_SLOT).agg(

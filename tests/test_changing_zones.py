@@ -89,3 +89,12 @@ def test_arima_fits_every_zone_and_reports_shortened_spans(spark, results, outpu
     assert {status for _, status, _ in fits} == {"fitted"}
     assert fits[list(CASES).index("is flooded")][2] == TRAINING.hours - 17 * 24
     assert {hours for *_, hours in fits[len(CASES) :]} == {TRAINING.hours}
+
+
+def test_counts_reach_the_models_unaltered_and_weighting_can_be_turned_off(spark):
+    counts = np.repeat([1000, 31_000, 1000, 1000, 1000], 24)
+    series, last_day = series_frame(spark, {1: counts}), slice(-24, None)
+    weighted, plain = (next_hour.demand_features(series, *width) for width in ([], [np.inf]))
+    assert (matrix(weighted, "trips") == counts).all()
+    np.testing.assert_allclose(matrix(weighted, "usual")[0, last_day], 1000)
+    np.testing.assert_allclose(matrix(plain, "usual")[0, last_day], 8500)
