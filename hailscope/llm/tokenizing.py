@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import string
 from functools import partial
 from itertools import chain, pairwise
@@ -64,7 +63,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         settings = json.loads(self._tokenizer.to_str())
         self._by_word = _words_are_independent(settings)
-        self._added = [re.escape(token["content"].encode()) for token in settings["added_tokens"]]
+        self._added = [token["content"].encode() for token in settings["added_tokens"]]
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
@@ -77,9 +76,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each UTF-8 text, as consecutive numbers of ``dtype``."""
         data, bounds = flattened(texts)
-        cuts = self._word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
-        # What follows a text's last byte belongs to the next text, and proves nothing.
-        cuts[bounds - 1] = False
+        cuts = self._word_starts(data, bounds) if self._by_word else np.zeros(len(data) + 1, bool)
         cuts[bounds] = True
         offsets = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
@@ -90,13 +87,16 @@ class TextEncoder:
         edges = word_bounds[np.searchsorted(offsets, bounds)].tolist()
         return [ids[start:end] for start, end in pairwise(edges)]
 
-    def _word_starts(self, data: bytes) -> np.ndarray:
+    def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         kinds = np.frombuffer(b"\0" + data.translate(_KINDS) + b"\0\0", np.uint8)
         codes = kinds[:-2] * 36 + kinds[1:-1] * 6 + kinds[2:]
         cuts = np.frombuffer(bytearray(codes).translate(_SPLITS), bool)
-        for token in self._added:
-            for found in re.finditer(token, data):
-                cuts[max(found.start() - 1, 0) : 2 * found.end() - found.start()] = False
+        # What follows a text's last byte belongs to the next text, and proves nothing.
+        cuts[bounds - 1] = False
+        # An added token changes how the white space before it splits, so its text stays whole.
+        for token in filter(data.__contains__, self._added):
+            for start, end in pairwise(bounds.tolist()):
+                cuts[start:end] &= data.find(token, start, end) < 0
         return cuts
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:

@@ -10,7 +10,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -46,6 +46,7 @@ def both_encoders(vocabulary, request):
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(TEXTS, max_size=6))
+@example([f"\n\n<|endoftext|>{'x' * gap}\n\nword" for gap in range(20)])
 def test_encoding_by_words_equals_encoding_whole_texts(both_encoders, texts):
     encoder, tokenizer = both_encoders
     with patch.object(tokenizing, "CACHE_BYTES", 20_000):
