@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from contextlib import chdir
 
+import hypothesis
 import pytest
 
 from hailscope.session import build_session
@@ -10,6 +11,12 @@ from hailscope.sources.table import Table
 from hailscope.sources.zones import read_zones
 from tests import made_up
 
+# Spark keeps the machine busy, so the time that an example takes says nothing about it.
+hypothesis.settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
