@@ -1,9 +1,10 @@
 """Exact deduplication by content-defined chunk recipes, in DataFrame functions only.
 
 A text is cut where its own content says so, each distinct chunk gets a short identifier, and the
-text's recipe is the ordered list of these. Identifiers are verified: chunks that share one are
-compared byte by byte. So two texts are equal exactly if their recipes are, and only recipes are
-grouped and joined. Text crosses the network once, as chunks that each task has deduplicated.
+text's recipe is the ordered list of these. Identifiers are verified: chunks are deduplicated by
+their bytes, and no two that remain may share one. So two texts are equal exactly if their recipes
+are, and only recipes are grouped and joined. Text crosses the network once, as chunks that each
+task has deduplicated.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def verified_id_bytes(docs: DataFrame, id_bytes: int = 12) -> int:
     """A width, doubling from ``id_bytes``, at which no two different chunks share an identifier."""
     if not 1 <= id_bytes <= _DIGEST_BYTES:
         raise ValueError(f"Chunk identifiers have 1 to {_DIGEST_BYTES} bytes, not {id_bytes}")
-    while chunk_store(docs, id_bytes).where(~F.col("verified")).count():
+    while chunk_store(docs, id_bytes).groupBy("chunk_id").count().where("count > 1").count():
         if id_bytes == _DIGEST_BYTES:
             raise RuntimeError("Two different chunks have the same SHA-256 digest.")
         id_bytes = min(2 * id_bytes, _DIGEST_BYTES)
@@ -64,12 +65,10 @@ def verified_id_bytes(docs: DataFrame, id_bytes: int = 12) -> int:
 
 
 def chunk_store(docs: DataFrame, id_bytes: int = 12) -> DataFrame:
-    """Each ``chunk_id`` once, with its ``chunk``; ``verified`` if all its chunks are identical."""
+    """Each distinct ``chunk`` with its ``chunk_id``, which is unique at ``verified_id_bytes``."""
     chunks = _chunked(docs).select(F.explode_outer("chunks").alias("chunk"))
-    present = chunks.where(F.col("chunk").isNotNull())
-    return present.groupBy(_identifier(F.col("chunk"), id_bytes).alias("chunk_id")).agg(
-        F.min("chunk").alias("chunk"), (F.min("chunk") == F.max("chunk")).alias("verified")
-    )
+    distinct = chunks.where(F.col("chunk").isNotNull()).distinct()
+    return distinct.select(_identifier(F.col("chunk"), id_bytes).alias("chunk_id"), "chunk")
 
 
 def recipes(docs: DataFrame, id_bytes: int = 12) -> DataFrame:

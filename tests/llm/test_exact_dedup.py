@@ -12,6 +12,7 @@ from hailscope.llm.exact_dedup import (
 )
 from hailscope.llm.result_sql import EQUAL_TEXT_GROUPS_SQL
 from tests.comparing import assert_matches_sql, tuples
+from tests.event_log import recorded
 from tests.llm.made_up import documents, odd_rows, prose, write_tables
 
 
@@ -47,6 +48,18 @@ def test_colliding_identifiers_are_noticed_and_widened(spark):
     assert set(tuples(exact_duplicates(docs, id_bytes=1), "group_size", "kept")) == {(1, True)}
 
 
+def test_verifying_moves_each_distinct_chunk_once(spark, tmp_path_factory):
+    rows = [(number, prose(number % 50, 2000), "web") for number in range(200)]
+    folder = write_tables(tmp_path_factory.mktemp("tables"), rows, [], [])
+    docs = queries.read_table(spark, folder, "documents")
+    with recorded(spark, tmp_path_factory.mktemp("texts")) as moving_texts:
+        docs.select("text").distinct().toArrow()
+    with recorded(spark, tmp_path_factory.mktemp("chunks")) as verifying:
+        verified_id_bytes(docs)
+    assert verifying.shuffle_bytes < 1.15 * moving_texts.shuffle_bytes
+    assert "Sort" not in {node["nodeName"] for node in verifying.operators()}
+
+
 def test_recipes_rebuild_the_texts_from_bounded_chunks(spark):
     texts = [text for _, text, _ in odd_rows()]
     docs = documents(spark, list(enumerate(texts)))
