@@ -4,6 +4,10 @@ Words are summed per source, and each source gets a rate: its target over its si
 then taken ``floor(rate)`` times, and once more if a draw seeded by its hash falls below the rate's
 fraction. Texts are never shuffled while the sources fit a broadcast, and no Python runs in tasks.
 
+A source of few or very unequal documents can miss its target widely by chance. It is then drawn
+again as a whole with the next seed, which is known as rejective sampling. A source of many
+documents is near its target at the first attempt.
+
 A null text has no words and a null source is a source of its own. A source without words or
 without a positive weight has target 0, and none of its documents is taken. The draw depends on id
 and text, so reruns agree and identical rows are taken equally often.
@@ -53,31 +57,36 @@ class Mixture:
     """Sources share ``volume`` times the corpus's words by ``weights``.
 
     No source gets more than ``max_repeats`` times its size; the others share the excess by weight.
+    A source keeps the first of its ``attempts`` that is within the share ``tolerance`` of its
+    target, or else the nearest. With one attempt, all documents are drawn independently.
     """
 
     weights: Weights
     volume: float = 1.0
     max_repeats: int = 4
     seed: int = 0
+    tolerance: float = 0.01
+    attempts: int = 16
 
     def __post_init__(self) -> None:
         if self.volume < 0 or self.max_repeats < 1:
             raise ValueError("A mixture needs a volume of 0 or more and at least one repeat.")
+        if self.tolerance < 0 or self.attempts < 1:
+            raise ValueError("A mixture needs a tolerance of 0 or more and at least one attempt.")
 
 
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Per document: ``doc_id, source, size, source_size, target, rate, copies``."""
-    sized = checkpointed(
-        docs.select("doc_id", _source(), _size(), _draw(mixture.seed).alias("draw"))
-    )
-    planned = _with_copies(sized, source_rates(sized, mixture))
+    sized = checkpointed(docs.select("doc_id", _source(), _size(), _digest(mixture.seed)))
+    planned = _with_copies(sized, _accepted_attempts(sized, mixture))
     return planned.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixed corpus: every row of ``docs``, unchanged, as often as ``plan_mix`` says."""
-    rates = source_rates(docs.select(_source(), _size()), mixture)
-    planned = _with_copies(packed(docs, source=_source(), draw=_draw(mixture.seed)), rates)
+    sized = checkpointed(docs.select(_source(), _size(), _digest(mixture.seed)))
+    rows = packed(docs, source=_source(), digest=_digest(mixture.seed))
+    planned = _with_copies(rows, _accepted_attempts(sized, mixture))
     repeated = planned.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
     return repeated.select("document.*")
 
@@ -111,12 +120,33 @@ def _words_per_weight(sources: DataFrame, volume: float) -> float:
         level, sources_full = (state.budget - state.spent) / state.open_weight, state.full
 
 
-def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
+def _accepted_attempts(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    """The ``source_rates`` with the ``attempt`` that each source keeps; one pass tries them all."""
+    rates = source_rates(sized, mixture)
+    totals = (F.sum(F.col("size") * _copies(F.lit(number))) for number in range(mixture.attempts))
+    tried = _rated(sized, rates).groupBy(*rates.columns).agg(F.array(*totals).alias("totals"))
+    target = F.col("target")
+    misses = F.transform(
+        "totals", lambda total: F.greatest(F.abs(total - target), mixture.tolerance * target)
+    )
+    attempt = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+    return checkpointed(tried.select(*rates.columns, attempt.alias("attempt")))
+
+
+def _with_copies(rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    return _rated(rows, accepted).withColumn("copies", _copies(F.col("attempt")))
+
+
+def _rated(rows: DataFrame, rates: DataFrame) -> DataFrame:
     rates = rates.withColumnRenamed("source", "rated_source")
-    rated = join_lookup(rows, rates, F.col("source").eqNullSafe(F.col("rated_source")))
+    return join_lookup(rows, rates, F.col("source").eqNullSafe(F.col("rated_source")))
+
+
+def _copies(attempt: Column) -> Column:
+    """``floor(rate)``, and one more if a uniform draw of 53 hash bits is below the fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64("digest", attempt), 11) / float(2**53)
     whole = F.floor("rate")
-    one_more = (F.col("draw") < F.col("rate") - whole).cast("int")
-    return rated.withColumn("copies", (whole + one_more).cast("int"))
+    return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")
 
 
 def _source() -> Column:
@@ -127,6 +157,5 @@ def _size() -> Column:
     return F.regexp_count(text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size")
 
 
-def _draw(seed: int) -> Column:
-    """Uniform in [0, 1), from the 53 highest bits of the document's hash."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text()), 11) / float(2**53)
+def _digest(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", text()).alias("digest")

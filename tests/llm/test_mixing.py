@@ -64,6 +64,31 @@ def test_draws_follow_the_fraction_of_the_rate_and_the_seed(spark):
     assert tuples(first, "doc_id") != tuples(second, "doc_id")
 
 
+def misses(plan):
+    """By how much of its target each source's taken words are off."""
+    sources = plan.toPandas().groupby("source")
+    return {
+        source: abs((rows["size"] * rows.copies).sum() / rows.target.iloc[0] - 1)
+        for source, rows in sources
+    }
+
+
+def test_small_sources_are_drawn_again_until_they_are_near_their_targets(spark):
+    docs = documents(spark, [(n, "a " * (1 + n % 31) ** 2, f"s{n % 30}") for n in range(900)])
+    weights = named_weights({}, others=1)
+    once = misses(plan_mix(docs, Mixture(weights, volume=1.5, attempts=1)))
+    again = misses(plan_mix(docs, Mixture(weights, volume=1.5)))
+    assert max(again.values()) < 0.04 < 0.1 < max(once.values())
+    assert all(again[source] <= miss for source, miss in once.items())
+
+
+def test_a_draw_within_the_tolerance_stands(spark):
+    docs = documents(spark, [(number, "a b") for number in range(5000)])
+    weights = named_weights({}, others=1)
+    once, again = (Mixture(weights, volume=1.5, tolerance=0.05, attempts=n) for n in (1, 16))
+    assert tuples(plan_mix(docs, once)) == tuples(plan_mix(docs, again))
+
+
 def test_a_volume_beyond_all_ceilings_fills_every_source(spark):
     docs = documents(spark, [(1, "a b c", "x"), (2, "d", "y")])
     mixture = Mixture(named_weights({}, others=1), volume=10, max_repeats=3)
