@@ -8,6 +8,8 @@ compared, and each task returns just a spanning forest of what it found.
 A crowded bucket is divided into parts, which are first searched on their own. That already connects
 nearly all of a large group of near copies. Only the fingerprints outside the bucket's largest group
 are then compared with the other parts, since further links within a group would change nothing.
+If those are many, as when several large groups share a bucket, the bits that the bucket leaves open
+are cut into parts in turn. That gives finer buckets, in which linked fingerprints still meet.
 
 Words are separated by ASCII white space, with A-Z lowered. A text of fewer words than a shingle is
 one shingle. A null, empty or blank text has fingerprint 0 and is linked like any other.
@@ -36,6 +38,7 @@ from hailscope.llm.frames import (
     one_row_each,
     text_bytes,
 )
+from hailscope.operators.frames import union_all
 from hailscope.operators.joins import join_lookup
 
 HASH_SEED = 42
@@ -46,6 +49,9 @@ TILE_SIZE = 2048
 _SHINGLES_AT_ONCE = 2**16 - 1
 _MAX_AGREEING_PARTS = 4
 
+# A bucket that is still crowded after so many refinements is compared as it is, tile by tile.
+_REFINEMENTS = 4
+
 
 def fingerprint(shingle_words: int = 4) -> Column:
     """The SimHash of ``text`` as a signed long: bits set in most of the shingles' XXH64 hashes."""
@@ -95,8 +101,9 @@ def with_roots(distinct: DataFrame, radius: int = 4, tile_size: int = TILE_SIZE)
     own_parts = divided.withColumns({"tile": F.xxhash64("bucket", "part"), "asks": F.lit(True)})
     roots = component_roots(_links(own_parts, radius))
     if not crowded.isEmpty():
-        members = checkpointed(_rooted(divided.where("parts > 1"), roots))
-        roots = component_roots(_links(_stray_tiles(members, tile_size), radius).union(roots))
+        members = _rooted(divided.where("parts > 1").select(*entries.columns), roots)
+        tiles = _stray_tiles(union_all(list(_refined(members, radius, tile_size))))
+        roots = component_roots(_links(tiles, radius).union(roots))
     return _rooted(distinct, roots)
 
 
@@ -116,24 +123,67 @@ def bucket_masks(count: int, radius: int, tile_size: int) -> list[int]:
 
 
 def _bucket_entries(distinct: DataFrame, masks: list[int]) -> DataFrame:
-    masked = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    return _bucketed(distinct.select("fingerprint"), F.lit(masks).cast("array<long>"))
+
+
+def _bucketed(rows: DataFrame, masks: Column) -> DataFrame:
+    """Each row once per ``mask``, with the ``bucket`` of the fingerprints that agree under it."""
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    return masked.select("fingerprint", bucket.alias("bucket"))
+    return rows.withColumn("mask", F.explode(masks)).withColumn("bucket", bucket)
 
 
-def _stray_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+def _refined(members: DataFrame, radius: int, tile_size: int) -> Iterator[DataFrame]:
+    """Level by level, the members of open buckets, beside their row of ``_open_buckets``.
+
+    Refining copies a member ``radius + 1`` times and tiles copy it ``stray_parts`` times, so each
+    bucket goes the cheaper way. Both find the same links.
+    """
+    key = ["bucket", "mask"]
+    for level in range(_REFINEMENTS + 1):
+        members = checkpointed(members)
+        buckets = checkpointed(_open_buckets(members, tile_size))
+        costly = (F.col("stray_parts") > radius + 1) & F.lit(level < _REFINEMENTS)
+        yield join_lookup(members, buckets.where(~costly), key)
+        coarse = buckets.where(costly).select(*key, _finer_masks(radius + 1).alias("finer"))
+        if coarse.isEmpty():
+            return
+        members = _bucketed(join_lookup(members, coarse, key), F.col("finer")).drop("finer")
+
+
+def _open_buckets(members: DataFrame, tile_size: int) -> DataFrame:
+    """Buckets of several groups: the ``largest``, and the parts that all and the others fill."""
+    groups = members.groupBy("bucket", "mask", "root").count()
+    buckets = groups.groupBy("bucket", "mask").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"),
+        F.ceil(F.sum("count") / tile_size).alias("parts"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("stray_parts"),
+    )
+    return buckets.where("stray_parts > 0")
+
+
+def _finer_masks(count: int) -> Column:
+    """``count`` copies of ``mask``, among which the bits that it lacks are dealt out in turn."""
+    mask, bits = F.col("mask"), F.expr("transform(sequence(0, 63), at -> shiftleft(1L, at))")
+    lacking = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
+
+    def widened(turn: Column) -> Column:
+        dealt = F.filter(lacking, lambda _, index: index % count == turn)
+        return F.aggregate(dealt, mask, lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), widened)
+
+
+def _stray_tiles(open_members: DataFrame) -> DataFrame:
     """Tiles in which those outside their bucket's largest group meet all of the bucket."""
-    stray_parts = F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("stray_parts")
-    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
-    buckets = members.groupBy("bucket", "root").count().groupBy("bucket").agg(largest, stray_parts)
-    open_members = join_lookup(members, checkpointed(buckets.where("stray_parts > 0")), ["bucket"])
 
     def every(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
     strays = open_members.where(F.col("root") != F.col("largest"))
     asking = strays.withColumns({"row": _part("stray_parts"), "asks": F.lit(True)})
-    answering = open_members.withColumns({"row": every("stray_parts"), "asks": F.lit(False)})
+    answering = open_members.withColumns(
+        {"row": every("stray_parts"), "asks": F.lit(False), "part": _part("parts")}
+    )
     both = asking.withColumn("part", every("parts")).unionByName(answering)
     return both.withColumn("tile", F.xxhash64("bucket", "part", "row"))
 

@@ -11,6 +11,7 @@ from hailscope.llm.bit_slices import close_pairs
 from hailscope.llm.simhash import bucket_masks, drop_near_duplicates, near_duplicates, with_roots
 from hailscope.runtime import literal_rows
 from tests.comparing import tuples
+from tests.event_log import recorded
 from tests.llm.made_up import documents, in_order, odd_rows, read_rows
 
 
@@ -72,6 +73,22 @@ def test_crowded_buckets_lose_no_link(spark, tile_size):
     assert tuples(with_roots(distinct, 4, tile_size)) == sorted(expected)
 
 
+def test_a_bucket_of_many_groups_is_refined_instead_of_compared_in_full(spark, tmp_path):
+    chance, (shared_bits, *_) = np.random.default_rng(3), bucket_masks(3000, 4, 16)
+    firsts = chance.integers(2**63, size=1500) & ~shared_bits
+    # A partner differs in one bit of each other part, so the two meet only in the crowded bucket.
+    flips = 5 * chance.integers(12, size=(len(firsts), 4)) + np.arange(1, 5)
+    pairs = np.column_stack([firsts, firsts ^ (1 << flips).sum(axis=1)])
+    values = pairs.ravel()
+    assert (np.bitwise_count(values[:, None] ^ values) <= 4).sum() == 2 * len(values)
+
+    distinct = literal_rows(spark, zip(values.tolist()), "fingerprint long")
+    with recorded(spark, tmp_path) as work:
+        found = tuples(with_roots(distinct, 4, 16))
+    assert found == sorted((one, min(pair)) for pair in pairs.tolist() for one in pair)
+    assert max(map(sum, work.rows_by_task.values())) < 12 * len(values)
+
+
 def test_the_query_matches_comparing_all_pairs(spark, sample_tables):
     plain = plain_result(read_rows(sample_tables, "documents", "doc_id", "text"))
     expected = [(key, f"{value:016x}", name) for key, value, name in plain]
