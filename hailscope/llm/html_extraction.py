@@ -21,9 +21,6 @@ from hailscope.operators.joins import join_lookup
 
 COHORT_PAGES = 64
 
-# A cohort of very long pages is divided further, so that a task holds about this much of it.
-COHORT_BYTES = 8 * 2**20
-
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
@@ -60,14 +57,13 @@ def _extract_cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts, size = [], 0
+    parts = []
     for piece in pieces(batches, "html"):
         for start, length in zip(*runs(piece["cohort"].to_numpy()), strict=True):
             part = piece.slice(start, length)
-            if parts and (size > COHORT_BYTES or part["cohort"][0] != parts[0]["cohort"][0]):
+            if parts and part["cohort"][0] != parts[0]["cohort"][0]:
                 yield pa.concat_batches(parts)
-                parts, size = [], 0
+                parts = []
             parts.append(part)
-            size += part.nbytes
     if parts:
         yield pa.concat_batches(parts)

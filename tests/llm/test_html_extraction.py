@@ -159,6 +159,13 @@ def test_odd_rows_and_a_large_host(spark):
     assert tuples(result) == in_order((key, url, text) for key, url, _, text in cases)
 
 
+def test_long_pages_give_the_same_text_as_short_ones(spark):
+    script = f"<script>{'x' * 3_000_000}</script>"
+    rows = [(n, f"//long.example/{n}", script + unmarked_page(n)) for n in range(4)]
+    found = extract_main_text(pages_of(spark, rows))
+    assert tuples(found, "page_id", "text") == [(n, article(n)) for n in range(4)]
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert tuples(extract_main_text(pages_of(spark, []))) == []
 
