@@ -1,28 +1,75 @@
 """Main-text extraction by wrapper induction.
 
 Pages of one host are aligned by simple tree matching: what is constant becomes the template, and
-what varies the content. Spark divides each host into cohorts of some dozen pages, and each cohort
-induces its own wrapper from all its pages. So every page is shuffled and parsed once, nothing is
-sampled, and the largest host is spread over all tasks.
+what varies the content. Every page is first reduced to its layout and the hashes of its texts. The
+layouts are aligned with one wrapper for each host, and Spark sums the witnesses of every slot and
+text over all the host's pages. The rules that follow, those of ``site_templates``, are joined back
+to extract each page on its own. So nothing is sampled, a task holds one page's tree at a time, and
+the largest host is spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hailscope.llm.batches import pieces, runs, shipped
+from hailscope.functions.numeric import or_zero
+from hailscope.llm.batches import per_text, pieces, shipped
+from hailscope.llm.dom import parse
 from hailscope.llm.frames import checkpointed
-from hailscope.llm.site_templates import main_texts
+from hailscope.llm.site_templates import (
+    CONSTANT_SHARE,
+    MENU_SHARE,
+    MIN_SHARERS,
+    Page,
+    Rule,
+    main_texts,
+)
+from hailscope.llm.tree_matching import align, layout_of
 from hailscope.operators.joins import join_lookup
 
 COHORT_PAGES = 64
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
+_LAYOUT = {"host": pa.string(), "layout_id": pa.binary()}
+_FILLING = pa.struct(
+    {
+        "place": pa.int32(),
+        **dict.fromkeys(["text", "chars", "link_chars"], pa.int64()),
+        "headline": pa.bool_(),
+        "times": pa.int64(),
+    }
+)
+_PROFILE = pa.schema(
+    {
+        **_LAYOUT,
+        "layout": pa.string(),
+        "headings": pa.int64(),
+        "page": pa.int64(),
+        "fillings": pa.list_(_FILLING),
+    }
+)
+_ALIGNMENT = pa.schema(
+    {
+        **_LAYOUT,
+        "lineages": pa.list_(pa.list_(pa.int32())),
+        "wrapper_id": pa.binary(),
+        "wrapper": pa.string(),
+    }
+)
+
+_BY_LAYOUT = list(_LAYOUT)
+_BY_PAGE = ["host", "headings", "page"]
+_BY_SLOT = ["host", "slot"]
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Per row of ``page_id, url, html``: ``page_id, url`` and the article's ``text``.
@@ -31,39 +78,156 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     by one space. Null or empty html gives an empty text, and broken markup is read as far as it
     goes. A page whose url is null or names no host is judged alone. Repeated rows each get their
     result, and copies of an article are one witness, so they never turn it into template.
+
+    About ``cohort_pages`` pages of different layouts are aligned at a time; counts span the host.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST, 1))
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     hosted = pages.select("page_id", "url", host.alias("host"), html.alias("html"))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    divided = join_lookup(hosted, checkpointed(sizes.where("cohorts > 1")), ["host"], "left")
+    named = hosted.where(F.col("host") != "").select("host", "html")
+    described = named.mapInArrow(shipped(_profile_pages), from_arrow_schema(_PROFILE))
+    profiles = checkpointed(described.dropDuplicates(_BY_PAGE))
 
-    draw = F.xxhash64("page_id", "url", "html")
-    cohort = F.xxhash64("host", F.pmod("draw", "cohorts"))
-    dealt = divided.withColumn("draw", draw).withColumn("cohort", cohort).drop("cohorts")
-    ordered = dealt.repartition("cohort").sortWithinPartitions("cohort", "draw")
+    layouts = _aligned(profiles.select(*_BY_LAYOUT, "layout"), max(cohort_pages, 2))
+    rules = _rules_by_layout(_different_articles(profiles, layouts), layouts)
+
+    keyed = hosted.withColumn("layout_id", per_text(_layout_ids, F.col("html"), "binary"))
     schema = hosted.select("page_id", "url", F.col("host").alias("text")).schema
-    return ordered.mapInArrow(shipped(_extract_cohorts), schema)
+    return join_lookup(keyed, rules, _BY_LAYOUT, "left").mapInArrow(shipped(_extract_pages), schema)
+
+
+def _aligned(layouts: DataFrame, cohort_size: int) -> DataFrame:
+    """``host, layout_id`` and the ``lineages`` of the layout's places in the host's one wrapper.
+
+    Many layouts are aligned in cohorts, whose wrappers are then aligned in the same way.
+    """
+    distinct = checkpointed(layouts.distinct())
+    sizes = distinct.groupBy("host").agg(F.ceil(F.count("*") / cohort_size).alias("cohorts"))
+    divided = checkpointed(sizes.where("cohorts > 1"))
+    cohort = F.pmod(F.xxhash64("layout_id"), "cohorts")
+    dealt = join_lookup(distinct, divided, ["host"], "left").withColumn("cohort", cohort)
+    ordered = dealt.repartition("host", "cohort").sortWithinPartitions("host", "cohort")
+    found = checkpointed(ordered.mapInArrow(shipped(_align_cohorts), from_arrow_schema(_ALIGNMENT)))
+    settled = found.where(F.isnull("wrapper_id")).select(*_BY_LAYOUT, "lineages")
+    if divided.isEmpty():
+        return settled
+
+    wrappers = found.select("host", "wrapper_id", "wrapper").dropna().toDF(*_BY_LAYOUT, "layout")
+    merged = _aligned(wrappers, cohort_size).toDF("host", "wrapper_id", "merged")
+    lineages = F.transform("lineages", lambda lineage: F.get("merged", _slot(lineage)))
+    moved = join_lookup(found.drop("wrapper"), merged, ["host", "wrapper_id"])
+    return checkpointed(settled.union(moved.select(*_BY_LAYOUT, lineages)))
+
+
+def _different_articles(profiles: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The pages that are the first among those with their headings to hold most of their text."""
+    slots = layouts.select(*_BY_LAYOUT, F.transform("lineages", _slot).alias("slots"))
+    placed = join_lookup(profiles.drop("layout"), slots, _BY_LAYOUT)
+    texts = _fillings(placed).groupBy("host", "headings", "slot", "text", "chars")
+    firsts = texts.agg(F.min("page").alias("page"))
+    fresh = firsts.groupBy(*_BY_PAGE).agg(F.sum("chars").alias("fresh"))
+    chars = F.aggregate("fillings.chars", F.lit(0).cast("long"), lambda total, n: total + n)
+    different = placed.join(fresh.hint("merge"), _BY_PAGE).where(2 * F.col("fresh") > chars)
+    return checkpointed(different.select("host", "slots", "fillings"))
+
+
+def _judged_slots(articles: DataFrame) -> DataFrame:
+    """Per slot: the articles where it is ``present``, ``menu``, ``constants`` and ``weight``."""
+    used = articles.withColumn("used", F.array_distinct("fillings.place"))
+    places = used.select("host", "used", F.posexplode("slots").alias("place", "slot"))
+    filled = F.count_if(F.array_contains("used", F.col("place"))).alias("filled")
+    usage = checkpointed(places.groupBy(*_BY_SLOT).agg(F.count("*").alias("present"), filled))
+
+    texts = _fillings(articles).groupBy(*_BY_SLOT, "text", "chars", "link_chars", "headline")
+    counted = texts.agg(F.count("*").alias("witnesses"), F.sum("times").alias("times"))
+    count, chars, linked = F.col("witnesses"), F.col("chars"), F.col("link_chars")
+    constant = count >= F.greatest(F.lit(MIN_SHARERS), CONSTANT_SHARE * F.col("filled"))
+    stocked = F.sum(F.when(count > 1, count * chars))
+    menu = F.greatest(F.sum(count * linked), stocked) > MENU_SHARE * F.sum(count * chars)
+    varying = F.when(~constant, F.col("times"))
+    weight = F.when(F.bool_or("headline"), F.sum(varying * chars))
+    judged = join_lookup(counted, usage, _BY_SLOT).groupBy(*_BY_SLOT)
+    verdicts = judged.agg(
+        menu.alias("menu"),
+        F.collect_list(F.when(constant, F.array("text", "witnesses"))).alias("constants"),
+        weight.when(~menu, F.sum(varying * (chars - linked))).alias("weight"),
+    )
+    return checkpointed(usage.join(verdicts, _BY_SLOT, "left"))
+
+
+def _rules_by_layout(articles: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``host, layout_id`` and the ``rules`` for the layout's places, in their order."""
+    judged = _judged_slots(articles)
+    lines = layouts.select(*_BY_LAYOUT, F.posexplode("lineages").alias("place", "lineage"))
+    places = lines.withColumn("slot", _slot(F.col("lineage")))
+    weighed = places.select(*_BY_SLOT, "lineage").distinct().join(judged, _BY_SLOT)
+    above = weighed.select("host", F.explode("lineage").alias("slot"), "weight")
+    totals = above.groupBy(*_BY_SLOT).agg(F.sum("weight").alias("total"))
+    rule = F.struct(
+        "place",
+        F.coalesce("menu", F.lit(False)).alias("menu"),
+        or_zero(F.col("total") / F.col("present")).alias("typical"),
+        F.coalesce("constants", F.array()).alias("constants"),
+    )
+    ruled = join_lookup(places, checkpointed(judged.join(totals, _BY_SLOT)), _BY_SLOT, "left")
+    in_order = F.sort_array(F.collect_list(rule)).alias("rules")
+    return checkpointed(ruled.groupBy(*_BY_LAYOUT).agg(in_order))
+
 
+def _fillings(placed: DataFrame) -> DataFrame:
+    return placed.select("*", F.inline("fillings")).withColumn("slot", F.get("slots", "place"))
 
-def _extract_cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cohort in _cohorts(batches):
-        sources = [html.decode("utf-8-sig", "replace") for html in cohort["html"].to_pylist()]
-        if cohort["host"][0].as_py():
-            texts = main_texts(sources)
-        else:
-            texts = [main_texts([source])[0] for source in sources]
-        yield cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+def _slot(lineage: Column) -> Column:
+    return F.element_at(lineage, -1)
 
-def _cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = []
+
+def _profile_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, "html"):
+        pages = zip(piece["host"].to_pylist(), map(Page, _sources(piece["html"])), strict=True)
+        rows = [(h, _digest(p.layout), p.layout, p.headings, p.key, p.fillings()) for h, p in pages]
+        yield _batch(rows, _PROFILE)
+
+
+def _align_cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a divided host name their cohort's wrapper, and the first of them carries it."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (host, cohort), members in groupby(rows, itemgetter("host", "cohort")):
+        wrapper, lineages = align(row["layout"] for row in members)
+        wrapper_id = None if cohort is None else _digest(wrapper)
+        aligned = [
+            (host, _digest(layout), lines, wrapper_id, wrapper if wrapper_id and not n else None)
+            for n, (layout, lines) in enumerate(lineages.items())
+        ]
+        yield _batch(aligned, _ALIGNMENT)
+
+
+def _layout_ids(html: pa.Array) -> pa.Array:
+    layouts = (layout_of(parse(source)[0])[0] for source in _sources(html))
+    return pa.array([_digest(layout) for layout in layouts], pa.binary())
+
+
+def _extract_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "html"):
-        for start, length in zip(*runs(piece["cohort"].to_numpy()), strict=True):
-            part = piece.slice(start, length)
-            if parts and part["cohort"][0] != parts[0]["cohort"][0]:
-                yield pa.concat_batches(parts)
-                parts = []
-            parts.append(part)
-    if parts:
-        yield pa.concat_batches(parts)
+        hosts, rules = piece["host"].to_pylist(), piece["rules"].to_pylist()
+        texts = list(map(_main_text, _sources(piece["html"]), hosts, rules))
+        yield piece.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _main_text(source: str, host: str, rules: list[dict] | None) -> str:
+    if not host:
+        return main_texts([source])[0]
+    known = [Rule(rule["menu"], rule["typical"], dict(rule["constants"])) for rule in rules]
+    return Page(source).main_text(known)
+
+
+def _sources(html: pa.Array) -> Iterator[str]:
+    return (source.decode("utf-8-sig", "replace") for source in html.to_pylist())
+
+
+def _digest(layout: str) -> bytes:
+    return blake2b(layout.encode(), digest_size=16).digest()
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(schema))))

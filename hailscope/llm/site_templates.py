@@ -1,4 +1,4 @@
-"""Telling a site's template from its content, given some of its pages.
+"""Telling a site's template from its content, given its pages.
 
 Text that is constant in its slot of the wrapper is template, and the slots that vary are content.
 Adverts, teasers and comments vary too. So content is narrowed to the slot that holds the bulk of it
@@ -9,15 +9,20 @@ what the markup itself marks as furniture. A single page has no constants, and i
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from hashlib import blake2b
+from typing import NamedTuple
 
 from hailscope.llm.dom import Block, Element, parse
-from hailscope.llm.tree_matching import Wrapper
+from hailscope.llm.tree_matching import align, layout_of
 
 # A text is constant if this many different pages, and this share of those with the slot, have it.
 MIN_WITNESSES = 3
 CONSTANT_SHARE = 0.8
 
+# So many are enough for the text to carry no weight in the search for the article.
+MIN_SHARERS = 2
+
 # A slot is a menu if more than this share of its text is in links, or comes from a small stock.
 MENU_SHARE = 0.7
 
@@ -33,56 +38,103 @@ _PROSE = _HEADINGS | set("p pre blockquote ul ol dl li dt dd figure header".spli
 _LAYOUT = frozenset("div table td tr".split())
 
 
-def main_texts(sources: Sequence[str]) -> list[str]:
-    """The main text of each page, by a wrapper induced from all of them."""
-    wrapper = Wrapper()
-    pages = {html: _Page(html, wrapper) for html in dict.fromkeys(sources)}
-    template = _Template(list(pages.values()))
-    texts = {html: template.main_text(page.tree) for html, page in pages.items()}
-    return [texts[html] for html in sources]
+class Filling(NamedTuple):
+    """The hash and size of a text that stands ``times`` in one place of a page."""
+
+    place: int
+    text: int
+    chars: int
+    link_chars: int
+    headline: bool
+    times: int
+
+
+class Rule(NamedTuple):
+    """What a site's pages say about a slot. ``constants`` has the witnesses by text hash."""
+
+    menu: bool
+    typical_weight: float
+    constants: Mapping[int, int]
 
 
-class _Page:
-    """A page's tree, aligned with the wrapper and then stripped of its furniture."""
+class Page:
+    """A page's layout, and its tree without furniture."""
 
-    def __init__(self, html: str, wrapper: Wrapper) -> None:
+    def __init__(self, html: str) -> None:
         self.tree, title = parse(html)
-        self.slots = wrapper.align(self.tree)
+        self.layout, self.places = layout_of(self.tree)
         _strip_furniture(self.tree, _length(_blocks(self.tree)))
-        blocks = list(_blocks(self.tree))
-        self.filling = {(self.slots[element], block) for element, block in blocks}
-        self.headings = (title, *(block for element, block in blocks if element.tag in _HEADINGS))
+        self._blocks = list(_blocks(self.tree))
+        self.hashes = {b: _hash(f"{b.link_chars} {b.text}") for _, b in self._blocks}
+        headings = (block.text for element, block in self._blocks if element.tag in _HEADINGS)
+        self.key, self.headings = _hash(html), _hash("\n".join([title, *headings]))
 
+    def fillings(self) -> list[Filling]:
+        """All that the page tells about its site, besides its layout and headings."""
+        counts = Counter((self.places[e], block, e.tag == "h1") for e, block in self._blocks)
+        return [
+            Filling(place, self.hashes[block], len(block.text), block.link_chars, headline, times)
+            for (place, block, headline), times in counts.items()
+        ]
+
+    def main_text(self, rules: Sequence[Rule]) -> str:
+        """The page's content, given the rule for each place of its layout."""
+        return _Reading(self, rules).main_text(self.tree)
 
-class _Template:
-    """What the different articles of a site have in common, and where they differ."""
 
-    def __init__(self, pages: Sequence[_Page]) -> None:
-        witnesses = _different_articles(pages)
-        self._witnesses = len(witnesses)
-        self._slots = {element: slot for page in pages for element, slot in page.slots.items()}
-        self._pages_with = Counter(filled for page in witnesses for filled in page.filling)
-        self._pages_at = Counter(slot for page in witnesses for slot in dict(page.filling))
+def main_texts(sources: Sequence[str]) -> list[str]:
+    """The main text of each page, by a wrapper induced in memory from all of them."""
+    pages = {html: Page(html) for html in dict.fromkeys(sources)}
+    rules = _rules_by_layout(pages.values())
+    texts = {html: page.main_text(rules[page.layout]) for html, page in pages.items()}
+    return [texts[html] for html in sources]
 
-        chars, linked, stocked = Counter(), Counter(), Counter()
-        for (slot, block), count in self._pages_with.items():
-            chars[slot] += count * len(block.text)
-            linked[slot] += count * block.link_chars
-            stocked[slot] += count * len(block.text) * (count > 1)
-        self._menus = {s for s in chars if max(linked[s], stocked[s]) > MENU_SHARE * chars[s]}
 
+def _rules_by_layout(pages: Collection[Page]) -> dict[str, list[Rule]]:
+    """What the different articles of a site have in common, and where they differ."""
+    _, lineages = align(page.layout for page in pages)
+    slots = {layout: [line[-1] for line in lines] for layout, lines in lineages.items()}
+    present, filled, seen = Counter(), Counter(), []
+    for page in _different_articles(pages, slots):
+        own = [(lineages[page.layout][filling.place], filling) for filling in page.fillings()]
+        present.update(slots[page.layout])
+        filled.update({lineage[-1] for lineage, _ in own})
+        seen += own
+
+    witnesses = Counter((lineage[-1], filling.text) for lineage, filling in seen)
+    chars, linked, stocked, constants = Counter(), Counter(), Counter(), defaultdict(dict)
+    for (*_, slot), filling in seen:
+        count = witnesses[slot, filling.text]
+        chars[slot] += filling.chars
+        linked[slot] += filling.link_chars
+        stocked[slot] += filling.chars * (count > 1)
+        if count >= max(MIN_SHARERS, CONSTANT_SHARE * filled[slot]):
+            constants[slot][filling.text] = count
+    menus = {s for s in chars if max(linked[s], stocked[s]) > MENU_SHARE * chars[s]}
+
+    totals = Counter()
+    for lineage, filling in seen:
+        if filling.text not in constants[lineage[-1]]:
+            unlinked = 0 if lineage[-1] in menus else filling.chars - filling.link_chars
+            weight = filling.times * (filling.chars if filling.headline else unlinked)
+            totals.update(dict.fromkeys(lineage, weight))
+    return {
+        layout: [Rule(s in menus, totals[s] / max(present[s], 1), constants[s]) for s in own]
+        for layout, own in slots.items()
+    }
+
+
+class _Reading:
+    """One page, weighed by the rules of its site."""
+
+    def __init__(self, page: Page, rules: Sequence[Rule]) -> None:
+        self._places, self._hashes = page.places, page.hashes
+        self._rules = {element: rules[place] for element, place in page.places.items()}
         self._weights: dict[Element, int] = {}
-        for page in pages:
-            self._weigh(page.tree)
-        totals, present = Counter(), Counter()
-        for page in witnesses:
-            present.update(set(page.slots.values()))
-            for element, slot in page.slots.items():
-                totals[slot] += self._weights.get(element, 0)
-        self._typical = {slot: total / present[slot] for slot, total in totals.items()}
+        self._weigh(page.tree)
 
     def main_text(self, root: Element) -> str:
-        """The content of one of the pages."""
+        """The content below the page's root."""
         while root.tag != "article" and (inner := self._container_in(root)):
             root = inner
         marked = root.tag == "article"
@@ -90,16 +142,14 @@ class _Template:
         def is_content(element: Element, block: Block) -> bool:
             if self._is_constant(element, block, MIN_WITNESSES):
                 return marked and element.tag == "h1"
-            return marked or element.tag == "h1" or self._slots[element] not in self._menus
+            return marked or element.tag == "h1" or not self._rules[element].menu
 
         blocks = _blocks(root, None if marked else self._headline_to_body(root))
         return " ".join(block.text for element, block in blocks if is_content(element, block))
 
     def _is_constant(self, element: Element, block: Block, witnesses: int) -> bool:
-        """Whether nearly all pages with the slot, and a fair part of the site, have this text."""
-        slot = self._slots[element]
-        needed = max(witnesses, CONSTANT_SHARE * self._pages_at[slot], self._witnesses / 4)
-        return self._pages_with[slot, block] >= needed
+        """Whether nearly all pages with the slot, and at least so many, have this text."""
+        return self._rules[element].constants.get(self._hashes[block], 0) >= witnesses
 
     def _weigh(self, element: Element) -> None:
         """Note for each element the characters below it that vary and are not in links."""
@@ -111,14 +161,14 @@ class _Template:
     def _weight(self, parent: Element, child: Element | Block) -> int:
         if isinstance(child, Element):
             return self._weights[child]
-        if self._is_constant(parent, child, 2):
+        if self._is_constant(parent, child, MIN_SHARERS):
             return 0
         if parent.tag == "h1":
             return len(child.text)
-        return 0 if self._slots[parent] in self._menus else len(child.text) - child.link_chars
+        return 0 if self._rules[parent].menu else len(child.text) - child.link_chars
 
     def _usual_weight(self, element: Element) -> float:
-        return self._typical.get(self._slots[element]) or self._weights[element]
+        return self._rules[element].typical_weight or self._weights[element]
 
     def _varying(self, parent: Element) -> list[Element]:
         return [c for c in parent.children if isinstance(c, Element) and self._weights[c]]
@@ -130,7 +180,7 @@ class _Template:
         """The child that holds the whole article, if one does."""
         filled = self._varying(parent)
         tags = {child: self._varying_tags(child) for child in filled if child.tag not in _PROSE}
-        total = sum({self._slots[child]: self._usual_weight(child) for child in filled}.values())
+        total = sum({self._places[child]: self._usual_weight(child) for child in filled}.values())
 
         def claim(child: Element) -> tuple[bool, bool, float]:
             share, inside = self._usual_weight(child) / total, tags[child]
@@ -148,7 +198,7 @@ class _Template:
 
     def _belong_together(self, one: Element, other: Element) -> bool:
         alike = one.label == other.label and one.label not in _LAYOUT
-        return alike or self._slots[one] is self._slots[other]
+        return alike or self._places[one] == self._places[other]
 
     def _headline_to_body(self, root: Element) -> list[Element | Block]:
         """The children from the first to the last that is running text or part of the body."""
@@ -163,14 +213,21 @@ class _Template:
         return root.children[kept[0] : kept[-1] + 1] if kept else root.children
 
 
-def _different_articles(pages: Iterable[_Page]) -> list[_Page]:
-    """The pages but for versions, which have the headings and most of the text of another."""
-    by_headings = defaultdict(list)
-    for page in pages:
-        known, half = by_headings[page.headings], _length(page.filling) / 2
-        if all(_length(page.filling & other.filling) < half for other in known):
-            known.append(page)
-    return [page for known in by_headings.values() for page in known]
+def _different_articles(pages: Iterable[Page], slots: Mapping[str, list[int]]) -> Iterator[Page]:
+    """The pages but for versions, which owe half their text to earlier ones with their headings."""
+    known = set()
+    for page in sorted(pages, key=lambda page: page.key):
+        own = slots[page.layout]
+        sizes = {(page.headings, own[f.place], f.text): f.chars for f in page.fillings()}
+        fresh = sum(chars for text, chars in sizes.items() if text not in known)
+        if 2 * fresh > sum(sizes.values()):
+            yield page
+        known.update(sizes)
+
+
+def _hash(text: str) -> int:
+    digest = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, signed=True)
 
 
 def _strip_furniture(element: Element, page_chars: int, in_article: bool = False) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 from hailscope.llm.dom import Element
@@ -40,37 +42,60 @@ def match(page: Slot, site: Slot) -> list[tuple[Slot, Slot]]:
     return matched
 
 
-class Wrapper:
-    """The union of the layouts of the pages aligned so far.
+def layout_of(page: Element) -> tuple[str, dict[Element, int]]:
+    """A page's structure as text, and each element's place in it, numbered top down.
 
-    Siblings of identical structure, such as paragraphs or menu items, are one repeating slot. Pages
-    that differ only in such counts have the same layout, which is matched only once.
+    Siblings of identical structure, such as paragraphs or menu items, are one repeating place.
+    Pages that differ only in such counts have the same layout.
     """
+    numbers: dict[Element, int] = {}
+    _number(page, numbers, {})
+    places: dict[Slot, list[Element]] = {}
+    top = _folded([page], numbers, places)
+    placed = {element: n for n, alike in enumerate(places.values()) for element in alike}
+    return json.dumps(_nested(top)), placed
 
-    def __init__(self) -> None:
-        self._root = Slot("html")
-        self._layouts: dict[tuple, int] = {}
-        self._alignments: dict[int, list[Slot]] = {}
-
-    def align(self, page: Element) -> dict[Element, Slot]:
-        """The slot of each element. Those that match none become optional slots of the wrapper."""
-        numbers: dict[Element, int] = {}
-        layout = self._number(page, numbers)
-        places: dict[Slot, list[Element]] = {}
-        top = _folded([page], numbers, places)
-        if layout not in self._alignments:
-            partners = dict(match(top, self._root))
-            _graft(top, partners)
-            self._alignments[layout] = [partners.get(place, place) for place in places]
-        aligned = zip(self._alignments[layout], places.values(), strict=True)
-        return {element: slot for slot, elements in aligned for element in elements}
-
-    def _number(self, element: Element, numbers: dict[Element, int]) -> int:
-        """Give equal numbers to elements of equal structure."""
-        inner = [self._number(c, numbers) for c in element.children if isinstance(c, Element)]
-        structure = (element.label, *dict.fromkeys(inner))
-        numbers[element] = number = self._layouts.setdefault(structure, len(self._layouts))
-        return number
+
+def align(layouts: Iterable[str]) -> tuple[str, dict[str, list[list[int]]]]:
+    """The wrapper, which is the union of the layouts, and the lineage of each layout's places.
+
+    A lineage lists the wrapper's slots from its root down to the one that the place matches. Places
+    that match none become optional slots. The wrapper is a layout too, so wrappers can be aligned.
+    """
+    root, aligned = Slot("html"), {}
+    for layout in sorted(set(layouts), key=lambda layout: (-len(layout), layout)):
+        top = _unnested(json.loads(layout))
+        partners = dict(match(top, root))
+        aligned[layout] = [partners.get(place, place) for place in _top_down(top)]
+        _graft(top, partners)
+    lineages: dict[Slot, list[int]] = {root: []}
+    for number, slot in enumerate(_top_down(root)):
+        lineages[slot] = [*lineages[slot], number]
+        lineages.update(dict.fromkeys(slot.children, lineages[slot]))
+    found = {layout: [lineages[slot] for slot in slots] for layout, slots in aligned.items()}
+    return json.dumps(_nested(root)), found
+
+
+def _top_down(slot: Slot) -> Iterator[Slot]:
+    yield slot
+    for child in slot.children:
+        yield from _top_down(child)
+
+
+def _nested(slot: Slot) -> list:
+    return [slot.label, *map(_nested, slot.children)]
+
+
+def _unnested(nested: list) -> Slot:
+    return Slot(nested[0], [_unnested(child) for child in nested[1:]])
+
+
+def _number(element: Element, numbers: dict[Element, int], known: dict[tuple, int]) -> int:
+    """Give equal numbers to elements of equal structure."""
+    inner = [_number(c, numbers, known) for c in element.children if isinstance(c, Element)]
+    structure = (element.label, *dict.fromkeys(inner))
+    numbers[element] = number = known.setdefault(structure, len(known))
+    return number
 
 
 def _folded(

@@ -166,6 +166,31 @@ def test_long_pages_give_the_same_text_as_short_ones(spark):
     assert tuples(found, "page_id", "text") == [(n, article(n)) for n in range(4)]
 
 
+def test_a_rare_layout_is_learnt_from_its_pages_all_over_a_large_host(spark):
+    rows = [(n, "//big.example", (marked_page if n % 80 else unmarked_page)(n)) for n in range(640)]
+    found = extract_main_text(pages_of(spark, rows))
+    assert tuples(found, "page_id", "text") == [(n, article(n)) for n in range(640)]
+
+
+def test_witnesses_are_summed_over_the_cohorts_of_a_host_with_many_layouts(spark):
+    rows = [(n, "//many.example", f"{unmarked_page(n)}<x{n}></x{n}>") for n in range(12)]
+    found = extract_main_text(pages_of(spark, rows), cohort_pages=3)
+    assert tuples(found, "page_id", "text") == [(n, article(n)) for n in range(12)]
+
+
+def test_every_host_is_read_as_if_all_its_pages_were_in_memory(spark):
+    sites = {
+        "//obscured.example": [obscured_page(n, paragraphs(n)) for n in range(150)],
+        "//versions.example": [unmarked_page(3).replace("Visitor", f"v{n}") for n in range(5)],
+        "//copies.example": [unmarked_page(1)] * 70 + [unmarked_page(2)],
+        "//mixed.example": [(marked_page if n % 9 else unmarked_page)(n) for n in range(90)],
+    }
+    rows = [(n, url, html) for url, site in sites.items() for n, html in enumerate(site)]
+    texts = {url: main_texts(site) for url, site in sites.items()}
+    expected = in_order((n, url, texts[url][n]) for n, url, _ in rows)
+    assert tuples(extract_main_text(pages_of(spark, rows))) == expected
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert tuples(extract_main_text(pages_of(spark, []))) == []
 
