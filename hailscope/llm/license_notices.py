@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailscope.llm import license_texts
 from hailscope.runtime import literal_rows
 
 # Identifying words of common license notices, by SPDX identifier.
@@ -34,6 +35,15 @@ _NOTICES = {
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 
+# A whole text is found even where its identifying words have been edited.
+_WHOLE_TEXTS = {
+    "BSD-2-Clause": license_texts.BSD_2_CLAUSE,
+    "BSD-3-Clause": license_texts.BSD_3_CLAUSE,
+    "ISC": license_texts.ISC,
+    "MIT": license_texts.MIT,
+    "Unlicense": license_texts.UNLICENSE,
+}
+
 # The GNU licenses and their versions.
 _GNU = {
     "GPL": ("GNU General Public License", ["2", "3"]),
@@ -49,6 +59,7 @@ _TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC":
 def common_notices(spark: SparkSession) -> DataFrame:
     """Templates ``license, text`` for widely used software and content licenses."""
     rows = [(name, text) for name, texts in _NOTICES.items() for text in texts]
+    rows += _WHOLE_TEXTS.items()
     for code, (title, versions) in _GNU.items():
         for version in versions:
             name = f"{code}-{float(version)}"

@@ -42,7 +42,8 @@ def scan_licenses(
     ``templates`` has ``license`` and ``text``, and a license may have several. Containment is the
     share of a template's distinct shingles that lie together in a passage of about twice its
     length. A partial match is left out if a better one explains all its shingles, as happens
-    between versions of a license.
+    between versions of a license. So is any match that is only a part of another license's match,
+    as the two BSD clauses are of the three, if that one has more shingles found less those lacking.
 
     Null and empty texts match nothing, and equal texts match alike, whatever their ids. Templates
     without a name or with fewer than three words never match.
@@ -123,7 +124,8 @@ def _verified(
 
     # Passages overlap by half, so any stretch of ``reach`` words lies within one of them.
     half = F.floor(F.col("at") / F.col("reach"))
-    match = F.struct("license", "containment", "found")
+    margin = (2 * F.size("found") - F.col("size")).alias("margin")
+    match = F.struct("license", "containment", "found", margin)
     held = (
         join_lookup(present, wanted, ["template", "shingle"])
         .withColumn("passage", F.explode(F.array(half - 1, half)))
@@ -137,12 +139,21 @@ def _verified(
         .agg(F.collect_list("match").alias("held"))
     )
 
+    def explains(other: Column, one: Column) -> Column:
+        better = (other.containment > one.containment) | (other.margin > one.margin)
+        covered = F.size(F.array_except(one.found, other.found)) == 0
+        return (other.license != one.license) & better & covered
+
     def beats(other: Column, one: Column) -> Column:
-        explained = F.size(F.array_except(one.found, other.found)) == 0
-        return (other.containment > one.containment) & ((other.license == one.license) | explained)
+        return (other.license == one.license) & (other.containment > one.containment)
+
+    def unless(outdoes: Callable[[Column, Column], Column], matches: Column) -> Column:
+        return F.filter(matches, lambda one: ~F.exists(matches, lambda other: outdoes(other, one)))
 
-    best = F.filter("held", lambda one: ~F.exists("held", lambda other: beats(other, one)))
-    listed = F.sort_array(F.array_distinct(F.transform(best, lambda one: one.dropFields("found"))))
+    # In one step, the matches of two related licenses could all rule each other out.
+    best = unless(beats, unless(explains, F.col("held")))
+    named = F.transform(best, lambda one: one.dropFields("found", "margin"))
+    listed = F.sort_array(F.array_distinct(named))
     return held.select("digest", listed.alias("matches"))
 
 

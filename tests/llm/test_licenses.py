@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hailscope.llm import licenses, queries
+from hailscope.llm import license_texts, licenses, queries
 from hailscope.llm.license_notices import common_notices
 from hailscope.llm.licenses import scan_licenses
 from hailscope.runtime import literal_rows
@@ -73,6 +73,22 @@ def test_every_notice_is_told_from_its_relatives(spark):
     assert tuples(scan_licenses(docs)) == expected
 
 
+def test_whole_texts_are_found_despite_edits_and_told_from_their_relatives(spark):
+    two, three = license_texts.BSD_2_CLAUSE, license_texts.BSD_3_CLAUSE
+    # The edits to these license texts are made up for the test.
+    cases = [
+        (license_texts.MIT.replace("charge", "cost").replace("a copy", "one copy"), ["MIT"]),
+        (two, ["BSD-2-Clause"]),
+        (two.replace("1.", "*").replace("2.", "*"), ["BSD-2-Clause"]),
+        (three, ["BSD-3-Clause"]),
+        (three.replace("the copyright holder", "Example Works"), ["BSD-3-Clause"]),
+        (f"{two} {prose(1, 900)} {three}", ["BSD-2-Clause", "BSD-3-Clause"]),
+    ]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    named = [[name for name, _ in matches] for _, matches in tuples(found)]
+    assert named == [names for _, names in cases]
+
+
 def test_shingles_that_lie_far_apart_are_no_notice(spark):
     rows = [(1, f"under the MIT {prose(1, 30)} the MIT License"), (2, "under the MIT License")]
     assert tuples(scan_licenses(documents(spark, rows))) == [(1, []), (2, [("MIT", 1.0)])]
