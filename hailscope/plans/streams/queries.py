@@ -27,7 +27,7 @@ def stream_zone_hour_demand(
 ) -> DataFrame:
     """Keep hourly demand per pickup zone in ``live_zone_hours`` while trip files arrive."""
     study = Study(spark, data_dir, **settings)
-    trips = study.stream(study.monthly_tables, schemas.TRIPS, inbox)
+    trips = study.stream(study.monthly_tables, schemas.TRIPS, inbox, polling=bool(every))
     table = study.table("live_zone_hours")
     trip_streams.track_zone_hours(trips, table, every)
     return table.read()
@@ -43,7 +43,7 @@ def stream_sliding_borough_demand(
 ) -> DataFrame:
     """Keep each borough's requests per sliding hour, every quarter, in ``live_borough_spans``."""
     study = Study(spark, data_dir, **settings)
-    trips = study.stream(study.monthly_tables, schemas.TRIPS, inbox)
+    trips = study.stream(study.monthly_tables, schemas.TRIPS, inbox, polling=bool(every))
     table = study.table("live_borough_spans")
     trip_streams.track_borough_spans(trips, study.zones, table, every)
     return table.read()
@@ -59,7 +59,7 @@ def stream_clean_trips(
 ) -> DataFrame:
     """Keep ``live_trips``, divided into clean trips and a quarantine per rule; returns all."""
     study = Study(spark, data_dir, **settings)
-    trips = study.stream(study.monthly_tables, schemas.TRIPS, inbox)
+    trips = study.stream(study.monthly_tables, schemas.TRIPS, inbox, polling=bool(every))
     table = study.table("live_trips")
     trip_streams.route_trips(trips, study.zones, table, study.limits, every)
     return table.read().select("request_datetime", "pulocationid", "borough", *MEASURES, "outcome")
@@ -85,7 +85,7 @@ def stream_surge_alerts(
     if not usual.exists:
         history = Study(spark, data_dir, monthly_tables=earlier).trips
         usual.replace(trip_streams.usual_hourly_demand(history, baseline_month))
-    trips = study.stream([latest], schemas.TRIPS, inbox)
+    trips = study.stream([latest], schemas.TRIPS, inbox, polling=bool(every))
     watched = trips.where(watched_month.contains("request_datetime"))
     trip_streams.track_surges(watched, usual.read(), alerts, every)
     return alerts.read()
@@ -101,7 +101,7 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Keep hourly counts of unreadable, late and implausible messages in ``feed_quality``."""
     study = Study(spark, data_dir, **settings)
-    deliveries = study.stream(["trip_feed"], schemas.FEED, inbox)
+    deliveries = study.stream(["trip_feed"], schemas.FEED, inbox, polling=bool(every))
     table = study.table("feed_quality")
     feed_streams.track_quality(deliveries, table, study.table("seen_messages"), study.limits, every)
     return table.read()
@@ -117,7 +117,7 @@ def stream_corrected_demand(
 ) -> DataFrame:
     """Keep the feed's rides per zone and date in ``corrected_demand``, as corrections arrive."""
     study = Study(spark, data_dir, **settings)
-    messages = study.stream(["trip_feed"], schemas.FEED, inbox)
+    messages = study.stream(["trip_feed"], schemas.FEED, inbox, polling=bool(every))
     counts = study.table("corrected_demand")
     feed_streams.track_corrected_demand(messages, counts, study.table("ride_placements"), every)
     return counts.read()

@@ -30,6 +30,7 @@ class Study:
     a trip file may also be a published table ``<table>``, such as the one that ingestion writes.
 
     A stream takes ``files_per_batch`` files at a time, or with ``bytes_per_batch`` as many as fit.
+    Without either, its batches are sized to keep all cores busy.
     """
 
     spark: SparkSession
@@ -38,7 +39,7 @@ class Study:
     period: Period = Period(date(2024, 1, 1), date(2024, 3, 1))
     limits: Limits = Limits()
     output_dir: str | None = None
-    files_per_batch: int = 1
+    files_per_batch: int | None = None
     bytes_per_batch: int | None = None
 
     def path(self, table: str) -> str:
@@ -134,10 +135,14 @@ class Study:
         """The period without its last week, which forecasts hold out."""
         return Period(self.period.start, self.period.last_weeks(1)[0].start)
 
-    def stream(self, tables: Sequence[str], schema: str, inbox: str | None = None) -> DataFrame:
+    def stream(
+        self, tables: Sequence[str], schema: str, inbox: str | None = None, polling: bool = False
+    ) -> DataFrame:
         """The files that arrive in ``inbox`` as a stream, or else the files of the given tables."""
         path = inbox or self.path("{" + ",".join(tables) + "}")
-        return arriving_files(self.spark, path, schema, self.files_per_batch, self.bytes_per_batch)
+        return arriving_files(
+            self.spark, path, schema, self.files_per_batch, self.bytes_per_batch, polling
+        )
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

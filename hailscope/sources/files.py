@@ -36,6 +36,11 @@ class Storage:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def size_of_matches(self, pattern: str) -> int:
+        """The bytes in all files and folders that a glob matches."""
+        matches = self._system.globStatus(self._path(pattern)) or ()
+        return sum(self.size(match.getPath().toString()) for match in matches)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

@@ -6,10 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailscope.sources.files import Storage
 from hailscope.sources.table import Marks, Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+BATCH_BYTES_PER_CORE = 128 * 2**20
+MIN_BACKLOG_BATCHES = 3
+
 _BATCH_MARK = "batch"
 
 
@@ -17,21 +21,38 @@ def arriving_files(
     spark: SparkSession,
     path: str,
     schema: str,
-    files_per_batch: int,
+    files_per_batch: int | None = None,
     bytes_per_batch: int | None = None,
+    polling: bool = False,
 ) -> DataFrame:
     """The Parquet files below a folder or glob as a stream, read with a declared schema.
 
     Batches are limited by ``bytes_per_batch`` if it is given, and else by ``files_per_batch``.
+    Without either, ``default_batch_bytes`` applies.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
+    if bytes_per_batch is None and files_per_batch is None:
+        bytes_per_batch = default_batch_bytes(spark, path, polling)
     if bytes_per_batch is not None:
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def default_batch_bytes(spark: SparkSession, path: str, polling: bool = False) -> int:
+    """Enough input for every core, since a batch costs seconds however little it holds.
+
+    A stream that ends with the waiting files takes even a small backlog in a few batches, so that a
+    stop does not undo all its work. One that keeps ``polling`` cannot know how much is to come.
+    """
+    full = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if polling:
+        return full
+    share = Storage(spark, path).size_of_matches(path) // MIN_BACKLOG_BATCHES
+    return max(1, min(full, share))
+
+
 def run(stream: DataFrame, handle: BatchHandler, table: Table, every: str | None = None) -> None:
     """Pass each batch's new or changed rows to ``handle``, with the checkpoint inside ``table``.
 

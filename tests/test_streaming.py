@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -14,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from hailscope.plans.catalog import expected_sql
 from hailscope.plans.streams import queries
 from hailscope.sources import schemas
+from hailscope.streaming import runner
 from tests.comparing import assert_matches_sql, tuples
 from tests.event_log import recorded
 from tests.made_up import message, trip, write
@@ -36,6 +38,17 @@ def folders(tmp_path, set_option):
     return {"inbox": str(tmp_path / "inbox"), "output_dir": str(tmp_path)}
 
 
+@pytest.fixture
+def many_files(odd_tables, tmp_path):
+    """A data folder whose monthly tables are folders of six equal files, with two trips in each."""
+    for name in ("trips_jan", "trips_feb"):
+        for number in range(6):
+            path = tmp_path / "data" / f"{name}.parquet" / f"{number}.parquet"
+            write(path, [trip(), trip(trip_miles=99.0)])
+    shutil.copy(f"{odd_tables}/zones.parquet", tmp_path / "data")
+    return str(tmp_path / "data")
+
+
 def four_parts(data_dir, tables):
     for name in tables:
         rows = pq.read_table(f"{data_dir}/{name}.parquet")
@@ -92,6 +105,21 @@ def test_batches_follow_their_setting_and_are_read_once(
     assert routed.count() == 4000 <= work.rows_read < 5000
 
 
+def test_zone_hours_of_many_small_files_take_few_batches(spark, many_files, tmp_path, open_table):
+    counts = queries.stream_zone_hour_demand(spark, many_files, output_dir=str(tmp_path))
+    assert tuples(counts, "trips") == [(24,)]
+    assert len(open_table("live_zone_hours").folders) == 3
+
+
+def test_default_batches_are_bounded_and_polling_ignores_the_backlog(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 100)
+    full = 100 * spark.sparkContext.defaultParallelism
+    for waiting, limit in ((0, 1), (90, 30), (50 * full, full)):
+        (tmp_path / "waiting").write_bytes(bytes(waiting))
+        assert runner.default_batch_bytes(spark, str(tmp_path)) == limit
+        assert runner.default_batch_bytes(spark, str(tmp_path), polling=True) == full
+
+
 def test_the_feed_monitor_keeps_no_state_on_executors(spark, odd_tables, tmp_path):
     queries.stream_feed_quality(spark, odd_tables, output_dir=str(tmp_path))
     assert (tmp_path / "feed_quality" / "_checkpoint" / "commits").exists()
