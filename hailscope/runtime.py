@@ -63,6 +63,9 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
     finally:
         with _overriding:
             earlier = _overridden[spark, name].pop()
+            # Every batch of a stream brings a session object of its own, which must not pile up.
+            if not _overridden[spark, name]:
+                del _overridden[spark, name]
             if earlier is None:
                 spark.conf.unset(name)
             else:

@@ -24,11 +24,14 @@ from pyspark.sql.types import StructType
 
 from hailscope.operators.joins import matching
 from hailscope.operators.versions import newest_per_key
-from hailscope.runtime import concurrently
+from hailscope.runtime import concurrently, session_setting
+from hailscope.session import SQL_DEFAULTS
 from hailscope.sources.files import Storage
 
 MAX_UPSERT_FOLDERS = 16
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 Marks = Mapping[str, int]
 
 
@@ -197,7 +200,7 @@ class Table:
         **details,
     ) -> None:
         folder = self._new_folder()
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        _write_parquet(rows, f"{self.path}/{folder}", partition_by)
         self._publish([*kept, folder], marks, schema=rows.schema.jsonValue(), **details)
 
     def _publish(self, folders: list[str], marks: Marks | None, **details) -> None:
@@ -246,5 +249,20 @@ def write_plain(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """A task keeps a file open per partition, where Spark would first sort all the task's rows.
+
+    Only a task that meets more partitions than it may open sorts the rest. A limit that the session
+    has set itself stands.
+    """
+    if not partition_by:
+        rows.write.parquet(path)
+        return
+    spark = rows.sparkSession
+    limit = spark.conf.get(_OPEN_FILES, SQL_DEFAULTS[_OPEN_FILES])
+    with session_setting(spark, _OPEN_FILES, limit):
+        rows.write.partitionBy(*partition_by).parquet(path)
+
+
 def _version_of(folder: str) -> str:
     return folder.partition("-")[0]

@@ -37,6 +37,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def plain_spark(spark):
+    """A session without the defaults of ``build_session``, such as a caller may bring."""
+    return spark.newSession()
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     if "TEST_DATA_DIR" not in os.environ:

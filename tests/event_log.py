@@ -33,6 +33,9 @@ class Work:
     def scans_of(self, name: str) -> int:
         return sum(name in node["metadata"].get("Location", "") for node in self.operators())
 
+    def sorts_by(self, column: str) -> int:
+        return sum(node["simpleString"].startswith(f"Sort [{column}#") for node in self.operators())
+
 
 @contextmanager
 def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:

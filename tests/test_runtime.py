@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import gc
+import weakref
 from unittest.mock import Mock
 
 import pytest
@@ -46,3 +48,12 @@ def test_a_setting_is_restored_when_the_last_override_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get("hailscope.example") == "on"
     assert spark.conf.get("hailscope.example", None) is None
+
+
+def test_an_ended_override_lets_go_of_its_session():
+    session = session_on("local[2]", None)
+    with session_setting(session, "hailscope.example", "on"):
+        reference = weakref.ref(session)
+    del session
+    gc.collect()
+    assert reference() is None

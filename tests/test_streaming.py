@@ -111,6 +111,16 @@ def test_zone_hours_of_many_small_files_take_few_batches(spark, many_files, tmp_
     assert len(open_table("live_zone_hours").folders) == 3
 
 
+def test_many_small_files_are_routed_in_few_batches_without_sorting(
+    plain_spark, many_files, tmp_path, open_table
+):
+    with recorded(plain_spark, tmp_path) as work:
+        routed = queries.stream_clean_trips(plain_spark, many_files, output_dir=str(tmp_path))
+    assert tuples(routed.groupBy("outcome").count()) == [("distance", 12), ("kept", 12)]
+    assert work.sorts_by("outcome") == 0
+    assert len(open_table("live_trips").folders) == 3
+
+
 def test_default_batches_are_bounded_and_polling_ignores_the_backlog(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 100)
     full = 100 * spark.sparkContext.defaultParallelism
