@@ -245,7 +245,7 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
 
 def write_plain(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write one of the tables of ``Table.replace_together`` and read it back."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    _write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -138,6 +138,15 @@ def test_only_a_newer_message_brings_a_withdrawn_ride_back(spark, open_table):
     assert apply(revival) == apply(revival) == [(2, None)]
 
 
+def test_cleaning_divides_trips_by_outcome_without_sorting_them(plain_spark, odd_tables, tmp_path):
+    query = named_queries()["clean_trips"]
+    with recorded(plain_spark, tmp_path) as work:
+        cleaned = query(plain_spark, odd_tables)
+    assert work.sorts_by("outcome") == 0
+    assert plain_spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert_matches_sql(cleaned, expected_sql(query), odd_tables)
+
+
 def test_an_exploration_is_replaced_as_a_whole_or_not_at_all(spark, odd_tables, tmp_path):
     paths = [f"{odd_tables}/trips_{month}.parquet" for month in ("jan", "feb")]
     inputs = (spark, paths, f"{odd_tables}/zones.parquet", str(tmp_path))
