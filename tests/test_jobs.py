@@ -147,6 +147,14 @@ def test_cleaning_divides_trips_by_outcome_without_sorting_them(plain_spark, odd
     assert_matches_sql(cleaned, expected_sql(query), odd_tables)
 
 
+def test_an_exploration_stores_its_trips_without_sorting_them(plain_spark, odd_tables, tmp_path):
+    query = named_queries()["trip_exploration_run"]
+    with recorded(plain_spark, tmp_path) as work:
+        figures = query(plain_spark, odd_tables)
+    assert work.sorts_by("outcome") == 0
+    assert_matches_sql(figures, expected_sql(query), odd_tables)
+
+
 def test_an_exploration_is_replaced_as_a_whole_or_not_at_all(spark, odd_tables, tmp_path):
     paths = [f"{odd_tables}/trips_{month}.parquet" for month in ("jan", "feb")]
     inputs = (spark, paths, f"{odd_tables}/zones.parquet", str(tmp_path))
