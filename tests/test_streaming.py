@@ -111,6 +111,12 @@ def test_zone_hours_of_many_small_files_take_few_batches(spark, many_files, tmp_
     assert len(open_table("live_zone_hours").folders) == 3
 
 
+def test_borough_spans_are_not_rewritten_for_every_file(spark, many_files, tmp_path, open_table):
+    spans = queries.stream_sliding_borough_demand(spark, many_files, output_dir=str(tmp_path))
+    assert tuples(spans, "trips") == [(24,)] * 4
+    assert len(open_table("live_borough_spans").superseded_folders) == 2
+
+
 def test_many_small_files_are_routed_in_few_batches_without_sorting(
     plain_spark, many_files, tmp_path, open_table
 ):
