zone_route_matrix: shuffle the trips of ordinary routes once

Symptom: zone_route_matrix shuffled 3.18 times its input, and its projected disk use of 4.09 times the input was over the limit of 4.
Evidence: Values hardly repeat within a route, so 3.5 million trips became 8.5 million partial value counts, which were shuffled to be summed (134 MB, read twice), to be cut into ranges (111 MB) and to be ranked (107 MB).
Fix: Trips of routes with up to 100,000 trips are shuffled once by route, into partitions that grow in number with the trips, and are counted and ranked there. Busier routes keep the balanced ranges, which takes one more scan when there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 459 s, shuffle 1.92 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.62 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2909 -> 1441 s, shuffle 8.85 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 3.74 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 709 -> 201 MB; with hot keys, at 1 GB of input CPU 837 -> 654 s, shuffle 1.92 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.62 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -76,27 +76,28 @@ def group_sizes(frequencies: DataFrame) -> DataFrame:
     return frequencies.groupBy(size).agg(F.count("*").alias("n"))
 
 
-def running_totals(counts: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def running_totals(
+    counts: DataFrame, by: Sequence[str], columns: Sequence[str], small_groups: bool = False
+) -> DataFrame:
     """Add ``<column>_below``, the sum over a group's lower values, and ``<column>_total``.
 
     ``counts`` has one row per non-null ``by`` keys and ``value``. Its rows are cut into ordered
     ranges of about equal size, however the values and groups are distributed. A row's running
     total is then that of the group's earlier ranges plus a window inside its own range. The ranges
     are checkpointed, because Spark would sample new boundaries each time it computed them.
+
+    ``small_groups`` promises that every group fits one task. No ranges are cut then, and counts
+    that are already partitioned by some of the ``by`` keys are not shuffled at all.
     """
+    if small_groups:
+        return counts.withColumns(_totals(by, "value", columns))
+
     ordered = counts.repartitionByRange(*by, "value")
     ranged = materialize(ordered.withColumn("_range", F.spark_partition_id()))
 
     piece = [*by, "_range"]
-    group = Window.partitionBy(*by).orderBy("_range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     piece_totals = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in columns))
-    offsets = piece_totals.select(
-        *piece,
-        *(or_zero(F.sum(name).over(earlier)).alias(f"{name}_below") for name in columns),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in columns),
-    )
+    offsets = piece_totals.withColumns(_totals(by, "_range", columns)).drop(*columns)
 
     lower = Window.partitionBy(*piece).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     below = {
@@ -104,3 +105,12 @@ def running_totals(counts: DataFrame, by: Sequence[str], columns: Sequence[str])
         for name in columns
     }
     return ranged.join(offsets, piece).withColumns(below).drop("_range")
+
+
+def _totals(by: Sequence[str], order: str, columns: Sequence[str]) -> dict[str, Column]:
+    """Each column's sums over the earlier rows of a group and over all its rows."""
+    group = Window.partitionBy(*by).orderBy(order)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    below = {f"{name}_below": or_zero(F.sum(name).over(earlier)) for name in columns}
+    return below | {f"{name}_total": F.sum(name).over(whole) for name in columns}

@@ -29,16 +29,24 @@ def quantiles(
     probabilities: Sequence[float] = TAIL_PROBABILITIES,
     by: Sequence[str] = (),
     groups: DataFrame | None = None,
+    gathered: DataFrame | None = None,
 ) -> DataFrame:
     """One row ``(p, n, value, floor_value)`` per group and probability.
 
     ``floor_value`` is the highest observed value that does not exceed the quantile. Comparing
     observations with it is exact, whereas the interpolated ``value`` is rounded. Keys listed in
     ``groups`` are reported even without finite values, with ``n`` 0 and null quantiles.
+    ``gathered`` holds the counts of further groups, each small enough to be ranked in one task.
     """
-    size = or_zero(F.sum("n"))
+    size = or_zero(F.max("n_total"))
     results = records({"p": float(p), "n": size, **_quantile(p)} for p in probabilities)
-    ranked = running_totals(counts.where(is_finite(F.col("value"))), by, ["n"])
+    finite = is_finite(F.col("value"))
+    ranked = running_totals(counts.where(finite), by, ["n"])
+    if gathered is not None:
+        in_place = running_totals(gathered.where(finite), by, ["n"], small_groups=True)
+        # Few rows are left, so later steps run in few tasks and not beside the sorts' buffers.
+        deciding = in_place.where(_around(probabilities)).hint("rebalance", *by)
+        ranked = union_all([ranked, deciding])
     if groups is not None:
         ranked = union_all([ranked, groups])
     return ranked.groupBy(*by).agg(results.alias("results")).select(*by, F.inline("results"))
@@ -71,7 +79,23 @@ def describe(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _quantile(p: float) -> dict[str, Column]:
-    """Aggregates over rows with running totals: the quantile's ``value`` and ``floor_value``.
+    """Aggregates over rows with running totals: the quantile's ``value`` and ``floor_value``."""
+    position, fraction = _position(p)
+    lower, upper = (
+        F.max(F.when(F.col("n_below") <= place, F.col("value")))
+        for place in (position, position + 1)
+    )
+    return {"value": lower + F.max(fraction) * (upper - lower), "floor_value": lower}
+
+
+def _around(probabilities: Sequence[float]) -> Column:
+    """True for the rows from just below a group's lowest quantile to just above its highest."""
+    first, last = (_position(p)[0] for p in (min(probabilities), max(probabilities)))
+    return (F.col("n_below") + F.col("n") > first) & (F.col("n_below") <= last + 1)
+
+
+def _position(p: float) -> tuple[Column, Column]:
+    """The whole and the fractional part of a quantile's position among ``n_total`` values.
 
     The position is worked out in whole numbers, so that rounding cannot move it across a value.
     """
@@ -79,10 +103,4 @@ def _quantile(p: float) -> dict[str, Column]:
         raise ValueError(f"A probability lies between 0 and 1, not {p}")
     numerator, denominator = Fraction(p).limit_denominator(_MAX_DENOMINATOR).as_integer_ratio()
     scaled = (F.col("n_total") - 1) * numerator
-    position = floor_div(scaled, denominator)
-    lower, upper = (
-        F.max(F.when(F.col("n_below") <= place, F.col("value")))
-        for place in (position, position + 1)
-    )
-    fraction = F.max(scaled % denominator) / denominator
-    return {"value": lower + fraction * (upper - lower), "floor_value": lower}
+    return floor_div(scaled, denominator), scaled % denominator / denominator

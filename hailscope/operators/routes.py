@@ -10,26 +10,36 @@ from hailscope.functions.numeric import or_zero
 from hailscope.operators.cleaning import Limits, clean
 from hailscope.operators.frames import with_keys
 from hailscope.operators.frequencies import measure_counts
+from hailscope.operators.joins import join_lookup
 from hailscope.operators.quantiles import quantiles
+from hailscope.runtime import materialize
 
 ROUTE = ["pulocationid", "dolocationid"]
 
+# A task can count and sort the measures of this many trips in memory, even if no two are equal.
+TRIPS_PER_TASK = 100_000
+
 _MEDIANS = {"median_miles": MILES, "median_duration": DURATION, "median_fare": FARE}
 _BOROUGHS = {"pickup_borough": "pulocationid", "dropoff_borough": "dolocationid"}
 
 
-def route_matrix(trips: DataFrame, zones: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def route_matrix(
+    trips: DataFrame,
+    zones: DataFrame,
+    limits: Limits = Limits(),
+    trips_per_task: int = TRIPS_PER_TASK,
+) -> DataFrame:
     """Each observed route's trips and share of its origin, and exact medians of its clean trips.
 
-    Medians come from value counts in balanced ranges, so the busiest route is never gathered.
+    A route with more than ``trips_per_task`` trips is never gathered in one task.
     """
-    counts = with_keys(trips, *ROUTE).groupBy(*ROUTE).agg(F.count("*").alias("trips"))
-    values = measure_counts(clean(trips, limits).where(all_finite()), ROUTE)
+    counts = materialize(with_keys(trips, *ROUTE).groupBy(*ROUTE).agg(F.count("*").alias("trips")))
+    usable = clean(trips, limits).where(all_finite())
     per_measure = (
         F.max(F.when(F.col("measure") == measure, F.col("value"))).alias(name)
         for name, measure in _MEDIANS.items()
     )
-    medians = quantiles(values, [0.5], [*ROUTE, "measure"]).groupBy(*ROUTE)
+    medians = _medians(usable, counts, trips_per_task).groupBy(*ROUTE)
     routes = counts.join(medians.agg(F.max("n").alias("n"), *per_measure), ROUTE, "left")
     for name, key in _BOROUGHS.items():
         routes = routes.join(zones.select("locationid", "borough").toDF(key, name), key, "left")
@@ -42,3 +52,20 @@ def route_matrix(trips: DataFrame, zones: DataFrame, limits: Limits = Limits())
         or_zero("n").alias("clean_trips"),
         *_MEDIANS,
     )
+
+
+def _medians(trips: DataFrame, counts: DataFrame, trips_per_task: int) -> DataFrame:
+    """The median of each route and measure, given the routes' ``counts`` of trips.
+
+    On most routes hardly a value repeats, so there are more value counts than trips. These trips
+    are shuffled once, by route, and are counted and ranked where they arrive. Busy routes are
+    counted in a scan of their own and ranked in balanced ranges; without any, Spark skips it.
+    """
+    busy = counts.where(F.col("trips") > trips_per_task).select(*ROUTE, F.lit(True).alias("_busy"))
+    marked = join_lookup(trips, busy, ROUTE, "left")
+    total = counts.agg(or_zero(F.sum("trips"))).first()[0]
+    fewest_tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(total // trips_per_task + 1, fewest_tasks)
+    quiet = marked.where(F.col("_busy").isNull()).repartition(tasks, *ROUTE)
+    values = measure_counts(marked.where("_busy"), ROUTE)
+    return quantiles(values, [0.5], [*ROUTE, "measure"], gathered=measure_counts(quiet, ROUTE))
