@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions import clock
-from hailscope.functions.numeric import or_zero
+from hailscope.functions.numeric import floor_div, or_zero
 from hailscope.operators.cleaning import Limits
 from hailscope.operators.demand import DAY_SLOT, hourly_counts, roll_up
 from hailscope.operators.enrich import with_calendar
@@ -28,6 +28,9 @@ _ENDS = {
     "dropoffs": ("dolocationid", "dropoff_datetime"),
 }
 
+# The stretch of a borough's time whose steps one task puts in order. It must divide an hour.
+_SPAN = 15 * clock.MINUTE
+
 
 def flow_balance(trips: DataFrame, period: Period) -> DataFrame:
     """Per zone key, day type and hour of the day: the period's ``requests`` and ``dropoffs``.
@@ -70,7 +73,7 @@ def rides_under_way(trips: DataFrame, zones: DataFrame, limits: Limits = Limits(
 
     A ride lasts its metered seconds from pickup, and must pass the duration rule. It becomes a step
     up and a step down, and the running total of the steps is the number under way. That total is
-    taken over balanced ranges of time, so no task sorts a borough or an hour.
+    taken within short spans and then over the spans' sums, so no task sorts a borough or an hour.
     """
     time, start, end = F.col("value"), F.col("pickup_datetime"), F.col("end")
     lasting = (F.col("trip_time") > 0) & limits.rules()["duration"] & start.isNotNull()
@@ -88,13 +91,41 @@ def rides_under_way(trips: DataFrame, zones: DataFrame, limits: Limits = Limits(
         .agg(or_zero(F.sum(change)).alias("change"))
     )
 
-    before, after = F.col("change_below"), F.col("change_below") + F.col("change")
-    rest = clock.elapsed(time, clock.add_hours(clock.hour_start(time), 1), clock.MICROSECOND)
-    added = F.sum(F.col("change").cast("decimal(20, 0)") * rest).cast("double")
-    totals = running_totals(steps, ["borough"], ["change"])
+    before, peak = F.col("change_below"), F.col("change_below") + F.col("rise")
+    added = F.sum("added").cast("double")
+    totals = running_totals(materialize(_spans(steps)), ["borough"], ["change"])
     hourly = totals.groupBy("borough", clock.hour_start(time).alias("hour_start")).agg(
-        F.max(after).alias("peak_rides"),
-        F.min_by(time, F.struct(-after, time)).alias("peak_at"),
+        F.max(peak).alias("peak_rides"),
+        F.min_by("peak_at", F.struct(-peak, time)).alias("peak_at"),
         (F.min_by(before, time) + added / (clock.HOUR / clock.MICROSECOND)).alias("mean_rides"),
     )
     return hourly.where(F.col("peak_rides") > 0)
+
+
+def _spans(steps: DataFrame) -> DataFrame:
+    """One row for each borough and span of time that has steps; ``value`` is its first step.
+
+    ``change`` is the sum of its steps, and ``rise`` their highest running total, first reached at
+    ``peak_at``. ``added`` is the microseconds of riding that they add until the end of the hour.
+    """
+    time, change, so_far = F.col("value"), F.col("change"), F.col("so_far")
+    micros = clock.elapsed(clock.wall_clock(clock.EPOCH), time, clock.MICROSECOND)
+    span = floor_div(micros, _SPAN // clock.MICROSECOND)
+    in_order = Window.partitionBy("borough", "span").orderBy(time)
+    until_now = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rest = clock.elapsed(time, clock.add_hours(clock.hour_start(time), 1), clock.MICROSECOND)
+    # The span becomes a column only after the shuffle, which keeps the shuffled rows narrow.
+    return (
+        steps.repartition("borough", span)
+        .withColumn("span", span)
+        .withColumn("so_far", F.sum(change).over(until_now))
+        .withColumn("added", change.cast("decimal(20, 0)") * rest)
+        .groupBy("borough", "span")
+        .agg(
+            F.min(time).alias("value"),
+            F.sum(change).alias("change"),
+            F.max(so_far).alias("rise"),
+            F.min_by(time, F.struct(-so_far, time)).alias("peak_at"),
+            F.sum("added").alias("added"),
+        )
+    )
