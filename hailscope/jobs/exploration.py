@@ -14,7 +14,7 @@ from hailscope.functions.measures import DURATION, FARE, MILES, all_finite
 from hailscope.jobs import trips as trip_jobs
 from hailscope.jobs.demand import chart_tables
 from hailscope.operators import demand, frequencies, places, profiling
-from hailscope.operators.cleaning import STAGES, Limits, clean
+from hailscope.operators.cleaning import KEPT, STAGES, Limits, clean, outcome
 from hailscope.operators.density import count_densities
 from hailscope.operators.frames import union_all
 from hailscope.operators.histograms import histogram, pair_grid
@@ -37,6 +37,8 @@ HEADLINE_QUANTILES = {
     "fare_quantile": (FARE, "c2"),
 }
 
+PREVIEW_ROWS = 5
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -51,37 +53,55 @@ def explore(
 
     Inputs are checked before anything is written. A run writes a folder of its own and publishes it
     with one note, so readers see all tables of one finished run, whatever stops in between. The
-    trip files are read six times, two of them for the first rows only.
+    trip files are read four times: to be counted by hour, by value and by bin, and to be stored.
     """
     files = TripFiles(spark, trip_paths)
     zones = read_zones(spark, zones_path)
     require_unique_keys(zones)
     trips = files.combined()
+    hour = clock.hour_start(F.col("request_datetime")).alias("hour_start")
+    keys = ("pulocationid", hour, outcome(limits).alias("outcome"))
+    cells = materialize(profiling.missing_counts(trips, *keys))
     with Table(spark, f"{output_dir}/exploration").replace_together() as folder:
         chapters = [
-            partial(trip_jobs.write_cleaned, trips, zones, folder, limits),
-            partial(_write_first_looks, files.by_label, trips, folder, limits),
-            partial(_write_counts, trips, zones, folder),
+            partial(_write_trips, files.by_label, trips, cells, zones, folder, limits),
+            partial(_write_counts, cells, zones, folder),
             partial(_write_measures, trips, zones, folder, limits),
         ]
         tables = ChainMap(*concurrently(spark, chapters))
         return write_plain(_headline_figures(tables), f"{folder}/headline_figures")
 
 
-def _write_first_looks(files: Tables, trips: DataFrame, folder: str, limits: Limits) -> Tables:
+def _write_trips(
+    files: Tables, trips: DataFrame, cells: DataFrame, zones: DataFrame, folder: str, limits: Limits
+) -> Tables:
+    """The cleaned trips with their report, then the column types and the earliest stored rows."""
+    cleaned = trip_jobs.write_cleaned(trips, zones, folder, limits, counts=cells)
+    earliest = cleaned["trips"].where(_on_preview_dates(cells))
     tables = {
         "column_types": profiling.column_types(trips, files),
-        "preview": profiling.preview(trips, limits),
+        "preview": profiling.preview(earliest, limits, PREVIEW_ROWS),
     }
-    return _write_all(tables, folder)
+    return {**cleaned, **_write_all(tables, folder)}
 
 
-def _write_counts(trips: DataFrame, zones: DataFrame, folder: str) -> Tables:
-    """Missing values and all tables of demand share one count per pickup key and hour."""
-    hour = clock.hour_start(F.col("request_datetime")).alias("hour_start")
-    cells = materialize(profiling.missing_counts(trips, "pulocationid", hour))
+def _on_preview_dates(cells: DataFrame) -> Column:
+    """True up to a date by which there are enough clean trips, or always if there is no such date.
+
+    Parquet skips the later stored trips by their ``request_date``; by a wall-clock time it cannot.
+    """
+    dated = cells.where((F.col("outcome") == KEPT) & F.col("hour_start").isNotNull())
+    days = dated.select(F.unix_date(F.to_date("hour_start")).alias("day"))
+    first = days.orderBy("day").take(PREVIEW_ROWS)
+    if len(first) < PREVIEW_ROWS:
+        return F.lit(True)
+    return F.col("request_date") <= F.date_from_unix_date(F.lit(first[-1]["day"]))
+
+
+def _write_counts(cells: DataFrame, zones: DataFrame, folder: str) -> Tables:
+    """Missing values and all tables of demand share one count per pickup key, hour and outcome."""
     timed = cells.where(F.col("hour_start").isNotNull())
-    hourly = timed.groupBy("hour_start").agg(F.sum("trips").alias("trips"))
+    hourly = materialize(timed.groupBy("hour_start").agg(F.sum("trips").alias("trips")))
     tables = {
         **chart_tables(hourly),
         "missing_values": profiling.missing_totals(cells),

@@ -38,17 +38,21 @@ def clean(
 
 
 def write_cleaned(
-    trips: DataFrame, zones: DataFrame, folder: str, limits: Limits
+    trips: DataFrame, zones: DataFrame, folder: str, limits: Limits, counts: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Write the enriched ``trips``, divided by ``outcome``, and the ``cleaning_report``.
 
     One pass puts the clean trips under ``outcome=kept`` and each other under the first rule that it
-    fails. The report gives the rows left after each rule and is counted from the written rows.
+    fails. The report gives the rows left after each rule and is counted from the written rows,
+    unless ``counts`` of ``trips`` that have the ``outcome`` are at hand.
     """
     judged = enrich(trips, zones).withColumn("outcome", cleaning.outcome(limits))
     written = write_plain(judged, f"{folder}/trips", partition_by=["outcome"])
-    report = write_plain(cleaning.stage_counts(written), f"{folder}/cleaning_report")
-    return {"trips": written, "cleaning_report": report}
+    if counts is None:
+        left = cleaning.stage_counts(written)
+    else:
+        left = cleaning.stage_counts(counts, counts["trips"])
+    return {"trips": written, "cleaning_report": write_plain(left, f"{folder}/cleaning_report")}
 
 
 def clean_by_quantiles(trips: DataFrame, output_dir: str, p: float = 0.999) -> DataFrame:

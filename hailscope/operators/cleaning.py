@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailscope.functions.measures import FARE, MILES, SECONDS_PER_MINUTE
-from hailscope.functions.numeric import is_missing
+from hailscope.functions.numeric import is_missing, or_zero
 
 STAGES = ("raw", "c1", "c2", "c3")
 KEPT = "kept"
@@ -60,10 +60,13 @@ def outcome(limits: Limits = Limits()) -> Column:
     return F.coalesce(*failures, F.lit(KEPT))
 
 
-def stage_counts(outcomes: DataFrame) -> DataFrame:
-    """The ``trips`` left at each ``stage``, from rows that carry their ``outcome``."""
+def stage_counts(outcomes: DataFrame, trips: Column | int = 1) -> DataFrame:
+    """The ``trips`` left at each ``stage``, from rows of so many trips with their ``outcome``."""
     order = [*RULE_COLUMNS, KEPT]
-    left = (F.count_if(F.col("outcome").isin(order[i:])).alias(s) for i, s in enumerate(STAGES))
+    left = (
+        or_zero(F.sum(F.when(F.col("outcome").isin(order[i:]), trips))).alias(stage)
+        for i, stage in enumerate(STAGES)
+    )
     return outcomes.agg(*left).unpivot([], list(STAGES), "stage", "trips")
 
 

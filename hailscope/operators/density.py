@@ -72,7 +72,7 @@ def _curves(counts: DataFrame, points: int) -> DataFrame:
     """Each curve's bandwidth and grid, and the number of trips under all curves of its measure."""
     value, n = F.col("value"), F.col("n")
     means = counts.groupBy(*_CURVE).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
-    centred = join_lookup(counts, means, _CURVE)
+    centred = join_lookup(counts, materialize(means), _CURVE)
     spreads = centred.groupBy(*_CURVE).agg(
         F.sum(n).alias("n"),
         F.min(value).alias("min"),

@@ -11,14 +11,15 @@ import pytest
 from hailscope.jobs import demand, feed, trips
 from hailscope.jobs.exploration import explore
 from hailscope.operators.cleaning import Limits
+from hailscope.operators.profiling import preview
 from hailscope.plans.catalog import expected_sql, named_queries
 from hailscope.sources import schemas
 from hailscope.sources.schemas import InputError
 from hailscope.sources.table import load
 from hailscope.sources.trips import read_trips
-from tests.comparing import assert_matches_sql, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.event_log import recorded
-from tests.made_up import frame, message, trip, write
+from tests.made_up import NAN, frame, message, trip, write
 from tests.stopping import Stopped, stop_before_commit
 
 JAN_8, FEB_2 = date(2024, 1, 8), date(2024, 2, 2)
@@ -155,6 +156,29 @@ def test_an_exploration_stores_its_trips_without_sorting_them(plain_spark, odd_t
     assert_matches_sql(figures, expected_sql(query), odd_tables)
 
 
+def test_an_exploration_reads_few_rows_beyond_its_four_passes(spark, odd_tables, tmp_path):
+    early = [trip(f"2024-01-0{day}", trip_miles=99.0 if day < 4 else 3.0) for day in range(1, 10)]
+    paths = [
+        write(tmp_path / "jan.parquet", early),
+        write(tmp_path / "feb.parquet", [trip("2024-02-02")] * 5000),
+    ]
+    with recorded(spark, tmp_path) as work:
+        explore(spark, paths, f"{odd_tables}/zones.parquet", str(tmp_path))
+    assert work.rows_read < 4.2 * 5000
+    stored = load(spark, f"{tmp_path}/exploration/preview")
+    assert tuples(stored) == tuples(preview(read_trips(spark, *paths)))
+
+
+def test_an_exploration_counts_and_previews_repeated_and_undated_trips(spark, odd_tables, tmp_path):
+    removed = [trip(trip_miles=NAN), trip(None, trip_time=None), trip(base_passenger_fare=0.0)]
+    path = write(tmp_path / "jan.parquet", [trip(), trip(zone=None), trip(None), *removed] * 2)
+    figures = explore(spark, [path], f"{odd_tables}/zones.parquet", str(tmp_path))
+    left = tuples(figures.where("section = 'rows'"), "item", "value")
+    assert left == [("c1", 10), ("c2", 8), ("c3", 6), ("raw", 12)]
+    stored = load(spark, f"{tmp_path}/exploration/preview")
+    assert_same_rows(stored.toArrow(), preview(read_trips(spark, path)).toArrow())
+
+
 def test_an_exploration_is_replaced_as_a_whole_or_not_at_all(spark, odd_tables, tmp_path):
     paths = [f"{odd_tables}/trips_{month}.parquet" for month in ("jan", "feb")]
     inputs = (spark, paths, f"{odd_tables}/zones.parquet", str(tmp_path))
@@ -167,7 +191,7 @@ def test_an_exploration_is_replaced_as_a_whole_or_not_at_all(spark, odd_tables,
     def report(name):
         return load(spark, f"{tmp_path}/exploration/{name}")
 
-    assert 0 < work.scans_of("trips_jan") <= 6
+    assert 0 < work.scans_of("trips_jan") <= 4
     headline = report("headline_figures").where("item = 'c3'")
     assert tuples(headline, "value") == [(report("trips/outcome=kept").count(),)]
 
